@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,13 @@ from hoodscope import jobs, models, plans, streaming
 
 
 def table_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function ``<name>_query(spark, folder, ...)`` of the library, under ``<name>``."""
+    return queries_in(plans, models, jobs, streaming)
+
+
+def queries_in(*packages: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every function ``<name>_query(spark, folder, ...)`` of the packages, under ``<name>``."""
     found = {}
-    for package in (plans, models, jobs, streaming):
+    for package in packages:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             found |= {name.removesuffix("_query"): query for name, query in functions if name.endswith("_query")}

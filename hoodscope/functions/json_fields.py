@@ -26,9 +26,11 @@ def object_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
     Absent fields are null, other fields are skipped, and of a field named twice the last counts.
     """
     fields = ", ".join(f"`{_TAG}{name}`: string" for name in names)
-    return _parse_object(
-        line, f"struct<{fields}, end: string>", lambda item: F.struct(*[item[_TAG + name].alias(name) for name in names])
-    )
+
+    def untagged_names(item: Column) -> Column:
+        return F.struct(*[item[_TAG + name].alias(name) for name in names])
+
+    return _parse_object(line, f"struct<{fields}, end: string>", untagged_names)
 
 
 def object_entries(line: ColumnOrName) -> Column:

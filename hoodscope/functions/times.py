@@ -35,6 +35,11 @@ def parse_time_list(times: ColumnOrName) -> Column:
     return tokens.try_cast("array<timestamp_ntz>")
 
 
+def times_that_fit(times: ColumnOrName) -> Column:
+    """The most times that a list of this length can hold. It weighs a row without parsing it."""
+    return (F.octet_length(times) + 1) / len("yyyy-MM-dd HH:mm:ss,")
+
+
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole seconds from one time to another."""
     return (as_column(later) - as_column(earlier)).cast("bigint")

@@ -1 +1,5 @@
-"""Batch jobs that read deliveries and keep stored tables current. Each can be stopped and run again."""
+"""Batch jobs that read deliveries and keep stored tables current. Each can be stopped and run again.
+
+A job keeps its tables in a ``store`` folder. Its function ``<name>_query(spark, folder, store)`` runs it on a folder
+of lake tables; without a store it starts afresh in a scratch folder.
+"""

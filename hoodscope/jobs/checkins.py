@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodscope.jobs.landing import land_checkins
-from hoodscope.operators.frames import materialize
+from hoodscope.operators.frames import discarding_steps, materialize
 from hoodscope.plans.checkins.pace import SPAN_SCHEMA, checkin_spans, mean_gap, merge_spans, span_gaps, span_seconds
 from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_events, in_neighborhoods
 from hoodscope.session import scratch_folder
@@ -69,6 +69,7 @@ class CheckinPace:
             delivered = accepted(judge_checkin_lines(lines.where(F.col("load_date") == day)))
             self._apply(day.isoformat(), delivered, is_new=True)
 
+    @discarding_steps()
     def _apply(self, delivery: str, checkin: DataFrame, is_new: bool) -> None:
         applied, counted = self._spans.progress("deliveries", []), self._totals.progress("deliveries", [])
         if delivery in applied:
@@ -95,14 +96,16 @@ class CheckinPace:
         return self._totals.plus(materialize(moves))
 
 
-def merge_checkin_events_query(spark: SparkSession, folder: str) -> DataFrame:
+def merge_checkin_events_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """History and deliveries as one table in which a resent check-in counts once."""
     checkin, lines = read_tables(spark, folder, "checkin", "checkin_json")
-    return merge_checkin_events(checkin, lines, scratch_folder(spark, "events")).read()
+    return merge_checkin_events(checkin, lines, store or scratch_folder(spark, "events")).read()
 
 
-def incremental_avg_checkin_query(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_avg_checkin_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The mean gap per neighborhood, brought up to date from the deliveries alone."""
     business, checkin, lines = read_tables(spark, folder, "business", "checkin", "checkin_json")
-    pace = CheckinPace(business, scratch_folder(spark, "pace"))
+    pace = CheckinPace(business, store or scratch_folder(spark, "pace"))
     pace.start_from(checkin)
     pace.apply_deliveries(lines)
     return pace.read()

@@ -34,14 +34,15 @@ def land_listings(lines: DataFrame, store: str) -> Landed:
 
 
 def land_checkins(lines: DataFrame, store: str) -> Landed:
-    """Land check-in deliveries as one row per check-in; refused lines and tokens that are no time keep their raw text."""
+    """Land check-in deliveries as one row per check-in; refused lines and invalid times keep their raw text."""
     with cached(judge_checkin_lines(lines)) as judged:
         tokens = accepted(judged).select("*", F.posexplode(time_tokens("date")).alias("place", "raw_text"))
         tokens = tokens.withColumns({"token_no": F.col("place") + 1, "checkin_time": parse_time_token("raw_text")})
         is_time = F.col("checkin_time").isNotNull()
-        checkins = tokens.where(is_time).select("file_name", "line_no", "token_no", "load_date", "business_id", "checkin_time")
+        columns = ["file_name", "line_no", "token_no", "load_date", "business_id", "checkin_time"]
         bad_tokens = tokens.where(~is_time).select(*ORIGIN, F.lit("bad_time").alias("status"), "raw_text", "token_no")
-        return _land(lines, checkins, union_all([refused(judged), bad_tokens]), f"{store}/checkin_deliveries", "load_date")
+        unusable = union_all([refused(judged), bad_tokens])
+        return _land(lines, tokens.where(is_time).select(columns), unusable, f"{store}/checkin_deliveries", "load_date")
 
 
 def land_register(lines: DataFrame, store: str) -> Landed:
@@ -59,20 +60,26 @@ def land_register(lines: DataFrame, store: str) -> Landed:
 def _land(lines: DataFrame, usable: DataFrame, unusable: DataFrame, path: str, date_column: str) -> Landed:
     spark, days = lines.sparkSession, days_of(lines, date_column)
     landed = Landed(DatedTable(spark, path, date_column), DatedTable(spark, f"{path}_quarantine", date_column))
-    side_by_side(spark, lambda: landed.rows.replace_days(usable, days), lambda: landed.quarantine.replace_days(unusable, days))
+    side_by_side(
+        spark, lambda: landed.rows.replace_days(usable, days), lambda: landed.quarantine.replace_days(unusable, days)
+    )
     return landed
 
 
-def land_business_json_query(spark: SparkSession, folder: str) -> DataFrame:
+def land_business_json_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Land the listing deliveries and show what became of every line."""
-    landed = land_listings(read_table(spark, folder, "business_json"), scratch_folder(spark, "landing"))
+    landed = land_listings(read_table(spark, folder, "business_json"), store or scratch_folder(spark, "landing"))
     lines = union_all([landed.rows.read().withColumn("status", F.lit("ok")), landed.quarantine.read()])
     return lines.select(*ORIGIN, "status", *LISTING_COLUMNS)
 
 
-def land_checkin_json_query(spark: SparkSession, folder: str) -> DataFrame:
-    return land_checkins(read_table(spark, folder, "checkin_json"), scratch_folder(spark, "landing")).rows.read()
+def land_checkin_json_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Land the check-in deliveries as one typed row per check-in."""
+    lines = read_table(spark, folder, "checkin_json")
+    return land_checkins(lines, store or scratch_folder(spark, "landing")).rows.read()
 
 
-def conform_schema_query(spark: SparkSession, folder: str) -> DataFrame:
-    return land_register(read_table(spark, folder, "restaurant_csv"), scratch_folder(spark, "landing")).rows.read()
+def conform_schema_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Land the register files under their declared types, defaults and key."""
+    lines = read_table(spark, folder, "restaurant_csv")
+    return land_register(lines, store or scratch_folder(spark, "landing")).rows.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodscope.jobs.landing import land_listings
-from hoodscope.operators.frames import empty_frame, materialize, union_all
+from hoodscope.operators.frames import discarding_steps, empty_frame, materialize, union_all
 from hoodscope.operators.joins import join_null_safe
 from hoodscope.operators.ordered import top_k
 from hoodscope.plans.inputs import neighborhood
@@ -45,12 +45,7 @@ def maintain_business_agg(business: DataFrame, lines: DataFrame, store: str) ->
     if not metrics.exists():
         metrics.replace(business_agg_clean(listings.read()))
     for changes in _daily_changes(listings, lines, store):
-        changes = materialize(changes)
-        touched = materialize(_located(changes.unionByName(listings.lookup(changes))).select(*LOCATION).distinct())
-        staying = listings.read().join(changes, "business_id", "left_anti")
-        residents = join_null_safe(_located(staying.unionByName(changes)), touched, LOCATION, "left_semi")
-        metrics.rewrite(metrics.lookup(touched, LOCATION), business_agg_clean(residents))
-        listings.merge(changes)
+        _apply_to_metrics(changes, listings, metrics)
     return metrics
 
 
@@ -81,16 +76,29 @@ def _daily_changes(table: KeyedTable, lines: DataFrame, store: str) -> Iterator[
         yield newest.join(stored, "business_id", "left").where(is_newer).select(*LISTING_COLUMNS, *_VERSION)
 
 
+@discarding_steps()
+def _apply_to_metrics(changes: DataFrame, listings: KeyedTable, metrics: KeyedTable) -> None:
+    changes = materialize(changes)
+    touched = materialize(_located(changes.unionByName(listings.lookup(changes))).select(*LOCATION).distinct())
+    staying = listings.read().join(changes, "business_id", "left_anti")
+    residents = join_null_safe(_located(staying.unionByName(changes)), touched, LOCATION, "left_semi")
+    metrics.rewrite(metrics.lookup(touched, LOCATION), business_agg_clean(residents))
+    listings.merge(changes)
+
+
 def _located(rows: DataFrame) -> DataFrame:
     """What the metrics need of listings, with the location spelled as the metrics spell it."""
     return rows.select("business_id", *neighborhood(), "longitude", "latitude", "stars", "review_count", "categories")
 
 
-def upsert_business_query(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_business_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Bring the listings up to date from the deliveries, and show what happened to each."""
     business, lines = read_tables(spark, folder, "business", "business_json")
-    return listing_actions(business, upsert_listings(business, lines, scratch_folder(spark, "listings")).read())
+    table = upsert_listings(business, lines, store or scratch_folder(spark, "listings"))
+    return listing_actions(business, table.read())
 
 
-def incremental_business_agg_query(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_business_agg_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Reviews and stars per category and location, computed again only where listings changed."""
     business, lines = read_tables(spark, folder, "business", "business_json")
-    return maintain_business_agg(business, lines, scratch_folder(spark, "metrics")).read()
+    return maintain_business_agg(business, lines, store or scratch_folder(spark, "metrics")).read()

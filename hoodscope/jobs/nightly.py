@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from hoodscope.jobs.serving import CONTROL_COLUMNS, refresh_tables
 from hoodscope.jobs.steps import side_by_side, with_one_retry
+from hoodscope.operators.frames import discarding_steps
 from hoodscope.schemas import PERMIT_COLUMNS
 from hoodscope.sinks.dated import DatedTable, days_of
 from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sinks.targets import Target
 from hoodscope.sources.archives import read_archives, unpack
 from hoodscope.sources.json_lines import read_checkins, read_listings
-from hoodscope.sources.lines import list_files
+from hoodscope.sources.lines import list_files, scan_files
 from hoodscope.sources.register_files import typed_records
 
 logger = logging.getLogger(__name__)
@@ -63,15 +64,17 @@ class NightlyRefresh:
 
         Later nights are run even if they were finished, so that the serving tables end up with the newest one.
         """
-        delivered = [night for night in days_of(list_files(self.spark, self.archives_path), "file_date") if night <= run_date]
+        archives = list_files(scan_files(self.spark, self.archives_path), self.archives_path)
+        delivered = [night for night in days_of(archives, "file_date") if night <= run_date]
         unfinished = set(delivered) - set(days_of(self.runs.read(), "snapshot_date"))
         for night in delivered:
             if unfinished and night >= min(unfinished):
                 self.run(night)
         return self.runs.read()
 
+    @discarding_steps()
     def run(self, night: date) -> None:
-        """Land one night and then publish it, unless none of its archives could be read. Each step is tried twice."""
+        """Land one night and publish it, unless none of its archives could be read. Each step is tried twice."""
         landed = with_one_retry(lambda: self._land(night), self.retry_delay_seconds)
         outcome = {"snapshot_date": night, **landed.asDict(), "published": landed.failed_archives < landed.archives}
         if outcome["published"]:
@@ -87,7 +90,8 @@ class NightlyRefresh:
             lambda: self.register.replace_days(typed_records(unpacked.lines), [night]),
             lambda: self.failed_archives.replace_days(unpacked.failures, [night]),
         )
-        return unpacked.outcomes.agg(F.count("*").alias("archives"), F.count("failure").alias("failed_archives")).first()
+        counts = F.count("*").alias("archives"), F.count("failure").alias("failed_archives")
+        return unpacked.outcomes.agg(*counts).first()
 
     def _publish(self, night: date) -> dict[str, int]:
         business, checkin = read_listings(self.spark, self.listings_path), read_checkins(self.spark, self.checkins_path)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodscope.schemas import PERMIT, PERMIT_COLUMNS, ddl
@@ -23,21 +23,14 @@ def upsert_permits(snapshots: DataFrame, store: str, nights_per_commit: int = 7)
     table = KeyedTable(snapshots.sparkSession, f"{store}/current_permits", _SEEN_PERMIT, ["permit_number"])
     merged = table.progress("nights", [])
     pending = [night for night in days_of(snapshots, "snapshot_date") if night.isoformat() not in merged]
-    night = F.col("snapshot_date")
     for start in range(0, len(pending), nights_per_commit):
         nights = pending[start : start + nights_per_commit]
-        rows = snapshots.where(night.isin(nights))
-        seen = rows.distinct().select(
-            *PERMIT_COLUMNS, night.alias("first_seen"), night.alias("last_seen"), F.lit(1).alias("nights_seen")
-        )
-        combined = seen.unionByName(table.lookup(rows.select("permit_number").distinct())).groupBy("permit_number").agg(
-            F.max_by(F.struct(*PERMIT_COLUMNS[1:]), "last_seen").alias("newest"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("nights_seen").alias("nights_seen"),
-        )
         merged = sorted([*merged, *map(date.isoformat, nights)])
-        table.merge(combined.select("*", "newest.*"), nights=merged)
+        rows = snapshots.where(F.col("snapshot_date").isin(nights))
+        sightings = rows.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("snapshot_date")))
+        fresh = _newest(sightings, nights_seen=F.size(F.collect_set("snapshot_date")))
+        stored = table.lookup(rows.select("permit_number").distinct())
+        table.merge(_newest(fresh.unionByName(stored), nights_seen=F.sum("nights_seen")), nights=merged)
     return table
 
 
@@ -47,6 +40,18 @@ def current_permits(table: KeyedTable) -> DataFrame:
     return table.read().withColumn("active", F.col("last_seen") == F.lit(latest))
 
 
-def upsert_permits_query(spark: SparkSession, folder: str) -> DataFrame:
+def _newest(sightings: DataFrame, nights_seen: Column) -> DataFrame:
+    """Per permit, its columns as last seen and the range of nights over all its ``sightings``."""
+    combined = sightings.groupBy("permit_number").agg(
+        F.max_by(F.struct(*PERMIT_COLUMNS[1:]), "last_seen").alias("newest"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        nights_seen.alias("nights_seen"),
+    )
+    return combined.select("permit_number", "newest.*", "first_seen", "last_seen", "nights_seen")
+
+
+def upsert_permits_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The last known state of every permit, including those that have left the register."""
     snapshots = read_table(spark, folder, "restaurant_snapshot")
-    return current_permits(upsert_permits(snapshots, scratch_folder(spark, "permits")))
+    return current_permits(upsert_permits(snapshots, store or scratch_folder(spark, "permits")))

@@ -28,7 +28,8 @@ def snapshot_calendar(copies: DataFrame) -> DataFrame:
         F.sum("current_demerits").alias("total_demerits"),
     )
     span = copies.agg(F.sequence(F.min("snapshot_date"), F.max("snapshot_date")).alias("days"))
-    return span.select(F.explode("days").alias("snapshot_date")).join(nights, "snapshot_date", "left").fillna(0).fillna(False)
+    calendar = span.select(F.explode("days").alias("snapshot_date"))
+    return calendar.join(nights, "snapshot_date", "left").fillna(0).fillna(False)
 
 
 def backfill_grade_review(
@@ -42,17 +43,21 @@ def backfill_grade_review(
     return reviews
 
 
-def dated_snapshot_query(spark: SparkSession, folder: str) -> DataFrame:
+def dated_snapshot_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store all nights, store the latest once more as a rerun would, and describe the store."""
-    snapshots, store = read_table(spark, folder, "restaurant_snapshot"), scratch_folder(spark, "snapshots")
+    snapshots, store = read_table(spark, folder, "restaurant_snapshot"), store or scratch_folder(spark, "snapshots")
     store_snapshots(snapshots, store)
     return snapshot_calendar(store_snapshots(night_rows(snapshots), store).read())
 
 
-def backfill_grade_review_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill all nights and sum up the stored rows per night and grade."""
+def backfill_grade_review_query(
+    spark: SparkSession, folder: str, store: str | None = None, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """Rebuild the ratings and grades of past nights, and sum up what is stored per night and grade."""
     business, snapshots = read_tables(spark, folder, "business", "restaurant_snapshot")
-    stored = backfill_grade_review(business, snapshots, scratch_folder(spark, "backfill")).read()
+    stored = backfill_grade_review(business, snapshots, store or scratch_folder(spark, "backfill"), first, last).read()
     return stored.groupBy("snapshot_date", "current_grade").agg(
-        F.count("*").alias("row_count"), F.avg("stars").alias("avg_stars"), F.avg("current_demerits").alias("avg_demerits")
+        F.count("*").alias("row_count"),
+        F.avg("stars").alias("avg_stars"),
+        F.avg("current_demerits").alias("avg_demerits"),
     )

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from hoodscope.functions.columns import ColumnOrName
 from hoodscope.operators.frames import materialize
 
-_MIN_FEATURE_BITS, _MAX_FEATURE_BITS = 12, 20
+_MIN_FEATURE_BITS, _MAX_FEATURE_BITS = 12, 18
 
 
 @dataclass(frozen=True)
 class Examples:
-    """All ``rows`` with a vector of ``features``, and the ``count`` of those with a ``label``, which are ``training``."""
+    """All ``rows`` with a vector of ``features``; those with a ``label`` for ``training``; and their ``count``."""
 
     rows: DataFrame
     training: DataFrame
@@ -45,9 +45,9 @@ def magnitude(count: ColumnOrName) -> Column:
 def examples(rows: DataFrame, label: Column, *trait_lists: Column) -> Examples:
     """Hash each row's traits into a vector. ``label`` must be null for every row that may not train.
 
-    Hashing needs no vocabulary, takes unseen traits in its stride, and bounds a model at a million weights.
+    Hashing needs no vocabulary, takes unseen traits in its stride, and keeps the model small at any scale.
     """
-    described = materialize(rows.select("*", label.cast("double").alias("label"), F.concat(*trait_lists).alias("traits")))
+    described = materialize(rows.withColumns({"label": label.cast("double"), "traits": F.concat(*trait_lists)}))
     is_training = F.col("label").isNotNull()
     count = described.where(is_training).count()
     bits = min(max(math.ceil(math.log2(count + 1)) + 2, _MIN_FEATURE_BITS), _MAX_FEATURE_BITS)

@@ -24,7 +24,7 @@ def forecast_checkins(
     half_life_days: float = 42,
     prior_checkins: float = 200,
 ) -> DataFrame:
-    """A ``forecast`` for ``days`` days from ``first_day``, made from earlier check-ins only, beside the ``actual`` count.
+    """A ``forecast`` for ``days`` days from ``first_day``, from earlier check-ins only, beside the ``actual`` count.
 
     The expected count is a level times a weekday factor. The level is a mean of the daily counts in which a day's
     weight halves every ``half_life_days``. The factor comes from the neighborhood's own week, padded with
@@ -64,4 +64,5 @@ def _poisson_median(mean: Column) -> Column:
 
 
 def forecast_checkins_query(spark: SparkSession, folder: str, first_day: date = date(2019, 5, 13)) -> DataFrame:
+    """Four weeks of expected check-ins per neighborhood, beside the real ones."""
     return forecast_checkins(*read_tables(spark, folder, "business", "checkin"), first_day)

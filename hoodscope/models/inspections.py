@@ -47,12 +47,15 @@ def predict_low_grade(
         traits("stars_at_least", F.filter(F.lit(_STAR_STEPS), lambda step: step <= F.col("stars"))),
     )
     if data.count:
-        logistic = LogisticRegression(regParam=shrinkage / data.count, standardization=False, family="binomial", maxIter=30)
-        scored = logistic.fit(data.training).transform(data.rows).withColumn("probability", vector_to_array("probability")[1])
+        penalty = shrinkage / data.count
+        logistic = LogisticRegression(regParam=penalty, standardization=False, family="binomial", maxIter=30)
+        scored = logistic.fit(data.training).transform(data.rows)
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = data.rows.withColumn("probability", F.lit(0.5))
     return scored.select("permit_number", "is_test", "low_grade", "probability")
 
 
 def predict_low_grade_query(spark: SparkSession, folder: str, test_from: date = date(2019, 6, 1)) -> DataFrame:
+    """Each permit's risk of a result below A, to see how well ratings and the past foretell hygiene."""
     return predict_low_grade(*read_tables(spark, folder, "business", "restaurant_snapshot"), test_from)

@@ -18,8 +18,9 @@ from hoodscope.functions.addresses import building
 from hoodscope.functions.geo import POINT, chord_of, point
 from hoodscope.functions.text import empty_to_null, name_words
 from hoodscope.operators.frames import materialize
-from hoodscope.operators.joins import join_null_safe, tiled_join
+from hoodscope.operators.joins import join_null_safe
 from hoodscope.operators.ordered import top_k
+from hoodscope.operators.proximity import nearest_target
 from hoodscope.plans.matching.keys import keyed_listings, keyed_permits
 from hoodscope.plans.matching.venues import with_address_parts
 from hoodscope.sources.tables import read_tables
@@ -31,9 +32,12 @@ LEVELS = {
     "distance_agreement": ("within_40_m", "within_120_m", "within_500_m", "farther"),
 }
 
+_DISTANCE_STEPS_M = (40, 120, 500)
+_WIDEST_POSTAL_AREA_M = 200_000
 _CHANCE_BUCKETS = 64
 _CELL_M = 250
 _ITERATIONS = 100
+_BELIEF_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -59,47 +63,67 @@ def learned_permit_linkage(business: DataFrame, snapshots: DataFrame, threshold:
     """
     listed = _records(keyed_listings(business, "address", *point()), "business_id", "listing")
     licensed = _records(keyed_permits(snapshots, "address", *point()), "permit_number", "permit")
-    pairs = tiled_join(_blocked(listed, "listing"), _blocked(licensed, "permit"), ["block"])
-    candidates = materialize(pairs.select("permit_number", "business_id", *_agreements()).distinct())
+    pairs = _candidates(listed, licensed).join(listed, "business_id").join(licensed, "permit_number")
+    candidates = materialize(pairs.select("permit_number", "business_id", "stands_for", *_agreements()))
 
     scored = candidates.withColumn("odds", _fit(candidates, listed, licensed).odds())
-    rivals = scored.groupBy("permit_number").agg(F.count("*").alias("candidates"), F.sum("odds").alias("all_odds"))
+    rivals = scored.groupBy("permit_number").agg(F.sum(F.col("odds") * F.col("stands_for")).alias("all_odds"))
     best = top_k(scored, ["permit_number"], [F.desc("odds"), "business_id"], 1).join(rivals, "permit_number")
     probability = F.col("odds") / (1 + F.col("all_odds"))
-    return best.select(
-        *candidates.columns, "candidates", probability.alias("probability"), (probability > threshold).alias("linked")
-    )
+    linked = (probability > threshold).alias("linked")
+    return best.select("permit_number", "business_id", *LEVELS, probability.alias("probability"), linked)
 
 
 def _records(rows: DataFrame, id_column: str, side: str) -> DataFrame:
     """The id, the postal code and a struct ``side`` with what is compared."""
     words = with_address_parts(rows).withColumn("words", name_words("match_name"))
     name = empty_to_null(F.array_join("words", " "))
-    record = F.struct(name.alias("name"), "words", building().alias("building"), "street", "suite", *POINT)
-    return materialize(words.select(id_column, empty_to_null("match_code").alias("code"), record.alias(side)))
+    code = empty_to_null("match_code").alias("code")
+    record = F.struct(name.alias("name"), "words", building().alias("building"), "street", "suite", code, *POINT)
+    return materialize(words.select(id_column, code, record.alias(side)))
 
 
-def _blocked(records: DataFrame, side: str) -> DataFrame:
-    """Each record under its blocks; only records that share a block are compared.
+def _candidates(listed: DataFrame, licensed: DataFrame) -> DataFrame:
+    """Pairs worth comparing: each block of a permit puts forward its listing that is nearest to the permit.
 
-    Every block asks for two things at once, so that neither a chain's name nor a mall's address makes one: the name
-    in the postal code, a word of the name in the building, the first word in a small cell, or building and suite.
+    A block is thus never paired with itself, even if a third of all records are in it. Where distance singles out no
+    listing, the block's first one ``stands_for`` all of them, and they share the probability.
     """
-    record = F.col(side)
-    cell = [F.floor(record[axis] / _CELL_M) for axis in POINT]
+    offers = materialize(_blocked(listed, "business_id", "listing").withColumnRenamed("business_id", "id"))
+    blocks = offers.groupBy("block").agg(F.min("id").alias("first_id"), F.count("*").alias("listings"))
+    asks = materialize(join_null_safe(_blocked(licensed, "permit_number", "permit"), blocks, ["block"]))
+    contested = asks.where(F.col("listings") > 1).dropna()
+    rivals = join_null_safe(offers.dropna(), contested.select("block").distinct(), ["block"], "left_semi")
+    nearest = nearest_target(contested, rivals, max(_DISTANCE_STEPS_M), by=["block"])
+    stands_for = F.when(F.col("nearest_id").isNull(), F.col("listings")).otherwise(1)
+    return (
+        join_null_safe(asks, nearest, ["block", *POINT], "left")
+        .groupBy("permit_number", F.coalesce("nearest_id", "first_id").alias("business_id"))
+        .agg(F.min(stands_for).alias("stands_for"))
+    )
+
+
+def _blocked(records: DataFrame, id_column: str, side: str) -> DataFrame:
+    """Each record's id and point under each of its blocks. Every block asks for two kinds of evidence at once."""
+    record, code = F.col(side), F.col("code")
+    name, words = record["name"], record["words"]
 
     def block(kind: str, *parts: Column) -> Column:
-        return F.when(F.concat(*[part.cast("string") for part in parts]).isNotNull(), F.xxhash64(F.lit(kind), *parts))
+        is_known = F.concat(*[part.cast("string") for part in parts]).isNotNull()
+        return F.when(is_known, F.xxhash64(F.lit(kind), *parts))
 
     blocks = F.array_union(
-        F.transform(record["words"], lambda word: block("word", word, record["building"])),
+        F.transform(words, lambda word: block("word in building", word, record["building"])),
         F.array(
-            block("name", record["name"], F.col("code")),
-            block("cell", F.get(record["words"], 0), *cell),
-            block("suite", record["building"], record["suite"], F.col("code")),
+            block("name in postal code", name, code),
+            block("name in street", name, record["street"], code),
+            block("name in building", name, record["building"]),
+            block("first word in cell", F.get(words, 0), *[F.floor(record[axis] / _CELL_M) for axis in POINT]),
+            block("suite in building", record["suite"], record["building"], code),
         ),
     )
-    return records.withColumn("block", F.explode(blocks)).drop("code")
+    place = [record[axis].alias(axis) for axis in POINT]
+    return records.select(id_column, *place, F.explode(blocks).alias("block")).dropna(subset=["block"])
 
 
 def _agreements() -> list[Column]:
@@ -113,7 +137,9 @@ def _agreements() -> list[Column]:
     stem = F.array_join(F.slice(permit["words"], 1, F.size(listing["words"])), " ")
     edits = F.least(F.levenshtein(listing["name"], stem), F.levenshtein(listing["name"], permit["name"]))
     is_typo = (edits <= 2) & (edits * 5 <= F.length(listing["name"]))
-    chord = F.sqrt(sum(F.pow(listing[axis] - permit[axis], 2) for axis in POINT))
+    # Records of one postal code that seem to be far apart have broken coordinates, which are no evidence.
+    apart = F.sqrt(sum(F.pow(listing[axis] - permit[axis], 2) for axis in POINT))
+    chord = F.when(same("code") & (apart > _WIDEST_POSTAL_AREA_M), None).otherwise(apart)
     tests = {
         "name_agreement": [
             same("name"),
@@ -129,7 +155,7 @@ def _agreements() -> list[Column]:
             same("street"),
             ~same("building"),
         ],
-        "distance_agreement": [*[chord <= chord_of(metres) for metres in (40, 120, 500)], chord.isNotNull()],
+        "distance_agreement": [*[chord <= chord_of(metres) for metres in _DISTANCE_STEPS_M], chord.isNotNull()],
     }
     return [F.coalesce(*map(F.when, tests[evidence], levels)).alias(evidence) for evidence, levels in LEVELS.items()]
 
@@ -139,11 +165,12 @@ def _fit(candidates: DataFrame, listed: DataFrame, licensed: DataFrame) -> Linka
         """One record per postal code and hash bucket. Joining two sides on these pairs records at random."""
         id_column, _, side = records.columns
         bucket = F.pmod(F.xxhash64(id_column), F.lit(_CHANCE_BUCKETS)).alias("bucket")
-        return records.groupBy("code", bucket).agg(F.min_by(side, F.hash(id_column)).alias(side), F.count("*").alias(f"{side}s"))
+        drawn = F.min_by(side, F.hash(id_column)).alias(side)
+        return records.groupBy("code", bucket).agg(drawn, F.count("*").alias(f"{side}s"))
 
     by_chance = representatives(listed).join(representatives(licensed), ["code", "bucket"])
-    stands_for = F.sum(F.col("listings").cast("double") * F.col("permits") * _CHANCE_BUCKETS)
-    chance = by_chance.groupBy(*_agreements()).agg(F.count("*").alias("count"), stands_for.alias("pairs")).collect()
+    pairs = F.sum(F.col("listings").cast("double") * F.col("permits") * _CHANCE_BUCKETS)
+    chance = by_chance.groupBy(*_agreements()).agg(F.count("*").alias("count"), pairs.alias("pairs")).collect()
     observed = candidates.groupBy(*LEVELS).count().collect()
     return _expectation_maximization(observed, chance, possible_pairs=sum(row["pairs"] for row in chance))
 
@@ -153,7 +180,8 @@ def _expectation_maximization(observed: list, chance: list, possible_pairs: floa
 
     def indicators(patterns: list, evidence: str) -> np.ndarray:
         levels = LEVELS[evidence]
-        return np.array([[row[evidence] == level for level in levels] for row in patterns], float).reshape(-1, len(levels))
+        has_level = [[row[evidence] == level for level in levels] for row in patterns]
+        return np.array(has_level, float).reshape(-1, len(levels))
 
     def rates(weights: np.ndarray, seen: np.ndarray, belief: np.ndarray) -> np.ndarray:
         smoothed = weights @ seen + belief
@@ -162,12 +190,14 @@ def _expectation_maximization(observed: list, chance: list, possible_pairs: floa
     observed = sorted(observed, key=str)
     counts, chance_counts = (np.array([row["count"] for row in rows], float) for rows in (observed, chance))
     seen = {evidence: indicators(observed, evidence) for evidence in LEVELS}
-    # Before any data, each level is believed a fifth as likely as the one above it for a match, and the reverse by chance.
+    # Before any data, a match is believed a fifth as likely at each level as at the one above; chance the reverse.
     belief = {evidence: 0.2 ** np.arange(len(levels)) for evidence, levels in LEVELS.items()}
     by_chance = {e: rates(chance_counts, indicators(chance, e), belief[e][::-1]) for e in LEVELS}
+    # The belief grows with the data, or a rare level would be ruled out for good in the first iterations.
+    strength = 1 + _BELIEF_SHARE * counts.sum()
     matches = np.zeros(len(observed))
     for iteration in range(_ITERATIONS):
-        weights = {e: np.log(rates(matches, seen[e], belief[e]) / by_chance[e]) for e in LEVELS}
+        weights = {e: np.log(rates(matches, seen[e], belief[e] * strength) / by_chance[e]) for e in LEVELS}
         expected = matches.sum() if iteration else counts.sum() / 2
         prior = math.log((expected + 1) / (max(possible_pairs, counts.sum()) - expected + 1))
         matches = counts / (1 + np.exp(-prior - sum(seen[e] @ weights[e] for e in LEVELS)))
@@ -175,4 +205,5 @@ def _expectation_maximization(observed: list, chance: list, possible_pairs: floa
 
 
 def learned_permit_linkage_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each permit's likeliest listing by name, address and distance, for what exact matching misses."""
     return learned_permit_linkage(*read_tables(spark, folder, "business", "restaurant_snapshot"))

@@ -23,7 +23,8 @@ def predict_stars(business: DataFrame, shrinkage: float = 20.0) -> DataFrame:
     ``shrinkage`` is about the number of listings that a trait needs before it gets half its observed effect. Held-out
     listings (``is_test``) never train, so their stars show how good the estimates are.
     """
-    rows = listings(business, is_held_out().alias("is_test"), "stars", "categories", "name", "review_count", *neighborhood())
+    is_test = is_held_out().alias("is_test")
+    rows = listings(business, is_test, "stars", "categories", "name", "review_count", *neighborhood())
     data = examples(
         rows,
         F.when(~F.col("is_test"), F.col("stars")),
@@ -34,7 +35,8 @@ def predict_stars(business: DataFrame, shrinkage: float = 20.0) -> DataFrame:
         trait("reviews", magnitude("review_count")),
     )
     if data.count:
-        ridge = LinearRegression(regParam=shrinkage / data.count, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS)
+        penalty = shrinkage / data.count
+        ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS)
         scored = ridge.fit(data.training).transform(data.rows)
     else:
         scored = data.rows.withColumn("prediction", F.lit((_FEWEST_STARS + _MOST_STARS) / 2))
@@ -48,7 +50,8 @@ def predict_missing_categories(business: DataFrame, shrinkage: float = 1.0) -> D
     ``amenity`` is the kind that its categories say, null without any. Held-out listings (``is_test``) never train.
     """
     amenity = F.when(F.size(category_set()) > 0, F.coalesce(F.get(amenities_of(), 0), F.lit("other")))
-    rows = listings(business, is_held_out().alias("is_test"), amenity.alias("amenity"), name_words("name").alias("words"))
+    words = name_words("name").alias("words")
+    rows = listings(business, is_held_out().alias("is_test"), amenity.alias("amenity"), words)
     data = examples(
         rows,
         F.when(~F.col("is_test"), F.array_position(F.lit(KINDS), F.col("amenity")) - 1),
@@ -65,8 +68,10 @@ def predict_missing_categories(business: DataFrame, shrinkage: float = 1.0) -> D
 
 
 def predict_stars_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The stars to expect of each listing, to fill gaps and to spot places that do better."""
     return predict_stars(read_table(spark, folder, "business"))
 
 
 def predict_missing_categories_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The kind of business behind each name, so that listings without categories still count."""
     return predict_missing_categories(read_table(spark, folder, "business"))

@@ -26,9 +26,11 @@ def neighborhood_segments(profile: DataFrame, segments: int = 4, starts: int = 3
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*_SHARES, "rating")))
-    models = [KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(vectors) for seed in range(starts)]
+    k_means = KMeans(k=segments, maxIter=100, predictionCol="segment")
+    models = [k_means.setSeed(seed).fit(vectors) for seed in range(starts)]
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
 
 def neighborhood_segments_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Four learned types of neighborhood, for browsing by type."""
     return neighborhood_segments(amenity_profile(read_table(spark, folder, "business")))

@@ -1,5 +1,6 @@
 """One-to-one pairing within groups, closest pairs first."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoodscope.functions.geo import EARTH_RADIUS_M, FARTHEST_M, POINT
+from hoodscope.functions.geo import EARTH_RADIUS_M, FARTHEST_M, POINT, chord_of
 from hoodscope.operators.frames import materialize, union_all
 from hoodscope.operators.joins import join_null_safe
 from hoodscope.operators.ordered import number_rows
@@ -16,7 +17,6 @@ from hoodscope.operators.proximity import nearest_target
 MEMBERS_PER_TASK = 50_000
 
 _PAIRS = "left_id string, right_id string, distance_m int"
-_UNKNOWN_M = 2 * FARTHEST_M
 
 
 def pair_closest_first(
@@ -91,10 +91,8 @@ def _mutual_first_choices(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     placed = number_rows(waiting.select(*queue, "id"), queue, ["id"], "place")
     placed = materialize(join_null_safe(placed, heads.select(*queue, F.col("id").alias("head")), queue))
-    left, right = (
-        placed.where(F.col("is_left") == (side == "left")).select("head", "id", "place").toDF(f"{side}_head", f"{side}_id", "place")
-        for side in ("left", "right")
-    )
+    left = placed.where("is_left").select("head", "id", "place").toDF("left_head", "left_id", "place")
+    right = placed.where(~F.col("is_left")).select("head", "id", "place").toDF("right_head", "right_id", "place")
     certain = (F.col("place") == 1) | ~(F.col("left_tied") | F.col("right_tied"))
     paired = left.join(facing, "left_head").where(certain).join(right, ["right_head", "place"])
     return paired.select("left_id", "right_id", "distance_m")
@@ -118,25 +116,43 @@ def _pair_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pair_group(left: list[dict], right: list[dict]) -> Iterator[dict]:
+    """Pair the located rows by distance, and then all that are left in the order of their ids."""
+    located = [[row for row in side if row["x"] is not None] for side in (left, right)]
+    pairs = list(_pair_located(*located))
+    yield from pairs
+    used_left, used_right = ({pair[end] for pair in pairs} for end in ("left_id", "right_id"))
+    free_left = (row["id"] for row in left if row["id"] not in used_left)
+    free_right = (row["id"] for row in right if row["id"] not in used_right)
+    for left_id, right_id in zip(free_left, free_right):
+        yield {"left_id": left_id, "right_id": right_id, "distance_m": None}
+
+
+def _pair_located(left: list[dict], right: list[dict]) -> Iterator[dict]:
     """Follow first choices from row to row until two rows choose each other (a nearest-neighbor chain).
 
-    Both sides are sorted by id, so the first of equally near rows is the right one. Memory stays linear.
+    Both sides are sorted by id, so the first of equally near rows is the right one. A row that is taken is moved
+    infinitely far away. Memory stays linear.
     """
-    points = [np.array([[row[axis] for row in side] for axis in POINT], dtype=float) for side in (left, right)]
-    free = [np.ones(len(side), dtype=bool) for side in (left, right)]
+    points = [np.array([[row[axis] for row in side] for axis in POINT]) for side in (left, right)]
     chain: list[int] = []
     wanted = min(len(left), len(right))
     while wanted:
-        chain = chain or [int(free[0].argmax())]
+        chain = chain or [int(np.isfinite(points[0][0]).argmax())]
         own, other = (0, 1) if len(chain) % 2 else (1, 0)
-        chords = np.sqrt(((points[other] - points[own][:, chain[-1], None]) ** 2).sum(axis=0))
-        metres = np.floor(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_M), 1)) + 0.5)
-        choice = int(np.where(free[other], np.fmin(metres, _UNKNOWN_M), np.inf).argmin())
+        choice, metres = _nearest(points[other], points[own][:, chain[-1]])
         if len(chain) < 2 or choice != chain[-2]:
             chain.append(choice)
             continue
         pair = {own: chain.pop(), other: chain.pop()}
-        free[0][pair[0]] = free[1][pair[1]] = False
+        points[0][:, pair[0]] = points[1][:, pair[1]] = np.inf
         wanted -= 1
-        distance = None if np.isnan(metres[choice]) else int(metres[choice])
-        yield {"left_id": left[pair[0]]["id"], "right_id": right[pair[1]]["id"], "distance_m": distance}
+        yield {"left_id": left[pair[0]]["id"], "right_id": right[pair[1]]["id"], "distance_m": metres}
+
+
+def _nearest(points: np.ndarray, origin: np.ndarray) -> tuple[int, int]:
+    """The first of the ``points`` that are nearest to ``origin`` in whole metres, and that distance."""
+    steps = points - origin[:, None]
+    squares = np.einsum("ij,ij->j", steps, steps)
+    least = squares.min()
+    metres = math.floor(2 * EARTH_RADIUS_M * math.asin(min(math.sqrt(least) / (2 * EARTH_RADIUS_M), 1)) + 0.5)
+    return int((squares <= max(chord_of(metres + 0.5) ** 2, least)).argmax()), metres

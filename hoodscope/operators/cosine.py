@@ -32,7 +32,8 @@ def most_similar(entries: DataFrame, k: int, block_size: int = VECTORS_PER_BLOCK
         F.sqrt(F.sum(F.pow("weight", 2))).alias("length"),
     )
     weights = F.transform("entries.weight", lambda weight: weight / F.col("length"))
-    vectors = materialize(collected.select("id", "group", F.col("entries.feature").alias("features"), weights.alias("weights")))
+    features = F.col("entries.feature").alias("features")
+    vectors = materialize(collected.select("id", "group", features, weights.alias("weights")))
 
     def best_in_block(block: pa.Table) -> pa.Table:
         return _best_in_block(block, k)
@@ -62,7 +63,8 @@ def _blocks(vectors: DataFrame, block_size: int) -> DataFrame:
         return vectors.withColumns({"sorting": F.lit("only"), "block": F.lit("only")})
     sortings = F.sequence(F.lit(1), F.lit(4 + 3 * math.ceil(math.log2(blocks))))
     # Each bit of a feature's hash is its sign in one hyperplane.
-    signs = _entries(vectors).withColumn("sorting", F.explode(sortings)).withColumn("signs", F.xxhash64("feature", "sorting"))
+    entries = _entries(vectors).withColumn("sorting", F.explode(sortings))
+    signs = entries.withColumn("signs", F.xxhash64("feature", "sorting"))
     sides = [f"sum(weight * (getbit(signs, {bit}) * 2 - 1)) > 0" for bit in range(_SIGNATURE_BITS)]
     signed = signs.groupBy("sorting", "id").agg(F.expr(f"array({', '.join(sides)})").alias("signature"))
     shuffled = materialize(signed.withColumn("lot", F.xxhash64("id", "sorting")))
@@ -87,8 +89,8 @@ def _best_in_block(block: pa.Table, k: int) -> pa.Table:
     best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
     own, place = np.nonzero(np.take_along_axis(similarity, best, axis=1) > 0)
     other = best[own, place]
-    ids = block["id"]
-    return pa.table({"id": ids.take(own), "other_id": ids.take(other), "similarity": np.minimum(similarity[own, other], 1)})
+    ids, cosines = block["id"], np.minimum(similarity[own, other], 1)
+    return pa.table({"id": ids.take(own), "other_id": ids.take(other), "similarity": cosines})
 
 
 def _by_shared_feature(lacking: DataFrame, vectors: DataFrame, k: int) -> DataFrame:

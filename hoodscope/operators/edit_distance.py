@@ -31,9 +31,8 @@ def close_texts(queries: DataFrame, texts: DataFrame, by: Sequence[str], charact
     # Padding gives the last piece its full width on both sides, and adds no edits.
     padded_text, padded_query = (F.concat(value, F.lit(" " * width)) for value in (text, query))
     pieces = numbered_pieces(texts, "text").withColumn("piece", padded_text.substr(start, F.lit(width)))
-    places = F.sequence(start - piece_no, start + piece_no)
-    substrings = F.array_distinct(F.transform(places, lambda place: padded_query.substr(place, F.lit(width))))
-    probes = numbered_pieces(queries, "query").withColumn("piece", F.explode(substrings))
+    places = numbered_pieces(queries, "query").withColumn("moved", F.explode(F.sequence(-piece_no, piece_no)))
+    probes = places.withColumn("piece", padded_query.substr(start + F.col("moved"), F.lit(width))).drop("moved")
 
     allowed = F.floor(F.greatest(F.length(query), F.length(text)) / characters_per_edit).cast("int")
     edits = F.call_function("levenshtein", query, text, allowed)

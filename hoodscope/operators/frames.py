@@ -2,15 +2,17 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoodscope.session import scratch_folder
+from hoodscope.session import StepFolder
 
 _COPIES_PER_BUNDLE = 65_536
+_discardable: ContextVar[list[StepFolder]] = ContextVar("discardable")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,10 +21,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of any executor. It also gives the optimizer the true size of
     the rows, so that Spark broadcasts them when they are under its threshold and shuffles them when they are not.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = StepFolder(rows.sparkSession)
+    rows.write.parquet(folder.path)
+    _discardable.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """On leaving, remove the folders that :func:`materialize` wrote inside the block, and no others.
+
+    It belongs around work that ends in a write, such as one micro-batch, so that a long run does not fill the shared
+    folder. DataFrames built on such steps cannot be used afterwards.
+    """
+    folders: list[StepFolder] = []
+    outer = _discardable.set(folders)
+    try:
+        yield
+    finally:
+        _discardable.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 @contextmanager
@@ -54,4 +73,5 @@ def repeat_rows(rows: DataFrame, copies: str, copy_no: str) -> DataFrame:
     first_copies = F.sequence(F.lit(1).cast("bigint"), F.col(copies), F.lit(_COPIES_PER_BUNDLE).cast("bigint"))
     bundles = rows.withColumn("_first", F.explode(first_copies))
     last = F.least(F.col("_first") + (_COPIES_PER_BUNDLE - 1), F.col(copies))
-    return bundles.repartition(*bundles.columns).withColumn(copy_no, F.explode(F.sequence("_first", last))).drop("_first")
+    dealt_out = bundles.repartition(*bundles.columns)
+    return dealt_out.withColumn(copy_no, F.explode(F.sequence("_first", last))).drop("_first")

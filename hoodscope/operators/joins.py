@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TILED_KEYS = 10_000
+from hoodscope.operators.skew import MAX_HOT_KEYS
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,7 +29,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
     The broadcast is bounded: three numbers for each of the 10,000 largest keys. Any further key is joined uncut, and
     holds less than a ten-thousandth of the result.
     """
-    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    for key in keys:
+        left, right = left.where(F.col(key).isNotNull()), right.where(F.col(key).isNotNull())
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
     grids = (
@@ -38,7 +39,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
         .withColumn("pairs", F.col("left").cast("double") * F.col("right"))
         .where(F.col("pairs") > tile_side**2)
         .orderBy(F.desc("pairs"), "_key_hash")
-        .limit(_TILED_KEYS)
+        .limit(MAX_HOT_KEYS)
         .select("_key_hash", *[F.ceil(F.col(side) / tile_side).alias(f"_{side}_slices") for side in ("left", "right")])
     )
 

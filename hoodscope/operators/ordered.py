@@ -9,10 +9,12 @@ from hoodscope.functions.columns import ColumnOrName
 from hoodscope.functions.times import period_of
 from hoodscope.operators.frames import materialize, union_all
 from hoodscope.operators.joins import join_null_safe
+from hoodscope.operators.skew import ROWS_PER_KEY, is_hot
 
 Aggregate = Callable[[ColumnOrName], Column]
 
-_VALUE_BITS_PER_BLOCK = 20
+_BEFORE = (Window.unboundedPreceding, -1)
+_VALUE_BITS_PER_BAND = 21
 
 
 def running(
@@ -30,15 +32,14 @@ def running(
     per block.
     """
     blocked = rows.withColumn("_block", block)
-    before = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*_BEFORE)
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(*[aggregate(column).alias(name) for name, (aggregate, column) in earlier.items()])
         .withColumns({name: aggregate(name).over(earlier_blocks) for name, (aggregate, _) in earlier.items()})
     )
-    own = blocked.withColumns({"_is_row": F.lit(True), **{name: F.col(column) for name, (_, column) in earlier.items()}})
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_is_row"), *order).rowsBetween(*before)
+    own = blocked.withColumns({"_is_row": F.lit(True)} | {name: F.col(column) for name, (_, column) in earlier.items()})
+    earlier_rows = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order).rowsBetween(*_BEFORE)
     return (
         union_all([own, carried])
         .withColumns({name: aggregate(name).over(earlier_rows) for name, (aggregate, _) in earlier.items()})
@@ -53,17 +54,28 @@ def as_of(
     keys: Sequence[str],
     time: str,
     inclusive: bool,
+    rows_per_key: int = ROWS_PER_KEY,
     **earlier: tuple[Aggregate, str],
 ) -> DataFrame:
     """Add to each row aggregates over its key's ``history`` before its ``time``, or up to it if ``inclusive``.
 
-    This does the work of a range join without pairing rows: the distinct times that are asked about are merged into
-    the history and answered by :func:`running`. ``history`` should hold one row per key and time.
+    This does the work of a range join without pairing rows: the rows are merged into the history and answered by one
+    window. Of a hot key, only the distinct times that are asked about are merged in, and :func:`running` answers
+    them period by period. ``history`` should hold one row per key and time.
     """
-    asked = rows.select(*keys, time).distinct().withColumn("_asked", F.lit(True))
+    history = history.select(*keys, time, *[F.col(column).alias(name) for name, (_, column) in earlier.items()])
+    aggregates = {name: (aggregate, name) for name, (aggregate, _) in earlier.items()}
     order = [time, F.asc_nulls_first("_asked") if inclusive else F.asc_nulls_last("_asked")]
-    answered = running(union_all([history, asked]), keys, order, period_of(time), **earlier).where("_asked")
-    return join_null_safe(rows, answered.select(*keys, time, *earlier), [*keys, time])
+    merged = union_all([rows.withColumn("_asked", F.lit(True)), history])
+    hot = is_hot(merged, keys, rows_per_key)
+
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_BEFORE)
+    answers = {name: aggregate(name).over(before) for aggregate, name in aggregates.values()}
+    ordinary = merged.where(~hot).withColumns(answers).where("_asked").drop("_asked")
+
+    asked = rows.where(hot).select(*keys, time).distinct().withColumn("_asked", F.lit(True))
+    answered = running(union_all([history.where(hot), asked]), keys, order, period_of(time), **aggregates)
+    return ordinary.unionByName(join_null_safe(rows.where(hot), answered.where("_asked").drop("_asked"), [*keys, time]))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -87,19 +99,31 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """Per key, the total ``weight`` and for each percent the smallest ``value`` that so much weight does not exceed.
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per key, the ``count`` of rows and for each percent the smallest ``value`` that so many of them do not exceed.
 
-    ``value`` is a whole number. Equal values are merged before anything is ordered, which bounds a block at about a
-    million rows.
+    ``value`` is a whole number, not negative. A first pass counts the rows in a few dozen bands of values and finds
+    the band of each percentile. A second pass orders only the distinct values of those bands, of which a band has at
+    most two million.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_weight"))
-    totals = histogram.groupBy(*keys).agg(F.sum("_weight").alias(weight))
-    counted = running(histogram, keys, [value], F.shiftright(value, _VALUE_BITS_PER_BLOCK), _below=(F.sum, "_weight"))
-    reached = (F.coalesce("_below", F.lit(0)) + F.col("_weight")) * 100
-    smallest = [
-        F.min(F.when(reached >= F.col(weight) * percent, F.col(value))).alias(name) for name, percent in percents.items()
-    ]
-    return join_null_safe(counted, totals, keys).groupBy(*keys, weight).agg(*smallest)
+    band = F.floor(F.log2(F.col(value) + 1)) + F.shiftright(value, _VALUE_BITS_PER_BAND)
+    banded, in_band = rows.select(*keys, value, band.alias("_band")), [*keys, "_band"]
+    whole_key, size, percent = Window.partitionBy(*keys), F.col("_size"), F.col("_percent")
+    below = F.sum(size).over(whole_key.orderBy("_band")) - size
+    wanted = materialize(
+        banded.groupBy(*in_band)
+        .agg(F.count("*").alias("_size"))
+        .withColumns({"_below": below, "count": F.sum(size).over(whole_key)})
+        .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("_place", F.expr("(count * _percent + 99) div 100") - F.col("_below"))
+        .where(F.col("_place").between(1, size))
+        .select(*in_band, "count", "_percent", "_place")
+    )
+    values = join_null_safe(banded, wanted, in_band).groupBy(*wanted.columns, value).agg(F.count("*").alias("_size"))
+    reached = F.sum(size).over(Window.partitionBy(*keys, "_percent").orderBy(value))
+    return (
+        values.withColumn("_reached", reached)
+        .where(F.col("_reached") >= F.col("_place"))
+        .groupBy(*keys, "count")
+        .agg(*[F.min(F.when(percent == wish, F.col(value))).alias(name) for name, wish in percents.items()])
+    )

@@ -78,7 +78,8 @@ def nearest_target(
 
     sites = targets.groupBy(*site).agg(F.min("id").alias("first_id")).withColumn("last_id", F.col("first_id"))
     ids = {"first_id": F.min, "last_id": F.max}
-    found = _search(probes.select(*site).distinct(), sites, chord_of(radius_m) + 1, by, ids, settle, crowd)
+    reach = chord_of(radius_m) + 1
+    found = _search(probes.select(*site).distinct(), sites, reach, by, ids, settle, crowd, only_nearest=True)
     first = F.min(F.struct("distance_m", "first_id"))
     last = F.max(F.struct(-F.col("distance_m"), "last_id"))
     return (
@@ -133,6 +134,7 @@ def _search(
     summaries: Mapping[str, Aggregate],
     settle: Callable[[DataFrame], DataFrame],
     crowd: int,
+    only_nearest: bool = False,
 ) -> DataFrame:
     """Each probe with the summaries of the sites and settled boxes within ``reach``, and the chord ``near`` to them.
 
@@ -140,35 +142,49 @@ def _search(
     corner. It drops the pairs that cannot matter and marks as ``settled`` those that need not be opened.
     """
     cell = [*by, "cell"]
+    meet_sites = _meet_nearest_sites if only_nearest else _meet_sites
     side = 2 * reach
-    searching = _cells_in_reach(probes, reach, side)
+    searching = _cells_in_reach(_dealt_out(probes), reach, side)
     sites = targets.groupBy(*by, *POINT).agg(F.count("*").alias("rows"), *_aggregates(summaries))
     sites = materialize(sites.withColumn("cell", _cell(side)))
     found = []
+    extent = F.greatest(*[F.max(axis) - F.min(axis) for axis in POINT]).alias("extent")
     while side > _SMALLEST_SIDE_M:
-        crowded = sites.groupBy(*cell).count().where(F.col("count") > crowd).select(*cell)
-        if crowded.isEmpty():
+        crowded = sites.groupBy(*cell).agg(F.count("*").alias("sites"), extent).where(F.col("sites") > crowd)
+        widest = crowded.agg(F.max("extent")).first()[0]
+        if widest is None:
             break
-        crowded = materialize(crowded)
-        found.append(_meet_sites(searching, sites.join(crowded, cell, "left_anti"), cell, reach))
-        side /= _CUTS_PER_SIDE
+        crowded = materialize(crowded.select(*cell))
+        found.append(meet_sites(searching, sites.join(crowded, cell, "left_anti"), cell, reach))
+        side = _smaller_side(side, widest)
         sites = materialize(sites.join(crowded, cell, "left_semi").withColumn("box", _cell(side)))
         boxes = materialize(settle(_meet_boxes(searching, sites, cell, reach, summaries)))
         found.append(boxes.where("settled"))
-        searching = boxes.where(~F.col("settled")).select(*probes.columns, F.col("box").alias("cell"))
+        searching = _dealt_out(boxes.where(~F.col("settled")).select(*probes.columns, F.col("box").alias("cell")))
         sites = sites.withColumn("cell", F.col("box"))
-    found.append(_meet_sites(searching, sites, cell, reach))
+    found.append(meet_sites(searching, sites, cell, reach))
     return union_all(part.select(*probes.columns, *summaries, "near") for part in found)
 
 
+def _smaller_side(side: float, widest_crowd: float) -> float:
+    """The side of the next boxes. Sizes that would leave every crowd in one piece are skipped."""
+    side /= _CUTS_PER_SIDE
+    while side > max(widest_crowd / 2, _SMALLEST_SIDE_M):
+        side /= _CUTS_PER_SIDE
+    return side
+
+
 def _cell(side: float) -> Column:
     return F.xxhash64(*[F.floor(F.col(axis) / side) for axis in POINT])
 
 
+def _dealt_out(probes: DataFrame) -> DataFrame:
+    """A probe costs far more time than its few bytes suggest, so the number of tasks is not left to its size."""
+    return probes.repartition(int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *probes.columns)
+
+
 def _cells_in_reach(probes: DataFrame, reach: float, side: float) -> DataFrame:
-    # A probe costs far more time than its few bytes suggest, so the number of tasks is not left to its size.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = probes.repartition(tasks, *probes.columns)
+    cells = probes
     for axis in POINT:
         first, last = (F.floor((F.col(axis) + step) / side) for step in (-reach, reach))
         cells = cells.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
@@ -181,6 +197,12 @@ def _meet_sites(searching: DataFrame, sites: DataFrame, cell: list[str], reach:
     return pairs.withColumn("near", near).where(F.col("near") <= reach)
 
 
+def _meet_nearest_sites(searching: DataFrame, sites: DataFrame, cell: list[str], reach: float) -> DataFrame:
+    """Of each cell, only the sites within a metre of its nearest. Measuring twice is cheaper than sorting them all."""
+    least = _meet_sites(searching, sites, cell, reach).groupBy(*searching.columns).agg(F.min("near").alias("least"))
+    return _meet_sites(least, sites, cell, reach).where(F.col("near") <= F.col("least") + 1)
+
+
 def _meet_boxes(
     searching: DataFrame, sites: DataFrame, cell: list[str], reach: float, summaries: Mapping[str, Aggregate]
 ) -> DataFrame:
@@ -192,8 +214,8 @@ def _meet_boxes(
     outside = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in POINT]
     near = _length([F.greatest(below, above, F.lit(0.0)) for below, above in outside])
     far = _length([F.least(below, above) for below, above in outside])
-    pairs = searching.join(boxes, cell).select(*searching.columns, "box", *summaries, near.alias("near"), far.alias("far"))
-    return pairs.where(F.col("near") <= reach)
+    pairs = searching.join(boxes, cell).withColumns({"near": near, "far": far})
+    return pairs.where(F.col("near") <= reach).select(*searching.columns, "box", *summaries, "near", "far")
 
 
 def _length(steps: list[Column]) -> Column:

@@ -86,16 +86,20 @@ def business_turnover(business: DataFrame, checkin: DataFrame, silent_days: int
 
 
 def checkin_weekly_rhythm_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each neighborhood's week hour by hour, which sets nightlife areas apart from quiet ones."""
     return checkin_weekly_rhythm(*read_tables(spark, folder, "business", "checkin"))
 
 
 def checkin_monthly_trend_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each neighborhood's check-ins month by month, to see whether it is on the rise."""
     return checkin_monthly_trend(*read_tables(spark, folder, "business", "checkin"))
 
 
 def checkin_spike_days_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusually busy days per neighborhood, with the business behind each."""
     return checkin_spike_days(*read_tables(spark, folder, "business", "checkin"))
 
 
 def business_turnover_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses that appear and go quiet per neighborhood and quarter, as a sign of stability."""
     return business_turnover(*read_tables(spark, folder, "business", "checkin"))

@@ -43,8 +43,11 @@ def checkin_load_audit(business: DataFrame, checkin: DataFrame, late_days: int =
     )
     bad_tokens = (F.col("tokens") - F.col("checkins")).alias("bad_tokens")
     audit = rows.join(times, "load_date", "left").fillna(0)
-    return audit.select("load_date", "row_count", "orphan_rows", "checkins", bad_tokens, "late_checkins", "resent_checkins")
+    return audit.select(
+        "load_date", "row_count", "orphan_rows", "checkins", bad_tokens, "late_checkins", "resent_checkins"
+    )
 
 
 def checkin_load_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphaned, broken, late and resent check-ins per load, to catch a faulty feed."""
     return checkin_load_audit(*read_tables(spark, folder, "business", "checkin"))

@@ -1,6 +1,7 @@
 -- uses: listed_visits
 WITH months AS (
-    SELECT city, state, postal_code, month_start::DATE AS month_start, coalesce(counts[month_start], 0)::BIGINT AS checkins
+    SELECT city, state, postal_code, month_start::DATE AS month_start,
+           coalesce(counts[month_start], 0)::BIGINT AS checkins
     FROM (
         SELECT city, state, postal_code, histogram(month) AS counts,
                unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month_start

@@ -8,7 +8,8 @@ WITH days AS (
     ) GROUP BY ALL
 )
 SELECT city, state, postal_code, checkin_date, checkins,
-       coalesce(sum(checkins) OVER (in_order RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 28
+       coalesce(sum(checkins)
+                OVER (in_order RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 28
            AS usual,
        top_business_id
 FROM days WINDOW in_order AS (PARTITION BY city, state, postal_code ORDER BY checkin_date)

@@ -1,74 +1,47 @@
 """The single gaps between check-ins, for what a mean cannot tell: the longest pause and percentiles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoodscope.functions.categories import category_set
-from hoodscope.functions.times import SECONDS_PER_HOUR, period_of, seconds_between
-from hoodscope.operators.frames import repeat_rows
+from hoodscope.functions.times import SECONDS_PER_HOUR, period_of, seconds_between, times_that_fit
+from hoodscope.operators.frames import materialize, repeat_rows, union_all
 from hoodscope.operators.ordered import exact_percentiles, running
-from hoodscope.plans.checkins.pace import mean_gap, span_gaps, span_seconds
-from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_counts, in_neighborhoods, listings
+from hoodscope.operators.skew import ROWS_PER_KEY, is_hot
+from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_counts, checkin_events, listings, neighborhood
 from hoodscope.sources.tables import read_table, read_tables
 
 PERCENTS = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
 
 
-def checkin_moments(checkin: DataFrame) -> DataFrame:
-    """Per business and distinct time: its ``checkins``, the number of ``earlier`` ones and the ``previous_time``.
+def checkin_gaps(checkin: DataFrame, listed: DataFrame | None = None, rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
+    """Every check-in, numbered per business in time order, with the one before it and the seconds between them.
 
-    Equal times are merged first and a business is ordered one period at a time. A task thus orders at most as many
-    rows of one business as a period has seconds, however busy that business is.
+    With ``listed``, a table with one row per business, only those businesses are kept and its columns are added.
     """
-    moments = running(
-        checkin_counts(checkin, "checkin_time"),
-        keys=["business_id"],
-        order=["checkin_time"],
-        block=period_of("checkin_time"),
-        earlier=(F.sum, "checkins"),
-        previous_time=(F.max, "checkin_time"),
-    )
-    gap = F.when(F.col("earlier") > 0, seconds_between("previous_time", "checkin_time"))
-    return moments.withColumns({"gap_seconds": gap, "earlier": F.coalesce("earlier", F.lit(0))})
-
-
-def counted_gaps(checkin: DataFrame) -> DataFrame:
-    """All gaps as rows ``(business_id, gap_seconds, gaps)``; the zero gaps of one moment share a row."""
-    since_previous = F.struct("gap_seconds", F.lit(1).cast("bigint").alias("gaps"))
-    between_equals = F.struct(F.lit(0).cast("bigint").alias("gap_seconds"), (F.col("checkins") - 1).alias("gaps"))
-    gaps = checkin_moments(checkin).select("business_id", F.inline(F.array(since_previous, between_equals)))
-    return gaps.where(F.col("gap_seconds").isNotNull() & (F.col("gaps") > 0))
-
-
-def checkin_gaps(checkin: DataFrame) -> DataFrame:
-    """Every check-in, numbered per business in time order, with the one before it and the seconds between them."""
-    is_repeat = F.col("copy_no") > 1
-    return repeat_rows(checkin_moments(checkin), "checkins", "copy_no").select(
-        "business_id",
-        (F.col("earlier") + F.col("copy_no")).alias("seq"),
-        "checkin_time",
-        F.when(is_repeat, F.col("checkin_time")).otherwise(F.col("previous_time")).alias("previous_time"),
-        F.when(is_repeat, 0).otherwise(F.col("gap_seconds")).alias("gap_seconds"),
-    )
+    rows = checkin.select("business_id", "date").where(F.col("business_id").isNotNull())
+    busy = is_hot(rows, ["business_id"], rows_per_key, weight=times_that_fit("date"))
+    parts = [_in_one_window(rows.where(~busy)), _period_by_period(rows.where(busy))]
+    ordered = union_all(part if listed is None else part.join(listed, "business_id") for part in parts)
+    return ordered.withColumn("gap_seconds", seconds_between("previous_time", "checkin_time"))
 
 
 def business_checkin_interval(checkin: DataFrame) -> DataFrame:
     """Per business, listed or not: its first and last check-in and the mean and longest gap in hours."""
-    spans = checkin_moments(checkin).groupBy("business_id").agg(
-        F.sum("checkins").alias("checkins"),
+    return checkin_gaps(checkin).groupBy("business_id").agg(
+        F.count("*").alias("checkins"),
         F.min("checkin_time").alias("first_checkin"),
         F.max("checkin_time").alias("last_checkin"),
-        F.max("gap_seconds").alias("longest"),
+        (F.avg("gap_seconds") / SECONDS_PER_HOUR).alias("avg_gap_hours"),
+        (F.max("gap_seconds") / SECONDS_PER_HOUR).alias("max_gap_hours"),
     )
-    longest = F.when(span_gaps() > 0, F.coalesce("longest", F.lit(0)))
-    hours = {"avg_gap_hours": mean_gap(span_seconds(), span_gaps()), "max_gap_hours": longest / SECONDS_PER_HOUR}
-    return spans.withColumns(hours).drop("longest")
 
 
 def checkin_gap_percentiles(business: DataFrame, checkin: DataFrame) -> DataFrame:
     """The exact median and upper percentiles of each neighborhood's pooled gaps."""
-    gaps = in_neighborhoods(counted_gaps(checkin), business)
-    return exact_percentiles(gaps, NEIGHBORHOOD, "gap_seconds", "gaps", PERCENTS)
+    gaps = checkin_gaps(checkin, listings(business, *neighborhood())).where(F.col("previous_time").isNotNull())
+    pooled = materialize(gaps.select(*NEIGHBORHOOD, "gap_seconds"))
+    return exact_percentiles(pooled, NEIGHBORHOOD, "gap_seconds", PERCENTS).withColumnRenamed("count", "gaps")
 
 
 def approx_gap_quantiles(business: DataFrame, checkin: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -76,24 +49,60 @@ def approx_gap_quantiles(business: DataFrame, checkin: DataFrame, accuracy: int
 
     Only a small mergeable summary per category and task is shuffled, however many gaps a category has.
     """
-    gaps = counted_gaps(checkin).join(listings(business, category_set().alias("categories")), "business_id")
-    single = repeat_rows(gaps, "gaps", "copy_no").select(F.explode("categories").alias("category"), "gap_seconds")
+    listed = listings(business, category_set().alias("categories"))
+    gaps = checkin_gaps(checkin, listed).where(F.col("previous_time").isNotNull())
     quantiles = F.percentile_approx("gap_seconds", [percent / 100 for percent in PERCENTS.values()], accuracy)
-    summary = single.groupBy("category").agg(F.count("*").alias("gaps"), quantiles.alias("quantiles"))
-    return summary.select("category", "gaps", *[F.get("quantiles", i).alias(name) for i, name in enumerate(PERCENTS)])
+    return (
+        gaps.select(F.explode("categories").alias("category"), "gap_seconds")
+        .groupBy("category")
+        .agg(F.count("*").alias("gaps"), *[F.get(quantiles, place).alias(name) for place, name in enumerate(PERCENTS)])
+    )
+
+
+def _in_one_window(checkin: DataFrame) -> DataFrame:
+    """Order ordinary businesses. Their rows are shuffled while the times are still packed, and unpacked afterwards."""
+    series = Window.partitionBy("business_id").orderBy("checkin_time")
+    return checkin_events(checkin.repartition("business_id")).select(
+        "business_id",
+        F.row_number().over(series).cast("bigint").alias("seq"),
+        "checkin_time",
+        F.lag("checkin_time").over(series).alias("previous_time"),
+    )
+
+
+def _period_by_period(checkin: DataFrame) -> DataFrame:
+    """Order busy businesses. Equal times are merged first, so a task orders no more rows than a period has seconds."""
+    moments = running(
+        checkin_counts(checkin, "checkin_time"),
+        keys=["business_id"],
+        order=["checkin_time"],
+        block=period_of("checkin_time"),
+        earlier=(F.sum, "checkins"),
+        moment_before=(F.max, "checkin_time"),
+    )
+    return repeat_rows(moments, "checkins", "copy_no").select(
+        "business_id",
+        (F.coalesce("earlier", F.lit(0)) + F.col("copy_no")).alias("seq"),
+        "checkin_time",
+        F.when(F.col("copy_no") > 1, F.col("checkin_time")).otherwise(F.col("moment_before")).alias("previous_time"),
+    )
 
 
 def checkin_gaps_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each check-in with the time since the one before, as a base for one's own statistics."""
     return checkin_gaps(read_table(spark, folder, "checkin"))
 
 
 def business_checkin_interval_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each business waits between check-ins, on average and at most."""
     return business_checkin_interval(read_table(spark, folder, "checkin"))
 
 
 def checkin_gap_percentiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact percentiles of the gaps per neighborhood, which a few long pauses cannot skew."""
     return checkin_gap_percentiles(*read_tables(spark, folder, "business", "checkin"))
 
 
 def approx_gap_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated percentiles of the gaps per category, whose groups are the largest of all."""
     return approx_gap_quantiles(*read_tables(spark, folder, "business", "checkin"))

@@ -56,11 +56,13 @@ def busiest_businesses(business: DataFrame, checkin: DataFrame, places: int = 3)
     return join_null_safe(busiest, totals, _CITY).select(*_CITY, "rank", "business_id", "checkins", "total_checkins")
 
 
-def approx_active_businesses_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = FolderTarget(spark, scratch_folder(spark, "visits"))
+def approx_active_businesses_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Estimated numbers of visited businesses, from stored sketches that merge to any coarser level."""
+    store = FolderTarget(spark, store or scratch_folder(spark, "visits"))
     store.replace("visit_sketches", visit_sketches(*read_tables(spark, folder, "business", "checkin")))
     return approx_active_businesses(store.read("visit_sketches"))
 
 
 def approx_busiest_businesses_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's three most visited businesses, which weigh most in its pooled means."""
     return busiest_businesses(*read_tables(spark, folder, "business", "checkin"))

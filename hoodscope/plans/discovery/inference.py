@@ -13,6 +13,8 @@ from hoodscope.schemas import PERMIT_COLUMNS
 from hoodscope.sources.register_files import text_records
 from hoodscope.sources.tables import read_table
 
+_FIELD_KINDS = ("null", "integer", "decimal", "time", "text")
+
 
 def infer_json_schema(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and day, how many lines have each top-level field with each JSON type, and whether that is new.
@@ -26,9 +28,8 @@ def infer_json_schema(sources: Mapping[str, DataFrame]) -> DataFrame:
     last_named = F.filter("entries", lambda entry, place: F.array_position("keys", entry["key"]) == place + 1)
     # Each object also gives one entry without a name, by which the same pass counts the objects.
     fields = objects.select(*day, F.inline(F.array_append(last_named, None)))
-    counts = materialize(
-        fields.groupBy(*day, decode(F.col("key")).alias("field_name"), json_type(F.col("value")).alias("json_type")).count()
-    )
+    kind = decode(F.col("key")).alias("field_name"), json_type(F.col("value")).alias("json_type")
+    counts = materialize(fields.groupBy(*day, *kind).count())
     is_named = F.col("field_name").isNotNull()
     totals = counts.where(~is_named).select(*day, F.col("count").alias("objects"))
     first_seen = F.min("load_date").over(Window.partitionBy("source", "field_name", "json_type"))
@@ -59,7 +60,7 @@ def infer_csv_types(records: DataFrame) -> DataFrame:
         fields.withColumn("kind", kind)
         .groupBy("snapshot_date", "column_name")
         .agg(
-            *[F.count_if(F.col("kind") == k).alias(f"{k}_values") for k in ("null", "integer", "decimal", "time", "text")],
+            *[F.count_if(F.col("kind") == name).alias(f"{name}_values") for name in _FIELD_KINDS],
             F.count_if(has_leading_zero).alias("leading_zero_values"),
         )
     )
@@ -76,8 +77,10 @@ def infer_csv_types(records: DataFrame) -> DataFrame:
 
 
 def infer_json_schema_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and types in each day's JSON deliveries, to notice drift early."""
     return infer_json_schema({name: read_table(spark, folder, f"{name}_json") for name in ("business", "checkin")})
 
 
 def infer_csv_types_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The types that each night's columns seem to have, and the codes that guessing would damage."""
     return infer_csv_types(text_records(read_table(spark, folder, "restaurant_csv")))

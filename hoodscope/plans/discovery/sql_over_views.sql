@@ -1,6 +1,7 @@
 -- uses: listings, latest_permits
 SELECT city, count(business_id) AS listings,
-       count(*) FILTER (business_id IN (SELECT business_id FROM checkin WHERE date IS NOT NULL)) AS listings_with_checkins,
+       count(*) FILTER (business_id IN (SELECT business_id FROM checkin WHERE date IS NOT NULL))
+           AS listings_with_checkins,
        count(permit_number) AS permits, count(DISTINCT facility_id) AS facilities
 FROM (
     SELECT city, business_id FROM listings WHERE state = 'nv'

@@ -27,7 +27,7 @@ def category_pairs(business: DataFrame, min_businesses: int = 5) -> DataFrame:
     categorized = mixes.agg(F.sum("listings").cast("double")).scalar()
     return (
         pairs.select("listings", "b", F.explode(F.slice("members", 1, F.col("place"))).alias("a"))
-        .groupBy(*[F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("category", "businesses") for side in "ab"])
+        .groupBy(*[F.col(side)[name].alias(f"{name}_{side}") for name in ("category", "businesses") for side in "ab"])
         .agg(F.sum("listings").alias("businesses"))
         .where(both >= min_businesses)
         .select(
@@ -55,7 +55,8 @@ def category_tree(business: DataFrame, min_percent: int = 80) -> DataFrame:
     broader = F.when(F.col("listings") == businesses, F.array(F.get("members", place - 1)))
     candidates = F.array_union(broader.otherwise(F.slice("members", 1, place)), F.array(F.lit(None)))
     links = materialize(
-        children.select("child.category", businesses.alias("businesses"), "listings", F.explode(candidates).alias("other"))
+        children.withColumn("other", F.explode(candidates))
+        .select("child.category", businesses.alias("businesses"), "listings", "other")
         .groupBy("category", "businesses", "other")
         .agg(F.sum("listings").alias("shared"))
         .where(F.col("shared") * 100 >= F.col("businesses") * min_percent)
@@ -80,8 +81,10 @@ def _categories_of(mixes: DataFrame) -> DataFrame:
 
 
 def category_pairs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories that tend to be listed together, as a guide to grouping them."""
     return category_pairs(read_table(spark, folder, "business"))
 
 
 def category_tree_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Broad and narrow categories as a tree, so that the tree map can nest them."""
     return category_tree(read_table(spark, folder, "business"))

@@ -55,8 +55,10 @@ def canonical_city_names(business: DataFrame) -> DataFrame:
 
 
 def listing_quality_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Defective listings per state, to see what the serving tables lose or split."""
     return listing_quality_report(read_table(spark, folder, "business"))
 
 
 def canonical_city_names_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One spelling of the city per postal code, so that typos do not split a neighborhood."""
     return canonical_city_names(read_table(spark, folder, "business"))

@@ -94,12 +94,15 @@ def _moments(rows: DataFrame, measure: str, name: str, *by: str) -> DataFrame:
 
 
 def rating_by_grade_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean stars and demerits per health grade, to see whether guests notice hygiene."""
     return rating_by_grade(*read_tables(spark, folder, "business", "restaurant_snapshot"))
 
 
 def stars_demerits_correlation_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely stars and demerits go together, per city and overall."""
     return stars_demerits_correlation(*read_tables(spark, folder, "business", "restaurant_snapshot"))
 
 
 def chain_scorecard_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stars and hygiene per chain, for judging a brand across its branches."""
     return chain_scorecard(*read_tables(spark, folder, "business", "restaurant_snapshot"))

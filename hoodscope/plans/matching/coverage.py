@@ -18,7 +18,8 @@ from hoodscope.sources.tables import read_tables
 def match_coverage(business: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per city, the bars and restaurants that find no permit, one that is theirs alone, or an ambiguous match."""
     needs_permit = (is_amenity("restaurants") | is_amenity("bars")).alias("needs_permit")
-    counts = keyed_listings(business, *lowered("city"), needs_permit).groupBy(*MATCH_KEY, "city", "needs_permit").count()
+    listed = keyed_listings(business, *lowered("city"), needs_permit)
+    counts = listed.groupBy(*MATCH_KEY, "city", "needs_permit").count()
     licensed = keyed_permits(snapshots, "current_grade").groupBy(*MATCH_KEY).agg(
         F.count("*").alias("permits"), F.count("current_grade").alias("grades")
     )
@@ -45,7 +46,8 @@ def unmatched_permits(business: DataFrame, snapshots: DataFrame) -> DataFrame:
         .otherwise("unknown_name")
     )
     unmatched = _without_listing(graded(keyed_permits(snapshots, *shown)), listed)
-    return join_null_safe(unmatched, names, ["match_name"], "left").select("permit_number", *shown, reason.alias("reason"))
+    explained = join_null_safe(unmatched, names, ["match_name"], "left")
+    return explained.select("permit_number", *shown, reason.alias("reason"))
 
 
 def fuzzy_permit_match(business: DataFrame, snapshots: DataFrame, characters_per_edit: int = 5) -> DataFrame:
@@ -84,16 +86,20 @@ def _without_listing(licensed: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def match_coverage_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bars and restaurants find their permit, and so how far a city's grades can be trusted."""
     return match_coverage(*read_tables(spark, folder, "business", "restaurant_snapshot"))
 
 
 def unmatched_permits_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Graded permits that the dashboard never shows, each with the cause."""
     return unmatched_permits(*read_tables(spark, folder, "business", "restaurant_snapshot"))
 
 
 def fuzzy_permit_match_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely listing of permits whose name is slightly off, to win back missed matches."""
     return fuzzy_permit_match(*read_tables(spark, folder, "business", "restaurant_snapshot"))
 
 
 def one_to_one_permit_match_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One permit per listing, chosen by distance, where a chain's branches all match each other."""
     return one_to_one_permit_match(*read_tables(spark, folder, "business", "restaurant_snapshot"))

@@ -16,6 +16,11 @@ def match_key(name: str, postal_code: str) -> list[Column]:
     return [F.lower(name).alias("match_name"), base_postal_code(postal_code).alias("match_code")]
 
 
+def written_key(name: str, postal_code: str) -> list[Column]:
+    """The dashboard's stricter key, in which the postal code must be equal as written."""
+    return [F.lower(name).alias("match_name"), F.col(postal_code).alias("match_code")]
+
+
 def in_state(business: DataFrame, state: str = INSPECTED_STATE) -> DataFrame:
     return business.where(F.lower("state") == state.lower())
 

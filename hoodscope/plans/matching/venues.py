@@ -9,7 +9,7 @@ from hoodscope.functions.text import empty_to_null
 from hoodscope.operators.components import with_component
 from hoodscope.operators.frames import materialize
 from hoodscope.operators.joins import join_null_safe
-from hoodscope.plans.inputs import listings, permits
+from hoodscope.plans.inputs import listings
 from hoodscope.plans.matching.keys import MATCH_KEY, keyed_listings, keyed_permits
 from hoodscope.sources.tables import read_tables
 
@@ -21,9 +21,10 @@ def with_address_parts(rows: DataFrame) -> DataFrame:
 
 
 def standardize_addresses(business: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The address of every listing and current permit, in parts and as one ``standard_address`` fit for joining."""
+    """Every listing's address and every permit's latest, in parts and as one ``standard_address`` fit for joining."""
     listed = listings(business, "address").select(F.lit("listing"), "*")
-    licensed = permits(snapshots, "address").select(F.lit("permit"), "*")
+    latest = snapshots.groupBy("permit_number").agg(F.max_by("address", "snapshot_date"))
+    licensed = latest.select(F.lit("permit"), "*")
     parts = with_address_parts(listed.union(licensed).toDF("source", "record_id", "address"))
     whole = F.concat_ws(" ", building(), F.concat(F.lit("ste "), "suite"))
     return parts.withColumn("standard_address", empty_to_null(whole))
@@ -56,8 +57,10 @@ def venue_clusters(business: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def standardize_addresses_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses in parts and in one spelling, so that listings and permits can be joined on them."""
     return standardize_addresses(*read_tables(spark, folder, "business", "restaurant_snapshot"))
 
 
 def venue_clusters_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and permits grouped into venues, so that a food court can be judged as a whole."""
     return venue_clusters(*read_tables(spark, folder, "business", "restaurant_snapshot"))

@@ -46,12 +46,12 @@ def checkins_around_inspection(
     Both are differences of the listing's running count at three marks, so check-ins are never joined to permits.
     ``complete`` tells whether the later stretch was over when the register was copied.
     """
-    inspected = keyed_permits(
-        snapshots, standard_grade("current_grade").alias("grade"), F.col("date_current").alias("inspected_at"), "snapshot_date"
-    ).dropna()
+    result = standard_grade("current_grade").alias("grade"), F.col("date_current").alias("inspected_at")
+    inspected = keyed_permits(snapshots, *result, "snapshot_date").dropna()
     complete = F.col("inspected_at") + span <= F.col("snapshot_date").cast("timestamp_ntz")
     shown = ["business_id", "permit_number", "grade", "inspected_at"]
-    pairs = materialize(tiled_join(keyed_listings(business), inspected, MATCH_KEY).select(*shown, complete.alias("complete")))
+    matches = tiled_join(keyed_listings(business), inspected, MATCH_KEY)
+    pairs = materialize(matches.select(*shown, complete.alias("complete")))
     marks = pairs.withColumn("mark", F.explode(F.lit([-1, 0, 1])))
     marks = marks.withColumn("time", F.col("inspected_at") + F.lit(span) * F.col("mark"))
     moments = materialize(_moments_of(pairs, checkin))
@@ -70,8 +70,10 @@ def _moments_of(businesses: DataFrame, checkin: DataFrame) -> DataFrame:
 
 
 def checkins_by_grade_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per city by the grade then posted, to see how many guests meet low grades."""
     return checkins_by_grade(*read_tables(spark, folder, "business", "checkin", "restaurant_snapshot"))
 
 
 def checkins_around_inspection_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits in the month before and after an inspection, to see whether guests react to it."""
     return checkins_around_inspection(*read_tables(spark, folder, "business", "checkin", "restaurant_snapshot"))

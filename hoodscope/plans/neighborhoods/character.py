@@ -34,7 +34,8 @@ def neighborhood_specialties(business: DataFrame, places: int = 3, min_businesse
 def top_businesses(business: DataFrame, places: int = 3) -> DataFrame:
     """Each neighborhood's best-rated bars, restaurants and salons; among equals the most reviewed comes first."""
     shown = ["name", "stars", "review_count"]
-    rated = listings(business.dropna(subset=["stars"]), *neighborhood(), *shown, F.explode(amenities_of()).alias("amenity"))
+    amenity = F.explode(amenities_of()).alias("amenity")
+    rated = listings(business.dropna(subset=["stars"]), *neighborhood(), *shown, amenity)
     order = [F.desc("stars"), F.desc_nulls_last("review_count"), "business_id"]
     ranked = top_k(rated, [*NEIGHBORHOOD, "amenity"], order, places)
     return ranked.select(*NEIGHBORHOOD, "amenity", "rank", "business_id", *shown)
@@ -65,12 +66,15 @@ def _category_counts(rows: DataFrame) -> DataFrame:
 
 
 def neighborhood_specialties_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The three categories that set each neighborhood apart from its state."""
     return neighborhood_specialties(read_table(spark, folder, "business"))
 
 
 def top_businesses_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best bars, restaurants and salons per neighborhood, to show behind a tree map tile."""
     return top_businesses(read_table(spark, folder, "business"))
 
 
 def similar_neighborhoods_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most alike neighborhoods in other cities, for people who have to move."""
     return similar_neighborhoods(read_table(spark, folder, "business"))

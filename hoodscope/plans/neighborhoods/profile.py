@@ -68,8 +68,10 @@ def _ratings() -> list[Column]:
 
 
 def neighborhood_profile_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Amenities, ratings, liveliness and hygiene side by side, for choosing where to live."""
     return neighborhood_profile(*read_tables(spark, folder, "business", "checkin", "restaurant_snapshot"))
 
 
 def treemap_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of the tree map, from all listings down to one category in one postal code."""
     return treemap_rollup(read_table(spark, folder, "business"))

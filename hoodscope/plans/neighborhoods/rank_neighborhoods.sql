@@ -1,6 +1,7 @@
 -- uses: profiles
 SELECT state, city, metric,
-       row_number() OVER (PARTITION BY state, city, metric ORDER BY round(metric_value, 9) DESC, postal_code NULLS LAST)::INT
+       row_number() OVER (PARTITION BY state, city, metric
+                          ORDER BY round(metric_value, 9) DESC, postal_code NULLS LAST)::INT
            AS rank,
        postal_code, metric_value
 FROM (

@@ -56,7 +56,11 @@ def neighborhood_tradeoffs(business: DataFrame) -> DataFrame:
     rows = listings(business, *neighborhood(), "stars", (F.size(amenities_of()) > 0).alias("is_amenity"))
     rated = (
         rows.groupBy(*NEIGHBORHOOD)
-        .agg(F.count("*").alias("businesses"), F.count_if("is_amenity").alias("amenities"), F.avg("stars").alias("avg_stars"))
+        .agg(
+            F.count("*").alias("businesses"),
+            F.count_if("is_amenity").alias("amenities"),
+            F.avg("stars").alias("avg_stars"),
+        )
         .where((F.col("businesses") >= MIN_BUSINESSES) & F.col("avg_stars").isNotNull())
     )
     categories = business.select(*neighborhood(), F.explode(category_set()).alias("category"))
@@ -81,13 +85,18 @@ def rank_neighborhoods_query(
     within: Sequence[str] = ("state", "city"),
     places: int = 5,
 ) -> DataFrame:
+    """Each city's best neighborhoods, measure by measure."""
     return rank_neighborhoods(amenity_profile(read_table(spark, folder, "business")), metrics, within, places)
 
 
-def neighborhood_score_query(spark: SparkSession, folder: str, weights: Mapping[str, float] = DEFAULT_WEIGHTS) -> DataFrame:
+def neighborhood_score_query(
+    spark: SparkSession, folder: str, weights: Mapping[str, float] = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """One score per neighborhood, weighted by what matters to a given home seeker."""
     business, snapshots = read_tables(spark, folder, "business", "restaurant_snapshot")
     return neighborhood_score(with_hygiene(amenity_profile(business), business, snapshots), weights)
 
 
 def neighborhood_tradeoffs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's unbeaten neighborhoods, a shortlist for those who cannot name their weights."""
     return neighborhood_tradeoffs(read_table(spark, folder, "business"))

@@ -5,6 +5,7 @@ SELECT city, state, postal_code, amenity,
        )::INT AS rank,
        business_id, name, stars, review_count
 FROM (
-    SELECT *, unnest(['bars', 'restaurants', 'salons']) AS amenity, unnest([is_bar, is_restaurant, is_salon]) AS competes
+    SELECT *, unnest(['bars', 'restaurants', 'salons']) AS amenity,
+           unnest([is_bar, is_restaurant, is_salon]) AS competes
     FROM listings
 ) WHERE competes AND stars IS NOT NULL QUALIFY rank <= 3

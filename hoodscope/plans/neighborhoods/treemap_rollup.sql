@@ -2,7 +2,8 @@
 WITH nodes AS (
     SELECT path, count(*) AS businesses, avg(stars) AS avg_stars, sum(review_count)::BIGINT AS total_reviews
     FROM (
-        SELECT unnest([[], [state], [state, city], [state, city, postal_code]]) AS path, stars, review_count FROM listings
+        SELECT unnest([[], [state], [state, city], [state, city, postal_code]]) AS path, stars, review_count
+        FROM listings
         UNION ALL
         SELECT [state, city, postal_code, category], stars, review_count FROM listing_categories
     ) GROUP BY path

@@ -65,8 +65,10 @@ def _mark_cores(sites: DataFrame, radius_m: float, min_listings: int) -> DataFra
 
 
 def commercial_districts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense clusters of businesses, as districts that ignore postal borders."""
     return commercial_districts(read_table(spark, folder, "business"))
 
 
 def duplicate_listings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Shops that are listed under several ids and so inflate the counts, with the id to keep."""
     return duplicate_listings(read_table(spark, folder, "business"))

@@ -14,6 +14,7 @@ WITH RECURSIVE near AS (
     FROM near LEFT JOIN reach ON reach.business_id = other_id GROUP BY near.business_id
 )
 SELECT business_id,
-       CASE WHEN business_id IN (FROM cores) THEN 'core' WHEN district_id IS NULL THEN 'isolated' ELSE 'edge' END AS role,
+       CASE WHEN business_id IN (FROM cores) THEN 'core'
+            WHEN district_id IS NULL THEN 'isolated' ELSE 'edge' END AS role,
        district_id, nullif(count(district_id) OVER (PARTITION BY district_id), 0) AS district_size
 FROM placed

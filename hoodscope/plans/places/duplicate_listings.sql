@@ -14,6 +14,7 @@ WITH RECURSIVE pairs AS (
     UNION
     SELECT reach.business_id, links.other_id FROM reach JOIN links ON links.business_id = reach.other_id
 )
-SELECT reach.business_id, first(other_id ORDER BY review_count DESC NULLS LAST, other_id) AS keep_id, count(*) AS group_size
+SELECT reach.business_id, first(other_id ORDER BY review_count DESC NULLS LAST, other_id) AS keep_id,
+       count(*) AS group_size
 FROM reach JOIN listings other ON other.business_id = other_id
 GROUP BY reach.business_id HAVING count(*) > 1

@@ -73,7 +73,8 @@ def inspection_history(snapshots: DataFrame) -> DataFrame:
 
     def report(time: str, grade: str, demerits: Column, is_current: bool) -> Column:
         result = F.struct(standard_grade(grade).alias("grade"), demerits.cast("int").alias("demerits"))
-        return F.struct(F.col(time).alias("inspected_at"), result.alias("result"), F.lit(is_current).alias("is_current"))
+        inspected_at = F.col(time).alias("inspected_at")
+        return F.struct(inspected_at, result.alias("result"), F.lit(is_current).alias("is_current"))
 
     both = F.array(
         report("date_current", "current_grade", F.col("current_demerits"), is_current=True),
@@ -94,9 +95,10 @@ def _by_night() -> Window:
 
 
 def _on_calendar(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """Each permit and night once, with the neighboring nights and whether the permit ``stayed`` from and ``stays`` to them.
+    """Each permit and night once, with the nights around it and whether the permit ``stayed`` and ``stays``.
 
-    The broadcast list of nights has at most one row per calendar day.
+    Most permits are the same night after night, so a version travels through the shuffles once, with its set of
+    nights, and is only unfolded behind them. The broadcast list of nights has at most one row per calendar day.
     """
     nights = F.sort_array(F.collect_set("snapshot_date")).alias("nights")
     numbered = snapshots.agg(nights).select("nights", F.posexplode("nights").alias("place", "snapshot_date"))
@@ -105,7 +107,8 @@ def _on_calendar(snapshots: DataFrame, *columns: str) -> DataFrame:
         F.get("nights", F.col("place") - 1).alias("night_before"),
         F.get("nights", F.col("place") + 1).alias("night_after"),
     )
-    rows = snapshots.select("permit_number", "snapshot_date", *columns).distinct()
+    versions = snapshots.groupBy("permit_number", *columns).agg(nights).repartition("permit_number")
+    rows = versions.select("permit_number", F.explode("nights").alias("snapshot_date"), *columns)
     return rows.join(F.broadcast(calendar), "snapshot_date").withColumns(
         {
             "stayed": F.coalesce(F.lag("snapshot_date").over(_by_night()) == F.col("night_before"), F.lit(False)),
@@ -115,16 +118,20 @@ def _on_calendar(snapshots: DataFrame, *columns: str) -> DataFrame:
 
 
 def snapshot_as_of_query(spark: SparkSession, folder: str, day: date = date(2019, 6, 6)) -> DataFrame:
+    """The register as it was known on a given day, to reproduce what the dashboard showed."""
     return snapshot_as_of(read_table(spark, folder, "restaurant_snapshot"), day)
 
 
 def snapshot_changes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed from night to night, for readers who do not want full copies."""
     return snapshot_changes(read_table(spark, folder, "restaurant_snapshot"))
 
 
 def grade_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each permit's grade, demerits and status as periods, far smaller than all copies."""
     return grade_history(read_table(spark, folder, "restaurant_snapshot"))
 
 
 def inspection_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each inspection once, although the register only ever shows a permit's last two."""
     return inspection_history(read_table(spark, folder, "restaurant_snapshot"))

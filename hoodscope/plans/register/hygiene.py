@@ -1,12 +1,14 @@
 """Inspection results of all permits, whether or not they have a listing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoodscope.functions.text import base_postal_code, standard_grade
 from hoodscope.functions.times import day_of
 from hoodscope.operators.joins import join_null_safe
 from hoodscope.plans.inputs import permits
+from hoodscope.plans.register.history import inspection_history
+from hoodscope.schemas import GRADES
 from hoodscope.sources.tables import read_table
 
 
@@ -40,9 +42,58 @@ def zip_inspection_scorecard(snapshots: DataFrame, overdue_days: int = 365) -> D
     )
 
 
+def low_grade_watchlist(snapshots: DataFrame, min_streak: int = 2) -> DataFrame:
+    """Current permits whose last ``min_streak`` or more results were all below A, and since when.
+
+    Inspections without a result neither count nor end a streak. A permit has at most two inspections per night.
+    """
+    results = inspection_history(snapshots).where(F.col("grade").isin(*GRADES))
+    passed_at = F.when(F.col("grade") == GRADES[0], F.col("inspected_at"))
+    streaks = (
+        results.withColumn("last_passed", F.max(passed_at).over(Window.partitionBy("permit_number")))
+        .where(F.col("last_passed").isNull() | (F.col("inspected_at") > F.col("last_passed")))
+        .groupBy("permit_number")
+        .agg(
+            F.count("*").alias("streak"),
+            F.min("inspected_at").alias("low_since"),
+            F.max_by("grade", "inspected_at").alias("grade"),
+        )
+    )
+    current = permits(snapshots, "restaurant_name", "zip_code")
+    return current.join(streaks.where(F.col("streak") >= min_streak), "permit_number")
+
+
+def inspection_posting_delay(snapshots: DataFrame, prompt_days: int = 2) -> DataFrame:
+    """Per night but the first, the ``results`` that it is the first to report and how many days old they were by then.
+
+    ``late_results`` took more than ``prompt_days``.
+    """
+    first_night = snapshots.agg(F.min("snapshot_date")).scalar()
+    news = inspection_history(snapshots).where(F.col("first_reported") > first_night)
+    delay = F.datediff("first_reported", day_of("inspected_at"))
+    return news.groupBy(F.col("first_reported").alias("snapshot_date")).agg(
+        F.count("*").alias("results"),
+        F.count_if(delay > prompt_days).alias("late_results"),
+        F.avg(delay).alias("avg_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
 def grade_transitions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each grade is followed by each other, to see whether low grades last."""
     return grade_transitions(read_table(spark, folder, "restaurant_snapshot"))
 
 
 def zip_inspection_scorecard_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades, demerits and overdue inspections per ZIP code and night, unlisted permits included."""
     return zip_inspection_scorecard(read_table(spark, folder, "restaurant_snapshot"))
+
+
+def low_grade_watchlist_query(spark: SparkSession, folder: str, min_streak: int = 2) -> DataFrame:
+    """Permits that keep falling short of an A, as opposed to those with one bad day."""
+    return low_grade_watchlist(read_table(spark, folder, "restaurant_snapshot"), min_streak)
+
+
+def inspection_posting_delay_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How old results are when they first reach the register, and so how current the dashboard is."""
+    return inspection_posting_delay(read_table(spark, folder, "restaurant_snapshot"))

@@ -56,4 +56,5 @@ def _meets(conditions: Conditions) -> Column:
 def lookup_establishments_query(
     spark: SparkSession, folder: str, lookups: Mapping[str, Conditions] = SAVED_LOOKUPS
 ) -> DataFrame:
+    """Permits by name, address, ZIP code or other attributes, however these are capitalized or accented."""
     return lookup_establishments(read_table(spark, folder, "restaurant_snapshot"), lookups)

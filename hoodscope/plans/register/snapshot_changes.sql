@@ -6,7 +6,8 @@ WITH copies AS (
 SELECT coalesce(new.snapshot_date, old.night_after) AS snapshot_date,
        coalesce(new.permit_number, old.permit_number) AS permit_number,
        coalesce(old.snapshot_date, new.night_before) AS previous_date,
-       CASE WHEN old.fields IS NULL THEN 'added' WHEN new.fields IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+       CASE WHEN old.fields IS NULL THEN 'added' WHEN new.fields IS NULL THEN 'removed' ELSE 'changed' END
+           AS change_type,
        CASE WHEN change_type = 'changed' THEN array_to_string(
            [c FOR c IN json_keys(new.fields)[2:20] IF (new.fields ->> c) IS DISTINCT FROM (old.fields ->> c)], ','
        ) END AS changed_columns,

@@ -46,3 +46,15 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+class StepFolder:
+    """A fresh folder for one intermediate result. It names itself, so discarding it can never hit other files."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.path = scratch_folder(spark, "step")
+
+    def discard(self) -> None:
+        own = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)

@@ -39,24 +39,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not affect the returned DataFrame."""
-        folders = self._last_commit()["folders"]
-        if not folders:
-            return empty_frame(self.spark, self._schema)
-        schema = StructType(list(self._schema)).add("_deleted", "boolean")
-        base, *changes = (self.spark.read.schema(schema).parquet(f"{self._root.path}/{name}") for name in folders)
+        base, *changes = self._layers()
         if not changes:
-            return base.drop("_deleted")
-        changed = latest = union_all(rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(changes))
-        if len(changes) > 1:
-            last = F.max("_order").over(Window.partitionBy(*self.key))
-            latest = changed.withColumn("_last", last).where(F.col("_order") == F.col("_last"))
-        untouched = join_null_safe(base, changed.select(*self.key), self.key, "left_anti")
-        return union_all([untouched, latest.where(F.col("_deleted").isNull())]).select(*self._schema.names)
+            return self._latest([base])
+        untouched = join_null_safe(base, union_all(changes).select(*self.key), self.key, "left_anti")
+        return union_all([self._latest([untouched]), self._latest(changes)])
 
     def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in ``columns``, by default the key."""
+        """The rows that agree with some row of ``wanted`` in the key, or in these ``columns`` of the key."""
         columns = columns or self.key
-        return join_null_safe(self.read(), wanted.select(*columns), columns, "left_semi")
+        wanted = wanted.select(*columns)
+        return self._latest([join_null_safe(rows, wanted, columns, "left_semi") for rows in self._layers()])
 
     def plus(self, increments: DataFrame) -> DataFrame:
         """For a table of totals: the rows of the keys in ``increments`` as they are once these are added."""
@@ -85,6 +78,20 @@ class KeyedTable:
         changed = join_null_safe(after, before, self._schema.names, "left_anti")
         self.merge(changed, join_null_safe(before, after.select(*self.key), self.key, "left_anti"), **progress)
 
+    def _layers(self) -> list[DataFrame]:
+        """The rows of each folder in force, oldest first."""
+        schema = StructType(list(self._schema)).add("_deleted", "boolean")
+        folders = [f"{self._root.path}/{name}" for name in self._last_commit()["folders"]]
+        return [self.spark.read.schema(schema).parquet(path) for path in folders] or [empty_frame(self.spark, schema)]
+
+    def _latest(self, layers: list[DataFrame]) -> DataFrame:
+        """Of each key, the row of the last layer that has it, unless that row deletes it."""
+        rows = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+        if len(layers) > 1:
+            last = F.max("_layer").over(Window.partitionBy(*self.key))
+            rows = rows.withColumn("_last", last).where(F.col("_layer") == F.col("_last"))
+        return rows.where(F.col("_deleted").isNull()).select(*self._schema.names)
+
     def _last_commit(self) -> dict[str, Any]:
         commits = self._root / "commits"
         names = commits.names()

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoodscope.functions.times import date_in_path
 from hoodscope.operators.frames import materialize, union_all
-from hoodscope.sources.lines import list_files, relative_name
+from hoodscope.sources.lines import list_files, relative_name, scan_files
 
 REGISTER_MEMBER = "restaurant_establishments.csv"
 
@@ -46,13 +46,13 @@ class Unpacked:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, snapshot_date, content)`` of every file under ``path``; the content of an empty file is null."""
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    scanned = scan_files(spark, path)
     filled = scanned.select(
         relative_name(spark, path, "_metadata.file_path").alias("file_name"),
         date_in_path("_metadata.file_path").alias("snapshot_date"),
         "content",
     )
-    listed = list_files(spark, path).withColumnRenamed("file_date", "snapshot_date")
+    listed = list_files(scanned, path).withColumnRenamed("file_date", "snapshot_date")
     return union_all([filled, listed.join(filled, "file_name", "left_anti")])
 
 

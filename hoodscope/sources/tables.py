@@ -11,16 +11,9 @@ _SPREAD_BYTES = range(1 << 20, 1 << 30)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One lake table with its declared schema.
-
-    A packed table in a single modest file would be decoded by a single core, so its rows are dealt out first. Larger
-    tables are split by Spark as it reads them and are never shuffled here.
-    """
+    """One lake table with its declared schema."""
     table = Location(spark, f"{folder}/{name}.parquet")
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table.path)
-    if name in _PACKED_TABLES and table.is_file() and table.size() in _SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    return _spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table.path), name, table)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -32,4 +25,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     table = Location(spark, f"{folder}/{name}.parquet")
     # A stream wants a folder or a pattern, so a table that is a single file is named by a pattern.
     path = f"{folder}/{{{name}}}.parquet" if table.is_file() else table.path
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return _spread(reader.parquet(path), name, table)
+
+
+def _spread(rows: DataFrame, name: str, table: Location) -> DataFrame:
+    """Deal out the rows of a packed table that is one modest file, which a single core would otherwise decode.
+
+    Larger tables are split by Spark as it reads them and are never shuffled here.
+    """
+    if name in _PACKED_TABLES and table.is_file() and table.size() in _SPREAD_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows

@@ -12,10 +12,13 @@ _SHARED = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
-def plain_sql(name: str, root: Path = _SHARED.parent) -> str:
-    """The statement in ``<name>.sql`` somewhere under ``root``, preceded by the shared views that it uses."""
-    (path,) = root.rglob(f"{name}.sql")
-    statement = path.read_text(encoding="utf-8")
+def plain_statements(root: Path = _SHARED.parent) -> dict[str, str]:
+    """The statement of every ``<name>.sql`` under ``root``, by name, each preceded by the shared views that it uses."""
+    paths = sorted(path for path in root.rglob("*.sql") if not path.parent.samefile(_SHARED))
+    return {path.stem: _with_views(path.read_text(encoding="utf-8")) for path in paths}
+
+
+def _with_views(statement: str) -> str:
     views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 

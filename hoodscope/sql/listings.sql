@@ -4,10 +4,12 @@ SELECT * REPLACE (lower(city) AS city, lower(state) AS state, lower(postal_code)
        list_contains(category_set, 'restaurants') AS is_restaurant,
        len([c FOR c IN category_set IF ends_with(c, 'salons')]) > 0 AS is_salon,
        regexp_replace(lower(trim(postal_code, ' ')), '-[0-9]{4}$', '') AS code,
-       coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0), false) AS is_located
+       coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0), false)
+           AS is_located
 FROM (
     SELECT *,
-           coalesce(list_distinct([trim(c, ' ') FOR c IN string_split(lower(categories), ',') IF trim(c, ' ') <> '']), [])
+           coalesce(list_distinct([trim(c, ' ') FOR c IN string_split(lower(categories), ',')
+                                   IF trim(c, ' ') <> '']), [])
                AS category_set
     FROM (SELECT DISTINCT * FROM business)
 )

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from hoodscope.operators.frames import discarding_steps
 from hoodscope.sinks.keyed import KeyedTable
 
 
@@ -18,8 +19,8 @@ def run_stream(stream: DataFrame, store: str, apply_batch: Callable[[DataFrame,
     The checkpoint lies in ``store`` beside the job's tables, as their batch numbers belong together.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{store}/checkpoint")
-    writer.trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(discarding_steps()(apply_batch)).trigger(**trigger)
+    writer.option("checkpointLocation", f"{store}/checkpoint").start().awaitTermination()
 
 
 def has_batch(table: KeyedTable, batch_no: int) -> bool:

@@ -97,7 +97,9 @@ def _spell_pieces(checkin: DataFrame, max_pause: timedelta) -> DataFrame:
     """Check-ins merged per slot of the clock. A slot is as long as the pause, so it never holds two spells."""
     slot = F.floor(epoch_seconds("checkin_time") / max_pause.total_seconds()).alias("slot")
     pieces = checkin_events(checkin).groupBy("business_id", slot).agg(
-        F.min("checkin_time").alias("spell_start"), F.max("checkin_time").alias("spell_end"), F.count("*").alias("checkins")
+        F.min("checkin_time").alias("spell_start"),
+        F.max("checkin_time").alias("spell_end"),
+        F.count("*").alias("checkins"),
     )
     return pieces.drop("slot")
 
@@ -110,15 +112,25 @@ def _join_spells(pieces: DataFrame, max_pause: timedelta) -> DataFrame:
         pieces.withColumn("after_pause", F.col("spell_start") > reached + max_pause)
         .withColumn("spell_no", F.count_if("after_pause").over(in_order))
         .groupBy("business_id", "spell_no")
-        .agg(F.min("spell_start").alias("spell_start"), F.max("spell_end").alias("spell_end"), F.sum("checkins").alias("checkins"))
+        .agg(
+            F.min("spell_start").alias("spell_start"),
+            F.max("spell_end").alias("spell_end"),
+            F.sum("checkins").alias("checkins"),
+        )
         .drop("spell_no")
     )
 
 
-def stream_daily_checkins_query(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_checkins_query(
+    spark: SparkSession, folder: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Daily check-ins per neighborhood, kept current as check-ins arrive or are sent again."""
     business, checkin = read_table(spark, folder, "business"), stream_table(spark, folder, "checkin")
-    return follow_daily_checkins(business, checkin, scratch_folder(spark, "stream"))
+    return follow_daily_checkins(business, checkin, store or scratch_folder(spark, "stream"), every)
 
 
-def stream_busy_spells_query(spark: SparkSession, folder: str) -> DataFrame:
-    return follow_busy_spells(stream_table(spark, folder, "checkin"), scratch_folder(spark, "stream"))
+def stream_busy_spells_query(
+    spark: SparkSession, folder: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Rushes of check-ins at a business, kept current as late ones arrive."""
+    return follow_busy_spells(stream_table(spark, folder, "checkin"), store or scratch_folder(spark, "stream"), every)

@@ -110,10 +110,17 @@ def _downgrades(posted: DataFrame) -> DataFrame:
     return posted.withColumns(before).where(severity("new_grade") > severity("old_grade"))
 
 
-def stream_grade_review_query(spark: SparkSession, folder: str) -> DataFrame:
+def stream_grade_review_query(
+    spark: SparkSession, folder: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Ratings beside the newest night's grades, kept current in whatever order nights arrive."""
     business, snapshots = read_table(spark, folder, "business"), stream_table(spark, folder, "restaurant_snapshot")
-    return follow_grade_review(business, snapshots, scratch_folder(spark, "stream"))
+    return follow_grade_review(business, snapshots, store or scratch_folder(spark, "stream"), every)
 
 
-def stream_grade_alerts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return follow_grade_alerts(stream_table(spark, folder, "restaurant_snapshot"), scratch_folder(spark, "stream"))
+def stream_grade_alerts_query(
+    spark: SparkSession, folder: str, store: str | None = None, every: str | None = None
+) -> DataFrame:
+    """An alert for every grade that gets worse, kept current as nights arrive."""
+    snapshots = stream_table(spark, folder, "restaurant_snapshot")
+    return follow_grade_alerts(snapshots, store or scratch_folder(spark, "stream"), every)

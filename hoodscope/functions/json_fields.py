@@ -61,8 +61,8 @@ def json_type(tagged: Column) -> Column:
 def decode(tagged: Column, data_type: str = "string") -> Column:
     """A tagged value as ``data_type``.
 
-    Text takes any value: a string decoded, anything else as its JSON text. A numeric type takes only JSON numbers
-    that it can hold, and gives null for the rest.
+    Text takes any value: a string decoded, anything else as its JSON text, without spaces or surplus zeros. A numeric
+    type takes only JSON numbers that it can hold, and gives null for the rest.
     """
     if data_type != "string":
         return tagged.try_cast(data_type)

@@ -164,7 +164,7 @@ def _fit(candidates: DataFrame, listed: DataFrame, licensed: DataFrame) -> Linka
     def representatives(records: DataFrame) -> DataFrame:
         """One record per postal code and hash bucket. Joining two sides on these pairs records at random."""
         id_column, _, side = records.columns
-        bucket = F.pmod(F.xxhash64(id_column), F.lit(_CHANCE_BUCKETS)).alias("bucket")
+        bucket = F.pmod(F.xxhash64(id_column, F.lit(side)), F.lit(_CHANCE_BUCKETS)).alias("bucket")
         drawn = F.min_by(side, F.hash(id_column)).alias(side)
         return records.groupBy("code", bucket).agg(drawn, F.count("*").alias(f"{side}s"))
 

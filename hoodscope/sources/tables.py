@@ -1,6 +1,7 @@
 """The lake tables: one Parquet file or folder ``<name>.parquet`` each, side by side in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hoodscope.schemas import TABLE_SCHEMAS
 from hoodscope.sources.filesystem import Location
@@ -11,9 +12,9 @@ _SPREAD_BYTES = range(1 << 20, 1 << 30)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One lake table with its declared schema."""
-    table = Location(spark, f"{folder}/{name}.parquet")
-    return _spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table.path), name, table)
+    """One lake table with its declared columns in their declared order, also if it is partitioned by one of them."""
+    table, schema = Location(spark, f"{folder}/{name}.parquet"), StructType.fromDDL(TABLE_SCHEMAS[name])
+    return _spread(spark.read.schema(schema).parquet(table.path).selectExpr(*schema.names), name, table)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

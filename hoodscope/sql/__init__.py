@@ -13,12 +13,13 @@ _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def plain_statements(root: Path = _SHARED.parent) -> dict[str, str]:
-    """The statement of every ``<name>.sql`` under ``root``, by name, each preceded by the shared views that it uses."""
+    """The statement of every ``<name>.sql`` under ``root``, by name and ready to run."""
     paths = sorted(path for path in root.rglob("*.sql") if not path.parent.samefile(_SHARED))
-    return {path.stem: _with_views(path.read_text(encoding="utf-8")) for path in paths}
+    return {path.stem: with_views(path.read_text(encoding="utf-8")) for path in paths}
 
 
-def _with_views(statement: str) -> str:
+def with_views(statement: str) -> str:
+    """The statement, preceded by the shared views that it uses."""
     views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 

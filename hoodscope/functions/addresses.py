@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from hoodscope.functions.columns import ColumnOrName
 from hoodscope.functions.text import empty_to_null
 
-ADDRESS_PARTS = ("number", "direction", "street", "suffix", "suite")
-
 # Postal abbreviations of directions and street suffixes, each with its other common spellings.
 DIRECTIONS = {
     "n": ["north"],
@@ -51,34 +49,35 @@ def street_line(address: ColumnOrName) -> Column:
     return empty_to_null(F.trim(F.regexp_replace(plain, " +", " ")))
 
 
-def address_words(address: ColumnOrName) -> Column:
-    """The address as lower-case words between single spaces. Commas and number signs count as words."""
-    spaced = F.regexp_replace(F.replace(F.lower(address), F.lit(".")), "[,#]", " $0 ")
-    return F.trim(F.regexp_replace(spaced, r"\s+", " "))
-
-
-def address_parts(words: ColumnOrName) -> list[Column]:
-    """The ``ADDRESS_PARTS`` of :func:`address_words`, abbreviated; null where the address lacks one.
+def split_address(address: ColumnOrName) -> Column:
+    """An array of number, direction, street, suffix, trailing direction and suite in lower case; empty where lacking.
 
     A word is taken as direction or suffix only if a street name remains, so "12 North St" lies on a street called
-    North. A direction may also follow the suffix. The suite is whatever follows a suite word or the first comma.
+    North. The suite is whatever follows a suite word or the first comma.
     """
+    spaced = F.regexp_replace(F.replace(F.lower(address), F.lit(".")), "[,#]", " $0 ")
+    words = F.trim(F.regexp_replace(spaced, r"\s+", " "))
     direction, suffix, suite_word = _any_spelling(DIRECTIONS), _any_spelling(SUFFIXES), "|".join((*SUITE_WORDS, "#"))
-    suite_start = rf"(?:\A| )(?:,|#|(?:{suite_word})(?! (?:{suffix})\b))(?= |\z)"
-    line = F.regexp_replace(words, f"{suite_start}.*", "")
+    suite_start = rf"(?:\A| )(?:,|#|(?:{suite_word})(?! (?:{suffix})\b))(?= |\z)(?: (?:,|{suite_word})(?= |\z))*+ ?"
+    line_and_suite = F.regexp_replace(words, rf"(?s)\A(.*?)(?:{suite_start}(.*))?\z", "$1\t$2")
     shape = (
-        r"\A(?:([0-9]+[a-z]?(?:-[0-9]+)?(?: 1/2)?)(?: |\z))?"
-        rf"(?:({direction}) (?!(?:{suffix})\z))?(.*?)(?: ({suffix})(?: ({direction}))?)?\z"
+        r"(?s)\A(?:([0-9]+[a-z]?(?:-[0-9]+)?(?: 1/2)?)(?: |(?=\t)))?"
+        rf"(?:({direction}) (?!(?:{suffix})\t))?(.*?)(?: ({suffix})(?: ({direction}))?)?\t"
     )
-    number, leading, street, ending, trailing = (empty_to_null(F.regexp_extract(line, shape, i)) for i in range(1, 6))
-    suite = F.regexp_extract(words, rf"{suite_start}(?: (?:,|{suite_word})(?= |\z))*+ ?(.*)", 1)
-    return [
-        number.alias("number"),
-        _abbreviated(F.coalesce(leading, trailing), DIRECTIONS).alias("direction"),
-        street.alias("street"),
-        _abbreviated(ending, SUFFIXES).alias("suffix"),
-        empty_to_null(F.replace(suite, F.lit(" ,"))).alias("suite"),
-    ]
+    return F.split(F.regexp_replace(line_and_suite, shape, "$1\t$2\t$3\t$4\t$5\t"), "\t")
+
+
+def address_parts(pieces: ColumnOrName) -> list[Column]:
+    """The number, direction, street, suffix and suite from :func:`split_address`, abbreviated; null where lacking."""
+    number, leading, street, ending, trailing, suite = (F.get(pieces, place) for place in range(6))
+    parts = {
+        "number": number,
+        "direction": _abbreviated(F.when(leading == "", trailing).otherwise(leading), DIRECTIONS),
+        "street": street,
+        "suffix": _abbreviated(ending, SUFFIXES),
+        "suite": F.replace(suite, F.lit(" ,")),
+    }
+    return [empty_to_null(part).alias(name) for name, part in parts.items()]
 
 
 def building() -> Column:
@@ -90,6 +89,6 @@ def _any_spelling(spellings: dict[str, list[str]]) -> str:
     return "|".join(word for short, others in spellings.items() for word in (short, *others))
 
 
-def _abbreviated(word: Column, spellings: dict[str, list[str]]) -> Column:
-    entries = ", ".join(f"'{other}', '{short}'" for short, others in spellings.items() for other in others)
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), word), word)
+def _abbreviated(written: Column, spellings: dict[str, list[str]]) -> Column:
+    entries = ", ".join(f"'{word}', '{short}'" for short, others in spellings.items() for word in (short, *others))
+    return F.try_element_at(F.expr(f"map({entries})"), written)

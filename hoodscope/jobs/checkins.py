@@ -93,7 +93,7 @@ class CheckinPace:
             F.sum(sign * span_seconds()).alias("gap_seconds"),
             F.sum(sign * span_gaps()).alias("gaps"),
         )
-        return self._totals.plus(materialize(moves))
+        return self._totals.plus(moves)
 
 
 def merge_checkin_events_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

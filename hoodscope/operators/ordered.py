@@ -102,27 +102,26 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per key, the ``count`` of rows and for each percent the smallest ``value`` that so many of them do not exceed.
 
-    ``value`` is a whole number, not negative. A first pass counts the rows in a few dozen bands of values and finds
-    the band of each percentile. A second pass orders only the distinct values of those bands, of which a band has at
-    most two million.
+    ``value`` is a whole number, not negative. Equal values are merged first. Their counts in a few dozen bands of
+    values tell the band of each percentile, and only those bands are ordered. A band has at most two million values.
     """
     band = F.floor(F.log2(F.col(value) + 1)) + F.shiftright(value, _VALUE_BITS_PER_BAND)
-    banded, in_band = rows.select(*keys, value, band.alias("_band")), [*keys, "_band"]
-    whole_key, size, percent = Window.partitionBy(*keys), F.col("_size"), F.col("_percent")
+    histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_size"))).withColumn("_band", band)
+    in_band, size, percent = [*keys, "_band"], F.col("_size"), F.col("_percent")
+    whole_key = Window.partitionBy(*keys)
     below = F.sum(size).over(whole_key.orderBy("_band")) - size
     wanted = materialize(
-        banded.groupBy(*in_band)
-        .agg(F.count("*").alias("_size"))
+        histogram.groupBy(*in_band)
+        .agg(F.sum(size).alias("_size"))
         .withColumns({"_below": below, "count": F.sum(size).over(whole_key)})
         .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("_place", F.expr("(count * _percent + 99) div 100") - F.col("_below"))
         .where(F.col("_place").between(1, size))
         .select(*in_band, "count", "_percent", "_place")
     )
-    values = join_null_safe(banded, wanted, in_band).groupBy(*wanted.columns, value).agg(F.count("*").alias("_size"))
-    reached = F.sum(size).over(Window.partitionBy(*keys, "_percent").orderBy(value))
     return (
-        values.withColumn("_reached", reached)
+        join_null_safe(histogram, wanted, in_band)
+        .withColumn("_reached", F.sum(size).over(Window.partitionBy(*keys, "_percent").orderBy(value)))
         .where(F.col("_reached") >= F.col("_place"))
         .groupBy(*keys, "count")
         .agg(*[F.min(F.when(percent == wish, F.col(value))).alias(name) for name, wish in percents.items()])

@@ -23,6 +23,7 @@ from hoodscope.functions.geo import POINT, chord_of, distance_of, whole_metres
 from hoodscope.operators.frames import materialize, union_all
 from hoodscope.operators.joins import join_null_safe
 from hoodscope.operators.ordered import Aggregate
+from hoodscope.session import task_count
 
 SITES_PER_CELL = 512
 
@@ -180,7 +181,7 @@ def _cell(side: float) -> Column:
 
 def _dealt_out(probes: DataFrame) -> DataFrame:
     """A probe costs far more time than its few bytes suggest, so the number of tasks is not left to its size."""
-    return probes.repartition(int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions")), *probes.columns)
+    return probes.repartition(task_count(probes.sparkSession), *probes.columns)
 
 
 def _cells_in_reach(probes: DataFrame, reach: float, side: float) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoodscope.functions.categories import category_set
 from hoodscope.functions.times import SECONDS_PER_HOUR, period_of, seconds_between, times_that_fit
-from hoodscope.operators.frames import materialize, repeat_rows, union_all
+from hoodscope.operators.frames import repeat_rows, union_all
 from hoodscope.operators.ordered import exact_percentiles, running
 from hoodscope.operators.skew import ROWS_PER_KEY, is_hot
 from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_counts, checkin_events, listings, neighborhood
@@ -40,8 +40,7 @@ def business_checkin_interval(checkin: DataFrame) -> DataFrame:
 def checkin_gap_percentiles(business: DataFrame, checkin: DataFrame) -> DataFrame:
     """The exact median and upper percentiles of each neighborhood's pooled gaps."""
     gaps = checkin_gaps(checkin, listings(business, *neighborhood())).where(F.col("previous_time").isNotNull())
-    pooled = materialize(gaps.select(*NEIGHBORHOOD, "gap_seconds"))
-    return exact_percentiles(pooled, NEIGHBORHOOD, "gap_seconds", PERCENTS).withColumnRenamed("count", "gaps")
+    return exact_percentiles(gaps, NEIGHBORHOOD, "gap_seconds", PERCENTS).withColumnRenamed("count", "gaps")
 
 
 def approx_gap_quantiles(business: DataFrame, checkin: DataFrame, accuracy: int = 2000) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoodscope.functions.addresses import address_parts, address_words, building, street_line
+from hoodscope.functions.addresses import address_parts, building, split_address, street_line
 from hoodscope.functions.columns import evaluated_once
 from hoodscope.functions.text import empty_to_null
 from hoodscope.operators.components import with_component
@@ -16,8 +16,8 @@ from hoodscope.sources.tables import read_tables
 
 def with_address_parts(rows: DataFrame) -> DataFrame:
     """Add the number, direction, street, suffix and suite of the column ``address``."""
-    words = rows.withColumn("_words", evaluated_once(address_words("address")))
-    return words.select(*rows.columns, *address_parts("_words"))
+    split = rows.withColumn("_pieces", evaluated_once(split_address("address")))
+    return split.select(*rows.columns, *address_parts("_pieces"))
 
 
 def standardize_addresses(business: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -48,10 +48,9 @@ def duplicate_listings(business: DataFrame, radius_m: float = 50) -> DataFrame:
     candidates = join_null_safe(named.withColumnRenamed("business_id", "id"), one_edit_families(named), ["text"])
     members = with_component(named, "business_id", links_within(candidates, radius_m, by=["family"]))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
-    repeated = join_null_safe(members, sizes, ["component"])
-    best = top_k(repeated, ["component"], [F.desc_nulls_last("review_count"), "business_id"], 1)
-    kept = best.select("component", F.col("business_id").alias("keep_id"))
-    return join_null_safe(repeated, kept, ["component"]).select("business_id", "keep_id", "group_size")
+    best = top_k(members, ["component"], [F.desc_nulls_last("review_count"), "business_id"], 1)
+    groups = sizes.join(best.select("component", F.col("business_id").alias("keep_id")), "component")
+    return join_null_safe(members, groups, ["component"]).select("business_id", "keep_id", "group_size")
 
 
 def _mark_cores(sites: DataFrame, radius_m: float, min_listings: int) -> DataFrame:

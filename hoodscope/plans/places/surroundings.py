@@ -38,13 +38,12 @@ def walkable_amenities(business: DataFrame, walk_m: float = 500) -> DataFrame:
     counts = summarize_within(located, amenities.withColumnsRenamed(near), walk_m, dict.fromkeys(near.values(), F.sum))
     next_door = distance_to_next_site(located, located.where("restaurants"), walk_m)
     in_house = amenities.select(*POINT, F.col("restaurants").alias("restaurants_here"))
-    for sites in (counts, next_door, in_house):
-        located = join_null_safe(located, sites, POINT, "left")
+    sites = counts.join(next_door, list(POINT), "left").join(in_house, list(POINT), "left")
 
     others = [(F.coalesce(near[name], F.lit(0)) - F.col(name).cast("int")).alias(name) for name in AMENITIES]
     shares_site = F.col("restaurants_here") > F.col("restaurants").cast("int")
-    nearest = F.when(shares_site, 0.0).otherwise(F.col("distance_m"))
-    return located.select("business_id", *others, nearest.alias("nearest_restaurant_m"))
+    nearest = F.when(shares_site, 0.0).otherwise(F.col("distance_m")).alias("nearest_restaurant_m")
+    return join_null_safe(located, sites, POINT, "left").select("business_id", *others, nearest)
 
 
 def fill_postal_codes(business: DataFrame, max_distance_m: int = 1000) -> DataFrame:

@@ -53,6 +53,9 @@ class KeyedTable:
 
     def plus(self, increments: DataFrame) -> DataFrame:
         """For a table of totals: the rows of the keys in ``increments`` as they are once these are added."""
+        if not self.exists():
+            return increments
+        increments = materialize(increments)
         totals = [F.sum(name).alias(name) for name in self._schema.names if name not in self.key]
         return increments.unionByName(self.lookup(increments)).groupBy(*self.key).agg(*totals)
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoodscope.functions.times import date_in_path
 from hoodscope.operators.frames import materialize, union_all
+from hoodscope.session import task_count
 from hoodscope.sources.lines import list_files, relative_name, scan_files
 
 REGISTER_MEMBER = "restaurant_establishments.csv"
@@ -68,7 +69,8 @@ def unpack(archives: DataFrame, member: str = REGISTER_MEMBER) -> Unpacked:
         while chunk := list(islice(rows, _LINES_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_UNPACKED)
 
-    contents = archives.select("file_name", "snapshot_date", "content")
+    # Spark gives a task only a few dozen small files, too few to pay for starting Python and a writer.
+    contents = archives.select("file_name", "snapshot_date", "content").coalesce(4 * task_count(archives.sparkSession))
     unpacked = materialize(contents.mapInArrow(unpack_batches, from_arrow_schema(_UNPACKED)))
     return Unpacked(
         lines=unpacked.where(F.col("line_no") > 0).select("file_name", "line_no", "snapshot_date", "line"),

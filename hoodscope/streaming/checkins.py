@@ -61,7 +61,7 @@ def follow_daily_checkins(business: DataFrame, checkin: DataFrame, store: str, e
             increments = visits.groupBy(*daily.key).agg(
                 F.sum("count").alias("checkins"), F.count_if(F.col("was_counted").isNull()).alias("businesses")
             )
-            daily.merge(daily.plus(materialize(increments)), batch=batch_no)
+            daily.merge(daily.plus(increments), batch=batch_no)
         seen.merge(unseen, batch=batch_no)
 
     run_stream(checkin, store, apply_batch, every)
@@ -85,9 +85,9 @@ def follow_busy_spells(
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         if has_batch(spells, batch_no):
             return
-        pieces = materialize(_spell_pieces(batch, max_pause))
-        before = spells.lookup(pieces.select("business_id").distinct(), ["business_id"])
-        spells.rewrite(before, _join_spells(before.unionByName(pieces), max_pause), batch=batch_no)
+        before = spells.lookup(batch.select("business_id").distinct(), ["business_id"])
+        pieces = before.unionByName(_spell_pieces(batch, max_pause))
+        spells.rewrite(before, _join_spells(pieces, max_pause), batch=batch_no)
 
     run_stream(checkin, store, apply_batch, every)
     return spells.read().where(F.col("checkins") >= min_checkins)

@@ -11,7 +11,7 @@ from hoodscope.plans.listings.ratings import business_agg_clean
 from hoodscope.schemas import LISTING_COLUMNS
 from tests.comparison import assert_same_rows
 from tests.rows import checkins, delivery, frame, june, listing, permit
-from tests.stress import stopped_at_commit
+from tests.stops import stopped_at_commit
 
 BEFORE = [listing("stays"), listing("moves", stars=2.0), listing("alone", city="Birch", categories="Bars")]
 AFTER = [listing("stays"), listing("moves", city=None), listing("alone", city="Birch", categories=None), listing("new")]

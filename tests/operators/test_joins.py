@@ -3,9 +3,9 @@
 from pyspark.sql import functions as F
 
 from hoodscope.operators.joins import join_null_safe, tiled_join
+from hoodscope.session import spark_setting
 from tests.comparison import assert_same_rows
 from tests.rows import tuples
-from tests.stress import spark_setting
 
 LEFT = [("hot", number) for number in range(90)] + [("hot", 0), ("cold", 1), ("left only", 2), (None, 3)]
 RIGHT = [("hot", number) for number in range(70)] + [("cold", 1), ("cold", 1), (None, 3)]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hoodscope.operators.ordered import as_of, exact_percentiles, number_rows, running, top_k
 from hoodscope.operators.skew import is_hot
+from hoodscope.session import spark_setting
 from tests.comparison import assert_same_rows
 from tests.rows import tuples
-from tests.stress import spark_setting
 
 KEYS = ["hot", "hot", "hot", "a", "b", None]
 

@@ -1,4 +1,4 @@
-"""Putting a job under the conditions of a large cluster: other settings, and stops at the worst moment."""
+"""Stopping a job at the worst moment."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,21 +6,10 @@ from itertools import count
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
 
 from hoodscope.sources.filesystem import Location
 
 
-@contextmanager
-def spark_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
     """The block must fail at its ``number``-th commit to a keyed table, when the rows have already been written."""

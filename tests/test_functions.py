@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from hoodscope.functions.addresses import address_parts, address_words, street_line
+from hoodscope.functions.addresses import address_parts, split_address, street_line
 from hoodscope.functions.categories import amenities_of, category_set
 from hoodscope.functions.csv_fields import parse_field, split_fields
 from hoodscope.functions.json_fields import decode, json_type, object_fields
@@ -81,7 +81,7 @@ def test_address_parts(check):
         "": [None] * 5,
         None: [None] * 5,
     }
-    check(F.array(*address_parts(address_words("text"))), expected)
+    check(F.array(*address_parts(split_address("text"))), expected)
 
 
 def test_fields_are_split_outside_quotes_only(check):

@@ -13,7 +13,7 @@ from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sinks.targets import DatabaseTarget
 from tests.comparison import assert_same_rows
 from tests.rows import june, tuples
-from tests.stress import stopped_at_commit
+from tests.stops import stopped_at_commit
 
 DATED = "value int, day date"
 KEYED = "name string, amount int"

@@ -5,13 +5,13 @@ from datetime import datetime
 import pytest
 
 from hoodscope.schemas import PERMIT_COLUMNS
+from hoodscope.session import spark_setting
 from hoodscope.sources.archives import read_archives, unpack
 from hoodscope.sources.json_lines import read_listings
 from hoodscope.sources.lines import read_lines
 from hoodscope.sources.register_files import read_register_files
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import archive, june, listing, permit, register_text, write_file
-from tests.stress import spark_setting
 
 
 def test_lines_are_numbered_although_many_tasks_read_the_file(spark, tmp_path):

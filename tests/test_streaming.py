@@ -17,7 +17,7 @@ from hoodscope.streaming.checkins import follow_busy_spells, follow_checkin_inte
 from hoodscope.streaming.register import follow_grade_alerts, follow_grade_review, ingest_register_files, ingested_files
 from tests.comparison import assert_same_rows, lake_database
 from tests.rows import arrow_table, checkins, frame, june, listing, permit, register_text, write_file
-from tests.stress import stopped_at_commit
+from tests.stops import stopped_at_commit
 
 
 @pytest.fixture

@@ -14,8 +14,8 @@ from hoodscope.sources.json_lines import accepted, judge_checkin_lines
 from hoodscope.sources.tables import read_tables
 
 _EVENT = "business_id string, checkin_time timestamp_ntz, first_load_date date, last_load_date date"
-_PACE_TOTALS = ("checkins", "new_checkins", "gap_seconds", "gaps")
-_PACE = ", ".join([*(f"{name} string" for name in NEIGHBORHOOD), *(f"{name} bigint" for name in _PACE_TOTALS)])
+_SPAN = f"{SPAN_SCHEMA}, new_checkins bigint"
+_PACE = "city string, state string, postal_code string, checkins bigint, new_checkins bigint, avg_hour double"
 
 
 def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str) -> KeyedTable:
@@ -44,56 +44,51 @@ def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str) -> Ke
 class CheckinPace:
     """Each neighborhood's mean gap between check-ins, kept current without reading earlier check-ins again.
 
-    The job stores a span per business and whole-number totals per neighborhood. A delivery widens the spans of its
-    businesses, wherever in time its check-ins fall, and the totals move by the difference. The listings are taken to
-    stay where they are.
+    The job stores one span per business, and the means follow from those alone. A delivery widens the spans of its
+    businesses, wherever in time its check-ins fall. The same commit notes the delivery, so none counts twice.
     """
 
     def __init__(self, business: DataFrame, store: str):
         self._business = business
-        self._spans = KeyedTable(business.sparkSession, f"{store}/pace_spans", SPAN_SCHEMA, ["business_id"])
-        self._totals = KeyedTable(business.sparkSession, f"{store}/pace", _PACE, NEIGHBORHOOD)
+        self._spans = KeyedTable(business.sparkSession, f"{store}/pace_spans", _SPAN, ["business_id"])
+        self._means = KeyedTable(business.sparkSession, f"{store}/pace", _PACE, NEIGHBORHOOD)
 
     def read(self) -> DataFrame:
         """Per neighborhood: all ``checkins``, the ``new_checkins`` from deliveries, and the mean gap in hours."""
-        avg_hour = mean_gap(F.col("gap_seconds"), F.col("gaps")).alias("avg_hour")
-        return self._totals.read().select(*NEIGHBORHOOD, "checkins", "new_checkins", avg_hour)
+        return self._means.read()
 
     def start_from(self, checkin: DataFrame) -> None:
         """Count the history, unless that has been done."""
         self._apply("history", checkin, is_new=False)
+        self._store_means()
 
     def apply_deliveries(self, lines: DataFrame) -> None:
         """Apply each day of the delivered ``lines`` that has not been applied yet. Each day must be whole."""
+        judged = judge_checkin_lines(lines)
         for day in days_of(lines, "load_date"):
-            delivered = accepted(judge_checkin_lines(lines.where(F.col("load_date") == day)))
-            self._apply(day.isoformat(), delivered, is_new=True)
+            self._apply(day.isoformat(), accepted(judged.where(F.col("load_date") == day)), is_new=True)
+        self._store_means()
 
     @discarding_steps()
     def _apply(self, delivery: str, checkin: DataFrame, is_new: bool) -> None:
-        applied, counted = self._spans.progress("deliveries", []), self._totals.progress("deliveries", [])
+        applied = self._spans.progress("deliveries", [])
         if delivery in applied:
             return
-        if counted not in (applied, [*applied, delivery]):
-            raise RuntimeError(f"Delivery {counted[-1]} was stopped halfway and must be applied before {delivery}.")
-        fresh = materialize(checkin_spans(checkin).where(F.col("checkins") > 0))
-        before = self._spans.lookup(fresh)
-        after = merge_spans(fresh.unionByName(before))
-        # The totals go first: their change can only be worked out while the spans are still the old ones.
-        if delivery not in counted:
-            self._totals.merge(self._moved_totals(before, after, is_new), deliveries=[*applied, delivery])
-        self._spans.merge(after, deliveries=[*applied, delivery])
-
-    def _moved_totals(self, before: DataFrame, after: DataFrame, is_new: bool) -> DataFrame:
-        sign = F.col("sign")
-        spans = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        moves = in_neighborhoods(spans, self._business).groupBy(*NEIGHBORHOOD).agg(
-            F.sum(sign * F.col("checkins")).alias("checkins"),
-            F.sum(sign * F.col("checkins") * int(is_new)).alias("new_checkins"),
-            F.sum(sign * span_seconds()).alias("gap_seconds"),
-            F.sum(sign * span_gaps()).alias("gaps"),
+        spans = checkin_spans(checkin).where(F.col("checkins") > 0)
+        fresh = materialize(spans.withColumn("new_checkins", F.col("checkins") * int(is_new)))
+        widened = merge_spans(fresh.unionByName(self._spans.lookup(fresh)), "new_checkins")
+        self._spans.merge(widened, deliveries=[*applied, delivery])
+
+    def _store_means(self) -> None:
+        applied = self._spans.progress("deliveries")
+        if self._means.progress("deliveries") == applied:
+            return
+        means = in_neighborhoods(self._spans.read(), self._business).groupBy(*NEIGHBORHOOD).agg(
+            F.sum("checkins").alias("checkins"),
+            F.sum("new_checkins").alias("new_checkins"),
+            mean_gap(F.sum(span_seconds()), F.sum(span_gaps())).alias("avg_hour"),
         )
-        return self._totals.plus(moves)
+        self._means.replace(means, deliveries=applied)
 
 
 def merge_checkin_events_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

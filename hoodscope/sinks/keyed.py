@@ -63,23 +63,25 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         self._commit(rows.select(*self._schema.names), progress, keep_earlier=False)
 
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, **progress: Any) -> None:
-        """Insert or overwrite ``upserts`` by key, and remove the keys of ``deletes``. No key may come twice."""
-        changes = upserts.select(*self._schema.names)
-        if deletes is not None and self.exists():
-            changes = union_all([changes, deletes.select(*self.key, F.lit(True).alias("_deleted"))])
-        self._commit(changes, progress, keep_earlier=True)
-        if len(self._last_commit()["folders"]) > self._max_changes:
-            self.replace(self.read())
+    def merge(self, upserts: DataFrame, **progress: Any) -> None:
+        """Insert or overwrite ``upserts`` by key. No key may come twice."""
+        self._add_changes(upserts.select(*self._schema.names), progress)
 
     def rewrite(self, before: DataFrame, after: DataFrame, **progress: Any) -> None:
-        """Put ``after`` in the place of the stored rows ``before``, writing only the difference."""
+        """Put ``after`` in the place of the stored rows ``before``, writing only the inserts, updates and deletes."""
         if not self.exists():
             self.replace(after, **progress)
             return
-        before, after = materialize(before), materialize(after.select(*self._schema.names))
-        changed = join_null_safe(after, before, self._schema.names, "left_anti")
-        self.merge(changed, join_null_safe(before, after.select(*self.key), self.key, "left_anti"), **progress)
+        key, row = F.struct(*self.key).alias("key"), F.struct(*self._schema.names)
+        old, new = F.col("old"), F.col("new")
+        both = before.select(key, row.alias("old")).join(after.select(key, row.alias("new")), "key", "full")
+        changed = both.where(~old.eqNullSafe(new)).withColumn("row", F.coalesce(new, old))
+        self._add_changes(changed.select("row.*", F.when(new.isNull(), True).alias("_deleted")), progress)
+
+    def _add_changes(self, changes: DataFrame, progress: dict[str, Any]) -> None:
+        self._commit(changes, progress, keep_earlier=True)
+        if len(self._last_commit()["folders"]) > self._max_changes:
+            self.replace(self.read())
 
     def _layers(self) -> list[DataFrame]:
         """The rows of each folder in force, oldest first."""

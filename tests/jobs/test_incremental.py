@@ -50,18 +50,17 @@ def test_a_resent_checkin_is_stored_once(spark, store):
     assert_same_rows(events.read(), [("b1", datetime(2019, 5, 1, at), june(a), june(b)) for at, a, b in expected])
 
 
-def test_pace_takes_late_checkins_in_once_without_the_history(spark, store):
+@pytest.mark.parametrize("commit", [1, 2], ids=["before the spans", "between spans and means"])
+def test_pace_takes_late_checkins_in_once_without_the_history(spark, store, commit):
     business = frame(spark, "business", [listing("b1"), listing("b2")])
     CheckinPace(business, store).start_from(frame(spark, "checkin", [checkins("b1", hour(4), hour(10))]))
     early, between = delivery(1, checkins("b1", hour(1))), delivery(2, checkins("b1", hour(5)), checkins("b2", hour(0)))
 
     pace = CheckinPace(business, store)
-    with stopped_at_commit(2):
+    with stopped_at_commit(commit):
         pace.apply_deliveries(frame(spark, "checkin_json", early))
-    with pytest.raises(RuntimeError, match="stopped halfway"):
-        pace.apply_deliveries(frame(spark, "checkin_json", between))
-    for _ in range(2):
-        pace.apply_deliveries(frame(spark, "checkin_json", early + between))
+    for lines in (between, early + between, early + between):
+        pace.apply_deliveries(frame(spark, "checkin_json", lines))
     assert_same_rows(pace.read(), [("alder", "nv", "89101", 5, 3, 3.0)])
 
 

@@ -34,9 +34,11 @@ def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, store)
     random, expected = Random(1), {}
     table = KeyedTable(spark, store, KEYED, ["name"], max_changes=3)
     for amount in range(6):
-        *written, deleted = random.sample(["a", "b", "c", "d", None], 3)
-        table.merge(tuples(spark, KEYED, [(name, amount) for name in written]), tuples(spark, KEYED, [(deleted, 0)]))
-        expected |= dict.fromkeys(written, amount)
+        merged, rewritten, deleted = random.sample(["a", "b", "c", "d", None], 3)
+        table.merge(tuples(spark, KEYED, [(merged, amount)]))
+        before = table.lookup(tuples(spark, "name string", [(rewritten,), (deleted,)]))
+        table.rewrite(before, tuples(spark, KEYED, [(rewritten, amount)]))
+        expected |= {merged: amount, rewritten: amount}
         expected.pop(deleted, None)
         assert_same_rows(table.read(), expected.items())
         wanted = tuples(spark, "name string", [("a",), (None,)])

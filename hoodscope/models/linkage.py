@@ -204,6 +204,6 @@ def _expectation_maximization(observed: list, chance: list, possible_pairs: floa
     return LinkageModel(prior, {e: dict(zip(LEVELS[e], weights[e].tolist())) for e in LEVELS})
 
 
-def learned_permit_linkage_query(spark: SparkSession, folder: str) -> DataFrame:
+def learned_permit_linkage_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each permit's likeliest listing by name, address and distance, for what exact matching misses."""
-    return learned_permit_linkage(*read_tables(spark, folder, "business", "restaurant_snapshot"))
+    return learned_permit_linkage(*read_tables(spark, folder, "business", "restaurant_snapshot"), **options)

@@ -67,11 +67,11 @@ def predict_missing_categories(business: DataFrame, shrinkage: float = 1.0) -> D
     return scored.select("business_id", "is_test", "amenity", predicted.alias("predicted"))
 
 
-def predict_stars_query(spark: SparkSession, folder: str) -> DataFrame:
+def predict_stars_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The stars to expect of each listing, to fill gaps and to spot places that do better."""
-    return predict_stars(read_table(spark, folder, "business"))
+    return predict_stars(read_table(spark, folder, "business"), **options)
 
 
-def predict_missing_categories_query(spark: SparkSession, folder: str) -> DataFrame:
+def predict_missing_categories_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The kind of business behind each name, so that listings without categories still count."""
-    return predict_missing_categories(read_table(spark, folder, "business"))
+    return predict_missing_categories(read_table(spark, folder, "business"), **options)

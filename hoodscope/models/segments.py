@@ -31,6 +31,6 @@ def neighborhood_segments(profile: DataFrame, segments: int = 4, starts: int = 3
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
 
-def neighborhood_segments_query(spark: SparkSession, folder: str) -> DataFrame:
+def neighborhood_segments_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Four learned types of neighborhood, for browsing by type."""
-    return neighborhood_segments(amenity_profile(read_table(spark, folder, "business")))
+    return neighborhood_segments(amenity_profile(read_table(spark, folder, "business")), **options)

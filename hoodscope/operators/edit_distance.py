@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoodscope.operators.frames import materialize
 from hoodscope.operators.joins import join_null_safe, tiled_join
 
+_LONGEST_CARRIED = 100
+
 
 def close_texts(queries: DataFrame, texts: DataFrame, by: Sequence[str], characters_per_edit: int) -> DataFrame:
     """Pairs of ``query`` and ``text`` with at most one edit per ``characters_per_edit`` characters of the longer one.
@@ -16,28 +19,35 @@ def close_texts(queries: DataFrame, texts: DataFrame, by: Sequence[str], charact
     A text that may take k edits is cut into k + 1 pieces. One of them must survive, and some surviving piece i (from
     0) has moved by at most i places (the partition filter of Li, Deng, Wang and Feng, 2011). So pieces are joined to
     the substrings of the queries at those places, and only these pairs have their whole texts compared.
+
+    Short texts travel with their pieces and are compared at once. A long one has so many pieces that only its hash
+    travels, and it is fetched again for each distinct pair.
     """
     if characters_per_edit < 3:
         raise ValueError("characters_per_edit must be at least 3")
-    width = (characters_per_edit + 1) // 2
+    width, piece_no = (characters_per_edit + 1) // 2, F.col("piece_no")
 
-    def numbered_pieces(rows: DataFrame, name: str) -> DataFrame:
+    def distinct(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*by, name).where(F.length(name) > 0).distinct().withColumn(f"{name}_hash", F.xxhash64(name))
+
+    def pieces(rows: DataFrame, name: str, farthest_move: Column) -> DataFrame:
         most_edits = F.floor(F.length(name) / (characters_per_edit - 1)).cast("int")
-        distinct = rows.select(*by, name).where(F.length(name) > 0).distinct()
-        return distinct.withColumn("piece_no", F.explode(F.sequence(F.lit(0), most_edits)))
-
-    piece_no, query, text = F.col("piece_no"), F.col("query"), F.col("text")
-    start = piece_no * width + 1
-    # Padding gives the last piece its full width on both sides, and adds no edits.
-    padded_text, padded_query = (F.concat(value, F.lit(" " * width)) for value in (text, query))
-    pieces = numbered_pieces(texts, "text").withColumn("piece", padded_text.substr(start, F.lit(width)))
-    places = numbered_pieces(queries, "query").withColumn("moved", F.explode(F.sequence(-piece_no, piece_no)))
-    probes = places.withColumn("piece", padded_query.substr(start + F.col("moved"), F.lit(width))).drop("moved")
-
-    allowed = F.floor(F.greatest(F.length(query), F.length(text)) / characters_per_edit).cast("int")
-    edits = F.call_function("levenshtein", query, text, allowed)
-    compared = tiled_join(probes, pieces, [*by, "piece_no", "piece"]).select(*by, query, text, edits.alias("edits"))
-    return compared.where(F.col("edits") >= 0).distinct()
+        # Padding gives the last piece its full width on both sides, and adds no edits.
+        piece = F.concat(name, F.lit(" " * width)).substr(piece_no * width + F.col("moved") + 1, F.lit(width))
+        return (
+            rows.withColumn("piece_no", F.explode(F.sequence(F.lit(0), most_edits)))
+            .withColumn("moved", F.explode(F.sequence(-farthest_move, farthest_move)))
+            .withColumns({"piece": piece, name: F.when(F.octet_length(name) <= _LONGEST_CARRIED, F.col(name))})
+            .drop("moved")
+        )
+
+    queries, texts = distinct(queries, "query"), distinct(texts, "text")
+    met = tiled_join(pieces(queries, "query", piece_no), pieces(texts, "text", F.lit(0)), [*by, "piece_no", "piece"])
+    allowed = F.floor(F.greatest(F.length("query"), F.length("text")) / characters_per_edit).cast("int")
+    edits = F.call_function("levenshtein", F.col("query"), F.col("text"), allowed)
+    promising = materialize(met.where(~edits.eqNullSafe(-1)).select(*by, "query_hash", "text_hash").distinct())
+    pairs = promising.join(queries, [*by, "query_hash"]).join(texts, [*by, "text_hash"])
+    return pairs.select(*by, "query", "text", edits.alias("edits")).where(F.col("edits") >= 0)
 
 
 def one_edit_families(texts: DataFrame) -> DataFrame:

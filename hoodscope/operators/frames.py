@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoodscope.session import StepFolder
+from hoodscope.session import StepFolder, task_count
 
 _COPIES_PER_BUNDLE = 65_536
 _discardable: ContextVar[list[StepFolder]] = ContextVar("discardable")
@@ -65,6 +65,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def count_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
+
+
 def repeat_rows(rows: DataFrame, copies: str, copy_no: str) -> DataFrame:
     """Each row as often as its positive column ``copies`` says, numbered from 1 in ``copy_no``.
 
@@ -73,5 +78,5 @@ def repeat_rows(rows: DataFrame, copies: str, copy_no: str) -> DataFrame:
     first_copies = F.sequence(F.lit(1).cast("bigint"), F.col(copies), F.lit(_COPIES_PER_BUNDLE).cast("bigint"))
     bundles = rows.withColumn("_first", F.explode(first_copies))
     last = F.least(F.col("_first") + (_COPIES_PER_BUNDLE - 1), F.col(copies))
-    dealt_out = bundles.repartition(*bundles.columns)
+    dealt_out = bundles.repartition(task_count(rows.sparkSession), *bundles.columns)
     return dealt_out.withColumn(copy_no, F.explode(F.sequence("_first", last))).drop("_first")

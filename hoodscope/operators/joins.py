@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoodscope.operators.skew import MAX_HOT_KEYS
+from hoodscope.session import task_count
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,12 +23,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = 1024) -> DataFrame:
     """An inner equi-join for results in which one key may pair many rows with many rows.
 
-    Adaptive execution sees skew only in a join's input. Here a key with more than ``tile_side`` squared pairs has
-    both of its sides cut into slices of about ``tile_side`` rows, and each pair of slices is joined under a key of its
-    own. The result is exactly that of the plain join.
+    Adaptive execution sees skew only in a join's input. Here a key with more than ``tile_side`` rows on either side
+    has both sides cut into slices of about that many rows, and each pair of slices is joined under a key of its own.
+    The result is exactly that of the plain join. Identical rows share a slice, so merge copies beforehand.
 
     The broadcast is bounded: three numbers for each of the 10,000 largest keys. Any further key is joined uncut, and
-    holds less than a ten-thousandth of the result.
+    is less than a ten-thousandth of the work.
     """
     for key in keys:
         left, right = left.where(F.col(key).isNotNull()), right.where(F.col(key).isNotNull())
@@ -36,15 +37,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
     grids = (
         sides.groupBy("_key_hash")
         .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-        .withColumn("pairs", F.col("left").cast("double") * F.col("right"))
-        .where(F.col("pairs") > tile_side**2)
-        .orderBy(F.desc("pairs"), "_key_hash")
+        .where(F.greatest("left", "right") > tile_side)
+        .orderBy(((F.col("left") + 1.0) * (F.col("right") + 1.0)).desc(), "_key_hash")
         .limit(MAX_HOT_KEYS)
         .select("_key_hash", *[F.ceil(F.col(side) / tile_side).alias(f"_{side}_slices") for side in ("left", "right")])
     )
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_slices, other_slices = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
+        own_slices, other_slices = (F.greatest(f"_{side}_slices", F.lit(1)) for side in (own, other))
         return (
             rows.select("*", key_hash)
             .join(F.broadcast(grids), "_key_hash", "left")
@@ -55,5 +55,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
             )
         )
 
-    slices = ["_left_slice", "_right_slice"]
-    return tiles(left, "left", "right").join(tiles(right, "right", "left"), [*keys, *slices]).drop(*slices)
+    # Small inputs can make many pairs, so Spark must neither broadcast one side nor merge the tasks by their size.
+    tile, tasks = [*keys, "_left_slice", "_right_slice"], task_count(left.sparkSession)
+    left, right = tiles(left, "left", "right"), tiles(right, "right", "left")
+    pairs = left.repartition(tasks, *tile).hint("merge").join(right.repartition(tasks, *tile), tile)
+    return pairs.drop("_left_slice", "_right_slice")

@@ -1,4 +1,5 @@
 """The analyses, as functions from DataFrames to a DataFrame.
 
-Beside each analysis stands a function ``<name>_query(spark, folder)`` that runs it on a folder of lake tables.
+Beside each analysis stands a function ``<name>_query(spark, folder)`` that runs it on a folder of lake tables and
+hands any ``options`` on to it.
 """

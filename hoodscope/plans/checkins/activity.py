@@ -95,11 +95,11 @@ def checkin_monthly_trend_query(spark: SparkSession, folder: str) -> DataFrame:
     return checkin_monthly_trend(*read_tables(spark, folder, "business", "checkin"))
 
 
-def checkin_spike_days_query(spark: SparkSession, folder: str) -> DataFrame:
+def checkin_spike_days_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Unusually busy days per neighborhood, with the business behind each."""
-    return checkin_spike_days(*read_tables(spark, folder, "business", "checkin"))
+    return checkin_spike_days(*read_tables(spark, folder, "business", "checkin"), **options)
 
 
-def business_turnover_query(spark: SparkSession, folder: str) -> DataFrame:
+def business_turnover_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Businesses that appear and go quiet per neighborhood and quarter, as a sign of stability."""
-    return business_turnover(*read_tables(spark, folder, "business", "checkin"))
+    return business_turnover(*read_tables(spark, folder, "business", "checkin"), **options)

@@ -48,6 +48,6 @@ def checkin_load_audit(business: DataFrame, checkin: DataFrame, late_days: int =
     )
 
 
-def checkin_load_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+def checkin_load_audit_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Orphaned, broken, late and resent check-ins per load, to catch a faulty feed."""
-    return checkin_load_audit(*read_tables(spark, folder, "business", "checkin"))
+    return checkin_load_audit(*read_tables(spark, folder, "business", "checkin"), **options)

@@ -102,6 +102,6 @@ def checkin_gap_percentiles_query(spark: SparkSession, folder: str) -> DataFrame
     return checkin_gap_percentiles(*read_tables(spark, folder, "business", "checkin"))
 
 
-def approx_gap_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
+def approx_gap_quantiles_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Estimated percentiles of the gaps per category, whose groups are the largest of all."""
-    return approx_gap_quantiles(*read_tables(spark, folder, "business", "checkin"))
+    return approx_gap_quantiles(*read_tables(spark, folder, "business", "checkin"), **options)

@@ -63,6 +63,6 @@ def approx_active_businesses_query(spark: SparkSession, folder: str, store: str
     return approx_active_businesses(store.read("visit_sketches"))
 
 
-def approx_busiest_businesses_query(spark: SparkSession, folder: str) -> DataFrame:
+def approx_busiest_businesses_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Each city's three most visited businesses, which weigh most in its pooled means."""
-    return busiest_businesses(*read_tables(spark, folder, "business", "checkin"))
+    return busiest_businesses(*read_tables(spark, folder, "business", "checkin"), **options)

@@ -80,11 +80,11 @@ def _categories_of(mixes: DataFrame) -> DataFrame:
     return join_null_safe(members, members.groupBy("category").agg(F.sum("listings").alias("businesses")), ["category"])
 
 
-def category_pairs_query(spark: SparkSession, folder: str) -> DataFrame:
+def category_pairs_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Categories that tend to be listed together, as a guide to grouping them."""
-    return category_pairs(read_table(spark, folder, "business"))
+    return category_pairs(read_table(spark, folder, "business"), **options)
 
 
-def category_tree_query(spark: SparkSession, folder: str) -> DataFrame:
+def category_tree_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Broad and narrow categories as a tree, so that the tree map can nest them."""
-    return category_tree(read_table(spark, folder, "business"))
+    return category_tree(read_table(spark, folder, "business"), **options)

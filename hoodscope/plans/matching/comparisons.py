@@ -103,6 +103,6 @@ def stars_demerits_correlation_query(spark: SparkSession, folder: str) -> DataFr
     return stars_demerits_correlation(*read_tables(spark, folder, "business", "restaurant_snapshot"))
 
 
-def chain_scorecard_query(spark: SparkSession, folder: str) -> DataFrame:
+def chain_scorecard_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stars and hygiene per chain, for judging a brand across its branches."""
-    return chain_scorecard(*read_tables(spark, folder, "business", "restaurant_snapshot"))
+    return chain_scorecard(*read_tables(spark, folder, "business", "restaurant_snapshot"), **options)

@@ -95,9 +95,9 @@ def unmatched_permits_query(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_permits(*read_tables(spark, folder, "business", "restaurant_snapshot"))
 
 
-def fuzzy_permit_match_query(spark: SparkSession, folder: str) -> DataFrame:
+def fuzzy_permit_match_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The likely listing of permits whose name is slightly off, to win back missed matches."""
-    return fuzzy_permit_match(*read_tables(spark, folder, "business", "restaurant_snapshot"))
+    return fuzzy_permit_match(*read_tables(spark, folder, "business", "restaurant_snapshot"), **options)
 
 
 def one_to_one_permit_match_query(spark: SparkSession, folder: str) -> DataFrame:

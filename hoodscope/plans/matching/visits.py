@@ -74,6 +74,7 @@ def checkins_by_grade_query(spark: SparkSession, folder: str) -> DataFrame:
     return checkins_by_grade(*read_tables(spark, folder, "business", "checkin", "restaurant_snapshot"))
 
 
-def checkins_around_inspection_query(spark: SparkSession, folder: str) -> DataFrame:
+def checkins_around_inspection_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Visits in the month before and after an inspection, to see whether guests react to it."""
-    return checkins_around_inspection(*read_tables(spark, folder, "business", "checkin", "restaurant_snapshot"))
+    inputs = read_tables(spark, folder, "business", "checkin", "restaurant_snapshot")
+    return checkins_around_inspection(*inputs, **options)

@@ -65,16 +65,16 @@ def _category_counts(rows: DataFrame) -> DataFrame:
     return categorized.groupBy(*NEIGHBORHOOD, "category").agg(F.count("*").alias("businesses"))
 
 
-def neighborhood_specialties_query(spark: SparkSession, folder: str) -> DataFrame:
+def neighborhood_specialties_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The three categories that set each neighborhood apart from its state."""
-    return neighborhood_specialties(read_table(spark, folder, "business"))
+    return neighborhood_specialties(read_table(spark, folder, "business"), **options)
 
 
-def top_businesses_query(spark: SparkSession, folder: str) -> DataFrame:
+def top_businesses_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The three best bars, restaurants and salons per neighborhood, to show behind a tree map tile."""
-    return top_businesses(read_table(spark, folder, "business"))
+    return top_businesses(read_table(spark, folder, "business"), **options)
 
 
-def similar_neighborhoods_query(spark: SparkSession, folder: str) -> DataFrame:
+def similar_neighborhoods_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The five most alike neighborhoods in other cities, for people who have to move."""
-    return similar_neighborhoods(read_table(spark, folder, "business"))
+    return similar_neighborhoods(read_table(spark, folder, "business"), **options)

@@ -63,11 +63,11 @@ def _mark_cores(sites: DataFrame, radius_m: float, min_listings: int) -> DataFra
     return sites.join(around, list(POINT), "left").select(*sites.columns, is_core.alias("is_core"))
 
 
-def commercial_districts_query(spark: SparkSession, folder: str) -> DataFrame:
+def commercial_districts_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Dense clusters of businesses, as districts that ignore postal borders."""
-    return commercial_districts(read_table(spark, folder, "business"))
+    return commercial_districts(read_table(spark, folder, "business"), **options)
 
 
-def duplicate_listings_query(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_listings_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Shops that are listed under several ids and so inflate the counts, with the id to keep."""
-    return duplicate_listings(read_table(spark, folder, "business"))
+    return duplicate_listings(read_table(spark, folder, "business"), **options)

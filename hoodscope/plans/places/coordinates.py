@@ -53,6 +53,6 @@ def _area_centers(rows: DataFrame) -> DataFrame:
     return top_k(cells, _AREA, [F.desc("listings"), *cell], 1).select(*_AREA, "center_latitude", "center_longitude")
 
 
-def repair_coordinates_query(spark: SparkSession, folder: str) -> DataFrame:
+def repair_coordinates_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Swapped, unsigned and missing coordinates set right, so that no listing falls off the map."""
-    return repair_coordinates(read_table(spark, folder, "business"))
+    return repair_coordinates(read_table(spark, folder, "business"), **options)

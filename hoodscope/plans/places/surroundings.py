@@ -59,16 +59,16 @@ def fill_postal_codes(business: DataFrame, max_distance_m: int = 1000) -> DataFr
     )
 
 
-def map_cells_query(spark: SparkSession, folder: str) -> DataFrame:
+def map_cells_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Amenities and stars per grid cell at three zoom levels, for drawing the map."""
-    return map_cells(read_table(spark, folder, "business"))
+    return map_cells(read_table(spark, folder, "business"), **options)
 
 
-def walkable_amenities_query(spark: SparkSession, folder: str) -> DataFrame:
+def walkable_amenities_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """What can be reached on foot from each listing, whichever postal code it lies in."""
-    return walkable_amenities(read_table(spark, folder, "business"))
+    return walkable_amenities(read_table(spark, folder, "business"), **options)
 
 
-def fill_postal_codes_query(spark: SparkSession, folder: str) -> DataFrame:
+def fill_postal_codes_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """A postal code for listings that lack one, so that they count in a neighborhood."""
-    return fill_postal_codes(read_table(spark, folder, "business"))
+    return fill_postal_codes(read_table(spark, folder, "business"), **options)

@@ -84,9 +84,9 @@ def grade_transitions_query(spark: SparkSession, folder: str) -> DataFrame:
     return grade_transitions(read_table(spark, folder, "restaurant_snapshot"))
 
 
-def zip_inspection_scorecard_query(spark: SparkSession, folder: str) -> DataFrame:
+def zip_inspection_scorecard_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Grades, demerits and overdue inspections per ZIP code and night, unlisted permits included."""
-    return zip_inspection_scorecard(read_table(spark, folder, "restaurant_snapshot"))
+    return zip_inspection_scorecard(read_table(spark, folder, "restaurant_snapshot"), **options)
 
 
 def low_grade_watchlist_query(spark: SparkSession, folder: str, min_streak: int = 2) -> DataFrame:
@@ -94,6 +94,6 @@ def low_grade_watchlist_query(spark: SparkSession, folder: str, min_streak: int
     return low_grade_watchlist(read_table(spark, folder, "restaurant_snapshot"), min_streak)
 
 
-def inspection_posting_delay_query(spark: SparkSession, folder: str) -> DataFrame:
+def inspection_posting_delay_query(spark: SparkSession, folder: str, **options) -> DataFrame:
     """How old results are when they first reach the register, and so how current the dashboard is."""
-    return inspection_posting_delay(read_table(spark, folder, "restaurant_snapshot"))
+    return inspection_posting_delay(read_table(spark, folder, "restaurant_snapshot"), **options)

@@ -29,6 +29,7 @@ class KeyedTable:
         self._root = Location(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._max_changes = max_changes
+        self._known_commit = 0
 
     def exists(self) -> bool:
         return self._last_commit()["number"] > 0
@@ -98,9 +99,20 @@ class KeyedTable:
         return rows.where(F.col("_deleted").isNull()).select(*self._schema.names)
 
     def _last_commit(self) -> dict[str, Any]:
-        commits = self._root / "commits"
-        names = commits.names()
-        return json.loads((commits / names[-1]).read_text()) if names else {"number": 0, "folders": [], "progress": {}}
+        """Commits are numbered without gaps, so the last is found in a few probes, without listing them all."""
+        step = 1
+        while step:
+            if self._commit_file(self._known_commit + step).exists():
+                self._known_commit += step
+                step *= 2
+            else:
+                step //= 2
+        if not self._known_commit:
+            return {"number": 0, "folders": [], "progress": {}}
+        return json.loads(self._commit_file(self._known_commit).read_text())
+
+    def _commit_file(self, number: int) -> Location:
+        return self._root / f"commits/{number:010d}.json"
 
     def _commit(self, rows: DataFrame, progress: dict[str, Any], keep_earlier: bool) -> None:
         last = self._last_commit()
@@ -112,4 +124,4 @@ class KeyedTable:
             "folders": [*last["folders"], folder] if keep_earlier else [folder],
             "progress": {**last["progress"], **progress},
         }
-        (self._root / f"commits/{number:010d}.json").create_text(json.dumps(commit))
+        self._commit_file(number).create_text(json.dumps(commit))

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoodscope.schemas import TABLE_SCHEMAS
 
@@ -41,6 +42,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _agree(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-8, abs_tol=1e-7)

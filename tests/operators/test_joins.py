@@ -1,13 +1,10 @@
 """The joins give the rows of a plain join, and spread a crowded key over the tasks."""
 
-from pyspark.sql import functions as F
-
 from hoodscope.operators.joins import join_null_safe, tiled_join
-from hoodscope.session import spark_setting
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, largest_share
 from tests.rows import tuples
 
-LEFT = [("hot", number) for number in range(90)] + [("hot", 0), ("cold", 1), ("left only", 2), (None, 3)]
+LEFT = [(key, number) for key in ("hot", "left only") for number in range(90)] + [("hot", 0), ("cold", 1), (None, 3)]
 RIGHT = [("hot", number) for number in range(70)] + [("cold", 1), ("cold", 1), (None, 3)]
 
 
@@ -25,9 +22,4 @@ def test_tiled_join_gives_every_pair_once(spark):
 
 def test_tiled_join_spreads_the_pairs_of_one_key(spark):
     pairs = tiled_join(tuples(spark, "key string, a int", LEFT), tuples(spark, "key string, b int", RIGHT), ["key"], 8)
-    with (
-        spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
-        sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 4
+    assert largest_share(pairs) < 1 / 4

@@ -41,6 +41,15 @@ def test_close_texts_misses_no_pair(spark, characters_per_edit):
     assert_same_rows(found, [row for row in pairs if row[3] * characters_per_edit <= max(len(row[1]), len(row[2]))])
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    random = Random(6)
+    long, unrelated = ("".join(random.choices("abcdefgh ", k=3000)) for _ in range(2))
+    texts = [("here", text) for text in (f"!!{long[:-1]}?", long[:1000] + unrelated[1000:], "abc")]
+    queries = tuples(spark, "area string, query string", [("here", long)])
+    found = close_texts(queries, tuples(spark, "area string, text string", texts), ["area"], 5)
+    assert_same_rows(found.select("text", "edits"), [(texts[0][1], 3)])
+
+
 def test_texts_share_a_family_exactly_if_one_edit_apart(spark):
     texts = misspellings(3, 200)
     families = {text: set() for text in texts}

@@ -80,6 +80,7 @@ def test_queries_run_on_a_lake_loaded_from_raw_files(spark, run, dumps, tmp_path
     assert spark.read.parquet(f"{store}/incremental_avg_checkin").where("city = 'elm'").first().avg_hour == 3
     assert spark.read.parquet(f"{store}/stream_grade_review").count() == 5
     assert "|2019-06-01   |3       |" in run("run", "snapshot_as_of", lake=lake, set="day=2019-06-04")
+    assert "|b4         |P5 " in run("run", "grade_review_clean", lake=lake, set="state=on")
 
 
 def test_loading_a_day_again_keeps_the_other_days(spark, run, tmp_path):

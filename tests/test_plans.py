@@ -9,10 +9,11 @@ from hoodscope.catalog import table_queries
 from hoodscope.jobs.snapshots import store_snapshots
 from hoodscope.plans.checkins.gaps import checkin_gaps
 from hoodscope.plans.matching.comparisons import rating_by_grade
+from hoodscope.plans.matching.review import grade_review
 from hoodscope.plans.register.history import snapshot_as_of
 from hoodscope.sources.tables import read_table
 from hoodscope.sql import plain_statements
-from tests.comparison import assert_same_rows, lake_database
+from tests.comparison import assert_same_rows, lake_database, largest_share
 from tests.rows import frame, june, listing, permit
 
 
@@ -66,6 +67,13 @@ def test_splitting_busy_businesses_does_not_change_their_gaps(spark, awkward_lak
     assert_same_rows(checkin_gaps(read_table(spark, awkward_lake, "checkin"), rows_per_key=rows_per_key), expected)
 
 
+def test_the_pairs_of_two_groups_of_copies_are_written_by_many_tasks(spark):
+    business = frame(spark, "business", [listing("b1")] * 3000)
+    pairs = grade_review(business, frame(spark, "restaurant_snapshot", [permit("P1")] * 3000))
+    assert pairs.count() == 3000 * 3000
+    assert largest_share(pairs) < 1 / 4
+
+
 def test_summaries_over_ten_billion_matches_never_list_them(spark):
     def branches(table, row, key):
         return frame(spark, table, [row]).withColumn(key, F.explode(F.sequence(F.lit(1), F.lit(100_000))))

@@ -43,6 +43,7 @@ def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, store)
         assert_same_rows(table.read(), expected.items())
         wanted = tuples(spark, "name string", [("a",), (None,)])
         assert_same_rows(table.lookup(wanted), [row for row in expected.items() if row[0] in ("a", None)])
+    assert_same_rows(KeyedTable(spark, store, KEYED, ["name"]).read(), expected.items())
 
 
 def test_a_merge_that_stops_leaves_rows_and_progress_as_they_were(spark, store):

@@ -65,11 +65,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def count_copies(rows: DataFrame, copies: str) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
-
-
 def repeat_rows(rows: DataFrame, copies: str, copy_no: str) -> DataFrame:
     """Each row as often as its positive column ``copies`` says, numbered from 1 in ``copy_no``.
 

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoodscope.operators.skew import MAX_HOT_KEYS
+from hoodscope.operators.frames import repeat_rows
+from hoodscope.operators.skew import MAX_HOT_KEYS, HotKeys
 from hoodscope.session import task_count
 
+TILE_SIDE = 1024
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key equals a null key. The keys come from ``left``.
@@ -20,12 +23,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(other), condition, how).drop(*other.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = 1024) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
     """An inner equi-join for results in which one key may pair many rows with many rows.
 
     Adaptive execution sees skew only in a join's input. Here a key with more than ``tile_side`` rows on either side
     has both sides cut into slices of about that many rows, and each pair of slices is joined under a key of its own.
-    The result is exactly that of the plain join. Identical rows share a slice, so merge copies beforehand.
+    The result is exactly that of the plain join. For rows that may be identical, see :func:`join_with_copies`.
 
     The broadcast is bounded: three numbers for each of the 10,000 largest keys. Any further key is joined uncut, and
     is less than a ten-thousandth of the work.
@@ -60,3 +63,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
     left, right = tiles(left, "left", "right"), tiles(right, "right", "left")
     pairs = left.repartition(tasks, *tile).hint("merge").join(right.repartition(tasks, *tile), tile)
     return pairs.drop("_left_slice", "_right_slice")
+
+
+def join_with_copies(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
+    """An inner equi-join in which a crowded key may consist of identical rows, which no hash could cut into slices.
+
+    The copies under such a key are merged, joined by :func:`tiled_join` and multiplied out again by many tasks.
+    """
+    keys = list(keys)
+
+    def counted(rows: DataFrame, copies: str) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
+
+    def merged_and_tiled(left: DataFrame, right: DataFrame) -> DataFrame:
+        pairs = tiled_join(counted(left, "_left"), counted(right, "_right"), keys, tile_side)
+        repeated = repeat_rows(pairs.withColumn("_copies", F.col("_left") * F.col("_right")), "_copies", "_copy_no")
+        return repeated.drop("_left", "_right", "_copies", "_copy_no")
+
+    crowded = HotKeys.of(left.select(keys).union(right.select(keys)).dropna(), keys, tile_side)
+    return crowded.route(left, right, ordinary=lambda left, right: left.join(right, keys), hot=merged_and_tiled)

@@ -9,7 +9,7 @@ from hoodscope.functions.columns import ColumnOrName
 from hoodscope.functions.times import period_of
 from hoodscope.operators.frames import materialize, union_all
 from hoodscope.operators.joins import join_null_safe
-from hoodscope.operators.skew import ROWS_PER_KEY, is_hot
+from hoodscope.operators.skew import ROWS_PER_KEY, HotKeys
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -66,16 +66,22 @@ def as_of(
     history = history.select(*keys, time, *[F.col(column).alias(name) for name, (_, column) in earlier.items()])
     aggregates = {name: (aggregate, name) for name, (aggregate, _) in earlier.items()}
     order = [time, F.asc_nulls_first("_asked") if inclusive else F.asc_nulls_last("_asked")]
-    merged = union_all([rows.withColumn("_asked", F.lit(True)), history])
-    hot = is_hot(merged, keys, rows_per_key)
 
-    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_BEFORE)
-    answers = {name: aggregate(name).over(before) for aggregate, name in aggregates.values()}
-    ordinary = merged.where(~hot).withColumns(answers).where("_asked").drop("_asked")
+    def merged(asked: DataFrame, known: DataFrame) -> DataFrame:
+        return union_all([asked.withColumn("_asked", F.lit(True)), known])
 
-    asked = rows.where(hot).select(*keys, time).distinct().withColumn("_asked", F.lit(True))
-    answered = running(union_all([history.where(hot), asked]), keys, order, period_of(time), **aggregates)
-    return ordinary.unionByName(join_null_safe(rows.where(hot), answered.where("_asked").drop("_asked"), [*keys, time]))
+    def in_one_window(asked: DataFrame, known: DataFrame) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_BEFORE)
+        answers = {name: aggregate(name).over(before) for aggregate, name in aggregates.values()}
+        return merged(asked, known).withColumns(answers).where("_asked").drop("_asked")
+
+    def period_by_period(asked: DataFrame, known: DataFrame) -> DataFrame:
+        times = asked.select(*keys, time).distinct()
+        answered = running(merged(times, known), keys, order, period_of(time), **aggregates)
+        return join_null_safe(asked, answered.where("_asked").drop("_asked"), [*keys, time])
+
+    hot_keys = HotKeys.of(merged(rows, history), keys, rows_per_key)
+    return hot_keys.route(rows, history, ordinary=in_one_window, hot=period_by_period)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Telling the few keys that are too large for one task from the many that are not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,31 @@ ROWS_PER_KEY = 100_000
 # How many keys are singled out at most. Any further key holds less than a ten-thousandth of all rows.
 MAX_HOT_KEYS = 10_000
 
+Way = Callable[..., DataFrame]
 
-def is_hot(rows: DataFrame, keys: Sequence[str], rows_per_key: int, weight: Column | None = None) -> Column:
-    """A condition that holds for the keys with more than ``rows_per_key`` rows; a row may count ``weight`` times.
 
-    It lets a caller take the plain, cheap way for ordinary keys and pay for splitting only where that is needed.
-    Both ways must give the same result, so a hash collision is harmless. If no key is hot, the optimizer drops the
-    whole branch behind the condition.
-    """
-    key_hash = F.xxhash64(*keys)
-    size = F.count("*") if weight is None else F.sum(weight)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).agg(size.alias("size"))
-    largest = sizes.where(F.col("size") > rows_per_key).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-    return key_hash.isin([key.key_hash for key in largest])
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``hashes`` of the largest values of the columns ``keys``."""
+
+    keys: Sequence[str]
+    hashes: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_key: int, weight: Column | None = None) -> "HotKeys":
+        """The keys with more than ``rows_per_key`` rows, where a row may count ``weight`` times."""
+        size = F.count("*") if weight is None else F.sum(weight)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
+        largest = sizes.where(F.col("size") > rows_per_key).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+        return cls(keys, [key.key_hash for key in largest.collect()])
+
+    def route(self, *inputs: DataFrame, ordinary: Way, hot: Way) -> DataFrame:
+        """Send the rows of hot keys the ``hot`` way and all others the cheaper ``ordinary`` way, and unite the results.
+
+        Both ways must compute the same, so a hash collision is harmless. The keys must have one type in all inputs.
+        """
+        if not self.hashes:
+            return ordinary(*inputs)
+        is_hot = F.xxhash64(*self.keys).isin(list(self.hashes))
+        most = ordinary(*[rows.where(~is_hot) for rows in inputs])
+        return most.unionByName(hot(*[rows.where(is_hot) for rows in inputs]))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hoodscope.functions.categories import category_set
 from hoodscope.functions.times import SECONDS_PER_HOUR, period_of, seconds_between, times_that_fit
-from hoodscope.operators.frames import repeat_rows, union_all
+from hoodscope.operators.frames import repeat_rows
 from hoodscope.operators.ordered import exact_percentiles, running
-from hoodscope.operators.skew import ROWS_PER_KEY, is_hot
+from hoodscope.operators.skew import ROWS_PER_KEY, HotKeys
 from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_counts, checkin_events, listings, neighborhood
 from hoodscope.sources.tables import read_table, read_tables
 
@@ -19,10 +19,16 @@ def checkin_gaps(checkin: DataFrame, listed: DataFrame | None = None, rows_per_k
 
     With ``listed``, a table with one row per business, only those businesses are kept and its columns are added.
     """
+
+    def with_listing(events: DataFrame) -> DataFrame:
+        return events if listed is None else events.join(listed, "business_id")
+
     rows = checkin.select("business_id", "date").where(F.col("business_id").isNotNull())
-    busy = is_hot(rows, ["business_id"], rows_per_key, weight=times_that_fit("date"))
-    parts = [_in_one_window(rows.where(~busy)), _period_by_period(rows.where(busy))]
-    ordered = union_all(part if listed is None else part.join(listed, "business_id") for part in parts)
+    ordered = HotKeys.of(rows, ["business_id"], rows_per_key, weight=times_that_fit("date")).route(
+        rows,
+        ordinary=lambda part: with_listing(_in_one_window(part)),
+        hot=lambda part: with_listing(_period_by_period(part)),
+    )
     return ordered.withColumn("gap_seconds", seconds_between("previous_time", "checkin_time"))
 
 

@@ -18,7 +18,7 @@ def match_key(name: str, postal_code: str) -> list[Column]:
 
 def written_key(name: str, postal_code: str) -> list[Column]:
     """The dashboard's stricter key, in which the postal code must be equal as written."""
-    return [F.lower(name).alias("match_name"), F.col(postal_code).alias("match_code")]
+    return [F.lower(name).alias("match_name"), F.col(postal_code).cast("string").alias("match_code")]
 
 
 def in_state(business: DataFrame, state: str = INSPECTED_STATE) -> DataFrame:

@@ -1,6 +1,8 @@
 """The joins give the rows of a plain join, and spread a crowded key over the tasks."""
 
-from hoodscope.operators.joins import join_null_safe, tiled_join
+import pytest
+
+from hoodscope.operators.joins import join_null_safe, join_with_copies, tiled_join
 from tests.comparison import assert_same_rows, largest_share
 from tests.rows import tuples
 
@@ -15,8 +17,9 @@ def test_null_keys_meet_in_a_null_safe_join(spark):
     assert_same_rows(join_null_safe(left, right, ["key"], "left_anti"), [("x", 2)])
 
 
-def test_tiled_join_gives_every_pair_once(spark):
-    found = tiled_join(tuples(spark, "key string, a int", LEFT), tuples(spark, "key string, b int", RIGHT), ["key"], 8)
+@pytest.mark.parametrize("join", [tiled_join, join_with_copies])
+def test_every_pair_of_rows_is_given_once(spark, join):
+    found = join(tuples(spark, "key string, a int", LEFT), tuples(spark, "key string, b int", RIGHT), ["key"], 8)
     assert_same_rows(found, [(key, a, b) for key, a in LEFT for other, b in RIGHT if key and key == other])
 
 

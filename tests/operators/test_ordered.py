@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoodscope.operators.ordered import as_of, exact_percentiles, number_rows, running, top_k
-from hoodscope.operators.skew import is_hot
+from hoodscope.operators.skew import HotKeys
 from hoodscope.session import spark_setting
 from tests.comparison import assert_same_rows
 from tests.rows import tuples
@@ -90,6 +90,11 @@ def test_exact_percentiles_are_those_of_the_sorted_values(spark):
 
 def test_hot_keys_are_found_by_count_or_by_weight(spark):
     rows = tuples(spark, "key string, size int", [*[(None, 1)] * 5, ("wide", 100), ("small", 1)])
-    assert_same_rows(rows.where(is_hot(rows, ["key"], 4)).distinct(), [(None, 1)])
-    assert_same_rows(rows.where(is_hot(rows, ["key"], 5, F.col("size"))), [("wide", 100)])
-    assert rows.where(~is_hot(rows, ["key"], 5)).count() == 7
+
+    def routed(*limit):
+        ways = {way: lambda part, way=way: part.select("key", F.lit(way).alias("way")) for way in ("ordinary", "hot")}
+        return HotKeys.of(rows, ["key"], *limit).route(rows, **ways)
+
+    assert_same_rows(routed(4), [*[(None, "hot")] * 5, ("wide", "ordinary"), ("small", "ordinary")])
+    assert_same_rows(routed(5, F.col("size")), [*[(None, "ordinary")] * 5, ("wide", "hot"), ("small", "ordinary")])
+    assert_same_rows(routed(5).select("way"), [("ordinary",)] * 7)

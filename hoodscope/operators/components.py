@@ -11,11 +11,13 @@ from hoodscope.operators.joins import join_null_safe
 
 EDGES_PER_TASK = 250_000
 
+Node = str | int
+
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add ``component``: the smallest node that the row's ``node`` reaches through any number of ``edges``.
 
-    ``edges`` has two string columns and is undirected. While there are more than ``edges_per_task`` of them, every
+    ``edges`` has two columns of nodes and is undirected. While there are more than ``edges_per_task`` of them, every
     node merges into the neighbor with the smallest hash. That shrinks any graph, long chains included, by a constant
     factor per pass (randomised contraction; Bögeholz, Brand and Todor, 2020), and a hub costs only a partial
     aggregate. What remains is small enough for a union-find.
@@ -29,7 +31,8 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_task:
             edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
         edges = _simplify(edges.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node string, label string")
+    kind = edges.schema["a"].dataType.simpleString()
+    labels = edges.coalesce(1).mapInArrow(_union_find, f"node {kind}, label {kind}")
     if contractions:
         labels = _expand(labels, contractions)
     labelled = rows.join(materialize(labels).toDF(node, "component"), node, "left")
@@ -59,9 +62,9 @@ def _expand(labels: DataFrame, contractions: list[DataFrame]) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+    parent: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
@@ -72,4 +75,5 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             smaller, larger = sorted((root(a), root(b)))
             parent[larger] = smaller
     if parent:
-        yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})
+        columns = {"node": list(parent), "label": [root(node) for node in parent]}
+        yield pa.record_batch({name: pa.array(nodes, batch["a"].type) for name, nodes in columns.items()})

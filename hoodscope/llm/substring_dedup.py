@@ -22,6 +22,8 @@ from hoodscope.llm.arrays import covered, mix
 from hoodscope.llm.batches import SLICE_BYTES, Batches, Results, as_lists, as_structs, derive, map_batches, text_slices
 from hoodscope.llm.corpus import ROW_KEY, Corpus, column_named, columns_except
 from hoodscope.llm.words import Words, as_bytes
+from hoodscope.operators.frames import materialize
+from hoodscope.session import spark_setting
 
 # A place in a document. Its diagonal names the earlier document that it matches and the offset between the two.
 _PLACE = "id long, version long, position int, diagonal long, shared boolean"
@@ -45,11 +47,13 @@ def drop_repeated_passages(
         raise ValueError("A repeat needs at least one word.")
     corpus = Corpus(docs, id_column, text_column)
     anchors = map_batches(corpus.texts(), partial(_anchors, min_words=min_words), f"anchor long, {_PLACE}")
-    seeds = _per_document(_join_on(anchors, ["anchor"]), "position", "diagonal")
+    # The anchors are the largest shuffle. Once the seeds are written, Spark can free it before the texts move.
+    with spark_setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        seeds = materialize(_per_document(_join_on(anchors, ["anchor"]), "position", "diagonal"))
 
     rows, found = corpus.attach(seeds)
     seeded = Corpus(rows.where(found.isNotNull()), id_column, text_column).texts(found["places"].alias("seeds"))
-    schema = f"anchor long, extension long, length int, {_PLACE}"
+    schema = f"extension long, anchor int, {_PLACE}, length int"
     extended = map_batches(seeded, partial(_extend, min_words=min_words), schema)
     matches = _join_on(extended, ["extension", "anchor"]).where(F.col("diagonal").isNotNull())
 
@@ -90,8 +94,9 @@ def _join_on(places: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _per_document(places: DataFrame, *fields: str) -> DataFrame:
-    distinct = places.select(*ROW_KEY, *fields).distinct()
-    return distinct.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*fields)).alias("places"))
+    """A document's places are scattered over all tasks, so there is nothing to merge before they are shuffled."""
+    gathered = places.select(*ROW_KEY, *fields).repartition(*ROW_KEY)
+    return gathered.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("places"))
 
 
 def _anchor_words(min_words: int) -> int:
@@ -134,7 +139,7 @@ def _pair_within_slice(places: dict[str, np.ndarray], **keys: np.ndarray) -> dic
     paired = ids != ids[partner]
     diagonal = mix(mix(ids[partner]) + places["version"][partner]) + (positions[partner] - positions)
     shared = np.bincount(codes[paired], minlength=len(distinct))[codes] > 0
-    spread_keys = {name: np.where(paired, ids, key) for name, key in keys.items()}
+    spread_keys = {name: np.where(paired, ids.astype(key.dtype), key) for name, key in keys.items()}
     return places | spread_keys | {"diagonal": pa.array(diagonal, mask=~paired), "shared": shared}
 
 
@@ -154,13 +159,14 @@ def _extend(batches: Batches, min_words: int) -> Results:
         starts, stops, diagonals = _chains(words, at, seeds.field("diagonal"), min_words)
         chains = _places(batch, words, starts)
         settled = {"diagonal": diagonals, "shared": np.ones(len(starts), np.bool_), "length": stops - starts}
-        yield chains | settled | {"anchor": chains["id"], "extension": chains["id"]}
+        yield chains | settled | {"anchor": np.zeros(len(starts), np.int32), "extension": chains["id"]}
 
         runs, anchors, hashes = _winnow(words, min_words)
         is_open = covered(at, at + 1, len(words))[anchors] & ~covered(starts, stops - min_words + 1, len(words))[runs]
         runs, anchors = runs[is_open], anchors[is_open]
         places = _places(batch, words, runs) | {"length": np.full(len(runs), min_words)}
-        yield _pair_within_slice(places, anchor=hashes[anchors], extension=words.window_hashes(min_words)[runs])
+        extensions = words.window_hashes(min_words)[runs]
+        yield _pair_within_slice(places, extension=extensions, anchor=hashes[anchors].astype(np.int32))
 
 
 def _chains(words: Words, seeds: np.ndarray, diagonals: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:

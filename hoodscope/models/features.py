@@ -1,16 +1,20 @@
-"""What the supervised models share: a stable test split, and sparse features from lists of traits."""
+"""What the supervised models share: a stable test split, and feature vectors of a fixed width."""
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoodscope.functions.columns import ColumnOrName
 from hoodscope.operators.frames import materialize
+from hoodscope.operators.joins import join_null_safe
 
-_MIN_FEATURE_BITS, _MAX_FEATURE_BITS = 12, 18
+# Room for the traits that come from short, fixed lists, such as categories and grades.
+TRAIT_SLOTS = 1 << 14
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -42,14 +46,57 @@ def magnitude(count: ColumnOrName) -> Column:
     return F.floor(F.log2(count))
 
 
-def examples(rows: DataFrame, label: Column, *trait_lists: Column) -> Examples:
-    """Hash each row's traits into a vector. ``label`` must be null for every row that may not train.
-
-    Hashing needs no vocabulary, takes unseen traits in its stride, and keeps the model small at any scale.
+def examples(
+    rows: DataFrame,
+    id_column: str,
+    label: Column,
+    listed: Sequence[Column],
+    open_ended: Sequence[Column],
+    shrinkage: float,
+    classes: int | None = None,
+) -> Examples:
+    """Turn lists of traits into vectors. ``label`` must be null for every row that may not train.
+
+    ``listed`` traits come from a fixed list and get a hashed slot each. ``open_ended`` ones, such as names and places,
+    grow with the data. Each of these becomes its effect: by how much the mean label of its training rows, or the
+    share of each of the ``classes``, differs from the overall one, shrunk as if by ``shrinkage`` ordinary rows.
+    Training sees effects from the other folds only, so that no row is explained by its own label.
     """
-    described = materialize(rows.withColumns({"label": label.cast("double"), "traits": F.concat(*trait_lists)}))
-    is_training = F.col("label").isNotNull()
-    count = described.where(is_training).count()
-    bits = min(max(math.ceil(math.log2(count + 1)) + 2, _MIN_FEATURE_BITS), _MAX_FEATURE_BITS)
-    hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << bits, binary=True).transform(described)
-    return Examples(hashed, hashed.where(is_training), count)
+    described = {"label": label.cast("double"), "traits": F.concat(*listed), "keys": F.array(*open_ended)}
+    rows = materialize(rows.withColumns(described | {"fold": F.pmod(F.xxhash64(id_column), F.lit(FOLDS))}))
+    label = F.col("label")
+    targets = [(label == number).cast("double") for number in range(classes)] if classes else [label]
+    count, *means = rows.agg(F.count(label), *map(F.avg, targets)).first()
+    if not count:
+        return Examples(rows, rows.limit(0), 0)
+
+    residuals = [target - mean for target, mean in zip(targets, means)]
+    rows = materialize(rows.join(_effects(rows, id_column, len(open_ended), residuals, shrinkage), id_column))
+    hashed = HashingTF(inputCol="traits", outputCol="slots", numFeatures=TRAIT_SLOTS, binary=True).transform(rows)
+
+    def assembled(effects: str) -> DataFrame:
+        assembler = VectorAssembler(inputCols=["slots", "vector"], outputCol="features")
+        vectors = assembler.transform(hashed.withColumn("vector", array_to_vector(effects)))
+        return vectors.withMetadata("features", {})
+
+    return Examples(assembled("effects"), assembled("other_folds").where(label.isNotNull()), count)
+
+
+def _effects(rows: DataFrame, id_column: str, kinds: int, residuals: Sequence[Column], shrinkage: float) -> DataFrame:
+    """Per row, the summed ``effects`` of each kind of its keys on each residual, and the same from ``other_folds``."""
+    by_kind = rows.select(id_column, "fold", "label", F.posexplode("keys").alias("kind", "own"))
+    uses = by_kind.withColumn("key", F.explode_outer("own")).drop("own")
+    sums = F.array(*map(F.sum, residuals), F.count("label"))
+    for name, by in (("in_all", ["key"]), ("in_fold", ["key", "fold"])):
+        totals = by_kind.withColumn("key", F.explode("own")).where("label IS NOT NULL").groupBy(*by)
+        uses = join_null_safe(uses, totals.agg(sums.alias(name)), by, "left")
+
+    def effects(without_own_fold: bool) -> Column:
+        *totals, count = (
+            F.col("in_all")[place] - (F.zeroifnull(F.col("in_fold")[place]) if without_own_fold else 0)
+            for place in range(len(residuals) + 1)
+        )
+        shrunk = [F.when(F.col("kind") == n, total / (count + shrinkage)) for n in range(kinds) for total in totals]
+        return F.array(*[F.zeroifnull(F.sum(effect)) for effect in shrunk])
+
+    return uses.groupBy(id_column).agg(effects(False).alias("effects"), effects(True).alias("other_folds"))

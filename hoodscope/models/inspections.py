@@ -35,16 +35,18 @@ def predict_low_grade(
     ).where(F.col("grade").isin(*GRADES) & F.col("is_test").isNotNull())
     data = examples(
         join_null_safe(inspected, ratings, MATCH_KEY, "left").withColumn("low_grade", F.col("grade") != GRADES[0]),
+        "permit_number",
         F.when(~F.col("is_test"), F.col("low_grade")),
-        trait("previous_grade", standard_grade("previous_grade")),
-        trait("previously_low", standard_grade("previous_grade").isin(*GRADES[1:])),
-        trait("kind", "pe"),
-        trait("name", "match_name"),
-        trait("facility", "facility_id"),
-        trait("zip", "match_code"),
-        trait("rated", F.col("stars").isNotNull()),
-        # One trait per step reached lets neighboring ratings share what is learned about them.
-        traits("stars_at_least", F.filter(F.lit(_STAR_STEPS), lambda step: step <= F.col("stars"))),
+        listed=[
+            trait("previous_grade", standard_grade("previous_grade")),
+            trait("previously_low", standard_grade("previous_grade").isin(*GRADES[1:])),
+            trait("kind", "pe"),
+            trait("rated", F.col("stars").isNotNull()),
+            # One trait per step reached lets neighboring ratings share what is learned about them.
+            traits("stars_at_least", F.filter(F.lit(_STAR_STEPS), lambda step: step <= F.col("stars"))),
+        ],
+        open_ended=[trait("name", "match_name"), trait("facility", "facility_id"), trait("zip", "match_code")],
+        shrinkage=shrinkage,
     )
     if data.count:
         penalty = shrinkage / data.count

@@ -18,9 +18,8 @@ from hoodscope.functions.addresses import building
 from hoodscope.functions.geo import POINT, chord_of, point
 from hoodscope.functions.text import empty_to_null, name_words
 from hoodscope.operators.frames import materialize
-from hoodscope.operators.joins import join_null_safe
+from hoodscope.operators.joins import join_null_safe, tiled_join
 from hoodscope.operators.ordered import top_k
-from hoodscope.operators.proximity import nearest_target
 from hoodscope.plans.matching.keys import keyed_listings, keyed_permits
 from hoodscope.plans.matching.venues import with_address_parts
 from hoodscope.sources.tables import read_tables
@@ -34,7 +33,6 @@ LEVELS = {
 
 _DISTANCE_STEPS_M = (40, 120, 500)
 _WIDEST_POSTAL_AREA_M = 200_000
-_CHANCE_BUCKETS = 64
 _CELL_M = 250
 _ITERATIONS = 100
 _BELIEF_SHARE = 0.02
@@ -55,58 +53,66 @@ class LinkageModel:
         return F.exp(log_odds)
 
 
-def learned_permit_linkage(business: DataFrame, snapshots: DataFrame, threshold: float = 0.5) -> DataFrame:
+def learned_permit_linkage(
+    business: DataFrame, snapshots: DataFrame, threshold: float = 0.5, chance_partners: int = 8
+) -> DataFrame:
     """For each current permit with any candidate: its likeliest listing, the evidence and the ``probability``.
 
     A permit belongs to at most one listing, so its candidates compete; a listing may hold several permits, such as a
-    bar and a kitchen. ``linked`` is true where the probability exceeds ``threshold``.
+    bar and a kitchen. ``linked`` is true where the probability exceeds ``threshold``. Listings that agree in all
+    evidence share their probability. To learn chance agreement, every record is compared with about
+    ``chance_partners`` or more records of its postal code, drawn at random.
     """
     listed = _records(keyed_listings(business, "address", *point()), "business_id", "listing")
     licensed = _records(keyed_permits(snapshots, "address", *point()), "permit_number", "permit")
-    pairs = _candidates(listed, licensed).join(listed, "business_id").join(licensed, "permit_number")
-    candidates = materialize(pairs.select("permit_number", "business_id", "stands_for", *_agreements()))
-
-    scored = candidates.withColumn("odds", _fit(candidates, listed, licensed).odds())
-    rivals = scored.groupBy("permit_number").agg(F.sum(F.col("odds") * F.col("stands_for")).alias("all_odds"))
-    best = top_k(scored, ["permit_number"], [F.desc("odds"), "business_id"], 1).join(rivals, "permit_number")
+    candidates = materialize(_candidates(listed, licensed))
+    observed = candidates.groupBy(*LEVELS).agg(F.sum("records").alias("count")).collect()
+    chance = _chance_patterns(listed, licensed, chance_partners).collect()
+    model = _expectation_maximization(observed, chance, candidates.select("permit_key").distinct().count())
+
+    scored = candidates.withColumn("odds", model.odds())
+    rivals = scored.groupBy("permit_key").agg(F.sum(F.col("odds") * F.col("listings")).alias("all_odds"))
+    best = top_k(scored, ["permit_key"], [F.desc("odds"), "business_id"], 1).join(rivals, "permit_key")
+    numbered = join_null_safe(licensed.select("permit_number", "permit_key"), best, ["permit_key"])
     probability = F.col("odds") / (1 + F.col("all_odds"))
     linked = (probability > threshold).alias("linked")
-    return best.select("permit_number", "business_id", *LEVELS, probability.alias("probability"), linked)
+    return numbered.select("permit_number", "business_id", *LEVELS, probability.alias("probability"), linked)
 
 
 def _records(rows: DataFrame, id_column: str, side: str) -> DataFrame:
-    """The id, the postal code and a struct ``side`` with what is compared."""
+    """The id, the postal code, a struct ``side`` with what is compared, and a key that equal records share."""
     words = with_address_parts(rows).withColumn("words", name_words("match_name"))
     name = empty_to_null(F.array_join("words", " "))
     code = empty_to_null("match_code").alias("code")
     record = F.struct(name.alias("name"), "words", building().alias("building"), "street", "suite", code, *POINT)
-    return materialize(words.select(id_column, code, record.alias(side)))
+    described = words.select(id_column, code, record.alias(side))
+    return materialize(described.withColumn(f"{side}_key", F.md5(F.to_json(side))))
 
 
 def _candidates(listed: DataFrame, licensed: DataFrame) -> DataFrame:
-    """Pairs worth comparing: each block of a permit puts forward its listing that is nearest to the permit.
+    """Per distinct permit and pattern: the distinct ``records`` that show it, their ``listings`` and the first id.
 
-    A block is thus never paired with itself, even if a third of all records are in it. Where distance singles out no
-    listing, the block's first one ``stands_for`` all of them, and they share the probability.
+    Every distinct listing that shares a block with the permit is compared, once, in the first block that they share.
+    Crowded blocks are tiled over many tasks, and pairs are counted where they arise and never shuffled.
     """
-    offers = materialize(_blocked(listed, "business_id", "listing").withColumnRenamed("business_id", "id"))
-    blocks = offers.groupBy("block").agg(F.min("id").alias("first_id"), F.count("*").alias("listings"))
-    asks = materialize(join_null_safe(_blocked(licensed, "permit_number", "permit"), blocks, ["block"]))
-    contested = asks.where(F.col("listings") > 1).dropna()
-    rivals = join_null_safe(offers.dropna(), contested.select("block").distinct(), ["block"], "left_semi")
-    nearest = nearest_target(contested, rivals, max(_DISTANCE_STEPS_M), by=["block"])
-    stands_for = F.when(F.col("nearest_id").isNull(), F.col("listings")).otherwise(1)
-    return (
-        join_null_safe(asks, nearest, ["block", *POINT], "left")
-        .groupBy("permit_number", F.coalesce("nearest_id", "first_id").alias("business_id"))
-        .agg(F.min(stands_for).alias("stands_for"))
+    offers = listed.groupBy("listing").agg(F.min("business_id").alias("business_id"), F.count("*").alias("listings"))
+    asks = licensed.select("permit_key", "permit").distinct()
+
+    def blocked(records: DataFrame, side: str) -> DataFrame:
+        blocks = f"{side}_blocks"
+        return materialize(records.withColumn(blocks, _blocks(side))).withColumn("block", F.explode(blocks))
+
+    pairs = tiled_join(blocked(offers, "listing"), blocked(asks, "permit"), ["block"])
+    once = pairs.where(F.col("block") == F.array_min(F.array_intersect("listing_blocks", "permit_blocks")))
+    return once.groupBy("permit_key", *_agreements()).agg(
+        F.count("*").alias("records"), F.sum("listings").alias("listings"), F.min("business_id").alias("business_id")
     )
 
 
-def _blocked(records: DataFrame, id_column: str, side: str) -> DataFrame:
-    """Each record's id and point under each of its blocks. Every block asks for two kinds of evidence at once."""
-    record, code = F.col(side), F.col("code")
-    name, words = record["name"], record["words"]
+def _blocks(side: str) -> Column:
+    """The blocks of a record. Every block asks for two kinds of evidence at once."""
+    record = F.col(side)
+    name, words, code = record["name"], record["words"], record["code"]
 
     def block(kind: str, *parts: Column) -> Column:
         is_known = F.concat(*[part.cast("string") for part in parts]).isNotNull()
@@ -122,8 +128,7 @@ def _blocked(records: DataFrame, id_column: str, side: str) -> DataFrame:
             block("suite in building", record["suite"], record["building"], code),
         ),
     )
-    place = [record[axis].alias(axis) for axis in POINT]
-    return records.select(id_column, *place, F.explode(blocks).alias("block")).dropna(subset=["block"])
+    return F.array_compact(blocks)
 
 
 def _agreements() -> list[Column]:
@@ -160,22 +165,23 @@ def _agreements() -> list[Column]:
     return [F.coalesce(*map(F.when, tests[evidence], levels)).alias(evidence) for evidence, levels in LEVELS.items()]
 
 
-def _fit(candidates: DataFrame, listed: DataFrame, licensed: DataFrame) -> LinkageModel:
-    def representatives(records: DataFrame) -> DataFrame:
-        """One record per postal code and hash bucket. Joining two sides on these pairs records at random."""
-        id_column, _, side = records.columns
-        bucket = F.pmod(F.xxhash64(id_column, F.lit(side)), F.lit(_CHANCE_BUCKETS)).alias("bucket")
-        drawn = F.min_by(side, F.hash(id_column)).alias(side)
-        return records.groupBy("code", bucket).agg(drawn, F.count("*").alias(f"{side}s"))
+def _chance_patterns(listed: DataFrame, licensed: DataFrame, partners: int) -> DataFrame:
+    """How often each pattern occurs among random pairs of one postal code, and how many ``pairs`` they stand for.
+
+    All records are dealt into hash buckets, of which a postal code has more the larger it is.
+    """
+    sides = [records.groupBy("code").count() for records in (listed, licensed)]
+    sizes = sides[0].union(sides[1]).groupBy("code").agg(F.ceil(F.min("count") / partners).alias("buckets"))
+
+    def dealt(records: DataFrame, id_column: str) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(id_column, F.lit(id_column)), F.col("buckets"))
+        return join_null_safe(records, sizes, ["code"]).withColumn("bucket", bucket)
 
-    by_chance = representatives(listed).join(representatives(licensed), ["code", "bucket"])
-    pairs = F.sum(F.col("listings").cast("double") * F.col("permits") * _CHANCE_BUCKETS)
-    chance = by_chance.groupBy(*_agreements()).agg(F.count("*").alias("count"), pairs.alias("pairs")).collect()
-    observed = candidates.groupBy(*LEVELS).count().collect()
-    return _expectation_maximization(observed, chance, possible_pairs=sum(row["pairs"] for row in chance))
+    pairs = dealt(listed, "business_id").join(dealt(licensed, "permit_number"), ["code", "buckets", "bucket"])
+    return pairs.groupBy(*_agreements()).agg(F.count("*").alias("count"), F.sum(F.col("buckets") * 1.0).alias("pairs"))
 
 
-def _expectation_maximization(observed: list, chance: list, possible_pairs: float) -> LinkageModel:
+def _expectation_maximization(observed: list, chance: list, permits: int) -> LinkageModel:
     """Fit the pattern counts of the candidates, holding the rates of chance agreement fixed."""
 
     def indicators(patterns: list, evidence: str) -> np.ndarray:
@@ -187,18 +193,18 @@ def _expectation_maximization(observed: list, chance: list, possible_pairs: floa
         smoothed = weights @ seen + belief
         return smoothed / smoothed.sum()
 
-    observed = sorted(observed, key=str)
+    observed, possible_pairs = sorted(observed, key=str), sum(row["pairs"] for row in chance)
     counts, chance_counts = (np.array([row["count"] for row in rows], float) for rows in (observed, chance))
     seen = {evidence: indicators(observed, evidence) for evidence in LEVELS}
     # Before any data, a match is believed a fifth as likely at each level as at the one above; chance the reverse.
     belief = {evidence: 0.2 ** np.arange(len(levels)) for evidence, levels in LEVELS.items()}
     by_chance = {e: rates(chance_counts, indicators(chance, e), belief[e][::-1]) for e in LEVELS}
     # The belief grows with the data, or a rare level would be ruled out for good in the first iterations.
-    strength = 1 + _BELIEF_SHARE * counts.sum()
+    strength = 1 + _BELIEF_SHARE * permits
     matches = np.zeros(len(observed))
     for iteration in range(_ITERATIONS):
         weights = {e: np.log(rates(matches, seen[e], belief[e] * strength) / by_chance[e]) for e in LEVELS}
-        expected = matches.sum() if iteration else counts.sum() / 2
+        expected = min(matches.sum(), permits) if iteration else permits / 2
         prior = math.log((expected + 1) / (max(possible_pairs, counts.sum()) - expected + 1))
         matches = counts / (1 + np.exp(-prior - sum(seen[e] @ weights[e] for e in LEVELS)))
     return LinkageModel(prior, {e: dict(zip(LEVELS[e], weights[e].tolist())) for e in LEVELS})

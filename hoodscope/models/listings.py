@@ -27,12 +27,11 @@ def predict_stars(business: DataFrame, shrinkage: float = 20.0) -> DataFrame:
     rows = listings(business, is_test, "stars", "categories", "name", "review_count", *neighborhood())
     data = examples(
         rows,
+        "business_id",
         F.when(~F.col("is_test"), F.col("stars")),
-        traits("category", category_set()),
-        trait("name", folded("name")),
-        trait("city", "state", "city"),
-        trait("neighborhood", *NEIGHBORHOOD),
-        trait("reviews", magnitude("review_count")),
+        listed=[traits("category", category_set()), trait("reviews", magnitude("review_count"))],
+        open_ended=[trait("name", folded("name")), trait("city", "state", "city"), trait("place", *NEIGHBORHOOD)],
+        shrinkage=shrinkage,
     )
     if data.count:
         penalty = shrinkage / data.count
@@ -54,9 +53,12 @@ def predict_missing_categories(business: DataFrame, shrinkage: float = 1.0) -> D
     rows = listings(business, is_held_out().alias("is_test"), amenity.alias("amenity"), words)
     data = examples(
         rows,
+        "business_id",
         F.when(~F.col("is_test"), F.array_position(F.lit(KINDS), F.col("amenity")) - 1),
-        traits("word", F.col("words")),
-        trait("last_word", F.try_element_at("words", F.lit(-1))),
+        listed=[trait("words", magnitude(F.size("words")))],
+        open_ended=[traits("word", F.array_distinct("words")), trait("last", F.try_element_at("words", F.lit(-1)))],
+        shrinkage=shrinkage,
+        classes=len(KINDS),
     )
     if data.count:
         logistic = LogisticRegression(regParam=shrinkage / data.count, standardization=False, maxIter=_ITERATIONS)

@@ -117,8 +117,16 @@ def test_linkage_finds_misspelled_permits_and_the_right_branch_of_a_chain(spark)
         permits.append(permit(str(number), restaurant_name=written, address=f"{street} St.", **nearby))
         if number < 750:
             listings.append(listing(str(number), name=name, address=f"{street} Street", **place))
+    court = ["Golden Wok", "Red Dragon", "Golden Dragon", *["Juice Stop"] * 5]
+    listings += [listing(f"court{number}", name=name) for number, name in enumerate(court)]
+    in_court = {"address": "1 Main St", "latitude": Decimal(36), "longitude": Decimal(-115)}
+    permits += [permit(name, restaurant_name=name, **in_court) for name in ("Golden Dragon #2", "Juice Stop")]
 
     found = learned_permit_linkage(frame(spark, "business", listings), frame(spark, "restaurant_snapshot", permits))
+    dragon, juice = found.where("permit_number > 'A'").orderBy("permit_number").collect()
+    assert (dragon.business_id, dragon.linked) == ("court2", True)
+    assert juice.probability == pytest.approx(0.2, abs=0.01)
+    found = found.where("permit_number < 'A'")
     links = rows_of(found.where("linked").select("permit_number", "business_id"))
     right = sum(permit_number == business_id for permit_number, business_id in links)
     assert right >= 0.98 * 750

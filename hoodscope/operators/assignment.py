@@ -29,8 +29,8 @@ def pair_closest_first(
     each whose rows are both still free. The possible pairs are never listed, though: two rows that are each other's
     first choice are certain to be taken, and taking them changes nothing else.
 
-    Groups of up to ``members_per_task`` rows are solved inside a task. Larger ones give up their mutual first choices
-    in distributed passes until they are small enough.
+    Groups of up to ``members_per_task`` rows are solved inside a task. Larger ones give up their certain pairs in
+    distributed passes until they are small enough.
     """
     members = union_all(
         rows.select(*keys, "id", *POINT, F.lit(is_left).alias("is_left")).dropna(subset=list(keys))
@@ -43,7 +43,7 @@ def pair_closest_first(
         large = members.where(F.col("members") > members_per_task)
         if large.isEmpty():
             return union_all(pairs)
-        taken = materialize(_mutual_first_choices(large, keys))
+        taken = materialize(_certain_pairs(large, keys))
         pairs.append(taken)
         used = taken.select("left_id", F.lit(True)).union(taken.select("right_id", F.lit(False))).toDF("id", "is_left")
         members = large.join(used, ["id", "is_left"], "left_anti").drop("members", "measurable")
@@ -60,12 +60,12 @@ def _in_open_groups(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_null_safe(members, groups.where("open").drop("open"), keys)
 
 
-def _mutual_first_choices(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _certain_pairs(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pairs that are certain, found without gathering a group.
 
     Rows that only their id tells apart form a queue: those of one side at one site, or a whole side where no distance
     is known. Two queues that prefer each other to anything else pair off place by place; if either has an equally
-    near alternative, only their heads do.
+    near alternative, only their heads do. To these come the pairs of :func:`_served_in_turn`.
     """
     measurable = F.col("measurable")
     queue = [*keys, "is_left", *POINT]
@@ -76,12 +76,12 @@ def _mutual_first_choices(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def first_choices(choosers: DataFrame, chosen: DataFrame, *names: str) -> DataFrame:
         nearest = nearest_target(choosers.where(measurable), chosen.where(measurable), FARTHEST_M + 1, by=keys)
-        return choosers.join(nearest, [*keys, *POINT]).select("id", "nearest_id", "tied", "distance_m").toDF(*names)
+        choices = choosers.join(nearest, [*keys, *POINT]).select("id", "nearest_id", "tied", "distance_m")
+        return choices.toDF(*names, "distance_m")
 
-    mutual = first_choices(left_heads, right_heads, "left_head", "right_head", "left_tied", "distance_m").join(
-        first_choices(right_heads, left_heads, "right_head", "left_head", "right_tied", "distance_m"),
-        ["left_head", "right_head", "distance_m"],
-    )
+    of_left = materialize(first_choices(left_heads, right_heads, "left_head", "right_head", "left_tied"))
+    of_right = materialize(first_choices(right_heads, left_heads, "right_head", "left_head", "right_tied"))
+    mutual = of_left.join(of_right, ["left_head", "right_head", "distance_m"])
     unmeasured = (
         left_heads.where(~measurable)
         .select(*keys, F.col("id").alias("left_head"))
@@ -95,7 +95,29 @@ def _mutual_first_choices(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     right = placed.where(~F.col("is_left")).select("head", "id", "place").toDF("right_head", "right_id", "place")
     certain = (F.col("place") == 1) | ~(F.col("left_tied") | F.col("right_tied"))
     paired = left.join(facing, "left_head").where(certain).join(right, ["right_head", "place"])
-    return paired.select("left_id", "right_id", "distance_m")
+    choices = union_all(
+        side.toDF("head", "chosen", "tied", "distance_m").withColumn("is_left", F.lit(is_left))
+        for side, is_left in ((of_left, True), (of_right, False))
+    )
+    return paired.select("left_id", "right_id", "distance_m").union(_served_in_turn(placed, choices, keys)).distinct()
+
+
+def _served_in_turn(placed: DataFrame, choices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Treat each site as a capacity, and serve the rows whose first choice it is by distance and id.
+
+    That is just what happens until some row of the group has two equal choices or finds its site used up, so every
+    pair before that distance is certain. If one side has a single site, this settles the whole group at once.
+    """
+    suitors = placed.join(choices, ["head", "is_left"]).select(*keys, "id", *choices.columns)
+    in_line = number_rows(suitors, ["is_left", "chosen"], ["distance_m", "id"], "turn")
+    seats = placed.select(~F.col("is_left"), "head", "place", "id").toDF("is_left", "chosen", "turn", "partner")
+    served = materialize(in_line.join(seats, ["is_left", "chosen", "turn"], "left"))
+    distance, is_left, partner = F.col("distance_m"), F.col("is_left"), F.col("partner")
+    in_doubt_after = F.when(F.col("tied"), distance - 1).when(partner.isNull(), distance)
+    horizons = served.groupBy(*keys, "is_left").agg(F.min(in_doubt_after).alias("horizon"))
+    seated = join_null_safe(served.where(partner.isNotNull()), horizons, [*keys, "is_left"])
+    ends = F.when(is_left, F.array("id", "partner")).otherwise(F.array("partner", "id"))
+    return seated.where(distance <= F.coalesce("horizon", distance)).select(ends[0], ends[1], distance)
 
 
 def _pair_in_tasks(members: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoodscope.operators.frames import materialize
@@ -53,20 +53,24 @@ def close_texts(queries: DataFrame, texts: DataFrame, by: Sequence[str], charact
 def one_edit_families(texts: DataFrame) -> DataFrame:
     """Rows ``(text, family)`` such that two texts share a family exactly if they are at most one edit apart.
 
-    A family is a text with a hole in it that holds one character or none. Holes that only one text fits are left
-    out; every text is instead a family of its own.
+    A family is a text with a hole in it that holds one character or none, and is known by a 64-bit hash. The hashes
+    of what comes before and after each hole are running sums, so the work is linear in a text's length. Holes that
+    only one text fits are left out; every text is instead a family of its own.
     """
-    texts = texts.select("text").distinct()
-    text, hole, filled = F.col("text"), F.col("hole"), F.col("filled")
-    around_hole = F.concat(F.left(text, hole), F.substr(text, hole + filled + 1))
-    members = (
-        texts.withColumn("hole", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("filled", F.explode(F.lit([0, 1])))
-        .where(hole + filled <= F.length(text))
-        .select(text, F.concat_ws(":", hole, around_hole).alias("family"))
-        .withColumn("digest", F.xxhash64("family"))
-    )
-    # The digest only spares work: a collision keeps a family of one, which links nothing.
-    shared = members.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    own = texts.select(text, F.concat(F.lit(":"), text).alias("family"))
-    return join_null_safe(members, shared, ["digest"], "left_semi").drop("digest").unionByName(own)
+    texts = materialize(texts.select("text").distinct().withColumn("own", F.xxhash64("text")))
+    # A closing mark gives the hole after the last character a row too.
+    spelled = F.posexplode(F.regexp_extract_all(F.concat("text", F.lit("$")), F.lit("(?s)(.)")))
+    characters = texts.select("own", F.length("text").alias("length"), "text")
+    characters = characters.select("own", "length", spelled.alias("place", "character"))
+    to_end = F.col("length") - F.col("place")
+    forward, backward = F.xxhash64("character", "place"), F.xxhash64("character", to_end)
+    so_far = Window.partitionBy("own").orderBy("place")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(forward).over(so_far).bitwiseXOR(forward)
+    after = F.bit_xor(backward).over(whole).bitwiseXOR(F.bit_xor(backward).over(so_far))
+    holes = F.array(F.xxhash64(before, after.bitwiseXOR(backward)), F.when(to_end > 0, F.xxhash64(before, after)))
+    members = characters.select("own", holes.alias("holes")).select("own", F.explode("holes").alias("family"))
+    members = materialize(members.dropna())
+    shared = members.groupBy("family").count().where(F.col("count") > 1).select("family")
+    related = join_null_safe(members, shared, ["family"], "left_semi").join(texts, "own")
+    return related.select("text", "family").union(texts)

@@ -2,11 +2,13 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoodscope.functions.geo import POINT, point
+from hoodscope.operators import assignment
 from hoodscope.operators.assignment import pair_closest_first
 from hoodscope.operators.proximity import distance_to_next_site, links_within, nearest_target, summarize_within
 from tests.comparison import assert_same_rows, rows_of
@@ -98,3 +100,12 @@ def test_pairing_equals_going_through_all_pairs_by_distance(spark, members_per_t
     schema = "key string, id string, latitude double, longitude double"
     sides = [tuples(spark, schema, side).select("key", "id", *point()) for side in (left, right)]
     assert_same_rows(pair_closest_first(*sides, ["key"], members_per_task), expected)
+
+
+def test_many_sites_around_one_crowded_site_are_paired_in_one_pass(spark):
+    rows = spark.range(30_000).selectExpr("'chain' AS key", "lpad(id, 5, '0') AS id", "id AS n", "0.0 AS longitude")
+    sides = [rows.withColumn("latitude", 36 + F.col("n") * step).select("key", "id", *point()) for step in (1e-6, 0.0)]
+    with patch.object(assignment, "_certain_pairs", wraps=assignment._certain_pairs) as passes:
+        pairs = pair_closest_first(*sides, ["key"])
+    assert passes.call_count == 1
+    assert_same_rows(pairs.groupBy(F.col("left_id") == F.col("right_id")).count(), [(True, 30_000)])

@@ -94,3 +94,11 @@ def test_skyline_keeps_the_unbeaten_rows_and_their_equals(spark):
     measured = tuples(spark, "key string, count bigint, level bigint, score double", rows)
     unbeaten = [row for row in rows if not any(beats(other, row) for other in rows)]
     assert_same_rows(skyline(measured, ["key"], "count", "level", "score"), unbeaten)
+
+
+def test_very_long_names_find_their_family(spark):
+    name = "".join(Random(7).choices("abcdefgh ", k=200_000))
+    texts = [name, f"{name[:150_000]}!{name[150_000:]}", f"?{name[1:-1]}?"]
+    families = one_edit_families(tuples(spark, "text string", zip(texts)))
+    shared = families.join(families.groupBy("family").count().where("count > 1"), "family")
+    assert_same_rows(shared.select("text"), zip(texts[:2]))

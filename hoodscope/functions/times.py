@@ -58,7 +58,7 @@ def period_of(time: ColumnOrName) -> Column:
     return F.floor(F.unix_date(day_of(time)) / _DAYS_PER_PERIOD)
 
 
-def date_in_path(path: ColumnOrName) -> Column:
-    """The last ``yyyy-MM-dd`` in a file's path. A path without one fails the job: its rows would have no place."""
+def date_in_path(path: ColumnOrName, required: bool = True) -> Column:
+    """The last ``yyyy-MM-dd`` in a file's path. Without one it is null, or fails the job if it is ``required``."""
     date = F.regexp_extract(path, "(?s).*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
-    return F.coalesce(date, F.raise_error(F.concat(F.lit("No date in the path of "), path)))
+    return F.coalesce(date, F.raise_error(F.concat(F.lit("No date in the path of "), path))) if required else date

@@ -6,7 +6,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +15,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hoodscope.functions.times import date_in_path
 from hoodscope.operators.frames import materialize, union_all
 from hoodscope.session import task_count
-from hoodscope.sources.lines import list_files, relative_name, scan_files
+from hoodscope.sources.lines import list_files, relative_name, scan_files, without_carriage_return
 
 REGISTER_MEMBER = "restaurant_establishments.csv"
 
-_LINES_PER_BATCH = 10_000
+_CHUNK_CHARACTERS = 1 << 20
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 _UNPACKED = pa.schema(
     {
         "file_name": pa.string(),
         "snapshot_date": pa.date32(),
         "failure": pa.string(),
-        "line_no": pa.int64(),
-        "line": pa.string(),
+        "first_line_no": pa.int64(),
+        "chunk": pa.string(),
     }
 )
 
@@ -46,12 +45,17 @@ class Unpacked:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, snapshot_date, content)`` of every file under ``path``; the content of an empty file is null."""
+    """``(file_name, snapshot_date, content, length, modified)`` of every file under ``path``.
+
+    The date is null if the file's path has none, and the last three are null for an empty file.
+    """
     scanned = scan_files(spark, path)
     filled = scanned.select(
         relative_name(spark, path, "_metadata.file_path").alias("file_name"),
-        date_in_path("_metadata.file_path").alias("snapshot_date"),
+        date_in_path("_metadata.file_path", required=False).alias("snapshot_date"),
         "content",
+        "length",
+        F.col("modificationTime").alias("modified"),
     )
     listed = list_files(scanned, path).withColumnRenamed("file_date", "snapshot_date")
     return union_all([filled, listed.join(filled, "file_name", "left_anti")])
@@ -60,47 +64,50 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def unpack(archives: DataFrame, member: str = REGISTER_MEMBER) -> Unpacked:
     """Take the UTF-8 text file named exactly ``member`` out of each archive.
 
-    An archive fails as ``empty``, ``no_member`` or ``unreadable`` with the cause, and then gives no lines at all.
-    Members are streamed, so a task holds compressed archives but never a whole member.
+    An archive fails as ``no_date``, ``empty``, ``no_member`` or ``unreadable`` with the cause, and then gives no lines
+    at all. Each member is decompressed once, in chunks that Spark splits into lines, so a task never holds it whole.
     """
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for archive in batch.to_pylist() for row in _unpack_one(member, **archive))
-        while chunk := list(islice(rows, _LINES_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_UNPACKED)
+        rows, size = [], 0
+        for archive in (archive for batch in batches for archive in batch.to_pylist()):
+            for row in _unpack_one(member, archive.pop("content"), archive["snapshot_date"] is not None):
+                rows.append(archive | row)
+                size += len(row.get("chunk") or archive["file_name"])
+                if size >= _CHUNK_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _UNPACKED)
 
     # Spark gives a task only a few dozen small files, too few to pay for starting Python and a writer.
     contents = archives.select("file_name", "snapshot_date", "content").coalesce(4 * task_count(archives.sparkSession))
     unpacked = materialize(contents.mapInArrow(unpack_batches, from_arrow_schema(_UNPACKED)))
-    return Unpacked(
-        lines=unpacked.where(F.col("line_no") > 0).select("file_name", "line_no", "snapshot_date", "line"),
-        outcomes=unpacked.where(F.col("line_no") == 0).select("file_name", "snapshot_date", "failure"),
+    outcomes = unpacked.where(F.col("first_line_no").isNull()).select("file_name", "snapshot_date", "failure")
+    # A checksum is verified only at a member's end, when its earlier chunks have already been written.
+    sound = unpacked.join(outcomes.dropna(subset=["failure"]).select("file_name"), "file_name", "left_anti")
+    lines = sound.select("*", F.posexplode(F.split("chunk", "\n")).alias("place", "line")).select(
+        "file_name",
+        (F.col("first_line_no") + F.col("place")).alias("line_no"),
+        "snapshot_date",
+        without_carriage_return(F.col("line")).alias("line"),
     )
+    return Unpacked(lines, outcomes)
 
 
-def _unpack_one(member: str, file_name: str, snapshot_date: object, content: bytes | None) -> Iterator[tuple]:
-    """The archive's outcome as line 0, then its lines."""
-    failure = _failure(content, member)
-    yield file_name, snapshot_date, failure, 0, None
-    if failure is None:
-        for line_no, line in enumerate(_member_lines(content, member), start=1):
-            yield file_name, snapshot_date, None, line_no, line.removesuffix("\n").removesuffix("\r")
-
-
-def _failure(content: bytes | None, member: str) -> str | None:
-    """Why the member cannot be read. It is read to its end, because only there is its checksum verified."""
-    if not content:
-        return "empty"
+def _unpack_one(member: str, content: bytes | None, is_dated: bool) -> Iterator[dict]:
+    """The member in chunks of whole lines, then the archive's outcome."""
+    if not is_dated or not content:
+        yield {"failure": "empty" if is_dated else "no_date"}
+        return
     try:
-        for _ in _member_lines(content, member):
-            pass
+        with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as stream:
+            text, line_no = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n"), 1
+            while chunk := text.read(_CHUNK_CHARACTERS) + text.readline():
+                yield {"first_line_no": line_no, "chunk": chunk.removesuffix("\n")}
+                line_no += chunk.count("\n")
     except KeyError:
-        return "no_member"
+        yield {"failure": "no_member"}
     except _DAMAGE as error:
-        return f"unreadable: {error}"
-    return None
-
-
-def _member_lines(content: bytes, member: str) -> Iterator[str]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as stream:
-        yield from io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
+        yield {"failure": f"unreadable: {error}"}
+    else:
+        yield {"failure": None}

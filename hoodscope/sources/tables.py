@@ -6,15 +6,11 @@ from pyspark.sql.types import StructType
 from hoodscope.schemas import TABLE_SCHEMAS
 from hoodscope.sources.filesystem import Location
 
-# Tables whose rows take much longer to decode than to read.
-_PACKED_TABLES = ("checkin", "business_json", "checkin_json", "restaurant_csv", "restaurant_zip")
-_SPREAD_BYTES = range(1 << 20, 1 << 30)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One lake table with its declared columns in their declared order, also if it is partitioned by one of them."""
-    table, schema = Location(spark, f"{folder}/{name}.parquet"), StructType.fromDDL(TABLE_SCHEMAS[name])
-    return _spread(spark.read.schema(schema).parquet(table.path).selectExpr(*schema.names), name, table)
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").selectExpr(*schema.names)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -27,14 +23,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     # A stream wants a folder or a pattern, so a table that is a single file is named by a pattern.
     path = f"{folder}/{{{name}}}.parquet" if table.is_file() else table.path
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return _spread(reader.parquet(path), name, table)
-
-
-def _spread(rows: DataFrame, name: str, table: Location) -> DataFrame:
-    """Deal out the rows of a packed table that is one modest file, which a single core would otherwise decode.
-
-    Larger tables are split by Spark as it reads them and are never shuffled here.
-    """
-    if name in _PACKED_TABLES and table.is_file() and table.size() in _SPREAD_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+    return reader.parquet(path)

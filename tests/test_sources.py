@@ -78,3 +78,18 @@ def test_broken_archives_are_listed_and_give_no_lines(spark, tmp_path):
         "empty": "empty",
         "similar name": "no_member",
     }
+
+
+def test_a_register_file_read_by_many_tasks_loses_only_its_first_line(spark, tmp_path):
+    numbers = [*map(str, range(2000)), "permit_number"]
+    write_file(tmp_path / "long.csv", ["permit_number", *numbers])
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        assert_same_rows(read_register_files(spark, str(tmp_path)).select("permit_number"), zip(numbers))
+
+
+def test_a_long_member_is_numbered_across_chunks_and_withdrawn_if_its_end_is_damaged(spark, tmp_path):
+    lines = [f"{number:>999}" for number in range(1, 3001)]
+    write_file(tmp_path / "whole/2019-06-01.zip", archive(lines))
+    write_file(tmp_path / "damaged/2019-06-01.zip", archive(lines).replace(b" 3000", b" 3001"))
+    found = unpack(read_archives(spark, str(tmp_path))).lines
+    assert_same_rows(found.select("line_no", "line"), enumerate(lines, 1))

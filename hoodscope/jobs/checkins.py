@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoodscope.jobs.deliveries import PendingDeliveries
 from hoodscope.jobs.landing import land_checkins
 from hoodscope.operators.frames import discarding_steps, materialize
 from hoodscope.plans.checkins.pace import SPAN_SCHEMA, checkin_spans, mean_gap, merge_spans, span_gaps, span_seconds
 from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_events, in_neighborhoods
 from hoodscope.session import scratch_folder
-from hoodscope.sinks.dated import days_of
 from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sources.json_lines import accepted, judge_checkin_lines
 from hoodscope.sources.tables import read_tables
@@ -21,9 +21,11 @@ _PACE = "city string, state string, postal_code string, checkins bigint, new_che
 def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str) -> KeyedTable:
     """Keep each check-in once, with the first and last day on which it was sent. The table starts as ``checkin``.
 
-    A merge takes minima and maxima, so days may be merged twice or out of order.
+    A merge takes minima and maxima, so days may be merged twice or out of order. Only days with new lines are
+    merged, and only the stored days on which their check-ins fall are read.
     """
-    table = KeyedTable(checkin.sparkSession, f"{store}/checkin_events", _EVENT, ["business_id", "checkin_time"])
+    key = ["business_id", "checkin_time"]
+    table = KeyedTable(checkin.sparkSession, f"{store}/checkin_events", _EVENT, key, time="checkin_time")
 
     def sent(events: DataFrame) -> DataFrame:
         return events.select(*table.key, *[F.col("load_date").alias(f"{end}_load_date") for end in ("first", "last")])
@@ -34,10 +36,13 @@ def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str) -> Ke
 
     if not table.exists():
         table.replace(once(sent(checkin_events(checkin, "load_date"))))
-    deliveries = land_checkins(lines, store).rows
-    for day in days_of(lines, "load_date"):
-        delivered = once(sent(deliveries.read([day])))
-        table.merge(once(delivered.unionByName(table.lookup(delivered))))
+    pending = PendingDeliveries(table, lines)
+    if pending.days:
+        deliveries = land_checkins(pending.whole_days(), store).rows
+        for day in pending.days:
+            delivered = sent(deliveries.read([day]))
+            stored = table.lookup(delivered.select(*key).distinct(), days=delivered.select("checkin_time"))
+            table.merge(once(delivered.unionByName(stored)), **pending.progress_after(day))
     return table
 
 
@@ -45,7 +50,7 @@ class CheckinPace:
     """Each neighborhood's mean gap between check-ins, kept current without reading earlier check-ins again.
 
     The job stores one span per business, and the means follow from those alone. A delivery widens the spans of its
-    businesses, wherever in time its check-ins fall. The same commit notes the delivery, so none counts twice.
+    businesses, wherever in time its check-ins fall. The same commit notes its files, so no line counts twice.
     """
 
     def __init__(self, business: DataFrame, store: str):
@@ -59,28 +64,27 @@ class CheckinPace:
 
     def start_from(self, checkin: DataFrame) -> None:
         """Count the history, unless that has been done."""
-        self._apply("history", checkin, is_new=False)
+        if not self._spans.progress("has_history"):
+            self._apply(checkin, is_new=False, has_history=True)
         self._store_means()
 
     def apply_deliveries(self, lines: DataFrame) -> None:
-        """Apply each day of the delivered ``lines`` that has not been applied yet. Each day must be whole."""
-        judged = judge_checkin_lines(lines)
-        for day in days_of(lines, "load_date"):
-            self._apply(day.isoformat(), accepted(judged.where(F.col("load_date") == day)), is_new=True)
+        """Apply, day by day, those of the delivered ``lines`` that have not been applied yet."""
+        pending = PendingDeliveries(self._spans, lines)
+        for day in pending.days:
+            checkin = accepted(judge_checkin_lines(pending.new_lines(day)))
+            self._apply(checkin, is_new=True, **pending.progress_after(day))
         self._store_means()
 
     @discarding_steps()
-    def _apply(self, delivery: str, checkin: DataFrame, is_new: bool) -> None:
-        applied = self._spans.progress("deliveries", [])
-        if delivery in applied:
-            return
+    def _apply(self, checkin: DataFrame, is_new: bool, **progress: object) -> None:
         spans = checkin_spans(checkin).where(F.col("checkins") > 0)
         fresh = materialize(spans.withColumn("new_checkins", F.col("checkins") * int(is_new)))
         widened = merge_spans(fresh.unionByName(self._spans.lookup(fresh)), "new_checkins")
-        self._spans.merge(widened, deliveries=[*applied, delivery])
+        self._spans.merge(widened, **progress)
 
     def _store_means(self) -> None:
-        applied = self._spans.progress("deliveries")
+        applied = [self._spans.progress(name) for name in ("has_history", "ledger")]
         if self._means.progress("deliveries") == applied:
             return
         means = in_neighborhoods(self._spans.read(), self._business).groupBy(*NEIGHBORHOOD).agg(

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoodscope.jobs.deliveries import PendingDeliveries
 from hoodscope.jobs.landing import land_listings
 from hoodscope.operators.frames import discarding_steps, empty_frame, materialize, union_all
 from hoodscope.operators.joins import join_null_safe
@@ -13,7 +14,6 @@ from hoodscope.plans.inputs import neighborhood
 from hoodscope.plans.listings.ratings import CATEGORY_AT_LOCATION, LOCATION, business_agg_clean
 from hoodscope.schemas import BUSINESS_AGG, LISTING, LISTING_COLUMNS, ddl
 from hoodscope.session import scratch_folder
-from hoodscope.sinks.dated import days_of
 from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sources.tables import read_tables
 
@@ -28,8 +28,8 @@ def upsert_listings(business: DataFrame, lines: DataFrame, store: str) -> KeyedT
     only yields to a later one, so days may be applied twice or out of order.
     """
     table = _listing_table(business, f"{store}/listings")
-    for changes in _daily_changes(table, lines, store):
-        table.merge(changes)
+    for changes, progress in _daily_changes(table, lines, store):
+        table.merge(changes, **progress)
     return table
 
 
@@ -44,8 +44,8 @@ def maintain_business_agg(business: DataFrame, lines: DataFrame, store: str) ->
     metrics = KeyedTable(business.sparkSession, f"{store}/business_agg", ddl(BUSINESS_AGG), CATEGORY_AT_LOCATION)
     if not metrics.exists():
         metrics.replace(business_agg_clean(listings.read()))
-    for changes in _daily_changes(listings, lines, store):
-        _apply_to_metrics(changes, listings, metrics)
+    for changes, progress in _daily_changes(listings, lines, store):
+        _apply_to_metrics(changes, listings, metrics, progress)
     return metrics
 
 
@@ -64,26 +64,30 @@ def _listing_table(business: DataFrame, path: str) -> KeyedTable:
     return table
 
 
-def _daily_changes(table: KeyedTable, lines: DataFrame, store: str) -> Iterator[DataFrame]:
-    """For each delivered day, oldest first, its listings that are newer than those in ``table`` at that moment."""
-    deliveries = land_listings(lines, store).rows
+def _daily_changes(table: KeyedTable, lines: DataFrame, store: str) -> Iterator[tuple[DataFrame, dict]]:
+    """For each day with new lines, oldest first: its listings that are newer than ``table``'s, and the progress."""
+    pending = PendingDeliveries(table, lines)
+    if not pending.days:
+        return
+    deliveries = land_listings(pending.whole_days(), store).rows
     version = F.struct(*_VERSION)
-    for day in days_of(lines, "load_date"):
+    for day in pending.days:
         delivered = deliveries.read([day])
         newest = top_k(delivered, ["business_id"], [F.desc(name) for name in _VERSION], 1)
         stored = table.lookup(delivered).select("business_id", version.alias("stored"))
         is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-        yield newest.join(stored, "business_id", "left").where(is_newer).select(*LISTING_COLUMNS, *_VERSION)
+        changes = newest.join(stored, "business_id", "left").where(is_newer).select(*LISTING_COLUMNS, *_VERSION)
+        yield changes, pending.progress_after(day)
 
 
 @discarding_steps()
-def _apply_to_metrics(changes: DataFrame, listings: KeyedTable, metrics: KeyedTable) -> None:
+def _apply_to_metrics(changes: DataFrame, listings: KeyedTable, metrics: KeyedTable, progress: dict) -> None:
     changes = materialize(changes)
     touched = materialize(_located(changes.unionByName(listings.lookup(changes))).select(*LOCATION).distinct())
     staying = listings.read().join(changes, "business_id", "left_anti")
     residents = join_null_safe(_located(staying.unionByName(changes)), touched, LOCATION, "left_semi")
     metrics.rewrite(metrics.lookup(touched, LOCATION), business_agg_clean(residents))
-    listings.merge(changes)
+    listings.merge(changes, **progress)
 
 
 def _located(rows: DataFrame) -> DataFrame:

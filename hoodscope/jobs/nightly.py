@@ -12,12 +12,11 @@ from hoodscope.jobs.serving import CONTROL_COLUMNS, refresh_tables
 from hoodscope.jobs.steps import side_by_side, with_one_retry
 from hoodscope.operators.frames import discarding_steps
 from hoodscope.schemas import PERMIT_COLUMNS
-from hoodscope.sinks.dated import DatedTable, days_of
+from hoodscope.sinks.dated import DatedTable
 from hoodscope.sinks.keyed import KeyedTable
-from hoodscope.sinks.targets import Target
+from hoodscope.sinks.targets import FolderTarget, Target
 from hoodscope.sources.archives import read_archives, unpack
 from hoodscope.sources.json_lines import read_checkins, read_listings
-from hoodscope.sources.lines import list_files, scan_files
 from hoodscope.sources.register_files import typed_records
 
 logger = logging.getLogger(__name__)
@@ -62,29 +61,37 @@ class NightlyRefresh:
     def catch_up(self, run_date: date = date.max) -> DataFrame:
         """Run the first unfinished night up to ``run_date`` and all after it, and return the ``runs``.
 
-        Later nights are run even if they were finished, so that the serving tables end up with the newest one.
+        A night is unfinished again once an archive of it is added or replaced. Later nights are run even if they were
+        finished, so that the serving tables end up with the newest one. Files without a date in their path belong to
+        no night, and are listed in the store's table ``undated_files``.
         """
-        archives = list_files(scan_files(self.spark, self.archives_path), self.archives_path)
-        delivered = [night for night in days_of(archives, "file_date") if night <= run_date]
-        unfinished = set(delivered) - set(days_of(self.runs.read(), "snapshot_date"))
-        for night in delivered:
-            if unfinished and night >= min(unfinished):
-                self.run(night)
+        archives = read_archives(self.spark, self.archives_path)
+        undated = archives.where(F.col("snapshot_date").isNull()).select("file_name", F.lit("no_date").alias("failure"))
+        FolderTarget(self.spark, self.store).replace("undated_files", undated)
+        is_due = False
+        for night, fingerprint in sorted(_fingerprints(archives).items()):
+            is_due = is_due or self.runs.progress(night.isoformat()) != fingerprint
+            if is_due and night <= run_date:
+                self._run(night, archives, fingerprint)
         return self.runs.read()
 
-    @discarding_steps()
     def run(self, night: date) -> None:
         """Land one night and publish it, unless none of its archives could be read. Each step is tried twice."""
-        landed = with_one_retry(lambda: self._land(night), self.retry_delay_seconds)
+        archives = read_archives(self.spark, self.archives_path)
+        self._run(night, archives, _fingerprints(archives).get(night))
+
+    @discarding_steps()
+    def _run(self, night: date, archives: DataFrame, fingerprint: int | None) -> None:
+        landed = with_one_retry(lambda: self._land(night, archives), self.retry_delay_seconds)
         outcome = {"snapshot_date": night, **landed.asDict(), "published": landed.failed_archives < landed.archives}
         if outcome["published"]:
             outcome |= with_one_retry(lambda: self._publish(night), self.retry_delay_seconds)
         values = [F.lit(outcome.get(name)).cast(data_type).alias(name) for name, data_type in _RUN_TYPES.items()]
-        self.runs.merge(self.spark.range(1, numPartitions=1).select(*values))
+        self.runs.merge(self.spark.range(1, numPartitions=1).select(*values), **{night.isoformat(): fingerprint})
         logger.info("Finished the night: %s", outcome)
 
-    def _land(self, night: date) -> Row:
-        unpacked = unpack(read_archives(self.spark, self.archives_path).where(F.col("snapshot_date") == night))
+    def _land(self, night: date, archives: DataFrame) -> Row:
+        unpacked = unpack(archives.where(F.col("snapshot_date") == night))
         side_by_side(
             self.spark,
             lambda: self.register.replace_days(typed_records(unpacked.lines), [night]),
@@ -97,3 +104,9 @@ class NightlyRefresh:
         business, checkin = read_listings(self.spark, self.listings_path), read_checkins(self.spark, self.checkins_path)
         stored = refresh_tables(business, checkin, self.register.read([night]).select(*PERMIT_COLUMNS), self.target)
         return {f"{table.table_name}_rows": table.row_count for table in stored.collect()}
+
+
+def _fingerprints(archives: DataFrame) -> dict[date, int]:
+    """Per night, a hash of the names, sizes and times of its archives. None of them is opened."""
+    nights = archives.dropna(subset=["snapshot_date"]).groupBy("snapshot_date")
+    return dict(nights.agg(F.bit_xor(F.xxhash64("file_name", "length", "modified"))).collect())

@@ -2,53 +2,57 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodscope.schemas import PERMIT, PERMIT_COLUMNS, ddl
 from hoodscope.session import scratch_folder
-from hoodscope.sinks.dated import days_of
 from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sources.tables import read_table
 
-_SEEN_PERMIT = f"{ddl(PERMIT, city_id='bigint')}, first_seen date, last_seen date, nights_seen bigint"
+_SEEN_PERMIT = f"{ddl(PERMIT, city_id='bigint')}, nights array<date>"
 
 
 def upsert_permits(snapshots: DataFrame, store: str, nights_per_commit: int = 7) -> KeyedTable:
-    """Merge the nights that the permit table has not seen yet, in any order. Each night must be whole.
+    """Merge the nights that have rows which the permit table has not seen yet. They may come in any order and parts.
 
-    The table's commits list the nights merged, so none counts twice. A long backlog is committed a few nights at a
-    time, and a stop costs only those.
+    Each permit keeps the nights that have it, so nothing counts twice. The table's commits hold a fingerprint of
+    each night as last merged, which only spares work. A long backlog is committed a few nights at a time, and a stop
+    costs only those.
     """
     table = KeyedTable(snapshots.sparkSession, f"{store}/current_permits", _SEEN_PERMIT, ["permit_number"])
-    merged = table.progress("nights", [])
-    pending = [night for night in days_of(snapshots, "snapshot_date") if night.isoformat() not in merged]
+    merged = table.progress("nights", {})
+    sums = snapshots.groupBy("snapshot_date").agg(F.count("*"), F.sum(F.hash("permit_number"))).collect()
+    pending = sorted((night, mark) for night, *mark in sums if merged.get(night.isoformat()) != mark)
     for start in range(0, len(pending), nights_per_commit):
-        nights = pending[start : start + nights_per_commit]
-        merged = sorted([*merged, *map(date.isoformat, nights)])
-        rows = snapshots.where(F.col("snapshot_date").isin(nights))
-        sightings = rows.withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("snapshot_date")))
-        fresh = _newest(sightings, nights_seen=F.size(F.collect_set("snapshot_date")))
+        nights = dict(pending[start : start + nights_per_commit])
+        merged |= {night.isoformat(): mark for night, mark in nights.items()}
+        rows = snapshots.where(F.col("snapshot_date").isin(list(nights)))
+        sightings = rows.select(*PERMIT_COLUMNS, F.array("snapshot_date").alias("nights"))
         stored = table.lookup(rows.select("permit_number").distinct())
-        table.merge(_newest(fresh.unionByName(stored), nights_seen=F.sum("nights_seen")), nights=merged)
+        table.merge(_newest(sightings.unionByName(stored)), nights=merged)
     return table
 
 
 def current_permits(table: KeyedTable) -> DataFrame:
     """The permit table, with ``active`` false for permits that the latest merged night no longer has."""
-    latest = max(map(date.fromisoformat, table.progress("nights", [])), default=None)
-    return table.read().withColumn("active", F.col("last_seen") == F.lit(latest))
+    latest = max(map(date.fromisoformat, table.progress("nights", {})), default=None)
+    return table.read().select(
+        *PERMIT_COLUMNS,
+        F.array_min("nights").alias("first_seen"),
+        F.array_max("nights").alias("last_seen"),
+        F.size("nights").cast("bigint").alias("nights_seen"),
+        (F.array_max("nights") == F.lit(latest)).alias("active"),
+    )
 
 
-def _newest(sightings: DataFrame, nights_seen: Column) -> DataFrame:
-    """Per permit, its columns as last seen and the range of nights over all its ``sightings``."""
+def _newest(sightings: DataFrame) -> DataFrame:
+    """Per permit, its columns as last seen and the nights of all its ``sightings``."""
     combined = sightings.groupBy("permit_number").agg(
-        F.max_by(F.struct(*PERMIT_COLUMNS[1:]), "last_seen").alias("newest"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        nights_seen.alias("nights_seen"),
+        F.max_by(F.struct(*PERMIT_COLUMNS[1:]), F.array_max("nights")).alias("newest"),
+        F.array_distinct(F.flatten(F.collect_set("nights"))).alias("nights"),
     )
-    return combined.select("permit_number", "newest.*", "first_seen", "last_seen", "nights_seen")
+    return combined.select("permit_number", "newest.*", "nights")
 
 
 def upsert_permits_query(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

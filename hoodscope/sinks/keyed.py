@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoodscope.functions.times import day_of, period_of
 from hoodscope.operators.frames import empty_frame, materialize, union_all
 from hoodscope.operators.joins import join_null_safe
 from hoodscope.sources.filesystem import Location
@@ -21,10 +22,23 @@ class KeyedTable:
     lists the folders in force. A job that stops earlier leaves the table as it was. The commit also carries the
     job's ``progress``, so "what has been applied" can never disagree with the rows. After ``max_changes`` merges the
     table is rewritten whole, which keeps reading cheap. Folders that are no longer in force are left in place.
+
+    If the key has a ``time``, rows are stored in a partition per 32 days and sorted by day and key within it, so that
+    a lookup can skip the days that it does not ask for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_changes: int = 16,
+        time: str | None = None,
+    ):
         self.spark = spark
+        self.path = path
+        self._time = time
         self.key = list(key)
         self._root = Location(spark, path)
         self._schema = StructType.fromDDL(schema)
@@ -46,11 +60,21 @@ class KeyedTable:
         untouched = join_null_safe(base, union_all(changes).select(*self.key), self.key, "left_anti")
         return union_all([self._latest([untouched]), self._latest(changes)])
 
-    def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in the key, or in these ``columns`` of the key."""
-        columns = columns or self.key
+    def lookup(
+        self, wanted: DataFrame, columns: Sequence[str] | None = None, days: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in the key, or in these ``columns`` of the key.
+
+        A table with a ``time`` can be limited to the ``days`` of a single column. The calendar bounds their number.
+        """
+        columns, layers = columns or self.key, self._layers()
+        if days is not None and self.exists():
+            asked = days.select(day_of(days[0]), period_of(days[0])).distinct().collect()
+            in_periods = F.col("period").isin(sorted({period for _, period in asked}))
+            on_days = F.expr(f"_day IN ({', '.join(f'DATE {str(day)!r}' for day, _ in asked) or 'NULL'})")
+            layers = [rows.where(in_periods & on_days) for rows in layers]
         wanted = wanted.select(*columns)
-        return self._latest([join_null_safe(rows, wanted, columns, "left_semi") for rows in self._layers()])
+        return self._latest([join_null_safe(rows, wanted, columns, "left_semi") for rows in layers])
 
     def plus(self, increments: DataFrame) -> DataFrame:
         """For a table of totals: the rows of the keys in ``increments`` as they are once these are added."""
@@ -87,6 +111,8 @@ class KeyedTable:
     def _layers(self) -> list[DataFrame]:
         """The rows of each folder in force, oldest first."""
         schema = StructType(list(self._schema)).add("_deleted", "boolean")
+        if self._time:
+            schema = schema.add("_day", "date").add("period", "long")
         folders = [f"{self._root.path}/{name}" for name in self._last_commit()["folders"]]
         return [self.spark.read.schema(schema).parquet(path) for path in folders] or [empty_frame(self.spark, schema)]
 
@@ -118,7 +144,12 @@ class KeyedTable:
         last = self._last_commit()
         number = last["number"] + 1
         folder = f"data/{number:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root.path}/{folder}")
+        writer = rows.write
+        if self._time:
+            dated = rows.withColumns({"_day": day_of(self._time), "period": period_of(self._time)})
+            ordered = dated.hint("rebalance", F.col("period")).sortWithinPartitions("period", "_day", *self.key)
+            writer = ordered.write.partitionBy("period")
+        writer.parquet(f"{self._root.path}/{folder}")
         commit = {
             "number": number,
             "folders": [*last["folders"], folder] if keep_earlier else [folder],

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoodscope.functions.times import day_of, epoch_seconds
+from hoodscope.functions.times import day_of, epoch_seconds, seconds_between
 from hoodscope.operators.frames import cached, materialize
 from hoodscope.plans.checkins.pace import SPAN_SCHEMA, checkin_spans, mean_gap, merge_spans, span_gaps, span_seconds
 from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_events, in_neighborhoods
@@ -32,7 +32,7 @@ def follow_checkin_intervals(lines: DataFrame, store: str, every: str | None = N
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         if has_batch(spans, batch_no):
             return
-        with cached(judge_checkin_lines(number_lines(batch, "load_date"))) as judged:
+        with cached(judge_checkin_lines(number_lines(batch, "load_date", date_required=False))) as judged:
             refused(judged).write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch_no}")
             fresh = materialize(checkin_spans(accepted(judged)).where(F.col("checkins") > 0))
         spans.merge(merge_spans(spans.lookup(fresh).unionByName(fresh)), batch=batch_no)
@@ -45,14 +45,15 @@ def follow_daily_checkins(business: DataFrame, checkin: DataFrame, store: str, e
     """Keep check-ins and visited businesses per neighborhood and day current, counting a resent check-in once."""
     store = f"{store}/daily_checkins"
     visit = ["business_id", "checkin_date"]
-    seen = KeyedTable(business.sparkSession, f"{store}/seen", _SEEN, ["business_id", "checkin_time"])
+    event = ["business_id", "checkin_time"]
+    seen = KeyedTable(business.sparkSession, f"{store}/seen", _SEEN, event, time="checkin_time")
     daily = KeyedTable(business.sparkSession, f"{store}/counts", _DAILY, [*NEIGHBORHOOD, "checkin_date"])
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         if has_batch(seen, batch_no):
             return
         sent = materialize(checkin_events(batch).distinct().withColumn("checkin_date", day_of("checkin_time")))
-        known = seen.lookup(sent.select(*visit).distinct(), visit)
+        known = seen.lookup(sent.select(*visit).distinct(), visit, days=sent.select("checkin_date"))
         unseen = sent.join(known, seen.key, "left_anti")
         # The counts go first: what is new can only be told while the seen check-ins are still the old ones.
         if not has_batch(daily, batch_no):
@@ -77,17 +78,25 @@ def follow_busy_spells(
 ) -> DataFrame:
     """Keep the spells in which a business's check-ins follow each other within ``max_pause``; return the busy ones.
 
-    Short spells are stored too, since a late check-in can extend one or unite two. Only spells that change are written.
+    Short spells are stored too, since a late check-in can extend one or unite two. Only spells that change are written,
+    and only those are read that begin near enough to a new check-in to reach it, given the longest spell so far.
     """
     store = f"{store}/busy_spells"
-    spells = KeyedTable(checkin.sparkSession, f"{store}/spells", _SPELL, ["business_id", "spell_start"])
+    key = ["business_id", "spell_start"]
+    spells = KeyedTable(checkin.sparkSession, f"{store}/spells", _SPELL, key, time="spell_start")
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         if has_batch(spells, batch_no):
             return
-        before = spells.lookup(batch.select("business_id").distinct(), ["business_id"])
-        pieces = before.unionByName(_spell_pieces(batch, max_pause))
-        spells.rewrite(before, _join_spells(pieces, max_pause), batch=batch_no)
+        fresh, longest = materialize(_spell_pieces(batch, max_pause)), spells.progress("longest_seconds", 0)
+        first = day_of(F.col("spell_start") - (max_pause + timedelta(seconds=longest)))
+        days = F.explode(F.sequence(first, day_of(F.col("spell_end") + max_pause))).alias("day")
+        near = fresh.select("business_id", days).distinct()
+        stored = spells.lookup(fresh.select("business_id").distinct(), ["business_id"], days=near.select("day"))
+        before = stored.withColumn("day", day_of("spell_start")).join(near, near.columns, "left_semi").drop("day")
+        after = materialize(_join_spells(before.unionByName(fresh), max_pause))
+        length = after.agg(F.max(seconds_between("spell_start", "spell_end"))).first()[0]
+        spells.rewrite(before, after, batch=batch_no, longest_seconds=max(longest, length or 0))
 
     run_stream(checkin, store, apply_batch, every)
     return spells.read().where(F.col("checkins") >= min_checkins)

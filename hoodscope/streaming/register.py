@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hoodscope.functions.text import standard_grade
 from hoodscope.operators.frames import empty_frame, materialize
+from hoodscope.operators.ordered import top_k
 from hoodscope.plans.inputs import latest_night, night_rows
 from hoodscope.plans.matching.review import grade_review_clean
 from hoodscope.schemas import GRADES, PERMIT, ddl
@@ -33,13 +34,16 @@ def ingest_register_files(lines: DataFrame, store: str, every: str | None = None
     """Store the typed records of each file in a :func:`stream_lines` once, under its night; return all stored records.
 
     A batch has a folder of its own within each night. So a replay overwrites only itself, and files that come late
-    leave the rest of their night alone.
+    leave the rest of their night alone. Files without a date in their path are listed in ``register_files/undated``.
     """
     spark, store = lines.sparkSession, f"{store}/register_files"
     records = Location(spark, f"{store}/records")
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        rows = typed_records(number_lines(batch, "snapshot_date")).withColumn("batch", F.lit(batch_no))
+        numbered, is_dated = number_lines(batch, "snapshot_date", date_required=False), F.isnotnull("snapshot_date")
+        undated = numbered.where(~is_dated).select("file_name", F.lit("no_date").alias("failure")).distinct()
+        undated.write.mode("overwrite").parquet(f"{store}/undated/batch={batch_no}")
+        rows = typed_records(numbered.where(is_dated)).withColumn("batch", F.lit(batch_no))
         writer = rows.write.partitionBy("snapshot_date", "batch").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(records.path)
 
@@ -79,21 +83,33 @@ def follow_grade_review(business: DataFrame, snapshots: DataFrame, store: str, e
 def follow_grade_alerts(snapshots: DataFrame, store: str, every: str | None = None) -> DataFrame:
     """Keep an alert for every night on which a permit's grade is worse than the one it had before.
 
-    A late night takes its place in date order, which can add, change or withdraw alerts of its permits.
+    A night in order is compared with each permit's last grade and reads no history. A late night takes its place in
+    date order, which can add, change or withdraw alerts of its permits.
     """
     store, key = f"{store}/grade_alerts", ["permit_number", "snapshot_date"]
-    posted = KeyedTable(snapshots.sparkSession, f"{store}/posted", _POSTED, key)
+    posted = KeyedTable(snapshots.sparkSession, f"{store}/posted", _POSTED, key, max_changes=365)
+    latest = KeyedTable(snapshots.sparkSession, f"{store}/latest", _POSTED, ["permit_number"])
     alerts = KeyedTable(snapshots.sparkSession, f"{store}/alerts", _ALERT, key)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        if has_batch(alerts, batch_no):
+        if has_batch(latest, batch_no):
             return
         grade = standard_grade("current_grade")
         rows = batch.select(*key, grade.alias("new_grade"), "restaurant_name", "zip_code", "current_demerits")
         fresh = materialize(rows.where(F.col("new_grade").isin(*GRADES)).distinct())
         posted.merge(fresh)
-        before, history = (table.lookup(fresh, ["permit_number"]) for table in (alerts, posted))
-        alerts.rewrite(before, _downgrades(history), batch=batch_no)
+        last = materialize(latest.lookup(fresh))
+        recent = fresh.unionByName(last)
+        # The alerts go first: what is late can only be told while the last grades are still the old ones.
+        if not has_batch(alerts, batch_no):
+            reached = last.select("permit_number", F.col("snapshot_date").alias("reached"))
+            late = fresh.join(reached, "permit_number").where(F.col("snapshot_date") <= F.col("reached"))
+            if late.isEmpty():
+                alerts.merge(_downgrades(recent), batch=batch_no)
+            else:
+                before, history = (table.lookup(late, ["permit_number"]) for table in (alerts, posted))
+                alerts.rewrite(before, _downgrades(history.unionByName(recent).distinct()), batch=batch_no)
+        latest.merge(top_k(recent, ["permit_number"], [F.desc("snapshot_date")], 1), batch=batch_no)
 
     run_stream(snapshots, store, apply_batch, every)
     return alerts.read()

@@ -10,7 +10,7 @@ from hoodscope.jobs.permits import current_permits, upsert_permits
 from hoodscope.plans.listings.ratings import business_agg_clean
 from hoodscope.schemas import LISTING_COLUMNS
 from tests.comparison import assert_same_rows
-from tests.rows import checkins, delivery, frame, june, listing, permit
+from tests.rows import checkins, delivery, frame, june, listing, numbered, permit
 from tests.stops import stopped_at_commit
 
 BEFORE = [listing("stays"), listing("moves", stars=2.0), listing("alone", city="Birch", categories="Bars")]
@@ -74,3 +74,25 @@ def test_permits_count_each_night_once_in_any_order(spark, store):
     shown = ["permit_number", "current_grade", "first_seen", "last_seen", "nights_seen", "active"]
     expected = [("P1", None, june(1), june(5), 3, True), ("gone", "A", june(1), june(1), 1, False)]
     assert_same_rows(current_permits(table).select(shown), expected)
+
+
+def test_a_day_in_parts_counts_whole_and_a_rerun_commits_nothing(spark, store, tmp_path):
+    business, history = frame(spark, "business", [listing("b1")]), frame(spark, "checkin", [])
+    first = delivery(1, checkins("b1", hour(1)), checkins("b1", hour(2)))
+    whole = first + numbered("late.json", [checkins("b1", hour(7))], load_date=june(1))
+    night = [permit("P1"), permit("P2")]
+
+    def run(lines, permits):
+        lines, pace = frame(spark, "checkin_json", lines), CheckinPace(business, store)
+        pace.apply_deliveries(lines)
+        table = upsert_permits(frame(spark, "restaurant_snapshot", permits), store)
+        return pace.read(), merge_checkin_events(history, lines, store).read(), current_permits(table)
+
+    run(first[:1], night[:1])
+    pace, events, permits = run(whole, night)
+    assert_same_rows(pace, [("alder", "nv", "89101", 3, 3, 3.0)])
+    assert events.count() == 3
+    assert_same_rows(permits.select("permit_number", "nights_seen"), [("P1", 1), ("P2", 1)])
+    commits = set(tmp_path.rglob("commits/*"))
+    run(whole, night)
+    assert set(tmp_path.rglob("commits/*")) == commits

@@ -1,5 +1,6 @@
 """Stored tables under reruns and stops."""
 
+import re
 from random import Random
 from unittest.mock import patch
 
@@ -84,3 +85,13 @@ def test_a_database_target_does_not_print_its_credentials(spark):
     # The address and the password are made up for this test.
     database = DatabaseTarget(spark, "jdbc:example://host?password=opensesame", {"password": "opensesame"})
     assert "opensesame" not in repr(database)
+
+
+def test_a_lookup_by_day_prunes_the_stored_partitions(spark, store, capsys):
+    table = KeyedTable(spark, store, "id bigint, at timestamp_ntz", ["id", "at"], time="at")
+    rows = spark.range(100).selectExpr("id", "timestampadd(DAY, id, TIMESTAMP_NTZ '2019-01-01 12:00:00') AS at")
+    table.replace(rows)
+    found = table.lookup(rows, days=rows.where("id = 70").select("at"))
+    assert_same_rows(found, rows.where("id = 70"))
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*period.*\nPushedFilters: .*_day,2019-03-12", capsys.readouterr().out)

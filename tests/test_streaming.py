@@ -6,10 +6,12 @@ stopped in the middle of one.
 
 from datetime import datetime
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sources.lines import stream_lines
 from hoodscope.sources.tables import read_table, stream_table
 from hoodscope.sql import plain_statements
@@ -40,7 +42,8 @@ def arrive(spark, tmp_path):
         ("stream_daily_checkins", "checkin", follow_daily_checkins, 4),
         ("stream_busy_spells", "checkin", follow_busy_spells, 2),
         ("stream_grade_review", "restaurant_snapshot", follow_grade_review, 2),
-        ("stream_grade_alerts", "restaurant_snapshot", follow_grade_alerts, 4),
+        ("stream_grade_alerts", "restaurant_snapshot", follow_grade_alerts, 5),
+        ("stream_grade_alerts", "restaurant_snapshot", follow_grade_alerts, 6),
     ],
 )
 def test_a_scrambled_and_stopped_stream_equals_the_plain_sql(
@@ -100,3 +103,11 @@ def test_intervals_take_in_late_files_and_quarantine_broken_lines(spark, tmp_pat
     assert_same_rows(follow(), [("b1", 3, datetime(2019, 5, 1), datetime(2019, 5, 1, 6), 3.0)])
     quarantine = spark.read.parquet(f"{store}/checkin_intervals/quarantine")
     assert_same_rows(quarantine.select("file_name", "line_no", "status"), [("2019-06-01.json", 2, "malformed")])
+
+
+def test_a_night_in_order_reads_only_the_last_grades(arrive, store):
+    arrive("restaurant_snapshot", [permit("P1", 1)])
+    with patch.object(KeyedTable, "lookup", autospec=True, side_effect=KeyedTable.lookup) as lookup:
+        alerts = follow_grade_alerts(arrive("restaurant_snapshot", [permit("P1", 2, current_grade="B")]), store)
+    assert {call.args[0].path for call in lookup.call_args_list} == {f"{store}/grade_alerts/latest"}
+    assert_same_rows(alerts.select("old_grade", "new_grade"), [("A", "B")])

@@ -41,6 +41,7 @@ SUFFIXES = {
     "way": ["wy"],
 }
 SUITE_WORDS = ("suite", "ste", "unit", "apartment", "apt", "space", "spc", "room", "rm")
+LEVEL_WORDS = ("floor", "fl", "level", "building", "bldg")
 
 
 def street_line(address: ColumnOrName) -> Column:
@@ -53,11 +54,15 @@ def split_address(address: ColumnOrName) -> Column:
     """An array of number, direction, street, suffix, trailing direction and suite in lower case; empty where lacking.
 
     A word is taken as direction or suffix only if a street name remains, so "12 North St" lies on a street called
-    North. The suite is whatever follows a suite word or the first comma.
+    North. The suite follows a suite word, which may also open the address. Text after a comma is a suite only if it
+    looks like one, so a city or a state is left out.
     """
     spaced = F.regexp_replace(F.replace(F.lower(address), F.lit(".")), "[,#]", " $0 ")
     words = F.trim(F.regexp_replace(spaced, r"\s+", " "))
     direction, suffix, suite_word = _any_spelling(DIRECTIONS), _any_spelling(SUFFIXES), "|".join((*SUITE_WORDS, "#"))
+    words = F.regexp_replace(words, rf"(?s)\A((?:(?:{suite_word}) )++[^ ,]+) (?:, )?([0-9].* .*)\z", "$2 , $1")
+    like_suite = rf"(?:{suite_word}) |[^,]*\b(?:{'|'.join(LEVEL_WORDS)})\b|(?:[a-z]?-?[0-9]{{1,4}})?[a-z]?(?: ,|\z)"
+    words = F.regexp_replace(words, rf" ,(?! (?:{like_suite}))[^,]*?(?= ,|\z)", "")
     suite_start = rf"(?:\A| )(?:,|#|(?:{suite_word})(?! (?:{suffix})\b))(?= |\z)(?: (?:,|{suite_word})(?= |\z))*+ ?"
     line_and_suite = F.regexp_replace(words, rf"(?s)\A(.*?)(?:{suite_start}(.*))?\z", "$1\t$2")
     shape = (
@@ -68,11 +73,14 @@ def split_address(address: ColumnOrName) -> Column:
 
 
 def address_parts(pieces: ColumnOrName) -> list[Column]:
-    """The number, direction, street, suffix and suite from :func:`split_address`, abbreviated; null where lacking."""
+    """The number, direction, street, suffix and suite from :func:`split_address`, abbreviated; null where lacking.
+
+    An address with a direction before and after the street has both, as in "n w".
+    """
     number, leading, street, ending, trailing, suite = (F.get(pieces, place) for place in range(6))
     parts = {
         "number": number,
-        "direction": _abbreviated(F.when(leading == "", trailing).otherwise(leading), DIRECTIONS),
+        "direction": F.concat_ws(" ", _abbreviated(leading, DIRECTIONS), _abbreviated(trailing, DIRECTIONS)),
         "street": street,
         "suffix": _abbreviated(ending, SUFFIXES),
         "suite": F.replace(suite, F.lit(" ,")),

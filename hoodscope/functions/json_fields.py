@@ -4,8 +4,10 @@
 as text no longer tells ``"12"`` from ``12``. So every string literal gets a tag before parsing, and the line is parsed
 between two brackets and an end mark that only a single, complete object leaves intact.
 
-A *tagged value* is thus the tag and the decoded text for a JSON string, null for JSON null, and the JSON text of any
-other value.
+Numbers with a fraction or an exponent would pass through a double, so they become strings with a tag of their own.
+
+A *tagged value* is thus a tag and the text for a JSON string or such a number, null for JSON null, and the JSON text
+of any other value.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +19,9 @@ from hoodscope.functions.columns import ColumnOrName
 
 _TAG = "~"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_NUMBER_TAG = "#"
+_UP_TO_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+_NUMBER_VALUE = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -61,17 +66,18 @@ def json_type(tagged: Column) -> Column:
 def decode(tagged: Column, data_type: str = "string") -> Column:
     """A tagged value as ``data_type``.
 
-    Text takes any value: a string decoded, anything else as its JSON text, without spaces or surplus zeros. A numeric
+    Text takes any value: a string decoded, anything else as its JSON text, with numbers as written. A numeric
     type takes only JSON numbers that it can hold, and gives null for the rest.
     """
     if data_type != "string":
-        return tagged.try_cast(data_type)
-    json_text = F.regexp_replace(tagged, f'"{_TAG}{_REST_OF_STRING}', '"$1')
-    return F.when(tagged.startswith(_TAG), F.substr(tagged, F.lit(len(_TAG) + 1))).otherwise(json_text)
+        return F.ltrim(tagged, F.lit(_NUMBER_TAG)).try_cast(data_type)
+    json_text = F.regexp_replace(tagged, f'("){_TAG}{_REST_OF_STRING}|"{_NUMBER_TAG}([^"]*)"', "$1$2$3")
+    return F.when(F.left(tagged, F.lit(1)).isin(_TAG, _NUMBER_TAG), F.substr(tagged, F.lit(2))).otherwise(json_text)
 
 
 def _parse_object(line: ColumnOrName, item_type: str, convert: Callable[[Column], Column]) -> Column:
     tagged = F.regexp_replace(line, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
+    tagged = F.regexp_replace(tagged, _UP_TO_FRACTION + _NUMBER_VALUE, f'$1"{_NUMBER_TAG}$2"')
     # The line cannot forge the end mark, since all of its own field names carry the tag.
     enclosed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}'))
     parsed = F.from_json(enclosed, f"items array<{item_type}>, corrupt string", _STRICT)

@@ -74,6 +74,10 @@ def test_address_parts(check):
     expected = {
         "100 North Main Street, Suite 4B": ["100", "n", "main", "st", "4b"],
         "100 N. MAIN ST. #4b": ["100", "n", "main", "st", "4b"],
+        "100 N Main St W": ["100", "n w", "main", "st", None],
+        "Suite 5, 100 Main St": ["100", None, "main", "st", "5"],
+        "100 Main St, Las Vegas, NV": ["100", None, "main", "st", None],
+        "100 Main St, 4B, Las Vegas, NV 89101": ["100", None, "main", "st", "4b"],
         "12 North St": ["12", None, "north", "st", None],
         "7 1/2 Old Court Road NW": ["7 1/2", "nw", "old court", "rd", None],
         "5 Space Way": ["5", None, "space", "way", None],
@@ -112,7 +116,10 @@ def test_json_values_keep_their_type_and_text(check):
     expected = {
         '{"a": "12"}': ["string", "12"],
         '{"a": 12}': ["integer", "12"],
-        '{"a": 1.50}': ["float", "1.5"],
+        '{"a": 1.50}': ["float", "1.50"],
+        '{"a": 12345678.5}': ["float", "12345678.5"],
+        '{"a": -1e400}': ["float", "-1e400"],
+        '{"a": [0.12345678901234567890, "#2.50", 7]}': ["array", '[0.12345678901234567890,"#2.50",7]'],
         '{"a": 1, "a": false}': ["boolean", "false"],
         '{"\\u0061": "~caf\\u00e9 \\"$1\\""}': ["string", '~café "$1"'],
         '{"a": {"b":["c"]}}': ["object", '{"b":["c"]}'],

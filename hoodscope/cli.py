@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoodscope.catalog import table_queries
 from hoodscope.jobs.lake import load_table
 from hoodscope.jobs.nightly import NightlyRefresh
-from hoodscope.jobs.serving import publish_business_agg, refresh_all
+from hoodscope.jobs.serving import publish_business_agg, publish_permit_table, publish_serving_schema, refresh_all
 from hoodscope.operators.frames import discarding_steps
 from hoodscope.plans.matching.keys import INSPECTED_STATE
 from hoodscope.schemas import TABLE_SCHEMAS
@@ -57,11 +57,18 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refill an existing business_agg table in a database, keeping its declared types."""
-    database = _target(spark, options)
-    if not isinstance(database, DatabaseTarget):
-        raise ValueError("The target of publish must be a jdbc: address.")
-    quarantine = FolderTarget(spark, options.store)
-    publish_business_agg(read_listings(spark, options.listings), database, quarantine, options.table)
+    publish_business_agg(read_listings(spark, options.listings), *_database_targets(spark, options), options.table)
+
+
+def _publish_schema(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Deliver the four tables into a database schema, and account for every column that arrived."""
+    paths = options.listings, options.checkins, options.register
+    return publish_serving_schema(*paths, *_database_targets(spark, options), options.night)
+
+
+def _publish_permits(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load one night's register files into the database's permit table, which enforces its declared rules."""
+    publish_permit_table(options.register, options.night, *_database_targets(spark, options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,7 +94,15 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
     if not options.target.startswith("jdbc:"):
         return FolderTarget(spark, options.target)
     properties = json.loads(options.connection.read_text(encoding="utf-8")) if options.connection else {}
-    return DatabaseTarget(spark, options.target, properties)
+    return DatabaseTarget(spark, options.target, properties, schema=options.schema)
+
+
+def _database_targets(spark: SparkSession, options: argparse.Namespace) -> tuple[DatabaseTarget, FolderTarget]:
+    """The database, and the place for the rows that it refuses."""
+    database = _target(spark, options)
+    if not isinstance(database, DatabaseTarget):
+        raise ValueError(f"The target of {options.command} must be a jdbc: address.")
+    return database, FolderTarget(spark, options.store)
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -105,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     dumps.add_argument("--checkins", required=True, help="JSON Lines file or folder of check-ins")
     target.add_argument("--target", required=True, help="folder for Parquet tables, or a jdbc: address")
     target.add_argument("--connection", type=Path, help="JSON file with the database's user, password and so on")
+    target.add_argument("--schema", help="the database schema, if it is not the connection's default")
     store.add_argument("--store", required=True, help="folder for the job's own tables")
     lake.add_argument("--lake", required=True, help="folder of the lake tables")
 
@@ -122,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--night", type=date.fromisoformat, help="read only the files with this date in their path")
     refresh.add_argument("--state", default=INSPECTED_STATE, help="the state that the register covers")
 
+    whole_schema = command("publish-schema", _publish_schema, dumps, target, store)
+    for publisher in (whole_schema, command("publish-permits", _publish_permits, target, store)):
+        publisher.add_argument("--register", required=True, help="CSV file or folder, with each night in its path")
+        publisher.add_argument("--night", required=True, type=date.fromisoformat, help="the night to publish")
+
     nightly = command("nightly", _nightly, dumps, target, store)
     nightly.add_argument("--archives", required=True, help="folder of zip archives with their night in the path")
     nightly.add_argument("--run-date", type=date.fromisoformat, default=date.max, help="the last night to run")
@@ -146,4 +167,5 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--target", help="folder for Parquet tables, or a jdbc: address")
     run.add_argument("--connection", type=Path, help="JSON file with the database's user, password and so on")
+    run.add_argument("--schema", help="the database schema, if it is not the connection's default")
     return parser

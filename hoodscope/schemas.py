@@ -12,6 +12,7 @@ class DeclaredColumn:
     max_length: int | None = None
     required: bool = False
     default: int | None = None
+    fixed_width: bool = False
 
 
 LISTING = (
@@ -32,8 +33,8 @@ CHECKIN = (DeclaredColumn("business_id"), DeclaredColumn("date"))
 
 # The columns of the permit register with the types, lengths and defaults that its publisher declares.
 PERMIT = (
-    DeclaredColumn("permit_number", max_length=9, required=True),
-    DeclaredColumn("facility_id", max_length=9, required=True),
+    DeclaredColumn("permit_number", max_length=9, required=True, fixed_width=True),
+    DeclaredColumn("facility_id", max_length=9, required=True, fixed_width=True),
     DeclaredColumn("pe", "int", required=True),
     DeclaredColumn("restaurant_name", max_length=75),
     DeclaredColumn("location_name", max_length=50),
@@ -44,13 +45,13 @@ PERMIT = (
     DeclaredColumn("city_id", "int", default=0),
     DeclaredColumn("city_name", max_length=35, required=True),
     DeclaredColumn("zip_code", max_length=10),
-    DeclaredColumn("nciaa", max_length=1),
-    DeclaredColumn("plan_review", max_length=4),
-    DeclaredColumn("record_status", max_length=2),
-    DeclaredColumn("current_grade", max_length=2),
+    DeclaredColumn("nciaa", max_length=1, fixed_width=True),
+    DeclaredColumn("plan_review", max_length=4, fixed_width=True),
+    DeclaredColumn("record_status", max_length=2, fixed_width=True),
+    DeclaredColumn("current_grade", max_length=2, fixed_width=True),
     DeclaredColumn("current_demerits", "int"),
     DeclaredColumn("date_current", "timestamp_ntz"),
-    DeclaredColumn("previous_grade", max_length=1),
+    DeclaredColumn("previous_grade", max_length=1, fixed_width=True),
     DeclaredColumn("date_previous", "timestamp_ntz"),
 )
 

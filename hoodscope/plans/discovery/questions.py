@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoodscope.plans.inputs import night_rows
 from hoodscope.sources.tables import read_tables
 
 # How far listings, check-ins and permits cover each city of the inspected state.
 CITY_COVERAGE = """
 WITH visited AS (SELECT DISTINCT business_id FROM checkin WHERE date IS NOT NULL),
 listed AS (SELECT DISTINCT business_id, lower(city) AS city FROM business WHERE lower(state) = 'nv'),
-licensed AS (SELECT DISTINCT permit_number, facility_id, lower(city_name) AS city FROM restaurant),
+licensed AS (
+    SELECT DISTINCT permit_number, facility_id, lower(city_name) AS city FROM restaurant
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM restaurant)
+),
 counts AS (
     SELECT city, count(*) AS listings, count(visited.business_id) AS visited, 0L AS permits, 0L AS facilities
     FROM listed LEFT JOIN visited ON listed.business_id = visited.business_id
@@ -35,6 +37,6 @@ def answer(question: str, business: DataFrame, checkin: DataFrame, restaurant: D
 
 
 def sql_over_views_query(spark: SparkSession, folder: str, question: str = CITY_COVERAGE) -> DataFrame:
-    """Answer ``question`` over the lake tables; ``restaurant`` is the latest night of the register."""
+    """Answer ``question`` over the lake tables; ``restaurant`` has every night of the register."""
     business, checkin, snapshots = read_tables(spark, folder, "business", "checkin", "restaurant_snapshot")
-    return answer(question, business, checkin, night_rows(snapshots))
+    return answer(question, business, checkin, snapshots)

@@ -1,29 +1,35 @@
 """Putting listings with broken coordinates back on the map."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoodscope.functions.geo import has_usable_coordinates
 from hoodscope.functions.text import base_postal_code, empty_to_null, folded
 from hoodscope.operators.joins import join_null_safe
-from hoodscope.operators.ordered import top_k
 from hoodscope.plans.inputs import listings
 from hoodscope.sources.tables import read_table
 
-_AREA = ["state", "postal_code"]
+_AREA = ["state", "level", "area"]
+_STATE_LEVEL = 2
 _CELLS_PER_DEGREE = 16
 
 
-def repair_coordinates(business: DataFrame, tolerance_degrees: float = 1.0) -> DataFrame:
-    """Every listing with coordinates that fit its state and postal code, and the ``repair`` that this took.
+def repair_coordinates(
+    business: DataFrame, tolerance_degrees: float = 1.0, state_tolerance_degrees: float = 10.0
+) -> DataFrame:
+    """Every listing with coordinates that fit its area, and the ``repair`` that this took.
 
-    An area's center is the mean position in its fullest grid cell, which stray points cannot pull away. A listing
-    gets the first reading of its coordinates that lies within ``tolerance_degrees`` of the center: as written
-    (``none``), ``swapped``, or with the center's signs (``signed``). Failing all three it gets the ``area_center``.
-    Where no center is known, the coordinates stay ``unchecked``.
+    An area's center is the mean position in its fullest grid cells, which stray points cannot pull away. It counts
+    only if those cells hold several listings each and lie close together. A listing is held against the center of
+    its postal code, else of its city, else of its state, and gets the first reading of its coordinates within the
+    tolerance: as written (``none``), ``swapped``, or with the center's signs (``signed``). Failing all three it gets
+    the ``area_center``, unless that is a whole state's. Otherwise its coordinates stay ``unchecked``.
     """
-    area = [folded("state").alias("state"), empty_to_null(base_postal_code("postal_code")).alias("postal_code")]
-    rows = listings(business, *area, "latitude", "longitude")
+    areas = F.array(empty_to_null(base_postal_code("postal_code")), folded("city"), F.lit(""))
+    listed = listings(business, folded("state").alias("state"), areas.alias("areas"), "latitude", "longitude")
+    rows = listed.select("*", F.posexplode("areas").alias("level", "area")).drop("areas")
+    is_local = F.col("level") < _STATE_LEVEL
+    tolerance = F.when(is_local, tolerance_degrees).otherwise(state_tolerance_degrees)
     latitude, longitude = F.col("latitude"), F.col("longitude")
     north, east = F.col("center_latitude"), F.col("center_longitude")
 
@@ -31,26 +37,31 @@ def repair_coordinates(business: DataFrame, tolerance_degrees: float = 1.0) -> D
         return F.struct(new_latitude.alias("latitude"), new_longitude.alias("longitude"), F.lit(repair).alias("repair"))
 
     def if_near_center(place: Column) -> Column:
-        is_near = [F.abs(off) <= tolerance_degrees for off in (place["latitude"] - north, place["longitude"] - east)]
+        is_near = [F.abs(off) <= tolerance for off in (place["latitude"] - north, place["longitude"] - east)]
         return F.when(is_near[0] & is_near[1], place)
 
     readings = [
         reading("none", latitude, longitude),
         reading("swapped", longitude, latitude),
         reading("signed", F.abs(latitude) * F.signum(north), F.abs(longitude) * F.signum(east)),
-        reading("area_center", north, east),
+        F.when(is_local, reading("area_center", north, east)),
     ]
     chosen = F.coalesce(*map(if_near_center, readings), reading("unchecked", latitude, longitude))
-    placed = join_null_safe(rows, _area_centers(rows), _AREA, "left")
-    return placed.select("business_id", chosen.alias("chosen")).select("business_id", "chosen.*")
+    placed = join_null_safe(rows, _area_centers(rows, tolerance), _AREA, "left")
+    smallest_area = F.min_by(chosen, F.struct(north.isNull(), "level")).alias("chosen")
+    return placed.groupBy("business_id").agg(smallest_area).select("business_id", "chosen.*")
 
 
-def _area_centers(rows: DataFrame) -> DataFrame:
-    cell = {f"{axis}_cell": F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in ("latitude", "longitude")}
-    means = [F.avg(axis).alias(f"center_{axis}") for axis in ("latitude", "longitude")]
+def _area_centers(rows: DataFrame, tolerance: Column) -> DataFrame:
+    axes = ("latitude", "longitude")
+    cell = {f"{axis}_cell": F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in axes}
     located = rows.where(has_usable_coordinates()).dropna(subset=_AREA).withColumns(cell)
-    cells = located.groupBy(*_AREA, *cell).agg(F.count("*").alias("listings"), *means)
-    return top_k(cells, _AREA, [F.desc("listings"), *cell], 1).select(*_AREA, "center_latitude", "center_longitude")
+    cells = located.groupBy(*_AREA, *cell).agg(F.count("*").alias("listings"), *[F.avg(a).alias(a) for a in axes])
+    rank = F.rank().over(Window.partitionBy(*_AREA).orderBy(F.desc("listings")))
+    fullest = cells.where(F.col("listings") > 1).withColumn("rank", rank).where(F.col("rank") == 1)
+    spread = F.greatest(*[F.max(axis) - F.min(axis) for axis in axes]).alias("spread")
+    centers = fullest.groupBy(*_AREA).agg(spread, *[F.avg(axis).alias(f"center_{axis}") for axis in axes])
+    return centers.where(F.col("spread") <= tolerance).drop("spread")
 
 
 def repair_coordinates_query(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -1,19 +1,28 @@
 -- uses: listings
 WITH placed AS (
-    SELECT *, nullif(trim(state, ' '), '') AS area_state, nullif(code, '') AS area_code FROM listings
-), centers AS (
-    SELECT area_state, area_code, avg(latitude) AS north, avg(longitude) AS east
+    SELECT *, nullif(trim(state, ' '), '') AS area_state, unnest([0, 1, 2]) AS level,
+           unnest([nullif(code, ''), nullif(trim(city, ' '), ''), '']) AS area
+    FROM listings
+), fullest AS (
+    SELECT area_state, level, area, cell_y, cell_x, avg(latitude) AS north, avg(longitude) AS east
     FROM (SELECT *, floor(latitude * 16) AS cell_y, floor(longitude * 16) AS cell_x FROM placed WHERE is_located)
-    GROUP BY area_state, area_code, cell_y, cell_x
-    QUALIFY row_number() OVER (PARTITION BY area_state, area_code ORDER BY count(*) DESC, cell_y, cell_x) = 1
+    GROUP BY area_state, level, area, cell_y, cell_x
+    HAVING count(*) > 1
+    QUALIFY rank() OVER (PARTITION BY area_state, level, area ORDER BY count(*) DESC) = 1
+), centers AS (
+    SELECT area_state, level, area, avg(north) AS north, avg(east) AS east, if(level = 2, 10, 1) AS reach
+    FROM fullest
+    GROUP BY area_state, level, area
+    HAVING greatest(max(fullest.north) - min(fullest.north), max(fullest.east) - min(fullest.east)) <= reach
 ), judged AS (
     SELECT *, abs(latitude) * sign(north) AS signed_latitude, abs(longitude) * sign(east) AS signed_longitude,
-           CASE WHEN north IS NULL THEN 'unchecked'
-                WHEN abs(latitude - north) <= 1 AND abs(longitude - east) <= 1 THEN 'none'
-                WHEN abs(longitude - north) <= 1 AND abs(latitude - east) <= 1 THEN 'swapped'
-                WHEN abs(signed_latitude - north) <= 1 AND abs(signed_longitude - east) <= 1 THEN 'signed'
-                ELSE 'area_center' END AS repair
-    FROM placed LEFT JOIN centers USING (area_state, area_code)
+           CASE WHEN abs(latitude - north) <= reach AND abs(longitude - east) <= reach THEN 'none'
+                WHEN abs(longitude - north) <= reach AND abs(latitude - east) <= reach THEN 'swapped'
+                WHEN abs(signed_latitude - north) <= reach AND abs(signed_longitude - east) <= reach THEN 'signed'
+                WHEN north IS NOT NULL AND level < 2 THEN 'area_center'
+                ELSE 'unchecked' END AS repair
+    FROM placed LEFT JOIN centers USING (area_state, level, area)
+    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY north IS NULL, level) = 1
 )
 SELECT business_id,
        CASE repair WHEN 'swapped' THEN longitude WHEN 'signed' THEN signed_latitude WHEN 'area_center' THEN north

@@ -66,16 +66,19 @@ def low_grade_watchlist(snapshots: DataFrame, min_streak: int = 2) -> DataFrame:
 def inspection_posting_delay(snapshots: DataFrame, prompt_days: int = 2) -> DataFrame:
     """Per night but the first, the ``results`` that it is the first to report and how many days old they were by then.
 
-    ``late_results`` took more than ``prompt_days``.
+    ``late_results`` took more than ``prompt_days``. A permit that no earlier night has brings its whole past along,
+    which says nothing about how fast results are posted, so these ``newcomer_results`` are counted apart.
     """
     first_night = snapshots.agg(F.min("snapshot_date")).scalar()
-    news = inspection_history(snapshots).where(F.col("first_reported") > first_night)
-    delay = F.datediff("first_reported", day_of("inspected_at"))
+    first_seen = snapshots.groupBy("permit_number").agg(F.min("snapshot_date").alias("first_seen"))
+    news = inspection_history(snapshots).where(F.col("first_reported") > first_night).join(first_seen, "permit_number")
+    delay = F.when(F.col("first_reported") > F.col("first_seen"), F.datediff("first_reported", day_of("inspected_at")))
     return news.groupBy(F.col("first_reported").alias("snapshot_date")).agg(
-        F.count("*").alias("results"),
+        F.count(delay).alias("results"),
         F.count_if(delay > prompt_days).alias("late_results"),
         F.avg(delay).alias("avg_delay_days"),
         F.max(delay).alias("max_delay_days"),
+        F.count_if(delay.isNull()).alias("newcomer_results"),
     )
 
 

@@ -108,7 +108,7 @@ def _permit(random: Random, number: int) -> dict:
         "facility_id": random.choice([f"F{random.randrange(40)}"] * 9 + [None]),
         "pe": random.choice([1000, 1001]),
         "restaurant_name": random.choice([*_NAMES, "Taco Huts", "Noodle Bar"]),
-        "search_text": "text",
+        "search_text": ("text", "Café Plaza", "sushi bar")[number % 3],
         "address": random.choice(_ADDRESSES),
         "city_id": random.choice([1, None]),
         "city_name": random.choice(["Alder", "ÉRABLE", "Birch"]),

@@ -16,7 +16,7 @@ Batches = Iterable[pa.RecordBatch]
 Results = Iterator[Mapping[str, Sequence]]
 
 SLICE_BYTES = 1 << 20
-TRANSFER_BYTES = 8 << 20
+TRANSFER_BYTES = 4 << 20
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -24,7 +24,7 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Results], schema:
     """Turn each partition into any number of rows. ``compute`` yields the columns of ``schema`` by name."""
     _limit_transfers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_as_batch(result, fields) for result in compute(batches)), schema)
+    return rows.mapInArrow(lambda batches: _as_batches(compute(batches), fields), schema)
 
 
 def derive(spark: SparkSession, compute: Callable[[Batches], Results], schema: str, **inputs: Column) -> Column:
@@ -35,8 +35,8 @@ def derive(spark: SparkSession, compute: Callable[[Batches], Results], schema: s
 
     @F.arrow_udf(struct)
     def derived(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for result in compute(map(pa.RecordBatch.from_struct_array, structs)):
-            yield _as_batch(result, fields).to_struct_array()
+        for batch in _as_batches(compute(map(pa.RecordBatch.from_struct_array, structs)), fields):
+            yield batch.to_struct_array()
 
     # Catalyst pushes no filter below a generator, so a later filter cannot cause a second evaluation.
     return F.inline(F.array(derived(F.struct(*[column.alias(name) for name, column in inputs.items()]))))
@@ -70,11 +70,14 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _as_batch(columns: Mapping[str, Sequence], fields: pa.Schema) -> pa.RecordBatch:
+def _as_batches(results: Results, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     def typed(values: Sequence, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
-    return pa.record_batch([typed(columns[field.name], field.type) for field in fields], schema=fields)
+    for columns in results:
+        yield pa.record_batch([typed(columns[field.name], field.type) for field in fields], schema=fields)
+        # Workers outlive their tasks, and Arrow would otherwise hold on to its peak beside that of NumPy.
+        pa.default_memory_pool().release_unused()
 
 
 def _limit_transfers(spark: SparkSession) -> None:

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 
 _NONE = -1
+_POSITIONS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class PairIndex:
         self._rank_at = np.full(size + 1, _NONE, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._index(np.arange(size))
+        for start in range(0, size, _POSITIONS_AT_ONCE):
+            self._index(np.arange(start, min(start + _POSITIONS_AT_ONCE, size)))
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """Apply the active ranks in ascending order. Returns the final tokens and the bounds between the pieces."""

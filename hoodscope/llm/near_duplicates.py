@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoodscope.llm.batches import Batches, Results, as_lists, map_batches, text_slices
 from hoodscope.llm.corpus import ROW_KEY, Corpus, column_named, columns_except
 from hoodscope.llm.spreading import possibly_among, salted_join, with_summary
-from hoodscope.llm.superminhash import Banding, shingle_sets, signatures
+from hoodscope.llm.superminhash import PARITY_WORDS, Banding, parities, shingle_sets, signatures
 from hoodscope.operators.components import with_component
 from hoodscope.operators.frames import materialize
 from hoodscope.operators.joins import tiled_join
@@ -96,8 +96,9 @@ def _groups(corpus: Corpus, shingle_words: int, similarity: float, miss_rate: fl
         with_summary(members, ["bucket"], "node", *per_bucket, where=F.col("members") > 1).drop("earliness")
     )
     sets = _full_sets(texts, nodes.join(collisions.select("node").distinct(), "node"), shingle_words)
-    links = _verify(collisions.where("node != pivot").select("node", "pivot").distinct(), sets, threshold)
-    components = _settle_mixed_buckets(collisions.where("members > 2"), sets, links, threshold)
+    pairs = materialize(collisions.where("node != pivot").select("node", "pivot").distinct())
+    links = _verify(pairs, sets, threshold)
+    components = _settle_mixed_buckets(collisions.where("members > 2"), sets, pairs, links, threshold)
 
     grouped = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
     grouped = grouped.select("digest", "first_id", "node", F.coalesce("component", "node").alias("component"))
@@ -121,36 +122,40 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFr
 
     def shingle(batches: Batches) -> Results:
         for batch in text_slices(batches):
-            yield {"node": batch["node"], "shingles": as_lists(*shingle_sets(batch["text"], shingle_words))}
+            sets = shingle_sets(batch["text"], shingle_words)
+            yield {"node": batch["node"], "shingles": as_lists(*sets), "parity": list(parities(*sets))}
 
     wanted = materialize(nodes.select("node", "digest", F.xxhash64("digest", "first_id").alias("holder")))
     offered = texts.withColumn("holder", F.xxhash64("digest", "id"))
     found = possibly_among(offered, F.col("holder"), wanted.select("holder")).join(wanted, ["holder", "digest"])
     once = found.select("node", "text").dropDuplicates(["node"])
-    return materialize(map_batches(once, shingle, "node long, shingles array<long>"))
+    return materialize(map_batches(once, shingle, "node long, shingles array<long>, parity array<long>"))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of a ``node`` and a ``pivot`` whose full sets are similar enough."""
-    pairs = materialize(pairs)
-    both = salted_join(pairs.join(sets, "node"), sets.toDF("pivot", "pivot_shingles"), ["pivot"], "node")
+    sets = sets.select("node", "shingles")
+    both = salted_join(pairs, sets.toDF("pivot", "pivot_shingles"), ["pivot"], "node").join(sets, "node")
     sizes = F.size("shingles").cast("long") + F.size("pivot_shingles")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     is_link = shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
     return materialize(both.where(is_link).select("node", "pivot"))
 
 
-def _settle_mixed_buckets(collisions: DataFrame, sets: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+def _settle_mixed_buckets(
+    collisions: DataFrame, sets: DataFrame, tried: DataFrame, links: DataFrame, threshold: Fraction
+) -> DataFrame:
     """The ``component`` of each candidate node, with the links that two members have although their pivot has not.
 
     Only a bucket that spans several components can hide a link that matters. Its members are paired through their
     rarest shingles, which is exact and leaves out texts that merely quote the same passage. Each pass takes a larger
     share of them as pivots until all have been one. By then a crowd of near copies is a single component, and no
-    pair is formed inside a component.
+    pair is formed inside a component. Nor is a pair verified again that has been ``tried``.
     """
-    components = materialize(with_component(sets.select("node"), "node", links))
+    components = materialize(with_component(sets.select("node", "parity"), "node", links))
     spans_several = (F.min("component") != F.max("component")).alias("mixed")
-    mixed = with_summary(collisions.join(components, "node"), ["bucket"], "node", spans_several, where=F.col("mixed"))
+    labelled = materialize(collisions.join(components, "node").select("bucket", "node", "component"))
+    mixed = with_summary(labelled, ["bucket"], "node", spans_several, where=F.col("mixed"))
     probes = _rarest_shingles(sets.join(materialize(mixed.select("node").distinct()), "node"), threshold)
 
     partners = PARTNERS_PER_PASS
@@ -161,8 +166,10 @@ def _settle_mixed_buckets(collisions: DataFrame, sets: DataFrame, links: DataFra
             return components
         draw = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40)
         is_pivot = F.col("waiting") & (draw * F.col("rivals") <= partners)
-        links = links.union(_verify(_pairs_across_components(probes.where(is_pivot), probes), sets, threshold))
-        components = materialize(with_component(sets.select("node"), "node", links))
+        pairs = _pairs_across_components(probes.where(is_pivot), probes, threshold)
+        pairs = materialize(pairs.join(tried.union(tried.select("pivot", "node")), ["node", "pivot"], "anti"))
+        tried, links = tried.union(pairs), links.union(_verify(pairs, sets, threshold))
+        components = materialize(with_component(sets.select("node", "parity"), "node", links))
         if most_rivals <= partners:
             return components
         probes = probes.select("shingle", "node", "size", "reach", (F.col("waiting") & ~is_pivot).alias("waiting"))
@@ -199,11 +206,17 @@ def _contested(probes: DataFrame) -> DataFrame:
     return materialize(contested.withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest"))
 
 
-def _pairs_across_components(pivots: DataFrame, probes: DataFrame) -> DataFrame:
-    """Pivots with the holders of their shingle in other components. The largest component never meets itself."""
+def _pairs_across_components(pivots: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pivots with the holders of their shingle in other components. The largest component never meets itself.
+
+    A pair is left out if its sizes or its parity bitmaps already prove it too far apart.
+    """
     sides = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    own = [F.col(name).alias(f"pivot_{name}") for name in ("component", "size", "reach")]
+    own = [F.col(name).alias(f"pivot_{name}") for name in ("component", "size", "reach", "parity")]
     pivots = pivots.select("shingle", F.col("node").alias("pivot"), *own, F.explode(sides).alias("in_largest"))
     pairs = tiled_join(probes, pivots, ["shingle", "in_largest"])
     possible = pairs.where("component != pivot_component AND pivot_size <= least(size, reach) AND size <= pivot_reach")
-    return possible.select("node", "pivot").distinct()
+    flips = sum(F.expr(f"bit_count(parity[{word}] ^ pivot_parity[{word}])") for word in range(PARITY_WORDS))
+    allowed = (F.col("size") + F.col("pivot_size")) * (threshold.denominator - threshold.numerator)
+    close = possible.where(flips * (threshold.denominator + threshold.numerator) <= allowed)
+    return close.select("node", "pivot").distinct()

@@ -12,6 +12,7 @@ from hoodscope.llm.words import Words
 
 # A prime, so that stepping through the slots by any stride visits each of them once.
 SLOTS = 193
+PARITY_WORDS = 16
 _FRACTION_BITS = 54
 _UNFILLED = np.iinfo(np.int64).max
 
@@ -35,6 +36,14 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new], np.searchsorted(owners[is_new], numbers)
 
 
+def parities(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A bitmap per set in which each element flips one bit. Two sets differ in at least as many elements as bits."""
+    bitmaps = np.zeros((len(bounds) - 1, PARITY_WORDS), np.int64)
+    words = owners_of(bounds) * PARITY_WORDS + (elements >> 6) % PARITY_WORDS
+    np.bitwise_xor.at(bitmaps.reshape(-1), words, 1 << (elements & 63))
+    return bitmaps
+
+
 def signatures(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One row of ``SLOTS`` minima per set. Two sets agree in a slot with the probability of their Jaccard similarity.
 

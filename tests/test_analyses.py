@@ -64,7 +64,7 @@ def test_two_spellings_of_an_address_become_one(spark):
 def test_coordinates_are_repaired_towards_the_rest_of_the_postal_code(spark):
     places = {"swapped": (-115.2, 36.2), "signed": (36.3, 115.3), "area_center": (0.0, 0.0)}
     rows = [listing(name, latitude=north, longitude=east) for name, (north, east) in places.items()]
-    rows += [listing("none"), listing("neighbor"), listing("unchecked", postal_code=None, longitude=115.0)]
+    rows += [listing("none"), listing("neighbor"), listing("unchecked", state=None, longitude=115.0)]
     found = repair_coordinates(frame(spark, "business", rows)).where("business_id = repair")
     expected = [(36.0, -115.0), (36.2, -115.2), (36.3, -115.3), (36.0, -115.0), (36.0, 115.0)]
     assert_same_rows(found.select("latitude", "longitude"), expected)

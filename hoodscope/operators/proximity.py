@@ -37,29 +37,28 @@ def summarize_within(
     radius_m: float,
     summaries: Mapping[str, Aggregate],
     crowd: int = SITES_PER_CELL,
+    next_site: Column | None = None,
 ) -> DataFrame:
-    """Per probe site with targets at most ``radius_m`` away, the sum, min or max of the named target columns."""
-    reach = chord_of(radius_m)
-
-    def settle(boxes: DataFrame) -> DataFrame:
-        return boxes.withColumn("settled", F.col("far") <= reach)
-
-    found = _search(probes.select(*POINT).distinct(), targets, reach, (), summaries, settle, crowd)
-    return found.groupBy(*POINT).agg(*_aggregates(summaries))
+    """Per probe site with targets at most ``radius_m`` away, the sum, min or max of the named target columns.
 
-
-def distance_to_next_site(
-    probes: DataFrame, targets: DataFrame, radius_m: float, crowd: int = SITES_PER_CELL
-) -> DataFrame:
-    """Per probe site, ``distance_m`` to the nearest target at another point, if that is at most ``radius_m``."""
+    With ``next_site``, the same search gives ``distance_m`` to the nearest other site in reach that meets this
+    condition. The condition must hold for the summaries of several sites exactly if it holds for one of the sites.
+    """
+    reach, near, far = chord_of(radius_m), F.col("near"), F.col("far")
 
     def settle(boxes: DataFrame) -> DataFrame:
-        certain = F.min(F.when(F.col("near") > 0, F.col("far"))).over(Window.partitionBy(*POINT))
-        promising = boxes.withColumn("certain", certain).where(F.col("near") <= F.coalesce("certain", "near"))
-        return promising.withColumn("settled", F.col("near") == F.col("far"))
+        if next_site is None:
+            return boxes.withColumn("settled", far <= reach)
+        certain = F.min(F.when(next_site & (near > 0), far)).over(Window.partitionBy(*POINT))
+        may_hide_nearest = next_site & (near <= F.coalesce(certain, near)) & (near != far)
+        return boxes.withColumn("settled", (far <= reach) & ~may_hide_nearest)
 
-    found = _search(probes.select(*POINT).distinct(), targets, chord_of(radius_m), (), {}, settle, crowd)
-    return found.where(F.col("near") > 0).groupBy(*POINT).agg(distance_of(F.min("near")).alias("distance_m"))
+    found = _search(probes.select(*POINT).distinct(), targets, reach, (), summaries, settle, crowd)
+    results = _aggregates(summaries)
+    if next_site is not None:
+        least = F.min(F.when(next_site & (near > 0), near))
+        results.append(F.when(least.isNotNull(), distance_of(least)).alias("distance_m"))
+    return found.groupBy(*POINT).agg(*results)
 
 
 def nearest_target(

@@ -10,7 +10,7 @@ from hoodscope.functions.geo import POINT, has_usable_coordinates, point
 from hoodscope.functions.text import base_postal_code, is_blank
 from hoodscope.operators.frames import materialize
 from hoodscope.operators.joins import join_null_safe
-from hoodscope.operators.proximity import distance_to_next_site, nearest_target, summarize_within
+from hoodscope.operators.proximity import nearest_target, summarize_within
 from hoodscope.plans.inputs import listings
 from hoodscope.sources.tables import read_table
 
@@ -35,10 +35,10 @@ def walkable_amenities(business: DataFrame, walk_m: float = 500) -> DataFrame:
     located = materialize(listings(business.where(has_usable_coordinates()), *point(), *amenity_flags()))
     near = {amenity: f"{amenity}_near" for amenity in AMENITIES}
     amenities = located.where(F.greatest(*AMENITIES)).groupBy(*POINT).agg(*amenity_counts())
-    counts = summarize_within(located, amenities.withColumnsRenamed(near), walk_m, dict.fromkeys(near.values(), F.sum))
-    next_door = distance_to_next_site(located, located.where("restaurants"), walk_m)
+    sums, has_restaurant = dict.fromkeys(near.values(), F.sum), F.col(near["restaurants"]) > 0
+    around = summarize_within(located, amenities.withColumnsRenamed(near), walk_m, sums, next_site=has_restaurant)
     in_house = amenities.select(*POINT, F.col("restaurants").alias("restaurants_here"))
-    sites = counts.join(next_door, list(POINT), "left").join(in_house, list(POINT), "left")
+    sites = around.join(in_house, list(POINT), "left")
 
     others = [(F.coalesce(near[name], F.lit(0)) - F.col(name).cast("int")).alias(name) for name in AMENITIES]
     shares_site = F.col("restaurants_here") > F.col("restaurants").cast("int")

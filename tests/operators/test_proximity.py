@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoodscope.functions.geo import POINT, point
 from hoodscope.operators import assignment
 from hoodscope.operators.assignment import pair_closest_first
-from hoodscope.operators.proximity import distance_to_next_site, links_within, nearest_target, summarize_within
+from hoodscope.operators.proximity import links_within, nearest_target, summarize_within
 from tests.comparison import assert_same_rows, rows_of
 from tests.operators.brute_force import metres, smallest_reachable
 from tests.rows import tuples
@@ -51,10 +51,18 @@ def test_summaries_cover_exactly_the_targets_in_reach(spark, crowd):
 
 
 @with_and_without_crowds
-def test_next_site_is_never_the_own(spark, crowd):
-    found = distance_to_next_site(located(spark, PROBES), located(spark, TARGETS), 100, crowd)
-    least = {key: min(metres(at, other) for other in TARGETS.values() if other != at) for key, at in PROBES.items()}
-    assert_same_rows(per_probe(spark, found), [row for row in least.items() if row[1] <= 100])
+@pytest.mark.parametrize("ending", ["", "7"], ids=["any target", "some targets"])
+def test_next_site_is_never_the_own(spark, crowd, ending):
+    def expected(key):
+        near = {other: metres(PROBES[key], at) for other, at in TARGETS.items() if metres(PROBES[key], at) <= 100}
+        wanted = [other for other in near if other.endswith(ending)]
+        least = min((near[other] for other in wanted if TARGETS[other] != PROBES[key]), default=None)
+        return key, len(near), len(wanted), least
+
+    counts = {"count": F.lit(1), "wanted": F.col("id").endswith(ending).cast("int")}
+    targets, sums = located(spark, TARGETS).withColumns(counts), dict.fromkeys(counts, F.sum)
+    found = summarize_within(located(spark, PROBES), targets, 100, sums, crowd, next_site=F.col("wanted") > 0)
+    assert_same_rows(per_probe(spark, found), [row for row in map(expected, PROBES) if row[1]])
 
 
 @with_and_without_crowds

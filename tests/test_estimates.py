@@ -4,15 +4,18 @@ from collections import Counter, defaultdict
 from contextlib import suppress
 from datetime import datetime
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from hoodscope.operators.cosine import VECTORS_PER_BLOCK
 from hoodscope.plans.checkins.gaps import PERCENTS, approx_gap_quantiles_query
 from hoodscope.plans.checkins.reach import approx_active_businesses_query
 from hoodscope.plans.neighborhoods.character import similar_neighborhoods_query
 from tests.comparison import rows_of
+from tests.rows import listing, write_lake
 
 
 @pytest.fixture(params=["large_lake", "awkward_lake"])
@@ -20,6 +23,24 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def countrywide_lake(tmp_path) -> str:
+    """Made-up neighborhoods, four times as many as one block of the similarity search holds."""
+    draw, names = Random(1), [f"kind {number}" for number in range(150)]
+    popularity = [1 / rank for rank in range(1, len(names) + 1)]
+    business = [
+        listing(
+            f"{place}-{number}",
+            city=f"town {place // 8}",
+            postal_code=f"{place:05d}",
+            categories=", ".join(draw.choices(names, popularity, k=3)),
+        )
+        for place in range(4 * VECTORS_PER_BLOCK)
+        for number in range(draw.randint(5, 15))
+    ]
+    return write_lake(tmp_path, business=business)
+
+
 def businesses(folder: str) -> dict[str, tuple[tuple, set[str]]]:
     """The neighborhood and the categories of each business."""
     return {
@@ -72,6 +93,7 @@ def test_gap_quantiles_are_within_half_a_percent_in_rank(spark, folder):
             assert np.mean(values < estimate) - 0.005 <= percent / 100 <= np.mean(values <= estimate) + 0.005
 
 
+@pytest.mark.parametrize("folder", ["large_lake", "awkward_lake", "countrywide_lake"], indirect=True)
 def test_similar_neighborhoods_are_nearly_the_most_similar(spark, folder):
     mixes, sizes = defaultdict(Counter), Counter()
     for place, categories in businesses(folder).values():

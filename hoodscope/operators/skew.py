@@ -36,6 +36,17 @@ class HotKeys:
         """
         if not self.hashes:
             return ordinary(*inputs)
-        is_hot = F.xxhash64(*self.keys).isin(list(self.hashes))
+        is_hot = self._is_hot()
         most = ordinary(*[rows.where(~is_hot) for rows in inputs])
         return most.unionByName(hot(*[rows.where(is_hot) for rows in inputs]))
+
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """An inner join with a ``lookup`` of one row per key, in which the rows of hot keys are not shuffled."""
+        return self.route(rows, lookup, ordinary=lambda most, own: most.join(own, list(self.keys)), hot=self.join_hot)
+
+    def join_hot(self, hot_rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """As :meth:`join`, for rows of hot keys alone. At most ``MAX_HOT_KEYS`` rows of ``lookup`` are broadcast."""
+        return hot_rows.join(F.broadcast(lookup.where(self._is_hot())), list(self.keys))
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.hashes))

@@ -12,39 +12,39 @@ from hoodscope.sources.tables import read_tables
 def checkin_load_audit(business: DataFrame, checkin: DataFrame, late_days: int = 7) -> DataFrame:
     """Per load date: rows without a listing, tokens that are no times, late check-ins and check-ins sent before.
 
-    Rows are counted per business and load before the join, and check-ins per load before the window, so neither sees
-    more rows of one key than there are load dates.
+    The check-ins are read once. They are counted per load before the window and per business and load before the
+    join, so neither sees more rows of one key than there are load dates.
     """
-    per_business = checkin.groupBy("business_id", "load_date").agg(
-        F.count("*").alias("rows"), total(F.array_size(time_tokens("date"))).alias("tokens")
+    times = F.coalesce(parse_time_list("date"), F.array())
+    tokens = F.coalesce(F.array_size(time_tokens("date")), F.lit(0))
+    # Zipping pads with nulls, so a row's number of tokens comes exactly once, even if the row has no valid time.
+    unpacked = F.inline(F.arrays_zip(times, F.array(tokens))).alias("time", "tokens")
+    sent = (
+        checkin.select("business_id", "load_date", unpacked)
+        .groupBy("business_id", "time", "load_date")
+        .agg(F.count("tokens").alias("rows"), total("tokens").alias("tokens"), F.count("time").alias("checkins"))
     )
-    rows = (
-        per_business.join(listings(business).withColumn("listed", F.lit(True)), "business_id", "left")
-        .groupBy("load_date")
-        .agg(
-            total("rows").alias("row_count"),
-            total(F.when(F.col("listed").isNull(), F.col("rows"))).alias("orphan_rows"),
-            total("tokens").alias("tokens"),
-        )
-    )
-
-    events = checkin.select("business_id", "load_date", F.explode(parse_time_list("date")).alias("time"))
-    sent = events.where(F.col("time").isNotNull()).groupBy("business_id", "time", "load_date").count()
     first_sent = F.min("load_date").over(Window.partitionBy("business_id", "time"))
     is_late = F.datediff("load_date", day_of("time")) > late_days
-    times = (
+    per_business = (
         sent.withColumn("resent", F.col("business_id").isNotNull() & (F.col("load_date") > first_sent))
-        .groupBy("load_date")
+        .groupBy("business_id", "load_date")
         .agg(
-            total("count").alias("checkins"),
-            total(F.when(is_late, F.col("count"))).alias("late_checkins"),
-            total(F.when(F.col("resent"), F.col("count"))).alias("resent_checkins"),
+            *[total(name).alias(name) for name in ("rows", "tokens", "checkins")],
+            total(F.when(is_late, F.col("checkins"))).alias("late_checkins"),
+            total(F.when(F.col("resent"), F.col("checkins"))).alias("resent_checkins"),
         )
     )
-    bad_tokens = (F.col("tokens") - F.col("checkins")).alias("bad_tokens")
-    audit = rows.join(times, "load_date", "left").fillna(0)
-    return audit.select(
-        "load_date", "row_count", "orphan_rows", "checkins", bad_tokens, "late_checkins", "resent_checkins"
+    return (
+        per_business.join(listings(business).withColumn("listed", F.lit(True)), "business_id", "left")
+        .groupBy("load_date")
+        .agg(
+            total("rows").alias("row_count"),
+            total(F.when(F.col("listed").isNull(), F.col("rows"))).alias("orphan_rows"),
+            total("checkins").alias("checkins"),
+            (total("tokens") - total("checkins")).alias("bad_tokens"),
+            *[total(name).alias(name) for name in ("late_checkins", "resent_checkins")],
+        )
     )
 
 

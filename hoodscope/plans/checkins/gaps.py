@@ -19,16 +19,16 @@ def checkin_gaps(checkin: DataFrame, listed: DataFrame | None = None, rows_per_k
 
     With ``listed``, a table with one row per business, only those businesses are kept and its columns are added.
     """
-
-    def with_listing(events: DataFrame) -> DataFrame:
-        return events if listed is None else events.join(listed, "business_id")
-
     rows = checkin.select("business_id", "date").where(F.col("business_id").isNotNull())
-    ordered = HotKeys.of(rows, ["business_id"], rows_per_key, weight=times_that_fit("date")).route(
-        rows,
-        ordinary=lambda part: with_listing(_in_one_window(part)),
-        hot=lambda part: with_listing(_period_by_period(part)),
-    )
+    busy = HotKeys.of(rows, ["business_id"], rows_per_key, weight=times_that_fit("date"))
+    if listed is None:
+        ordered = busy.route(rows, ordinary=_in_one_window, hot=_period_by_period)
+    else:
+        ordered = busy.route(
+            rows,
+            ordinary=lambda part: _in_one_window(part).join(listed, "business_id"),
+            hot=lambda part: busy.join_hot(_period_by_period(part), listed),
+        )
     return ordered.withColumn("gap_seconds", seconds_between("previous_time", "checkin_time"))
 
 

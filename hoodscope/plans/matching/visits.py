@@ -10,7 +10,8 @@ from hoodscope.functions.text import lowered, standard_grade
 from hoodscope.operators.frames import materialize
 from hoodscope.operators.joins import join_null_safe, tiled_join
 from hoodscope.operators.ordered import as_of
-from hoodscope.plans.inputs import checkin_counts
+from hoodscope.operators.skew import ROWS_PER_KEY, HotKeys
+from hoodscope.plans.inputs import checkin_events
 from hoodscope.plans.matching.keys import MATCH_KEY, keyed_listings, keyed_permits
 from hoodscope.plans.register.history import inspection_history
 from hoodscope.sources.tables import read_tables
@@ -31,7 +32,7 @@ def checkins_by_grade(business: DataFrame, checkin: DataFrame, snapshots: DataFr
         .groupBy(*MATCH_KEY, F.col("inspected_at").alias("time"))
         .agg(F.min_by(F.struct("inspected_at", "grade"), "permit_number").alias("posting"))
     )
-    visits = materialize(_moments_of(matched, checkin).join(matched, "business_id"))
+    visits = materialize(_moments_of(matched, checkin))
     posted = as_of(visits, materialize(postings), MATCH_KEY, "time", inclusive=True, posted=(F.max, "posting"))
     return posted.groupBy("city", F.col("posted.grade").alias("grade")).agg(
         F.sum("checkins").alias("checkins"), F.count_distinct("business_id").alias("businesses")
@@ -54,7 +55,7 @@ def checkins_around_inspection(
     pairs = materialize(matches.select(*shown, complete.alias("complete")))
     marks = pairs.withColumn("mark", F.explode(F.lit([-1, 0, 1])))
     marks = marks.withColumn("time", F.col("inspected_at") + F.lit(span) * F.col("mark"))
-    moments = materialize(_moments_of(pairs, checkin))
+    moments = materialize(_moments_of(pairs.select("business_id").distinct(), checkin))
     counted = as_of(marks, moments, ["business_id"], "time", inclusive=False, so_far=(F.sum, "checkins"))
     start, middle, end = (total(F.when(F.col("mark") == mark, F.col("so_far"))) for mark in (-1, 0, 1))
     around = counted.groupBy(*pairs.columns).agg(
@@ -64,9 +65,14 @@ def checkins_around_inspection(
 
 
 def _moments_of(businesses: DataFrame, checkin: DataFrame) -> DataFrame:
-    """``checkins`` per ``time`` of these businesses. Other rows are dropped while their times are still packed."""
-    wanted = join_null_safe(checkin, businesses.select("business_id").distinct(), ["business_id"], "left_semi")
-    return checkin_counts(wanted, F.col("checkin_time").alias("time"))
+    """``businesses``, which come once each, with their ``checkins`` per ``time``.
+
+    Other rows are dropped while their times are still packed, and those of a busy business never meet in one task.
+    """
+    rows = checkin.select("business_id", "date").where(F.col("business_id").isNotNull())
+    wanted = HotKeys.of(rows, ["business_id"], ROWS_PER_KEY).join(rows, businesses)
+    events = checkin_events(wanted, *businesses.drop("business_id").columns)
+    return events.groupBy(*businesses.columns, F.col("checkin_time").alias("time")).agg(F.count("*").alias("checkins"))
 
 
 def checkins_by_grade_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from hoodscope.operators.joins import join_null_safe, join_with_copies, tiled_join
+from hoodscope.operators.skew import HotKeys
+from hoodscope.session import spark_setting
 from tests.comparison import assert_same_rows, largest_share
 from tests.rows import tuples
 
@@ -26,3 +28,12 @@ def test_every_pair_of_rows_is_given_once(spark, join):
 def test_tiled_join_spreads_the_pairs_of_one_key(spark):
     pairs = tiled_join(tuples(spark, "key string, a int", LEFT), tuples(spark, "key string, b int", RIGHT), ["key"], 8)
     assert largest_share(pairs) < 1 / 4
+
+
+def test_a_hot_key_meets_its_lookup_row_without_being_gathered(spark):
+    rows = spark.range(0, 1600, numPartitions=8).selectExpr("if(id % 10 = 0, id, 1) AS key", "id")
+    lookup = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        joined = HotKeys.of(rows, ["key"], rows_per_key=100).join(rows, lookup)
+        assert_same_rows(joined, rows.join(lookup, "key"))
+        assert largest_share(joined) < 1 / 4 < largest_share(rows.join(lookup, "key"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hoodscope.catalog import table_queries
 from hoodscope.jobs.snapshots import store_snapshots
 from hoodscope.plans.checkins.gaps import checkin_gaps
+from hoodscope.plans.inputs import listings
 from hoodscope.plans.matching.comparisons import rating_by_grade
 from hoodscope.plans.matching.review import grade_review
 from hoodscope.plans.register.history import snapshot_as_of
@@ -48,6 +49,10 @@ def test_the_mean_gap_needs_no_window_and_reads_only_its_columns(query_plan):
     ]
 
 
+def test_the_load_audit_scans_the_checkins_once(query_plan):
+    assert len(re.findall("ReadSchema: .*load_date", query_plan("checkin_load_audit"))) == 1
+
+
 def test_a_ranking_is_cut_before_it_is_shuffled(query_plan):
     assert re.search(r"row_number\(\), 3, Partial", query_plan("top_businesses"))
 
@@ -67,6 +72,13 @@ def test_splitting_busy_businesses_does_not_change_their_gaps(spark, awkward_lak
     assert_same_rows(checkin_gaps(read_table(spark, awkward_lake, "checkin"), rows_per_key=rows_per_key), expected)
 
 
+def test_busy_businesses_get_their_listing_like_all_others(spark, awkward_lake):
+    checkin = read_table(spark, awkward_lake, "checkin")
+    listed = listings(read_table(spark, awkward_lake, "business"), "city")
+    found = checkin_gaps(checkin, listed, rows_per_key=100)
+    assert_same_rows(found, checkin_gaps(checkin).join(listed, "business_id").select(*found.columns))
+
+
 def test_the_pairs_of_two_groups_of_copies_are_written_by_many_tasks(spark):
     business = frame(spark, "business", [listing("b1")] * 3000)
     pairs = grade_review(business, frame(spark, "restaurant_snapshot", [permit("P1")] * 3000))

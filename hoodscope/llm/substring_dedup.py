@@ -15,10 +15,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoodscope.llm.arrays import covered, mix
+from hoodscope.llm.arrays import bounds_of, covered, mix
 from hoodscope.llm.batches import SLICE_BYTES, Batches, Results, as_lists, as_structs, derive, map_batches, text_slices
 from hoodscope.llm.corpus import ROW_KEY, Corpus, column_named, columns_except
 from hoodscope.llm.words import Words, as_bytes
@@ -26,7 +26,8 @@ from hoodscope.operators.frames import materialize
 from hoodscope.session import spark_setting
 
 # A place in a document. Its diagonal names the earlier document that it matches and the offset between the two.
-_PLACE = "id long, version long, position int, diagonal long, shared boolean"
+# Its echoes are further positions of the same words in the same document, which travel in the same row.
+_PLACE = "id long, version long, position int, echoes array<int>, diagonal long, shared boolean"
 
 
 def drop_repeated_passages(
@@ -79,18 +80,14 @@ def _join_on(places: DataFrame, keys: Sequence[str]) -> DataFrame:
     unpaired = F.col("diagonal").isNull()
     group = Window.partitionBy(*keys, unpaired).orderBy(*ROW_KEY, "position")
     holders = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earliest = {f"earliest_{name}": F.first(name).over(holders) for name in (*ROW_KEY, "position")}
+    shared = F.col("shared") | (earliest["earliest_id"] < F.last("id").over(holders))
+    joined = places.withColumns(earliest | {"shared": shared}).where("shared")
 
-    def earliest(name: str) -> Column:
-        return F.first(name).over(holders)
-
-    diagonal = F.xxhash64(earliest("id"), earliest("version"), earliest("position") - F.col("position"))
-    joined = places.withColumns(
-        {
-            "diagonal": F.coalesce("diagonal", F.when(earliest("id") < F.col("id"), diagonal)),
-            "shared": F.col("shared") | (earliest("id") < F.last("id").over(holders)),
-        }
-    )
-    return joined.where("shared")
+    positions = F.concat(F.array("position"), F.coalesce("echoes", F.array()))
+    diagonal = F.xxhash64("earliest_id", "earliest_version", F.col("earliest_position") - F.col("position"))
+    unpacked = joined.withColumn("position", F.explode(positions))
+    return unpacked.withColumn("diagonal", F.coalesce("diagonal", F.when(F.col("earliest_id") < F.col("id"), diagonal)))
 
 
 def _per_document(places: DataFrame, *fields: str) -> DataFrame:
@@ -130,17 +127,29 @@ def _places(batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> dict[str
 
 
 def _pair_within_slice(places: dict[str, np.ndarray], **keys: np.ndarray) -> dict:
-    """Pair the places with the first holder of their key in this slice. Those that are paired give up their key."""
-    ids, positions = places["id"], places["position"]
+    """Pair the places with the first holder of their key in this slice. Those that are paired give up their key.
+
+    The first holder keeps it in a single row, however often its text repeats these words.
+    """
+    ids, versions, positions = places["id"], places["version"], places["position"]
     codes, distinct = pd.factorize(sum(keys.values()))
     first = np.full(len(distinct), len(codes))
     np.minimum.at(first, codes, np.arange(len(codes)))
     partner = first[codes]
     paired = ids != ids[partner]
-    diagonal = mix(mix(ids[partner]) + places["version"][partner]) + (positions[partner] - positions)
+    diagonal = mix(mix(ids[partner]) + versions[partner]) + (positions[partner] - positions)
     shared = np.bincount(codes[paired], minlength=len(distinct))[codes] > 0
     spread_keys = {name: np.where(paired, ids.astype(key.dtype), key) for name, key in keys.items()}
-    return places | spread_keys | {"diagonal": pa.array(diagonal, mask=~paired), "shared": shared}
+
+    is_echo = ~paired & (versions == versions[partner]) & (positions != positions[partner])
+    sources, stays = partner[is_echo], ~is_echo
+    n_echoes = np.bincount(sources, minlength=len(codes))[stays]
+    echoes = as_lists(positions[is_echo][np.argsort(sources, kind="stable")], bounds_of(n_echoes))
+    return {name: values[stays] for name, values in (places | spread_keys).items()} | {
+        "echoes": pc.if_else(n_echoes > 0, echoes, None),
+        "diagonal": pa.array(diagonal[stays], mask=~paired[stays]),
+        "shared": shared[stays],
+    }
 
 
 def _anchors(batches: Batches, min_words: int) -> Results:
@@ -159,7 +168,8 @@ def _extend(batches: Batches, min_words: int) -> Results:
         starts, stops, diagonals = _chains(words, at, seeds.field("diagonal"), min_words)
         chains = _places(batch, words, starts)
         settled = {"diagonal": diagonals, "shared": np.ones(len(starts), np.bool_), "length": stops - starts}
-        yield chains | settled | {"anchor": np.zeros(len(starts), np.int32), "extension": chains["id"]}
+        spread_keys = {"anchor": np.zeros(len(starts), np.int32), "extension": chains["id"]}
+        yield chains | settled | spread_keys | {"echoes": pa.nulls(len(starts))}
 
         runs, anchors, hashes = _winnow(words, min_words)
         is_open = covered(at, at + 1, len(words))[anchors] & ~covered(starts, stops - min_words + 1, len(words))[runs]

@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from hoodscope.llm.substring_dedup import drop_repeated_passages
+from hoodscope.llm.substring_dedup import _anchors, drop_repeated_passages
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, prose, split_words
 
@@ -33,6 +34,14 @@ def test_equals_brute_force_where_many_documents_share_anchors(spark, size):
         assert all(before.stop < after.start for before, after in zip(row.repeats, row.repeats[1:]))
 
 
+def test_an_anchor_that_repeats_within_texts_keeps_its_key_once_per_slice():
+    batch = pa.record_batch({"id": [1, 2], "version": [7, 7], "text": ["la " * 1000] * 2})
+    (places,) = _anchors([batch], min_words=13)
+    assert places["diagonal"].null_count == 1
+    assert places["echoes"][0].as_py() == list(range(1, 988))
+    assert list(places["id"]) == [1, *[2] * 988]
+
+
 def test_layout_is_kept_and_null_and_repeated_rows_are_defined(spark):
     rows = [
         (1, "a b c d a b c d"),

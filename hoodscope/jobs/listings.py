@@ -1,6 +1,6 @@
 """Keeping the listing table, and the metrics built on it, current from daily deliveries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,12 @@ def upsert_listings(business: DataFrame, lines: DataFrame, store: str) -> KeyedT
     """Land the delivered ``lines`` and upsert each day into the listing table, which starts as ``business``.
 
     A delivery replaces the whole listing. Every stored row remembers the day, file and line that it came from and
-    only yields to a later one, so days may be applied twice or out of order.
+    only yields to a later one, so days may be applied twice or out of order. The stored listings are not read for
+    this, so a day costs only as much as it delivers.
     """
-    table = _listing_table(business, f"{store}/listings")
-    for changes, progress in _daily_changes(table, lines, store):
-        table.merge(changes, **progress)
+    table = _listing_table(business, f"{store}/listings", _VERSION)
+    for newest, progress in _daily_listings(table, lines, store):
+        table.merge(newest, **progress)
     return table
 
 
@@ -44,8 +45,8 @@ def maintain_business_agg(business: DataFrame, lines: DataFrame, store: str) ->
     metrics = KeyedTable(business.sparkSession, f"{store}/business_agg", ddl(BUSINESS_AGG), CATEGORY_AT_LOCATION)
     if not metrics.exists():
         metrics.replace(business_agg_clean(listings.read()))
-    for changes, progress in _daily_changes(listings, lines, store):
-        _apply_to_metrics(changes, listings, metrics, progress)
+    for newest, progress in _daily_listings(listings, lines, store):
+        _apply_to_metrics(newest, listings, metrics, progress)
     return metrics
 
 
@@ -57,33 +58,32 @@ def listing_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(old, "business_id", "left").select(*LISTING_COLUMNS, action.alias("action"), "load_date")
 
 
-def _listing_table(business: DataFrame, path: str) -> KeyedTable:
-    table = KeyedTable(business.sparkSession, path, _VERSIONED_LISTING, ["business_id"])
+def _listing_table(business: DataFrame, path: str, version: Sequence[str] = ()) -> KeyedTable:
+    table = KeyedTable(business.sparkSession, path, _VERSIONED_LISTING, ["business_id"], version=version)
     if not table.exists():
         table.replace(union_all([empty_frame(table.spark, _VERSIONED_LISTING), business.distinct()]))
     return table
 
 
-def _daily_changes(table: KeyedTable, lines: DataFrame, store: str) -> Iterator[tuple[DataFrame, dict]]:
-    """For each day with new lines, oldest first: its listings that are newer than ``table``'s, and the progress."""
+def _daily_listings(table: KeyedTable, lines: DataFrame, store: str) -> Iterator[tuple[DataFrame, dict]]:
+    """For each day with new lines, oldest first: the last version of each listing in it, and the progress."""
     pending = PendingDeliveries(table, lines)
     if not pending.days:
         return
     deliveries = land_listings(pending.whole_days(), store).rows
-    version = F.struct(*_VERSION)
     for day in pending.days:
-        delivered = deliveries.read([day])
-        newest = top_k(delivered, ["business_id"], [F.desc(name) for name in _VERSION], 1)
-        stored = table.lookup(delivered).select("business_id", version.alias("stored"))
-        is_newer = F.col("stored").isNull() | (version > F.col("stored"))
-        changes = newest.join(stored, "business_id", "left").where(is_newer).select(*LISTING_COLUMNS, *_VERSION)
-        yield changes, pending.progress_after(day)
+        newest = top_k(deliveries.read([day]), ["business_id"], [F.desc(name) for name in _VERSION], 1)
+        yield newest.select(*LISTING_COLUMNS, *_VERSION), pending.progress_after(day)
 
 
 @discarding_steps()
-def _apply_to_metrics(changes: DataFrame, listings: KeyedTable, metrics: KeyedTable, progress: dict) -> None:
-    changes = materialize(changes)
-    touched = materialize(_located(changes.unionByName(listings.lookup(changes))).select(*LOCATION).distinct())
+def _apply_to_metrics(newest: DataFrame, listings: KeyedTable, metrics: KeyedTable, progress: dict) -> None:
+    old = F.col("old")
+    stored = listings.lookup(newest).select("business_id", F.struct("*").alias("old"))
+    is_newer = old.isNull() | (F.struct(*_VERSION) > F.struct(*[old[name].alias(name) for name in _VERSION]))
+    compared = materialize(newest.join(stored, "business_id", "left").where(is_newer))
+    changes, replaced = compared.drop("old"), compared.where(old.isNotNull()).select("old.*")
+    touched = materialize(_located(changes.unionByName(replaced)).select(*LOCATION).distinct())
     staying = listings.read().join(changes, "business_id", "left_anti")
     residents = join_null_safe(_located(staying.unionByName(changes)), touched, LOCATION, "left_semi")
     metrics.rewrite(metrics.lookup(touched, LOCATION), business_agg_clean(residents))

@@ -20,8 +20,12 @@ class KeyedTable:
 
     A merge writes only the changed rows, to a new folder, and then commits by creating a small numbered file that
     lists the folders in force. A job that stops earlier leaves the table as it was. The commit also carries the
-    job's ``progress``, so "what has been applied" can never disagree with the rows. After ``max_changes`` merges the
-    table is rewritten whole, which keeps reading cheap. Folders that are no longer in force are left in place.
+    job's ``progress``, so "what has been applied" can never disagree with the rows. After ``max_changes`` merges their
+    folders are united, which keeps reading cheap. The whole table is rewritten only once the changes have grown to
+    half its size. Folders that are no longer in force are left in place.
+
+    The last merged row of a key counts. With ``version`` columns the row with the greatest version counts, whenever
+    it was merged, so that a job can upsert late rows without reading the table first.
 
     If the key has a ``time``, rows are stored in a partition per 32 days and sorted by day and key within it, so that
     a lookup can skip the days that it does not ask for.
@@ -35,10 +39,12 @@ class KeyedTable:
         key: Sequence[str],
         max_changes: int = 16,
         time: str | None = None,
+        version: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self._time = time
+        self._version = version
         self.key = list(key)
         self._root = Location(spark, path)
         self._schema = StructType.fromDDL(schema)
@@ -57,8 +63,10 @@ class KeyedTable:
         base, *changes = self._layers()
         if not changes:
             return self._latest([base])
-        untouched = join_null_safe(base, union_all(changes).select(*self.key), self.key, "left_anti")
-        return union_all([self._latest([untouched]), self._latest(changes)])
+        changed = union_all(changes).select(*self.key)
+        untouched = join_null_safe(base, changed, self.key, "left_anti")
+        rivals = [join_null_safe(base, changed, self.key, "left_semi")] if self._version else []
+        return union_all([self._latest([untouched]), self._latest([*rivals, *changes])])
 
     def lookup(
         self, wanted: DataFrame, columns: Sequence[str] | None = None, days: DataFrame | None = None
@@ -86,7 +94,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.select(*self._schema.names), progress, keep_earlier=False)
+        self._commit(rows.select(*self._schema.names), progress, earlier=[])
 
     def merge(self, upserts: DataFrame, **progress: Any) -> None:
         """Insert or overwrite ``upserts`` by key. No key may come twice."""
@@ -104,8 +112,13 @@ class KeyedTable:
         self._add_changes(changed.select("row.*", F.when(new.isNull(), True).alias("_deleted")), progress)
 
     def _add_changes(self, changes: DataFrame, progress: dict[str, Any]) -> None:
-        self._commit(changes, progress, keep_earlier=True)
-        if len(self._last_commit()["folders"]) > self._max_changes:
+        self._commit(changes, progress, earlier=self._last_commit()["folders"])
+        base, *changed = self._last_commit()["folders"]
+        if len(changed) < self._max_changes:
+            return
+        if 2 * sum((self._root / folder).size() for folder in changed) < (self._root / base).size():
+            self._commit(self._last_changes(self._layers()[1:]), {}, earlier=[base])
+        else:
             self.replace(self.read())
 
     def _layers(self) -> list[DataFrame]:
@@ -117,12 +130,15 @@ class KeyedTable:
         return [self.spark.read.schema(schema).parquet(path) for path in folders] or [empty_frame(self.spark, schema)]
 
     def _latest(self, layers: list[DataFrame]) -> DataFrame:
-        """Of each key, the row of the last layer that has it, unless that row deletes it."""
+        """Of each key the row that counts, unless that row deletes it."""
+        return self._last_changes(layers).where(F.col("_deleted").isNull()).drop("_deleted")
+
+    def _last_changes(self, layers: list[DataFrame]) -> DataFrame:
         rows = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
         if len(layers) > 1:
-            last = F.max("_layer").over(Window.partitionBy(*self.key))
-            rows = rows.withColumn("_last", last).where(F.col("_layer") == F.col("_last"))
-        return rows.where(F.col("_deleted").isNull()).select(*self._schema.names)
+            last = F.max_by("_layer", F.struct(*self._version, "_layer")) if self._version else F.max("_layer")
+            rows = rows.withColumn("_last", last.over(Window.partitionBy(*self.key))).where("_layer = _last")
+        return rows.select(*self._schema.names, "_deleted")
 
     def _last_commit(self) -> dict[str, Any]:
         """Commits are numbered without gaps, so the last is found in a few probes, without listing them all."""
@@ -140,7 +156,7 @@ class KeyedTable:
     def _commit_file(self, number: int) -> Location:
         return self._root / f"commits/{number:010d}.json"
 
-    def _commit(self, rows: DataFrame, progress: dict[str, Any], keep_earlier: bool) -> None:
+    def _commit(self, rows: DataFrame, progress: dict[str, Any], earlier: Sequence[str]) -> None:
         last = self._last_commit()
         number = last["number"] + 1
         folder = f"data/{number:010d}-{uuid.uuid4().hex}"
@@ -152,7 +168,7 @@ class KeyedTable:
         writer.parquet(f"{self._root.path}/{folder}")
         commit = {
             "number": number,
-            "folders": [*last["folders"], folder] if keep_earlier else [folder],
+            "folders": [*earlier, folder],
             "progress": {**last["progress"], **progress},
         }
         self._commit_file(number).create_text(json.dumps(commit))

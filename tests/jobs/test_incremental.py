@@ -1,6 +1,7 @@
 """Tables that are kept current end up the same when days come twice or out of order, or a run is stopped."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from hoodscope.jobs.listings import maintain_business_agg, upsert_listings
 from hoodscope.jobs.permits import current_permits, upsert_permits
 from hoodscope.plans.listings.ratings import business_agg_clean
 from hoodscope.schemas import LISTING_COLUMNS
+from hoodscope.sinks.keyed import KeyedTable
 from tests.comparison import assert_same_rows
 from tests.rows import checkins, delivery, frame, june, listing, numbered, permit
 from tests.stops import stopped_at_commit
@@ -30,6 +32,20 @@ def test_an_older_delivery_never_overwrites_a_newer_listing(spark, store):
     assert_same_rows(table.read().select(*LISTING_COLUMNS), frame(spark, "business", AFTER))
 
 
+def test_upserting_a_delivery_reads_no_stored_listing(spark, store):
+    business, lines = frame(spark, "business", BEFORE), frame(spark, "business_json", FIRST_DAY + SECOND_DAY)
+    with patch.object(KeyedTable, "_layers", side_effect=AssertionError("the table was read")):
+        table = upsert_listings(business, lines, store)
+    assert_same_rows(table.read().select(*LISTING_COLUMNS), frame(spark, "business", AFTER))
+
+
+def test_an_older_delivery_never_changes_the_metrics(spark, store):
+    business = frame(spark, "business", BEFORE)
+    for lines in (SECOND_DAY, FIRST_DAY):
+        metrics = maintain_business_agg(business, frame(spark, "business_json", lines), store)
+    assert_same_rows(metrics.read(), business_agg_clean(frame(spark, "business", AFTER)))
+
+
 @pytest.mark.parametrize("commit", [5, 6], ids=["before the metrics", "between metrics and listings"])
 def test_stopped_metrics_end_up_like_a_full_computation(spark, store, commit):
     business, lines = frame(spark, "business", BEFORE), frame(spark, "business_json", FIRST_DAY + SECOND_DAY)

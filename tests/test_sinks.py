@@ -47,6 +47,26 @@ def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, store)
     assert_same_rows(KeyedTable(spark, store, KEYED, ["name"]).read(), expected.items())
 
 
+def test_small_changes_are_united_without_rewriting_a_large_table(spark, store):
+    table = KeyedTable(spark, store, KEYED, ["name"], max_changes=2)
+    table.replace(spark.range(50_000, numPartitions=1).selectExpr("string(id) AS name", "int(id) AS amount"))
+    (base_file,) = table.read().inputFiles()
+    table.merge(tuples(spark, KEYED, [("1", -1), ("2", -2)]))
+    table.rewrite(tuples(spark, KEYED, [("2", -2), ("3", 3)]), tuples(spark, KEYED, [("new", 0)]))
+
+    files = table.read().inputFiles()
+    assert base_file in files and len({name.rsplit("/", 1)[0] for name in files}) == 2
+    assert_same_rows(table.read().where("amount < 5"), [("0", 0), ("1", -1), ("4", 4), ("new", 0)])
+
+
+def test_the_greatest_version_counts_before_and_after_a_compaction(spark, store):
+    table = KeyedTable(spark, store, KEYED, ["name"], max_changes=2, version=["amount"])
+    for amount, greatest in ((None, None), (5, 5), (3, 5), (4, 5), (6, 6)):
+        table.merge(tuples(spark, KEYED, [("a", amount)]))
+        assert_same_rows(table.read(), [("a", greatest)])
+        assert_same_rows(table.lookup(tuples(spark, "name string", [("a",)])), [("a", greatest)])
+
+
 def test_a_merge_that_stops_leaves_rows_and_progress_as_they_were(spark, store):
     table = KeyedTable(spark, store, KEYED, ["name"])
     table.merge(tuples(spark, KEYED, [("a", 1)]), batch=1)

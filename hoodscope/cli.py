@@ -105,7 +105,7 @@ def _database_targets(spark: SparkSession, options: argparse.Namespace) -> tuple
     return database, FolderTarget(spark, options.store)
 
 
-def _parameter(text: str) -> tuple[str, object]:
+def parse_parameter(text: str) -> tuple[str, object]:
     """``name=value``, where the value is a date, JSON, or else plain text."""
     name, value = text.split("=", 1)
     for parse in (json.loads, date.fromisoformat):
@@ -164,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, lake)
     run.add_argument("query", choices=table_queries(), metavar="query", help="a name that list shows")
-    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
+    run.add_argument(
+        "--set", type=parse_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter"
+    )
     run.add_argument("--target", help="folder for Parquet tables, or a jdbc: address")
     run.add_argument("--connection", type=Path, help="JSON file with the database's user, password and so on")
     run.add_argument("--schema", help="the database schema, if it is not the connection's default")

@@ -1,6 +1,7 @@
 """Joins in which one key may hold a third of all rows, and a filter of fixed size that spares most rows a join."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 SALTS = 64
 FILTER_WORDS = 1 << 20
 
+# A hash picks a word of the filter with its low bits, and a bit of that word with the six bits at each of these shifts.
+_BIT_SHIFTS = (32, 38, 44)
+
 
 def with_summary(
     rows: DataFrame, keys: Sequence[str], spread_by: str, *aggregates: Column, where: Column | None = None
@@ -41,12 +45,13 @@ def salted_join(
 def possibly_among(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> DataFrame:
     """All rows whose hash is in the single column of ``hashes``, and some others, without shuffling ``rows``.
 
-    What is broadcast is a bitmap of at most ``FILTER_WORDS`` 64-bit words. Tens of millions of hashes fill it; it
-    then lets every row through, and the exact join that must follow does all the work.
+    What is broadcast is a blocked Bloom filter of at most ``FILTER_WORDS`` 64-bit words. With two million hashes it
+    lets two in a thousand other rows through. A hundred million fill it, and the exact join that must follow then
+    does all the work.
     """
     bitmap = F.broadcast(_bitmap(hashes))
-    word, bit = _place(row_hash)
-    return rows.join(bitmap, (bitmap["word"] == word) & (F.getbit(bitmap["bits"], bit) == 1), "semi")
+    word, mask = _place(row_hash)
+    return rows.join(bitmap, (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(mask) == mask), "semi")
 
 
 def broadcast_bitmap(hashes: DataFrame) -> Broadcast:
@@ -58,16 +63,20 @@ def broadcast_bitmap(hashes: DataFrame) -> Broadcast:
 
 
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return (bitmap[(hashes >> 6) & (FILTER_WORDS - 1)] >> (hashes & 63)) & 1 == 1
+    words, passes = bitmap[hashes & (FILTER_WORDS - 1)], 1
+    for shift in _BIT_SHIFTS:
+        passes &= words >> (hashes >> shift & 63)
+    return passes == 1
 
 
 def _bitmap(hashes: DataFrame) -> DataFrame:
-    word, bit = _place(hashes[0])
-    return hashes.groupBy(word.alias("word")).agg(F.bit_or(_single_bit(bit)).alias("bits"))
+    word, mask = _place(hashes[0])
+    return hashes.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
 
 
 def _place(hashed: Column) -> tuple[Column, Column]:
-    return F.shiftright(hashed, 6).bitwiseAND(FILTER_WORDS - 1), hashed.bitwiseAND(63).cast("int")
+    bits = (_single_bit(F.shiftright(hashed, shift).bitwiseAND(63).cast("int")) for shift in _BIT_SHIFTS)
+    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
 def _single_bit(number: Column) -> Column:

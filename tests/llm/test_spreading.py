@@ -33,3 +33,10 @@ def test_bitmap_lets_all_wanted_rows_through_and_few_others(rows):
     assert sorted(row.id for row in possibly_among(rows, F.xxhash64("id"), wanted).collect()) == list(range(100))
     hashes = rows.orderBy("id").select(F.xxhash64("id")).toArrow()[0].to_numpy()
     assert in_bitmap(broadcast_bitmap(wanted).value, hashes).nonzero()[0].tolist() == list(range(100))
+
+
+def test_bitmap_stays_selective_with_millions_of_hashes(spark):
+    wanted = spark.range(2_000_000).select(F.xxhash64("id"))
+    others = spark.range(-100_000, 0).select(F.xxhash64("id").alias("hash"))
+    passing = in_bitmap(broadcast_bitmap(wanted).value, others.toArrow()["hash"].to_numpy()).sum()
+    assert passing == possibly_among(others, F.col("hash"), wanted).count() < 300

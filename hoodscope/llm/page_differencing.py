@@ -17,6 +17,8 @@ from hoodscope.operators.frames import materialize
 
 # A neighbor that holds this share of a page's text is a copy of it and says nothing about the site's template.
 COPY_SHARE = 0.9
+# A line belongs to the template once this many partners share it. One partner may merely quote the page.
+WITNESSES = 2
 # A declared article is believed to be all of the main text if it holds this share of what is not furniture.
 ARTICLE_SHARE = 0.25
 
@@ -34,8 +36,9 @@ def extract_main_text(
     """For every page its id, its URL, its main ``text`` with one block per line, and ``n_template_lines``.
 
     The pages of a host are ordered by path, and each is paired with the ``neighbors`` before and after it. Their
-    lines are aligned by longest common subsequence. A line that more than half of the partners share is part of the
-    template and is deleted. Partners that are copies of the page are left out. Only hashes of lines are shuffled.
+    lines are aligned by longest common subsequence. A line that two partners share, or the only one, is part of the
+    template and is deleted. The other partners need not agree, since they may lie in a section with another
+    template. Partners that are copies of the page or of each other are left out. Only hashes of lines are compared.
 
     Differencing cannot see adverts and comments that change from page to page, and it would delete a paragraph that
     two articles have in common. With ``trust_markup``, what a page itself declares as furniture is therefore
@@ -124,11 +127,12 @@ def _texts(batches: Batches, trust_markup: bool) -> Results:
 
 def _template_lines(batches: Batches) -> Results:
     for batch in batches:
-        yield {"positions": [_mostly_shared(**page) for page in batch.to_pylist()]}
+        yield {"positions": [_shared_lines(**page) for page in batch.to_pylist()]}
 
 
-def _mostly_shared(hashes: list[int], sizes: list[int], is_prose: list[bool], partners: list[list[int]]) -> list[int]:
-    alignments = [aligned_positions(hashes, partner) for partner in partners]
+def _shared_lines(hashes: list[int], sizes: list[int], is_prose: list[bool], partners: list[list[int]]) -> list[int]:
+    alignments = [aligned_positions(hashes, partner) for partner in set(map(tuple, partners))]
     telling = [shared for shared in alignments if sum(sizes[position] for position in shared) < COPY_SHARE * sum(sizes)]
     votes = Counter(position for shared in telling for position in shared)
-    return [position for position, count in votes.items() if 2 * count > len(telling) and not is_prose[position]]
+    needed = min(WITNESSES, len(telling))
+    return sorted(position for position, count in votes.items() if count >= needed and not is_prose[position])

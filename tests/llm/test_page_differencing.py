@@ -71,6 +71,19 @@ def test_templates_without_any_markup_are_found_across_partitions(spark):
     assert_same_rows(extracted, [(n, "\n".join(article), 3) for n, article in articles.items()])
 
 
+def test_pages_at_the_border_of_two_sections_lose_their_own_template(spark):
+    """The last page of the blog comes under two addresses, and its neighbor quotes one of its paragraphs."""
+    articles = {n: [prose((n, part), 20) for part in range(2)] for n in range(10)}
+    articles[4], articles[5] = articles[3], [articles[5][0], articles[3][1]]
+    sections = {n: "blog" if n < 5 else "shop" for n in articles}
+    rows = [
+        (n, f"https://a.example/{section}/{n}", bare_page(f"All of the {section}", *articles[n], "Imprint"))
+        for n, section in sections.items()
+    ]
+    extracted = extract_main_text(pages_of(spark, rows), neighbors=3).select("page_id", "text")
+    assert_same_rows(extracted, [(n, "\n".join(article)) for n, article in articles.items()])
+
+
 def test_markup_guards_the_article_and_odd_rows_are_defined(spark):
     def page(n: int) -> str:
         return f"<div>Advert {n}</div><article><p>{prose(n, 20)}<p>Shared paragraph<div>Print this</div></article>"

@@ -4,6 +4,7 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 by 64-bit hashes. Each of the most frequent tokens is an outcome of the softmax of its own. All other tokens share an
 outcome with those that end alike, and divide its probability by their counts plus one half; an unseen token counts
 one half. The model is thus a proper distribution over a vocabulary of any size, at a fixed cost per token.
+As history, a token is known both by its outcome and by its own hash, however rare it is.
 """
 
 from collections import defaultdict
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from hoodscope.llm.arrays import mix, ranges
 from hoodscope.llm.batches import Batches, Results, as_lists, broadcast, map_batches, text_slices
 from hoodscope.llm.corpus import Corpus
-from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, WIDTH, MaxEnt
+from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, WIDTH, MaxEnt, Sequences, Template
 from hoodscope.llm.spreading import salted_join
 from hoodscope.llm.words import Words
 from hoodscope.operators.frames import materialize
@@ -81,9 +82,10 @@ class Outcomes:
     def _index(self) -> pd.Index:
         return pd.Index(self.frequent)
 
-    def of(self, tokens: Tokens) -> np.ndarray:
+    def of(self, tokens: Tokens) -> Sequences:
         rank = self._index.get_indexer(tokens.hashes)
-        return self.numbers[np.where(rank >= 0, ENDINGS + rank, tokens.endings)]
+        outcomes = self.numbers[np.where(rank >= 0, ENDINGS + rank, tokens.endings)]
+        return Sequences(tokens.hashes, outcomes, tokens.positions)
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    templates: Sequence[Sequence[int]] = TEMPLATES,
+    templates: Sequence[Template] = TEMPLATES,
     table_bits: int = 17,
     steps: int = 2,
     learning_rate: float = 1.0,
@@ -192,8 +194,7 @@ def _descend(batches: Batches, shared: Broadcast, learning_rate: float) -> Resul
     start, outcomes = shared.value
     own, visits = replace(start, weights=start.weights.copy()), np.zeros(len(start.weights))
     for batch in text_slices(batches):
-        tokens = Tokens.of(batch["text"])
-        own.learn(outcomes.of(tokens), tokens.positions, visits, learning_rate)
+        own.learn(outcomes.of(Tokens.of(batch["text"])), visits, learning_rate)
     blocks = [slice(row, row + _ROWS_PER_BLOCK) for row in range(0, len(visits), _ROWS_PER_BLOCK)]
     used = [block for block in blocks if visits[block].any()]
     yield {
@@ -234,8 +235,8 @@ def _score(batches: Batches, shared: Broadcast) -> Results:
     log_masses = np.log10(outcomes.masses)
     for batch in text_slices(batches):
         tokens = Tokens.of(batch["text"])
-        chosen, found = outcomes.of(tokens), index.get_indexer(tokens.hashes)
-        outcome_scores = maxent.log10_probabilities(chosen, tokens.positions) - log_masses[chosen]
+        texts, found = outcomes.of(tokens), index.get_indexer(tokens.hashes)
+        outcome_scores = maxent.log10_probabilities(texts) - log_masses[texts.outcomes]
         rare = np.flatnonzero(found < 0)
         rare_bounds = np.searchsorted(rare, tokens.bounds)
         yield {

@@ -7,6 +7,7 @@ hashed together with the node to one row of weights, so a decision reads a few r
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,15 +16,32 @@ from hoodscope.llm.arrays import GOLDEN, mix
 WIDTH = 32
 OUTCOMES = WIDTH * WIDTH
 
-# A template lists how far back its tokens stand: the bigram, the trigram, and the bigram that skips one token.
-TEMPLATES = ((1,), (1, 2), (2,))
-
 _BATCH = 2048
 _LARGEST_SCORE = 40
 _PRIOR_VISITS = 64
 _RUNNING_SUMS = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
+class Template(NamedTuple):
+    """A kind of feature: how far back its tokens stand, and whether it knows them as words or only by outcome."""
+
+    distances: tuple[int, ...]
+    by_word: bool = False
+
+
+# The bigram of words; and of outcomes, which rare words share, the bigram, the trigram and the bigram that skips one.
+TEMPLATES = (Template((1,), by_word=True), Template((1,)), Template((1, 2)), Template((2,)))
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Texts end to end: per token the hash of its word, its outcome and its position, from 0 in every text."""
+
+    words: np.ndarray
+    outcomes: np.ndarray
+    positions: np.ndarray
+
+
 @dataclass(frozen=True)
 class Decisions:
     """A sparse batch: per decision its node, the choice that was made, and one row of weights per template."""
@@ -37,36 +55,36 @@ class Decisions:
 class MaxEnt:
     """``bias`` is the unigram feature, one row per node. ``weights`` is the hashed table, a power of two in rows."""
 
-    templates: Sequence[Sequence[int]]
+    templates: Sequence[Template]
     bias: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def from_unigrams(cls, masses: np.ndarray, templates: Sequence[Sequence[int]], table_bits: int) -> "MaxEnt":
+    def from_unigrams(cls, masses: np.ndarray, templates: Sequence[Template], table_bits: int) -> "MaxEnt":
         """The model that predicts each outcome in proportion to its mass, whatever the history."""
         members = masses.reshape(WIDTH, WIDTH)
         nodes = np.vstack([members.sum(axis=1), members])
         bias = np.log(nodes / nodes.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(templates, bias, np.zeros((1 << table_bits, WIDTH), np.float32))
 
-    def log10_probabilities(self, outcomes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """For each outcome, given those before it. ``positions`` start again at 0 with every text."""
+    def log10_probabilities(self, texts: Sequences) -> np.ndarray:
+        """For each outcome, given the tokens before it in its text."""
         parts = []
-        for batch in self._batches(outcomes, positions):
+        for batch in self._batches(texts):
             odds = self._odds(batch)
             chosen = odds[np.arange(len(odds)), batch.choices] / (odds @ _RUNNING_SUMS[0])
             parts.append(np.log10(chosen, dtype=np.float64).reshape(2, -1).sum(axis=0))
         return np.concatenate(parts)
 
-    def learn(self, outcomes: np.ndarray, positions: np.ndarray, visits: np.ndarray, rate: float) -> None:
+    def learn(self, texts: Sequences, visits: np.ndarray, rate: float) -> None:
         """Take gradient steps on the log likelihood, in place, and count in ``visits`` how often each row is used.
 
         The gradient is the choice that was made less the model's expectation. One draw from the model stands in for
         the latter, which is unbiased and changes two weights of a row in place of all. A row's step shrinks with the
         root of its visits, and so far that its many uses in one batch cannot overshoot.
         """
-        draws = np.random.default_rng(int(outcomes.sum()))
-        for batch in self._batches(outcomes, positions):
+        draws = np.random.default_rng(int(texts.outcomes.sum()))
+        for batch in self._batches(texts):
             running = self._odds(batch) @ _RUNNING_SUMS
             drawn = (running >= draws.random((len(running), 1), np.float32) * running[:, -1:]).argmax(axis=1)
             before = visits[batch.rows]
@@ -83,13 +101,14 @@ class MaxEnt:
             scores += self.weights.take(rows, axis=0)
         return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
 
-    def _batches(self, outcomes: np.ndarray, positions: np.ndarray) -> Iterator[Decisions]:
+    def _batches(self, texts: Sequences) -> Iterator[Decisions]:
         """The class decisions of a run of tokens, followed by their member decisions."""
+        outcomes = texts.outcomes
         features = np.empty((len(self.templates), len(outcomes)), np.int64)
         for number, template in enumerate(self.templates):
-            features[number] = number + 1
-            for distance in template:
-                earlier = np.where(positions >= distance, np.roll(outcomes, distance), OUTCOMES)
+            features[number], history = number + 1, texts.words if template.by_word else outcomes
+            for distance in template.distances:
+                earlier = np.where(texts.positions >= distance, np.roll(history, distance), OUTCOMES)
                 features[number] = mix(features[number] * GOLDEN + earlier)
         for start in range(0, len(outcomes), _BATCH):
             classes, members = np.divmod(outcomes[start : start + _BATCH], WIDTH)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hoodscope.llm.language_model import score_documents, train_language_model
-from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, MaxEnt
+from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, MaxEnt, Sequences
 from hoodscope.llm.queries import language_model_scores_query
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ascii_lower, corpus_database, documents, odd_texts, split_words
@@ -32,13 +32,23 @@ def test_skip_feature_learns_what_no_bigram_shows_and_probabilities_add_up_to_on
     draws = np.random.default_rng(0).integers(0, 200, (60_000, 2))
     texts, positions = np.column_stack([draws, draws[:, 0] + 500]), np.tile([0, 1, 2], len(draws))
     model = MaxEnt.from_unigrams(np.ones(OUTCOMES), TEMPLATES, 16)
-    model.learn(texts.ravel(), positions, np.zeros(1 << 16), 1.0)
-    every_ending = np.array([[7, 333, last] for last in range(OUTCOMES)])
-    probabilities = 10 ** model.log10_probabilities(every_ending.ravel(), positions[: 3 * OUTCOMES])[2::3]
+    model.learn(Sequences(texts.ravel(), texts.ravel(), positions), np.zeros(1 << 16), 1.0)
+    every_ending = np.array([[7, 333, last] for last in range(OUTCOMES)]).ravel()
+    asked = Sequences(every_ending, every_ending, positions[: 3 * OUTCOMES])
+    probabilities = 10 ** model.log10_probabilities(asked)[2::3]
     assert probabilities.sum() == pytest.approx(1, abs=1e-5)
     assert probabilities[507] > 0.5
 
 
+def test_rare_words_of_one_outcome_predict_different_successors():
+    first_words = np.random.default_rng(0).integers(0, 20, 20_000)
+    words, outcomes = (np.column_stack([first, first_words + 500]).ravel() for first in (first_words, 0 * first_words))
+    texts = Sequences(words, outcomes, np.tile([0, 1], len(first_words)))
+    model = MaxEnt.from_unigrams(np.ones(OUTCOMES), TEMPLATES, 16)
+    model.learn(texts, np.zeros(1 << 16), 1.0)
+    assert (10 ** model.log10_probabilities(texts)[1::2]).min() > 0.5
+
+
 def test_sample_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark, lake):
     rows = corpus_database(lake).sql("SELECT doc_id, text FROM documents").fetchall()
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 5 != 1]

@@ -1,40 +1,45 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring documents with it.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text. They are known
-by 64-bit hashes. Each of the most frequent tokens is an outcome of the softmax of its own. All other tokens share an
-outcome with those that end alike, and divide its probability by their counts plus one half; an unseen token counts
-one half. The model is thus a proper distribution over a vocabulary of any size, at a fixed cost per token.
-As history, a token is known both by its outcome and by its own hash, however rare it is.
+by 64-bit hashes. Every training token is a leaf of the softmax's tree, and the history takes part in every decision on
+the way to it. The most frequent tokens are reached in two decisions. All others first share an outcome with those
+that end alike, and with one leaf for the unseen tokens of that ending; further decisions tell them apart. Training
+starts from the counts plus one half. As history, a token is known both as itself and by its outcome.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoodscope.llm.arrays import mix, ranges
-from hoodscope.llm.batches import Batches, Results, as_lists, broadcast, map_batches, text_slices
+from hoodscope.llm.arrays import bounds_of, mix, ranges
+from hoodscope.llm.batches import Batches, Results, as_lists, as_structs, broadcast, map_batches, text_slices
 from hoodscope.llm.corpus import Corpus
-from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, WIDTH, MaxEnt, Sequences, Template
-from hoodscope.llm.spreading import salted_join
+from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, WIDTH, MaxEnt, Template, WordTree
+from hoodscope.llm.spreading import SALTS, salted_join
 from hoodscope.llm.words import Words
-from hoodscope.operators.frames import materialize
+from hoodscope.operators.frames import discarding_steps, materialize
 
 ENDINGS = OUTCOMES // 2
 SMOOTHING = 0.5
+BROADCAST_TOKENS = 1 << 20
 
 _END_TOKEN = 0
 _SLICES_PER_COUNT = 24
+_WORDS_PER_SLICE = 1 << 17
 _ROWS_PER_BLOCK = 128
 
+# Per slice of texts their ids, their bounds, and their words end to end.
+_Slices = Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -59,46 +64,54 @@ class Tokens:
         return ranges(0, np.diff(self.bounds))
 
 
-@dataclass(frozen=True)
-class Outcomes:
-    """Which outcome a token belongs to. They are numbered by falling mass, so a class is a band of frequencies."""
-
-    frequent: np.ndarray
-    numbers: np.ndarray
-    masses: np.ndarray
-
-    @classmethod
-    def from_counts(cls, frequent: pd.DataFrame, endings: pd.DataFrame) -> "Outcomes":
-        """From the ``n`` of the frequent tokens, and the ``n`` and the ``types`` of all tokens per ``ending``."""
-        masses = np.concatenate([np.full(ENDINGS, SMOOTHING), np.full(OUTCOMES - ENDINGS, 1e-9)])
-        own = frequent["n"].to_numpy() + SMOOTHING
-        masses[endings["ending"].to_numpy()] += (endings["n"] + SMOOTHING * endings["types"]).to_numpy()
-        np.subtract.at(masses, frequent["ending"].to_numpy(), own)
-        masses[ENDINGS : ENDINGS + len(own)] = own
-        by_mass = np.argsort(-masses, kind="stable")
-        return cls(frequent["token"].to_numpy(), np.argsort(by_mass), masses[by_mass])
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.frequent)
-
-    def of(self, tokens: Tokens) -> Sequences:
-        rank = self._index.get_indexer(tokens.hashes)
-        outcomes = self.numbers[np.where(rank >= 0, ENDINGS + rank, tokens.endings)]
-        return Sequences(tokens.hashes, outcomes, tokens.positions)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``vocabulary`` of all training tokens with their counts stays a table. The rest has a fixed size."""
+    """The ``vocabulary`` of all training tokens, each with its count and its number as a ``word``, stays a table.
+
+    ``unseen`` has for each ending the word that stands for the tokens outside the vocabulary.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    outcomes: Outcomes
+    unseen: np.ndarray
     maxent: MaxEnt
 
 
+@dataclass(frozen=True)
+class _Lexicon:
+    """Finds the word of every token: of ``common`` ones by broadcast, and of ``rare`` ones, if any, by a join."""
+
+    common: Broadcast
+    rare: DataFrame | None
+    word_type: np.dtype
+
+    @classmethod
+    def of(cls, model: LanguageModel, broadcast_tokens: int) -> "_Lexicon":
+        is_common = F.col("n") >= _least_broadcast_count(model.vocabulary, broadcast_tokens)
+        common = model.vocabulary.where(is_common).select("token", "word").toArrow()
+        shared = (common["token"].to_numpy(), common["word"].to_numpy(), model.unseen)
+        rare = model.vocabulary.where(~is_common).drop("n") if len(common) < model.distinct_tokens else None
+        word_type = np.min_scalar_type(model.maxent.tree.bounds[-1])
+        return cls(broadcast(model.vocabulary.sparkSession, shared), rare, word_type)
+
+    def map_words(self, texts: DataFrame, compute: Callable[[_Slices], Results], schema: str) -> DataFrame:
+        """Turn the words of each partition into any number of rows of ``schema``."""
+        read = partial(_common_words, shared=self.common)
+        if self.rare is not None:
+            texts, read = self._with_rare_words(texts), partial(_decode, word_type=self.word_type)
+        return map_batches(texts, lambda batches: compute(read(batches)), schema)
+
+    def _with_rare_words(self, texts: DataFrame) -> DataFrame:
+        """Per row its ``id``, its ``text`` as packed words, and the ``rare`` words that stand there as unseen ones."""
+        schema = "id long, text binary, rare array<struct<position: int, token: long>>"
+        rows = map_batches(texts, partial(_encode, shared=self.common, word_type=self.word_type), schema)
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        found = salted_join(rows.select("row", F.inline("rare")), self.rare, ["token"], "row")
+        rare_words = F.collect_list(F.struct("position", "word")).alias("rare")
+        return rows.drop("rare").join(found.repartition("row").groupBy("row").agg(rare_words), "row", "left")
+
+
 def train_language_model(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -106,13 +119,15 @@ def train_language_model(
     steps: int = 2,
     learning_rate: float = 1.0,
     text_column: str = "text",
+    broadcast_tokens: int = BROADCAST_TOKENS,
 ) -> LanguageModel:
     """Learn from every token of every text.
 
     The texts are dealt over ``steps`` distributed updates. In each, the weights, 2^``table_bits`` rows of 32
     numbers, are broadcast; every task descends the gradient on its own texts; and a shuffle averages the changes,
     each row weighted by how often a task used it. As with any stochastic descent, the weights depend a little on how
-    the rows are partitioned. The counts do not.
+    the rows are partitioned. The counts do not. At most ``broadcast_tokens`` frequent tokens are broadcast, and all
+    others are joined.
 
     A null or empty text is one end token, repeated rows count each time, texts of any length are read whole, and
     other columns are ignored. With no rows, all tokens are unseen.
@@ -120,53 +135,38 @@ def train_language_model(
     texts = docs.select(Corpus(docs, text_column=text_column).text.alias("text"))
     counts = map_batches(texts, _count_tokens, "token long, ending short, n long")
     vocabulary = materialize(counts.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
-    frequent = vocabulary.orderBy(F.desc("n"), "token").limit(OUTCOMES - ENDINGS).toArrow().to_pandas()
-    endings = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toArrow().to_pandas()
-    outcomes = Outcomes.from_counts(frequent, endings)
+    model = _unigram_model(vocabulary, templates, table_bits)
 
-    maxent = MaxEnt.from_unigrams(outcomes.masses, templates, table_bits)
+    lexicon = _Lexicon.of(model, broadcast_tokens)
     for step in range(steps):
-        maxent = _update(maxent, outcomes, texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), learning_rate)
-    return LanguageModel(vocabulary, int(endings["n"].sum()), int(endings["types"].sum()), outcomes, maxent)
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).withColumn("id", F.lit(None).cast("long"))
+        with discarding_steps():
+            model = replace(model, maxent=_update(model.maxent, lexicon, share, learning_rate))
+    lexicon.common.unpersist()
+    return model
 
 
 def score_documents(
     docs: DataFrame,
     model: LanguageModel,
-    broadcast_tokens: int = 1 << 20,
+    broadcast_tokens: int = BROADCAST_TOKENS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """For every row its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that under the token counts
-    alone, with one half added to each and to one unseen token. The counts of at most ``broadcast_tokens`` frequent
-    tokens are broadcast and all others are joined, so this bound does not change the result.
+    alone, with one half added to each and to one unseen token. At most ``broadcast_tokens`` frequent tokens are
+    broadcast and all others are joined, so this bound does not change the result.
 
     A null or empty text is one end token. Every row is scored on its own, whether its id is null or repeated. Texts
     of any length are read whole, no rows give no rows, and other columns are ignored.
     """
-    is_common = F.col("n") >= _least_broadcast_count(model.vocabulary, broadcast_tokens)
-    common = model.vocabulary.where(is_common).select("token", "n").toArrow()
-    shared = (model.maxent, model.outcomes, common["token"].to_numpy(), common["n"].to_numpy())
-    score = partial(_score, shared=broadcast(docs.sparkSession, shared))
-    schema = "id long, n_tokens long, n_common long, common_gain double, outcome_score double, rare array<long>"
-    scored = map_batches(Corpus(docs, id_column, text_column).texts().drop("version"), score, schema)
-    rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    rare_tokens = rows.select("row", F.explode("rare").alias("token"))
-    rare = salted_join(rare_tokens, model.vocabulary.where(~is_common).drop("ending"), ["token"], "row")
-    rare_gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING))
-    per_row = rare.groupBy("row").agg(F.count("*").alias("n_rare"), rare_gain.alias("rare_gain"))
-    log_counts = F.col("n_tokens") * np.log10(SMOOTHING) + F.col("common_gain") + F.zeroifnull("rare_gain")
-    log_total = np.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
-    return rows.join(per_row, "row", "left").select(
-        F.col("id").alias(id_column),
-        "n_tokens",
-        (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("outcome_score")).alias("score"),
-    )
+    texts = Corpus(docs, id_column, text_column).texts().drop("version")
+    total = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
+    score = partial(_score, shared=broadcast(docs.sparkSession, model.maxent), total=total)
+    schema = "id long, n_tokens long, n_known long, base_score double, score double"
+    return _Lexicon.of(model, broadcast_tokens).map_words(texts, score, schema).withColumnRenamed("id", id_column)
 
 
 def _count_tokens(batches: Batches) -> Results:
@@ -177,11 +177,80 @@ def _count_tokens(batches: Batches) -> Results:
             yield {"token": part["token"], "ending": part["ending_min"], "n": part["count_all"]}
 
 
-def _update(maxent: MaxEnt, outcomes: Outcomes, texts: DataFrame, learning_rate: float) -> MaxEnt:
+def _unigram_model(counts: DataFrame, templates: Sequence[Template], table_bits: int) -> LanguageModel:
+    """Give every token its leaf. Only the sizes of runs of equal counts are collected, and not the tokens."""
+    spark = counts.sparkSession
+    frequent = counts.orderBy(F.desc("n"), "token").limit(OUTCOMES - ENDINGS).toArrow()["token"]
+    own_groups = spark.createDataFrame(pa.table({"token": frequent, "own": ENDINGS + np.arange(len(frequent))}))
+    # Most tokens have one of the lowest counts, so those runs are numbered in parts.
+    part = F.pmod("token", F.ceil(SALTS / F.pow("n", 2))).alias("part")
+    group, run = F.coalesce("own", "ending").alias("group"), ["group", "n", "part"]
+    tokens = counts.join(F.broadcast(own_groups), "token", "left").select("token", group, "n", part)
+    seen = tokens.groupBy(*run).agg(F.count("*").alias("types")).toArrow().to_pandas()
+
+    runs = pd.concat([seen, pd.DataFrame({"group": np.arange(ENDINGS), "n": 0, "part": 0, "types": 1})])
+    masses = np.bincount(runs["group"], (runs["n"] + SMOOTHING) * runs["types"], OUTCOMES)
+    # Outcomes are numbered by falling mass, so a class is a band of frequencies.
+    runs["outcome"] = np.argsort(np.argsort(-masses, kind="stable"))[runs["group"]]
+    runs = runs.sort_values(["outcome", "n", "part"], ascending=[True, False, True], ignore_index=True)
+    run_bounds = bounds_of(runs["types"].to_numpy())
+    runs["first"] = run_bounds[:-1]
+    bounds = run_bounds[np.searchsorted(runs["outcome"], np.arange(OUTCOMES + 1))]
+    tree = WordTree(bounds, run_bounds, runs["n"].to_numpy() + SMOOTHING)
+
+    firsts = spark.createDataFrame(pa.table({name: runs[name].to_numpy() for name in [*run, "first"]}))
+    placed = tokens.withColumn("place", F.row_number().over(Window.partitionBy(*run).orderBy("token")) - 1)
+    word = (F.col("first") + F.col("place")).alias("word")
+    return LanguageModel(
+        vocabulary=materialize(placed.join(firsts, run).select("token", "n", word)),
+        train_tokens=int((seen["n"] * seen["types"]).sum()),
+        distinct_tokens=int(seen["types"].sum()),
+        unseen=runs[runs["n"] == 0].sort_values("group")["first"].to_numpy(),
+        maxent=MaxEnt.from_tree(tree, templates, table_bits),
+    )
+
+
+def _look_up(batches: Batches, shared: Broadcast) -> Iterator[tuple[pa.Array, Tokens, np.ndarray, np.ndarray]]:
+    """Per slice its ids, its tokens, their words, and which tokens are not common and so count as unseen for now."""
+    common, common_words, unseen = shared.value
+    index = pd.Index(common)
+    for batch in text_slices(batches):
+        tokens = Tokens.of(batch["text"])
+        words, found = unseen[tokens.endings], index.get_indexer(tokens.hashes)
+        words[found >= 0] = common_words[found[found >= 0]]
+        yield batch["id"], tokens, words, np.flatnonzero(found < 0)
+
+
+def _common_words(batches: Batches, shared: Broadcast) -> _Slices:
+    return ((ids, tokens.bounds, words) for ids, tokens, words, _ in _look_up(batches, shared))
+
+
+def _encode(batches: Batches, shared: Broadcast, word_type: np.dtype) -> Results:
+    for ids, tokens, words, rare in _look_up(batches, shared):
+        wanted = as_structs(position=tokens.positions[rare], token=tokens.hashes[rare])
+        yield {
+            "id": ids,
+            "text": [text.tobytes() for text in np.split(words.astype(word_type), tokens.bounds[1:-1])],
+            "rare": as_lists(wanted, np.searchsorted(rare, tokens.bounds)),
+        }
+
+
+def _decode(batches: Batches, word_type: np.dtype) -> _Slices:
+    """The packed words, with the rare ones put in place."""
+    for batch in text_slices(batches, _WORDS_PER_SLICE * word_type.itemsize):
+        packed, rare = batch["text"].to_pylist(), batch["rare"].flatten()
+        bounds = bounds_of([len(text) for text in packed]) // word_type.itemsize
+        words = np.frombuffer(b"".join(packed), word_type).astype(np.int64)
+        starts = np.repeat(bounds[:-1], batch["rare"].value_lengths().fill_null(0).to_numpy())
+        words[starts + rare.field("position").to_numpy()] = rare.field("word").to_numpy()
+        yield batch["id"], bounds, words
+
+
+def _update(maxent: MaxEnt, lexicon: _Lexicon, texts: DataFrame, learning_rate: float) -> MaxEnt:
     """One distributed update. The table travels in blocks, so that many tasks share the averaging."""
-    shared = broadcast(texts.sparkSession, (maxent, outcomes))
+    shared = broadcast(texts.sparkSession, maxent)
     descend = partial(_descend, shared=shared, learning_rate=learning_rate)
-    changes = map_batches(texts, descend, "first_row int, visits binary, change binary")
+    changes = lexicon.map_words(texts, descend, "first_row int, visits binary, change binary")
     means = map_batches(changes.repartition("first_row"), _average, "first_row int, change binary").toArrow()
     shared.unpersist()
     weights = maxent.weights.copy()
@@ -190,11 +259,11 @@ def _update(maxent: MaxEnt, outcomes: Outcomes, texts: DataFrame, learning_rate:
     return replace(maxent, weights=weights)
 
 
-def _descend(batches: Batches, shared: Broadcast, learning_rate: float) -> Results:
-    start, outcomes = shared.value
+def _descend(slices: _Slices, shared: Broadcast, learning_rate: float) -> Results:
+    start = shared.value
     own, visits = replace(start, weights=start.weights.copy()), np.zeros(len(start.weights))
-    for batch in text_slices(batches):
-        own.learn(outcomes.of(Tokens.of(batch["text"])), visits, learning_rate)
+    for _, bounds, words in slices:
+        own.learn(start.tree.sequences(words, ranges(0, np.diff(bounds))), visits, learning_rate)
     blocks = [slice(row, row + _ROWS_PER_BLOCK) for row in range(0, len(visits), _ROWS_PER_BLOCK)]
     used = [block for block in blocks if visits[block].any()]
     yield {
@@ -228,22 +297,14 @@ def _least_broadcast_count(vocabulary: DataFrame, limit: int) -> int:
     return 1 << next(bits for bits in range(64) if sum(size for own, size in bands if own > bits) <= limit)
 
 
-def _score(batches: Batches, shared: Broadcast) -> Results:
-    """Per text, all of the score but the counts of its ``rare`` tokens. A gain is a log count over an unseen one's."""
-    maxent, outcomes, common, counts = shared.value
-    index, gains = pd.Index(common), np.append(np.log10(1 + counts / SMOOTHING), 0)
-    log_masses = np.log10(outcomes.masses)
-    for batch in text_slices(batches):
-        tokens = Tokens.of(batch["text"])
-        texts, found = outcomes.of(tokens), index.get_indexer(tokens.hashes)
-        outcome_scores = maxent.log10_probabilities(texts) - log_masses[texts.outcomes]
-        rare = np.flatnonzero(found < 0)
-        rare_bounds = np.searchsorted(rare, tokens.bounds)
+def _score(slices: _Slices, shared: Broadcast, total: float) -> Results:
+    maxent = shared.value
+    for ids, bounds, words in slices:
+        texts, masses = maxent.tree.sequences(words, ranges(0, np.diff(bounds))), maxent.tree.masses_of(words)
         yield {
-            "id": batch["id"],
-            "n_tokens": np.diff(tokens.bounds),
-            "n_common": np.diff(tokens.bounds - rare_bounds),
-            "common_gain": np.add.reduceat(gains[found], tokens.bounds[:-1]),
-            "outcome_score": np.add.reduceat(outcome_scores, tokens.bounds[:-1]),
-            "rare": as_lists(tokens.hashes[rare], rare_bounds),
+            "id": ids,
+            "n_tokens": np.diff(bounds),
+            "n_known": np.add.reduceat(masses > SMOOTHING, bounds[:-1], dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(masses / total), bounds[:-1]),
+            "score": np.add.reduceat(maxent.log10_probabilities(texts), bounds[:-1]),
         }

@@ -1,17 +1,19 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax (Goodman, 2001; Mikolov, 2011).
 
-The model predicts one of ``OUTCOMES`` in two decisions of ``WIDTH`` choices each: the class, then the member. A
-decision is made at a node, which is 0 for the class and 1 + class for the member. Each feature of the history is
-hashed together with the node to one row of weights, so a decision reads a few rows and nothing else.
+The model predicts a word in decisions of ``WIDTH`` choices each. The first two, the class and its member, pick one of
+``OUTCOMES``. Where words share that outcome, the next picks a band of frequencies, and further ones narrow the band
+down to one word. A decision is made at a node of this tree. Each feature of the history is hashed together with the
+node to one row of weights, so a decision reads a few rows and nothing else.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from hoodscope.llm.arrays import GOLDEN, mix
+from hoodscope.llm.arrays import GOLDEN, bounds_of, mix, ranges
 
 WIDTH = 32
 OUTCOMES = WIDTH * WIDTH
@@ -21,6 +23,11 @@ _LARGEST_SCORE = 40
 _PRIOR_VISITS = 64
 _RUNNING_SUMS = np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
+# How many decisions follow each band. Frequent words have short paths, and the last band has room for 2^55 words.
+_BAND_DEPTHS = np.array([0] * 12 + [1] * 10 + [2] * 4 + [3, 3, 4, 5, 7, 11])
+_BAND_BOUNDS = bounds_of(WIDTH**_BAND_DEPTHS)
+_FIRST_BAND_NODE = 1 + WIDTH
+
 
 class Template(NamedTuple):
     """A kind of feature: how far back its tokens stand, and whether it knows them as words or only by outcome."""
@@ -29,13 +36,13 @@ class Template(NamedTuple):
     by_word: bool = False
 
 
-# The bigram of words; and of outcomes, which rare words share, the bigram, the trigram and the bigram that skips one.
-TEMPLATES = (Template((1,), by_word=True), Template((1,)), Template((1, 2)), Template((2,)))
+# Of words the bigram, the trigram and the bigram that skips one; and the bigram of outcomes, which rare words share.
+TEMPLATES = (Template((1,), by_word=True), Template((1,)), Template((1, 2), by_word=True), Template((2,), by_word=True))
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Texts end to end: per token the hash of its word, its outcome and its position, from 0 in every text."""
+    """Texts end to end: per token the number of its word, its outcome and its position, from 0 in every text."""
 
     words: np.ndarray
     outcomes: np.ndarray
@@ -44,36 +51,103 @@ class Sequences:
 
 @dataclass(frozen=True)
 class Decisions:
-    """A sparse batch: per decision its node, the choice that was made, and one row of weights per template."""
+    """A sparse batch: per decision its token, its node's bias, the choice made, and one row of weights per template."""
 
-    nodes: np.ndarray
+    tokens: np.ndarray
+    bias: np.ndarray
     choices: np.ndarray
     rows: np.ndarray
 
 
+@dataclass(frozen=True)
+class WordTree:
+    """The softmax's tree over words that are numbered by outcome, and within an outcome by falling mass.
+
+    Outcome i has the words from ``bounds[i]`` up to ``bounds[i + 1]``. Each word from ``runs[j]`` up to
+    ``runs[j + 1]`` has the mass ``masses[j]``, so the mass under any node is known without a list of the words.
+    """
+
+    bounds: np.ndarray
+    runs: np.ndarray
+    masses: np.ndarray
+
+    def sequences(self, words: np.ndarray, positions: np.ndarray) -> Sequences:
+        return Sequences(words, np.searchsorted(self.bounds, words, "right") - 1, positions)
+
+    def masses_of(self, words: np.ndarray) -> np.ndarray:
+        return self.masses[np.searchsorted(self.runs, words, "right") - 1]
+
+    def paths(self, texts: Sequences) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Per stage of the tree the tokens, nodes and choices of its decisions; and per node its hash and its bias."""
+        tokens, (classes, members) = np.arange(len(texts.words)), np.divmod(texts.outcomes, WIDTH)
+        sharing = np.flatnonzero((np.diff(self.bounds) > 1)[texts.outcomes])
+        outcomes = texts.outcomes[sharing]
+        ranks = texts.words[sharing] - self.bounds[outcomes]
+        bands = np.searchsorted(_BAND_BOUNDS, ranks, "right") - 1
+
+        # Within a band the choices are the digits of a word's place. A node is known by its first word and its height.
+        depths = _BAND_DEPTHS[bands]
+        deep, heights = np.repeat(sharing, depths), ranges(0, depths)
+        places = np.repeat(ranks - _BAND_BOUNDS[bands], depths) & (WIDTH ** (heights + 1) - 1)
+        names, nodes = np.unique((texts.words[deep] - places) * WIDTH + heights, return_inverse=True)
+        firsts, node_heights = np.divmod(names[:, None], WIDTH)
+        stops = self.bounds[np.searchsorted(self.bounds, firsts, "right")]
+        deep_bias = self._bias(np.minimum(firsts + WIDTH**node_heights * np.arange(WIDTH + 1), stops))
+
+        upper = len(self._upper_bias)
+        stages = [
+            np.stack([tokens, np.zeros_like(classes), classes]),
+            np.stack([tokens, 1 + classes, members]),
+            np.stack([sharing, _FIRST_BAND_NODE + outcomes, bands]),
+            np.stack([deep, upper + nodes, places // WIDTH**heights]),
+        ]
+        return stages, mix(np.concatenate([np.arange(upper), upper + names])), np.vstack([self._upper_bias, deep_bias])
+
+    @cached_property
+    def _upper_bias(self) -> np.ndarray:
+        """For the nodes that pick the class, the member and the band."""
+        members = self.bounds[WIDTH * np.arange(WIDTH)[:, None] + np.arange(WIDTH + 1)]
+        bands = np.minimum(self.bounds[:-1, None] + _BAND_BOUNDS, self.bounds[1:, None])
+        return self._bias(np.vstack([self.bounds[::WIDTH], members, bands]))
+
+    @cached_property
+    def _mass_before_runs(self) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(np.diff(self.runs) * self.masses)])
+
+    def _bias(self, edges: np.ndarray) -> np.ndarray:
+        """Per node the log share of each choice, whose words lie between two ``edges``; minus infinity for no words."""
+        before = np.interp(edges, self.runs, self._mass_before_runs)
+        shares = (np.diff(before) / np.maximum(before[:, -1:] - before[:, :1], 1e-9)).astype(np.float32)
+        with np.errstate(divide="ignore"):
+            return np.log(shares, out=shares)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """``bias`` is the unigram feature, one row per node. ``weights`` is the hashed table, a power of two in rows."""
+    """The masses in ``tree`` are the unigram feature. ``weights`` is the hashed table, a power of two in rows."""
 
     templates: Sequence[Template]
-    bias: np.ndarray
+    tree: WordTree
     weights: np.ndarray
 
+    @classmethod
+    def from_tree(cls, tree: WordTree, templates: Sequence[Template], table_bits: int) -> "MaxEnt":
+        """The model that predicts each word in proportion to its mass, whatever the history."""
+        return cls(templates, tree, np.zeros((1 << table_bits, WIDTH), np.float32))
+
     @classmethod
     def from_unigrams(cls, masses: np.ndarray, templates: Sequence[Template], table_bits: int) -> "MaxEnt":
-        """The model that predicts each outcome in proportion to its mass, whatever the history."""
-        members = masses.reshape(WIDTH, WIDTH)
-        nodes = np.vstack([members.sum(axis=1), members])
-        bias = np.log(nodes / nodes.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(templates, bias, np.zeros((1 << table_bits, WIDTH), np.float32))
+        """The same for one word per outcome."""
+        bounds = np.arange(OUTCOMES + 1)
+        return cls.from_tree(WordTree(bounds, bounds, masses), templates, table_bits)
 
     def log10_probabilities(self, texts: Sequences) -> np.ndarray:
-        """For each outcome, given the tokens before it in its text."""
+        """For each word, given the tokens before it in its text."""
         parts = []
         for batch in self._batches(texts):
             odds = self._odds(batch)
             chosen = odds[np.arange(len(odds)), batch.choices] / (odds @ _RUNNING_SUMS[0])
-            parts.append(np.log10(chosen, dtype=np.float64).reshape(2, -1).sum(axis=0))
+            parts.append(np.bincount(batch.tokens, np.log10(chosen, dtype=np.float64)))
         return np.concatenate(parts)
 
     def learn(self, texts: Sequences, visits: np.ndarray, rate: float) -> None:
@@ -96,22 +170,23 @@ class MaxEnt:
 
     def _odds(self, batch: Decisions) -> np.ndarray:
         """The unnormalized probability of every choice."""
-        scores = self.bias.take(batch.nodes, axis=0)
+        scores = batch.bias.copy()
         for rows in batch.rows:
             scores += self.weights.take(rows, axis=0)
         return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
 
     def _batches(self, texts: Sequences) -> Iterator[Decisions]:
-        """The class decisions of a run of tokens, followed by their member decisions."""
+        """All decisions of a run of tokens, stage by stage."""
         outcomes = texts.outcomes
         features = np.empty((len(self.templates), len(outcomes)), np.int64)
         for number, template in enumerate(self.templates):
             features[number], history = number + 1, texts.words if template.by_word else outcomes
             for distance in template.distances:
-                earlier = np.where(texts.positions >= distance, np.roll(history, distance), OUTCOMES)
+                earlier = np.where(texts.positions >= distance, np.roll(history, distance), -1)
                 features[number] = mix(features[number] * GOLDEN + earlier)
+        stages, node_hashes, bias = self.tree.paths(texts)
         for start in range(0, len(outcomes), _BATCH):
-            classes, members = np.divmod(outcomes[start : start + _BATCH], WIDTH)
-            nodes = np.concatenate([np.zeros_like(classes), 1 + classes])
-            rows = (np.tile(features[:, start : start + _BATCH], 2) + nodes) & (len(self.weights) - 1)
-            yield Decisions(nodes, np.concatenate([classes, members]), rows)
+            parts = [stage[:, slice(*np.searchsorted(stage[0], [start, start + _BATCH]))] for stage in stages]
+            tokens, nodes, choices = np.hstack(parts)
+            rows = (features.take(tokens, axis=1) + node_hashes[nodes]) & (len(self.weights) - 1)
+            yield Decisions(tokens - start, bias.take(nodes, axis=0), choices, rows)

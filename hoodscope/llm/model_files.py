@@ -4,18 +4,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from hoodscope.llm.language_model import LanguageModel, Outcomes
-from hoodscope.llm.maxent import WIDTH, MaxEnt, Template
+from hoodscope.llm.language_model import LanguageModel
+from hoodscope.llm.maxent import WIDTH, MaxEnt, Template, WordTree
 
 
 def write_language_model(model: LanguageModel, path: str) -> None:
     """Write the tables ``vocabulary`` and ``parameters`` under ``path``. It fails if a model is there already."""
-    arrays = {**vars(model.outcomes), "bias": model.maxent.bias, "weights": model.maxent.weights}
+    arrays = {**vars(model.maxent.tree), "unseen": model.unseen, "weights": model.maxent.weights}
     parameters = {
         "train_tokens": [model.train_tokens],
         "distinct_tokens": [model.distinct_tokens],
         "templates": [[template._asdict() for template in model.maxent.templates]],
-        **{name: [arrays[name].ravel()] for name in ("frequent", "numbers", "masses", "bias", "weights")},
+        **{name: [arrays[name].ravel()] for name in ("bounds", "runs", "masses", "unseen", "weights")},
     }
     model.vocabulary.write.parquet(f"{path}/vocabulary")
     model.vocabulary.sparkSession.createDataFrame(pa.table(parameters)).write.parquet(f"{path}/parameters")
@@ -29,10 +29,11 @@ def read_language_model(spark: SparkSession, path: str) -> LanguageModel:
         return parameters[name][0].values.to_numpy()
 
     templates = [Template(tuple(own["distances"]), own["by_word"]) for own in parameters["templates"][0].as_py()]
+    tree = WordTree(array("bounds"), array("runs"), array("masses"))
     return LanguageModel(
         vocabulary=spark.read.parquet(f"{path}/vocabulary"),
         train_tokens=parameters["train_tokens"][0].as_py(),
         distinct_tokens=parameters["distinct_tokens"][0].as_py(),
-        outcomes=Outcomes(array("frequent"), array("numbers"), array("masses")),
-        maxent=MaxEnt(templates, array("bias").reshape(-1, WIDTH), array("weights").reshape(-1, WIDTH)),
+        unseen=array("unseen"),
+        maxent=MaxEnt(templates, tree, array("weights").reshape(-1, WIDTH)),
     )

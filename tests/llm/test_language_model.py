@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hoodscope.llm.language_model import score_documents, train_language_model
-from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, MaxEnt, Sequences
+from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, MaxEnt, Sequences, WordTree
 from hoodscope.llm.queries import language_model_scores_query
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ascii_lower, corpus_database, documents, odd_texts, split_words
@@ -49,6 +49,33 @@ def test_rare_words_of_one_outcome_predict_different_successors():
     assert (10 ** model.log10_probabilities(texts)[1::2]).min() > 0.5
 
 
+@pytest.mark.parametrize("settings", [{}, {"broadcast_tokens": 3}])
+def test_the_history_tells_apart_rare_words_that_end_alike(spark, settings):
+    # Made up for the test: 600 filler words, each more frequent than the words of the phrases.
+    filler = [" ".join(f"w{number}" for number in range(600))] * 130
+    right = ["hong kong", "sing song", "xaab of ping", "yaab of ring"]
+    wrong = ["hong song", "sing kong", "xaab of ring", "yaab of ping"]
+    training = documents(spark, list(enumerate(filler + right * 120))).coalesce(1)
+    model = train_language_model(training, steps=1, **settings)
+    scored = score_documents(documents(spark, list(enumerate(right + wrong))), model, **settings)
+    scores = np.array([row.score for row in sorted(scored.collect())])
+    assert (scores[:4] > scores[4:] + 0.3).all()
+
+
+def test_probabilities_start_from_the_masses_and_add_up_to_one_over_a_deep_tree():
+    size = 80_000
+    bounds = np.append(np.arange(OUTCOMES), size)
+    tree = WordTree(bounds, np.array([0, 1100, 9000, size]), np.array([40.5, 2.5, 1.5]))
+    model, words = MaxEnt.from_tree(tree, TEMPLATES, 16), np.arange(size)
+    asked = tree.sequences(np.column_stack([np.full(size, 7), words]).ravel(), np.tile([0, 1], size))
+    masses = tree.masses_of(words)
+    np.testing.assert_allclose(10 ** model.log10_probabilities(asked)[1::2], masses / masses.sum(), rtol=1e-4)
+    model.learn(tree.sequences(np.tile([7, size - 2], 20_000), np.tile([0, 1], 20_000)), np.zeros(1 << 16), 1.0)
+    probabilities = 10 ** model.log10_probabilities(asked)[1::2]
+    assert probabilities.sum() == pytest.approx(1, abs=1e-5)
+    assert probabilities[size - 2] > 0.5
+
+
 def test_sample_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark, lake):
     rows = corpus_database(lake).sql("SELECT doc_id, text FROM documents").fetchall()
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 5 != 1]

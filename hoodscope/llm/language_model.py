@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoodscope.llm.arrays import bounds_of, mix, ranges
@@ -27,15 +27,19 @@ from hoodscope.llm.maxent import OUTCOMES, TEMPLATES, WIDTH, MaxEnt, Template, W
 from hoodscope.llm.spreading import SALTS, salted_join
 from hoodscope.llm.words import Words
 from hoodscope.operators.frames import discarding_steps, materialize
+from hoodscope.session import spark_setting
 
 ENDINGS = OUTCOMES // 2
 SMOOTHING = 0.5
 BROADCAST_TOKENS = 1 << 20
+BROADCAST_TABLE_BITS = 19
 
 _END_TOKEN = 0
+_LEAST_TABLE_BITS = 17
 _SLICES_PER_COUNT = 24
 _WORDS_PER_SLICE = 1 << 17
 _ROWS_PER_BLOCK = 128
+_BLOCKS_PER_BATCH = 512
 
 # Per slice of texts their ids, their bounds, and their words end to end.
 _Slices = Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
@@ -95,12 +99,14 @@ class _Lexicon:
         word_type = np.min_scalar_type(model.maxent.tree.bounds[-1])
         return cls(broadcast(model.vocabulary.sparkSession, shared), rare, word_type)
 
-    def map_words(self, texts: DataFrame, compute: Callable[[_Slices], Results], schema: str) -> DataFrame:
-        """Turn the words of each partition into any number of rows of ``schema``."""
+    def map_words(
+        self, texts: DataFrame, compute: Callable[[_Slices], Results], schema: str, tasks: int | None = None
+    ) -> DataFrame:
+        """Turn the words of each partition, of at most ``tasks`` if given, into any number of rows of ``schema``."""
         read = partial(_common_words, shared=self.common)
         if self.rare is not None:
             texts, read = self._with_rare_words(texts), partial(_decode, word_type=self.word_type)
-        return map_batches(texts, lambda batches: compute(read(batches)), schema)
+        return map_batches(texts.coalesce(tasks) if tasks else texts, lambda batches: compute(read(batches)), schema)
 
     def _with_rare_words(self, texts: DataFrame) -> DataFrame:
         """Per row its ``id``, its ``text`` as packed words, and the ``rare`` words that stand there as unseen ones."""
@@ -115,7 +121,7 @@ class _Lexicon:
 def train_language_model(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
-    table_bits: int = 17,
+    table_bits: int | None = None,
     steps: int = 2,
     learning_rate: float = 1.0,
     text_column: str = "text",
@@ -129,20 +135,25 @@ def train_language_model(
     the rows are partitioned. The counts do not. At most ``broadcast_tokens`` frequent tokens are broadcast, and all
     others are joined.
 
+    Without ``table_bits``, the table grows with the number of features that the corpus can have, up to
+    2^``BROADCAST_TABLE_BITS`` rows (64 MiB), since every task holds it whole. Beyond that, ever more features share a
+    row. A larger ``table_bits`` then predicts better, where there is memory for it.
+
     A null or empty text is one end token, repeated rows count each time, texts of any length are read whole, and
     other columns are ignored. With no rows, all tokens are unseen.
     """
     texts = docs.select(Corpus(docs, text_column=text_column).text.alias("text"))
     counts = map_batches(texts, _count_tokens, "token long, ending short, n long")
-    vocabulary = materialize(counts.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
-    model = _unigram_model(vocabulary, templates, table_bits)
-
-    lexicon = _Lexicon.of(model, broadcast_tokens)
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).withColumn("id", F.lit(None).cast("long"))
-        with discarding_steps():
-            model = replace(model, maxent=_update(model.maxent, lexicon, share, learning_rate))
-    lexicon.common.unpersist()
+    # Each step's result is written, so Spark can free its shuffles before the next begins.
+    with spark_setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        vocabulary = materialize(counts.groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
+        model = _unigram_model(vocabulary, templates, table_bits)
+        lexicon = _Lexicon.of(model, broadcast_tokens)
+        for step in range(steps):
+            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).withColumn("id", F.lit(0))
+            with discarding_steps():
+                model = replace(model, maxent=_update(model.maxent, lexicon, share, learning_rate))
+    lexicon.common.destroy()
     return model
 
 
@@ -164,7 +175,7 @@ def score_documents(
     """
     texts = Corpus(docs, id_column, text_column).texts().drop("version")
     total = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
-    score = partial(_score, shared=broadcast(docs.sparkSession, model.maxent), total=total)
+    score = partial(_score, shared=_share(docs.sparkSession, model.maxent), total=total)
     schema = "id long, n_tokens long, n_known long, base_score double, score double"
     return _Lexicon.of(model, broadcast_tokens).map_words(texts, score, schema).withColumnRenamed("id", id_column)
 
@@ -177,7 +188,7 @@ def _count_tokens(batches: Batches) -> Results:
             yield {"token": part["token"], "ending": part["ending_min"], "n": part["count_all"]}
 
 
-def _unigram_model(counts: DataFrame, templates: Sequence[Template], table_bits: int) -> LanguageModel:
+def _unigram_model(counts: DataFrame, templates: Sequence[Template], table_bits: int | None) -> LanguageModel:
     """Give every token its leaf. Only the sizes of runs of equal counts are collected, and not the tokens."""
     spark = counts.sparkSession
     frequent = counts.orderBy(F.desc("n"), "token").limit(OUTCOMES - ENDINGS).toArrow()["token"]
@@ -201,15 +212,24 @@ def _unigram_model(counts: DataFrame, templates: Sequence[Template], table_bits:
     firsts = spark.createDataFrame(pa.table({name: runs[name].to_numpy() for name in [*run, "first"]}))
     placed = tokens.withColumn("place", F.row_number().over(Window.partitionBy(*run).orderBy("token")) - 1)
     word = (F.col("first") + F.col("place")).alias("word")
+    train_tokens, distinct_tokens = int((seen["n"] * seen["types"]).sum()), int(seen["types"].sum())
+    if table_bits is None:
+        table_bits = _table_bits(templates, train_tokens, distinct_tokens)
     return LanguageModel(
         vocabulary=materialize(placed.join(firsts, run).select("token", "n", word)),
-        train_tokens=int((seen["n"] * seen["types"]).sum()),
-        distinct_tokens=int(seen["types"].sum()),
+        train_tokens=train_tokens,
+        distinct_tokens=distinct_tokens,
         unseen=runs[runs["n"] == 0].sort_values("group")["first"].to_numpy(),
         maxent=MaxEnt.from_tree(tree, templates, table_bits),
     )
 
 
+def _table_bits(templates: Sequence[Template], tokens: int, types: int) -> int:
+    """Two rows per feature, the least that one uses. A template has at most one feature per history and per token."""
+    features = sum(min(tokens, (types if by_word else OUTCOMES) ** len(distances)) for distances, by_word in templates)
+    return min(max((2 * features).bit_length(), _LEAST_TABLE_BITS), BROADCAST_TABLE_BITS)
+
+
 def _look_up(batches: Batches, shared: Broadcast) -> Iterator[tuple[pa.Array, Tokens, np.ndarray, np.ndarray]]:
     """Per slice its ids, its tokens, their words, and which tokens are not common and so count as unseen for now."""
     common, common_words, unseen = shared.value
@@ -246,31 +266,43 @@ def _decode(batches: Batches, word_type: np.dtype) -> _Slices:
         yield batch["id"], bounds, words
 
 
+def _share(spark: SparkSession, maxent: MaxEnt) -> Broadcast:
+    """Between updates the weights have half precision, like their changes, so they travel in half the bytes."""
+    return broadcast(spark, replace(maxent, weights=maxent.weights.astype(np.float16)))
+
+
+def _own_copy(shared: Broadcast) -> MaxEnt:
+    return replace(shared.value, weights=shared.value.weights.astype(np.float32))
+
+
 def _update(maxent: MaxEnt, lexicon: _Lexicon, texts: DataFrame, learning_rate: float) -> MaxEnt:
     """One distributed update. The table travels in blocks, so that many tasks share the averaging."""
-    shared = broadcast(texts.sparkSession, maxent)
+    shared = _share(texts.sparkSession, maxent)
     descend = partial(_descend, shared=shared, learning_rate=learning_rate)
-    changes = lexicon.map_words(texts, descend, "first_row int, visits binary, change binary")
-    means = map_batches(changes.repartition("first_row"), _average, "first_row int, change binary").toArrow()
-    shared.unpersist()
-    weights = maxent.weights.copy()
-    for first_row, change in zip(means["first_row"].to_pylist(), means["change"].to_pylist()):
-        weights[first_row : first_row + _ROWS_PER_BLOCK] += _unpack(change)
-    return replace(maxent, weights=weights)
+    # Every task sends back a whole table, so there is only one per core.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    changes = lexicon.map_words(texts, descend, "first_row int, visits binary, change binary", cores)
+    averaged = map_batches(changes.repartition("first_row"), _average, "first_row int, change binary")
+    means = materialize(averaged).toArrow()
+    shared.destroy()
+    weights = maxent.weights.astype(np.float16)
+    for first_row, change in zip(means["first_row"].to_pylist(), means["change"]):
+        weights[first_row : first_row + _ROWS_PER_BLOCK] += _unpack(change.as_py())
+    return replace(maxent, weights=weights.astype(np.float32))
 
 
 def _descend(slices: _Slices, shared: Broadcast, learning_rate: float) -> Results:
     start = shared.value
-    own, visits = replace(start, weights=start.weights.copy()), np.zeros(len(start.weights))
+    own, visits = _own_copy(shared), np.zeros(len(start.weights))
     for _, bounds, words in slices:
         own.learn(start.tree.sequences(words, ranges(0, np.diff(bounds))), visits, learning_rate)
     blocks = [slice(row, row + _ROWS_PER_BLOCK) for row in range(0, len(visits), _ROWS_PER_BLOCK)]
-    used = [block for block in blocks if visits[block].any()]
-    yield {
-        "first_row": [block.start for block in used],
-        "visits": [visits[block].astype(np.float32).tobytes() for block in used],
-        "change": [_pack(own.weights[block] - start.weights[block]) for block in used],
-    }
+    for used in batched((block for block in blocks if visits[block].any()), _BLOCKS_PER_BATCH):
+        yield {
+            "first_row": [block.start for block in used],
+            "visits": [visits[block].astype(np.float32).tobytes() for block in used],
+            "change": [_pack(own.weights[block] - start.weights[block]) for block in used],
+        }
 
 
 def _average(batches: Batches) -> Results:
@@ -298,7 +330,7 @@ def _least_broadcast_count(vocabulary: DataFrame, limit: int) -> int:
 
 
 def _score(slices: _Slices, shared: Broadcast, total: float) -> Results:
-    maxent = shared.value
+    maxent = _own_copy(shared)
     for ids, bounds, words in slices:
         texts, masses = maxent.tree.sequences(words, ranges(0, np.diff(bounds))), maxent.tree.masses_of(words)
         yield {

@@ -21,7 +21,7 @@ OUTCOMES = WIDTH * WIDTH
 _BATCH = 2048
 _LARGEST_SCORE = 40
 _PRIOR_VISITS = 64
-_RUNNING_SUMS = np.triu(np.ones((WIDTH, WIDTH), np.float32))
+_ONES = np.ones(WIDTH, np.float32)
 
 # How many decisions follow each band. Frequent words have short paths, and the last band has room for 2^55 words.
 _BAND_DEPTHS = np.array([0] * 12 + [1] * 10 + [2] * 4 + [3, 3, 4, 5, 7, 11])
@@ -146,7 +146,7 @@ class MaxEnt:
         parts = []
         for batch in self._batches(texts):
             odds = self._odds(batch)
-            chosen = odds[np.arange(len(odds)), batch.choices] / (odds @ _RUNNING_SUMS[0])
+            chosen = odds[np.arange(len(odds)), batch.choices] / (odds @ _ONES)
             parts.append(np.bincount(batch.tokens, np.log10(chosen, dtype=np.float64)))
         return np.concatenate(parts)
 
@@ -159,8 +159,10 @@ class MaxEnt:
         """
         draws = np.random.default_rng(int(texts.outcomes.sum()))
         for batch in self._batches(texts):
-            running = self._odds(batch) @ _RUNNING_SUMS
-            drawn = (running >= draws.random((len(running), 1), np.float32) * running[:, -1:]).argmax(axis=1)
+            running = self._odds(batch).T.copy()
+            for choice in range(1, WIDTH):
+                running[choice] += running[choice - 1]
+            drawn = (running < draws.random(len(batch.choices), np.float32) * running[-1]).sum(axis=0, dtype=np.uint8)
             before = visits[batch.rows]
             np.add.at(visits, batch.rows.ravel(), 1.0)
             after = visits[batch.rows]

@@ -76,6 +76,12 @@ def test_probabilities_start_from_the_masses_and_add_up_to_one_over_a_deep_tree(
     assert probabilities[size - 2] > 0.5
 
 
+def test_a_corpus_with_more_features_gets_a_larger_table(spark):
+    texts = [" ".join(map(str, range(size))) for size in (10, 30_000)]
+    small, large = (train_language_model(documents(spark, [(1, text)]), steps=0) for text in texts)
+    assert len(small.maxent.weights) < 6 * 30_000 <= len(large.maxent.weights)
+
+
 def test_sample_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark, lake):
     rows = corpus_database(lake).sql("SELECT doc_id, text FROM documents").fetchall()
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 5 != 1]

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodscope.schemas import PERMIT, PERMIT_COLUMNS, ddl
@@ -17,12 +17,12 @@ def upsert_permits(snapshots: DataFrame, store: str, nights_per_commit: int = 7)
     """Merge the nights that have rows which the permit table has not seen yet. They may come in any order and parts.
 
     Each permit keeps the nights that have it, so nothing counts twice. The table's commits hold a fingerprint of
-    each night as last merged, which only spares work. A long backlog is committed a few nights at a time, and a stop
-    costs only those.
+    each night as last merged, which only spares work. A night that comes again with corrected values replaces those
+    of the permits last seen in it. A long backlog is committed a few nights at a time, and a stop costs only those.
     """
     table = KeyedTable(snapshots.sparkSession, f"{store}/current_permits", _SEEN_PERMIT, ["permit_number"])
     merged = table.progress("nights", {})
-    sums = snapshots.groupBy("snapshot_date").agg(F.count("*"), F.sum(F.hash("permit_number"))).collect()
+    sums = snapshots.groupBy("snapshot_date").agg(F.count("*"), _fingerprint()).collect()
     pending = sorted((night, mark) for night, *mark in sums if merged.get(night.isoformat()) != mark)
     for start in range(0, len(pending), nights_per_commit):
         nights = dict(pending[start : start + nights_per_commit])
@@ -30,7 +30,7 @@ def upsert_permits(snapshots: DataFrame, store: str, nights_per_commit: int = 7)
         rows = snapshots.where(F.col("snapshot_date").isin(list(nights)))
         sightings = rows.select(*PERMIT_COLUMNS, F.array("snapshot_date").alias("nights"))
         stored = table.lookup(rows.select("permit_number").distinct())
-        table.merge(_newest(sightings.unionByName(stored)), nights=merged)
+        table.merge(_newest(sightings, stored), nights=merged)
     return table
 
 
@@ -46,10 +46,17 @@ def current_permits(table: KeyedTable) -> DataFrame:
     )
 
 
-def _newest(sightings: DataFrame) -> DataFrame:
-    """Per permit, its columns as last seen and the nights of all its ``sightings``."""
+def _fingerprint() -> Column:
+    """A sum over all columns of all rows. Spark's hashes skip nulls, so the places of the nulls are hashed too."""
+    hashes = F.xxhash64(*PERMIT_COLUMNS, *map(F.isnull, PERMIT_COLUMNS))
+    return F.sum(hashes.cast("decimal(38,0)")).cast("string")
+
+
+def _newest(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per permit, its columns as last seen and the nights of all its sightings. On the same night, ``fresh`` wins."""
+    sightings = fresh.withColumn("is_fresh", F.lit(True)).unionByName(stored.withColumn("is_fresh", F.lit(False)))
     combined = sightings.groupBy("permit_number").agg(
-        F.max_by(F.struct(*PERMIT_COLUMNS[1:]), F.array_max("nights")).alias("newest"),
+        F.max_by(F.struct(*PERMIT_COLUMNS[1:]), F.struct(F.array_max("nights"), "is_fresh")).alias("newest"),
         F.array_distinct(F.flatten(F.collect_set("nights"))).alias("nights"),
     )
     return combined.select("permit_number", "newest.*", "nights")

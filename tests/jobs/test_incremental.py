@@ -92,6 +92,15 @@ def test_permits_count_each_night_once_in_any_order(spark, store):
     assert_same_rows(current_permits(table).select(shown), expected)
 
 
+def test_a_corrected_night_replaces_its_values_but_not_those_of_a_later_night(spark, store):
+    later = permit("P2", 2, current_grade="X", previous_grade="X")
+    for current, previous in [("A", "B"), ("C", None), (None, "C")]:
+        night = [permit(number, 1, current_grade=current, previous_grade=previous) for number in ("P1", "P2")]
+        table = upsert_permits(frame(spark, "restaurant_snapshot", [*night, later]), store)
+        shown = current_permits(table).select("permit_number", "current_grade", "previous_grade", "nights_seen")
+        assert_same_rows(shown, [("P1", current, previous, 1), ("P2", "X", "X", 2)])
+
+
 def test_a_day_in_parts_counts_whole_and_a_rerun_commits_nothing(spark, store, tmp_path):
     business, history = frame(spark, "business", [listing("b1")]), frame(spark, "checkin", [])
     first = delivery(1, checkins("b1", hour(1)), checkins("b1", hour(2)))

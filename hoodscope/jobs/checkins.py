@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoodscope.functions.times import day_of
 from hoodscope.jobs.deliveries import PendingDeliveries
 from hoodscope.jobs.landing import land_checkins
 from hoodscope.operators.frames import discarding_steps, materialize
 from hoodscope.plans.checkins.pace import SPAN_SCHEMA, checkin_spans, mean_gap, merge_spans, span_gaps, span_seconds
-from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_events, in_neighborhoods
+from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_events, checkin_tasks, in_neighborhoods
 from hoodscope.session import scratch_folder
 from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sources.json_lines import accepted, judge_checkin_lines
@@ -22,7 +23,8 @@ def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str) -> Ke
     """Keep each check-in once, with the first and last day on which it was sent. The table starts as ``checkin``.
 
     A merge takes minima and maxima, so days may be merged twice or out of order. Only days with new lines are
-    merged, and only the stored days on which their check-ins fall are read.
+    merged, and only the stored days on which their check-ins fall are read. The history is shuffled only once,
+    into ranges of days that serve both to merge its repeats and to store it.
     """
     key = ["business_id", "checkin_time"]
     table = KeyedTable(checkin.sparkSession, f"{store}/checkin_events", _EVENT, key, time="checkin_time")
@@ -30,18 +32,20 @@ def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str) -> Ke
     def sent(events: DataFrame) -> DataFrame:
         return events.select(*table.key, *[F.col("load_date").alias(f"{end}_load_date") for end in ("first", "last")])
 
-    def once(events: DataFrame) -> DataFrame:
+    def once(events: DataFrame, *within: str) -> DataFrame:
         first, last = F.min("first_load_date").alias("first_load_date"), F.max("last_load_date").alias("last_load_date")
-        return events.groupBy(*table.key).agg(first, last)
+        return events.groupBy(*within, *table.key).agg(first, last)
 
     if not table.exists():
-        table.replace(once(sent(checkin_events(checkin, "load_date"))))
+        history = sent(checkin_events(checkin, "load_date")).withColumn("day", day_of("checkin_time"))
+        by_day = history.repartitionByRange(checkin_tasks(checkin), "day", *key)
+        table.replace(once(by_day, "day"), in_day_ranges=True)
     pending = PendingDeliveries(table, lines)
     if pending.days:
         deliveries = land_checkins(pending.whole_days(), store).rows
         for day in pending.days:
             delivered = sent(deliveries.read([day]))
-            stored = table.lookup(delivered.select(*key).distinct(), days=delivered.select("checkin_time"))
+            stored = table.lookup(delivered, days=delivered.select("checkin_time"))
             table.merge(once(delivered.unionByName(stored)), **pending.progress_after(day))
     return table
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hoodscope.functions.columns import ColumnOrName
 from hoodscope.functions.text import lowered
-from hoodscope.functions.times import parse_time_list
+from hoodscope.functions.times import parse_time_list, times_that_fit
 
 NEIGHBORHOOD = ("city", "state", "postal_code")
+CHECKINS_PER_TASK = 500_000
 
 
 def neighborhood() -> list[Column]:
@@ -29,6 +30,12 @@ def checkin_events(checkin: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return events.where(F.col("checkin_time").isNotNull())
 
 
+def checkin_tasks(checkin: DataFrame) -> int:
+    """Enough tasks to hold the single check-ins, which take many times the room that their shuffled bytes suggest."""
+    needed = checkin.agg(F.ceil(F.sum(times_that_fit("date")) / CHECKINS_PER_TASK)).first()[0]
+    return max(needed or 0, checkin.sparkSession.sparkContext.defaultParallelism)
+
+
 def checkin_counts(checkin: DataFrame, *by: ColumnOrName) -> DataFrame:
     """The number of ``checkins`` per business and ``by``, which are functions of ``checkin_time``.
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from hoodscope.functions.times import day_of, period_of
 from hoodscope.operators.frames import empty_frame, materialize, union_all
 from hoodscope.operators.joins import join_null_safe
+from hoodscope.operators.sieve import sift
 from hoodscope.sources.filesystem import Location
 
 
@@ -59,14 +60,15 @@ class KeyedTable:
         return self._last_commit()["progress"].get(name, default)
 
     def read(self) -> DataFrame:
-        """The rows as of now. Later commits do not affect the returned DataFrame."""
+        """The rows as of now. Later commits do not affect the returned DataFrame.
+
+        Only the changes, and the stored rows that they may replace, are shuffled.
+        """
         base, *changes = self._layers()
         if not changes:
             return self._latest([base])
-        changed = union_all(changes).select(*self.key)
-        untouched = join_null_safe(base, changed, self.key, "left_anti")
-        rivals = [join_null_safe(base, changed, self.key, "left_semi")] if self._version else []
-        return union_all([self._latest([untouched]), self._latest([*rivals, *changes])])
+        rivals, untouched = sift(base, union_all(changes), self.key)
+        return union_all([self._latest([untouched]), self._latest([rivals, *changes])])
 
     def lookup(
         self, wanted: DataFrame, columns: Sequence[str] | None = None, days: DataFrame | None = None
@@ -74,6 +76,7 @@ class KeyedTable:
         """The rows that agree with some row of ``wanted`` in the key, or in these ``columns`` of the key.
 
         A table with a ``time`` can be limited to the ``days`` of a single column. The calendar bounds their number.
+        Only the stored rows that may be wanted are shuffled.
         """
         columns, layers = columns or self.key, self._layers()
         if days is not None and self.exists():
@@ -82,7 +85,8 @@ class KeyedTable:
             on_days = F.expr(f"_day IN ({', '.join(f'DATE {str(day)!r}' for day, _ in asked) or 'NULL'})")
             layers = [rows.where(in_periods & on_days) for rows in layers]
         wanted = wanted.select(*columns)
-        return self._latest([join_null_safe(rows, wanted, columns, "left_semi") for rows in layers])
+        likely = [sift(rows, wanted, columns)[0] for rows in layers]
+        return self._latest([join_null_safe(rows, wanted, columns, "left_semi") for rows in likely])
 
     def plus(self, increments: DataFrame) -> DataFrame:
         """For a table of totals: the rows of the keys in ``increments`` as they are once these are added."""
@@ -92,9 +96,9 @@ class KeyedTable:
         totals = [F.sum(name).alias(name) for name in self._schema.names if name not in self.key]
         return increments.unionByName(self.lookup(increments)).groupBy(*self.key).agg(*totals)
 
-    def replace(self, rows: DataFrame, **progress: Any) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows.select(*self._schema.names), progress, earlier=[])
+    def replace(self, rows: DataFrame, *, in_day_ranges: bool = False, **progress: Any) -> None:
+        """Make ``rows`` the whole table. Rows that are already partitioned ``in_day_ranges`` are not shuffled again."""
+        self._commit(rows.select(*self._schema.names), progress, earlier=[], in_day_ranges=in_day_ranges)
 
     def merge(self, upserts: DataFrame, **progress: Any) -> None:
         """Insert or overwrite ``upserts`` by key. No key may come twice."""
@@ -156,15 +160,17 @@ class KeyedTable:
     def _commit_file(self, number: int) -> Location:
         return self._root / f"commits/{number:010d}.json"
 
-    def _commit(self, rows: DataFrame, progress: dict[str, Any], earlier: Sequence[str]) -> None:
+    def _commit(
+        self, rows: DataFrame, progress: dict[str, Any], earlier: Sequence[str], in_day_ranges: bool = False
+    ) -> None:
         last = self._last_commit()
         number = last["number"] + 1
         folder = f"data/{number:010d}-{uuid.uuid4().hex}"
         writer = rows.write
         if self._time:
             dated = rows.withColumns({"_day": day_of(self._time), "period": period_of(self._time)})
-            ordered = dated.hint("rebalance", F.col("period")).sortWithinPartitions("period", "_day", *self.key)
-            writer = ordered.write.partitionBy("period")
+            gathered = dated if in_day_ranges else dated.hint("rebalance", F.col("period"))
+            writer = gathered.sortWithinPartitions("period", "_day", *self.key).write.partitionBy("period")
         writer.parquet(f"{self._root.path}/{folder}")
         commit = {
             "number": number,

@@ -14,6 +14,7 @@ from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sinks.targets import DatabaseTarget
 from tests.comparison import assert_same_rows
 from tests.rows import june, tuples
+from tests.shuffles import shuffled_rows
 from tests.stops import stopped_at_commit
 
 DATED = "value int, day date"
@@ -115,3 +116,14 @@ def test_a_lookup_by_day_prunes_the_stored_partitions(spark, store, capsys):
     assert_same_rows(found, rows.where("id = 70"))
     found.explain("formatted")
     assert re.search(r"PartitionFilters: .*period.*\nPushedFilters: .*_day,2019-03-12", capsys.readouterr().out)
+
+
+def test_reads_and_lookups_do_not_shuffle_untouched_rows(spark, store):
+    table = KeyedTable(spark, store, "id bigint, amount int", ["id"])
+    table.replace(spark.range(5000).selectExpr("id", "1 AS amount"))
+    table.merge(spark.range(4995, 5005).selectExpr("id", "2 AS amount"))
+    found = table.lookup(spark.range(4994, 4996))
+    assert_same_rows(found, [(4994, 1), (4995, 2)])
+    assert_same_rows(table.read().groupBy("amount").count(), [(1, 4995), (2, 10)])
+    assert shuffled_rows(found) < 100
+    assert shuffled_rows(table.read()) < 100

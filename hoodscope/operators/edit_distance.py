@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hoodscope.operators.frames import materialize
 from hoodscope.operators.joins import join_null_safe, tiled_join
+from hoodscope.operators.sieve import sift
 
 _LONGEST_CARRIED = 100
 
@@ -50,27 +51,47 @@ def close_texts(queries: DataFrame, texts: DataFrame, by: Sequence[str], charact
     return pairs.select(*by, "query", "text", edits.alias("edits")).where(F.col("edits") >= 0)
 
 
-def one_edit_families(texts: DataFrame) -> DataFrame:
-    """Rows ``(text, family)`` such that two texts share a family exactly if they are at most one edit apart.
+def one_edit_suspects(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Once each, the rows whose ``text`` may be within one edit of that of another row that agrees in ``by``.
+
+    An edit falls into one third of the shorter text and leaves what comes before and after that third as it is. A row
+    that shares no such rest has no partner, and only six hashes of it are shuffled to find that out.
+    """
+
+    def rest(length: Column, third: int) -> Column:
+        start, end = (F.floor(length * cut / 3).cast("int") for cut in (third, third + 1))
+        return F.xxhash64(*by, length, F.lit(third), F.left("text", start), F.right("text", length - end))
+
+    rests = [rest(F.length("text") - shorter_by, third) for shorter_by in (0, 1) for third in range(3)]
+    keyed = rows.withColumn("_rest", F.explode(F.array(*rests)))
+    shared = keyed.groupBy("_rest").count().where(F.col("count") > 1)
+    return sift(keyed, shared, ["_rest"])[0].drop("_rest").distinct()
+
+
+def one_edit_families(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows ``(*by, text, family)`` such that two texts share a family exactly if they are at most one edit apart.
+
+    With ``by``, they must also agree in those columns.
 
     A family is a text with a hole in it that holds one character or none, and is known by a 64-bit hash. The hashes
     of what comes before and after each hole are running sums, so the work is linear in a text's length. Holes that
     only one text fits are left out; every text is instead a family of its own.
     """
-    texts = materialize(texts.select("text").distinct().withColumn("own", F.xxhash64("text")))
+    texts = materialize(texts.select(*by, "text").distinct().withColumn("own", F.xxhash64(*by, "text")))
     # A closing mark gives the hole after the last character a row too.
     spelled = F.posexplode(F.regexp_extract_all(F.concat("text", F.lit("$")), F.lit("(?s)(.)")))
-    characters = texts.select("own", F.length("text").alias("length"), "text")
-    characters = characters.select("own", "length", spelled.alias("place", "character"))
+    characters = texts.select(*by, "own", F.length("text").alias("length"), "text")
+    characters = characters.select(*by, "own", "length", spelled.alias("place", "character"))
     to_end = F.col("length") - F.col("place")
     forward, backward = F.xxhash64("character", "place"), F.xxhash64("character", to_end)
     so_far = Window.partitionBy("own").orderBy("place")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.bit_xor(forward).over(so_far).bitwiseXOR(forward)
     after = F.bit_xor(backward).over(whole).bitwiseXOR(F.bit_xor(backward).over(so_far))
-    holes = F.array(F.xxhash64(before, after.bitwiseXOR(backward)), F.when(to_end > 0, F.xxhash64(before, after)))
+    empty, filled = F.xxhash64(*by, before, after.bitwiseXOR(backward)), F.xxhash64(*by, before, after)
+    holes = F.array(empty, F.when(to_end > 0, filled))
     members = characters.select("own", holes.alias("holes")).select("own", F.explode("holes").alias("family"))
     members = materialize(members.dropna())
     shared = members.groupBy("family").count().where(F.col("count") > 1).select("family")
     related = join_null_safe(members, shared, ["family"], "left_semi").join(texts, "own")
-    return related.select("text", "family").union(texts)
+    return related.select(*by, "text", "family").union(texts)

@@ -14,6 +14,7 @@ With ``by``, only rows that agree in those columns see each other.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import product
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,7 @@ from hoodscope.session import task_count
 SITES_PER_CELL = 512
 
 _CUTS_PER_SIDE = 4
+_RADII_PER_AREA = 6
 _SMALLEST_SIDE_M = 1e-6
 
 
@@ -100,6 +102,17 @@ def clique_of(radius_m: float) -> Column:
     return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in POINT])
 
 
+def areas_around(radius_m: float) -> Column:
+    """The one to eight areas that a point lies in or beside. Two points at most ``radius_m`` apart share an area.
+
+    An area is a cube a few radii wide. Both points count in the one that holds the middle between them.
+    """
+    half = chord_of(radius_m) / 2 + _SMALLEST_SIDE_M
+    side = 2 * half * _RADII_PER_AREA
+    ends = [[F.floor((F.col(axis) + step) / side) for step in (-half, half)] for axis in POINT]
+    return F.array_distinct(F.array(*[F.xxhash64(*corner) for corner in product(*ends)]))
+
+
 def links_within(points: DataFrame, radius_m: float, by: Sequence[str] = (), crowd: int = SITES_PER_CELL) -> DataFrame:
     """Edges between ``id`` values that connect exactly what chains of steps of at most ``radius_m`` connect.
 

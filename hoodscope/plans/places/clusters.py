@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from hoodscope.functions.geo import POINT, has_usable_coordinates, point
 from hoodscope.functions.text import folded
 from hoodscope.operators.components import with_component
-from hoodscope.operators.edit_distance import one_edit_families
+from hoodscope.operators.edit_distance import one_edit_families, one_edit_suspects
 from hoodscope.operators.frames import materialize
 from hoodscope.operators.joins import join_null_safe
 from hoodscope.operators.ordered import top_k
-from hoodscope.operators.proximity import clique_of, links_within, summarize_within
+from hoodscope.operators.proximity import areas_around, clique_of, links_within, summarize_within
 from hoodscope.plans.inputs import listings
 from hoodscope.sources.tables import read_table
 
@@ -41,12 +41,16 @@ def duplicate_listings(business: DataFrame, radius_m: float = 50) -> DataFrame:
     """Businesses listed under several ids, and for each the most reviewed listing as the one to keep.
 
     Two listings are linked if they lie within ``radius_m`` and their names are at most one edit apart; a group is
-    all that such links connect.
+    all that such links connect. Names are compared area by area, so look-alikes in other places cost nothing.
     """
-    located = listings(business.where(has_usable_coordinates()), folded("name").alias("text"), "review_count", *point())
-    named = materialize(located.dropna(subset=["text"]))
-    candidates = join_null_safe(named.withColumnRenamed("business_id", "id"), one_edit_families(named), ["text"])
-    members = with_component(named, "business_id", links_within(candidates, radius_m, by=["family"]))
+    located = business.where(has_usable_coordinates())
+    named = located.select("business_id", folded("name").alias("text"), "review_count", *point()).dropna(subset="text")
+    in_areas = named.withColumn("area", F.explode(areas_around(radius_m)))
+    suspects = materialize(one_edit_suspects(in_areas, by=["area"]))
+    related = join_null_safe(suspects, one_edit_families(suspects, by=["area"]), ["area", "text"])
+    candidates = materialize(related.select(F.col("business_id").alias("id"), "family", *POINT))
+    links = links_within(candidates, radius_m, by=["family"])
+    members = with_component(listings(suspects, "review_count"), "business_id", links)
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
     best = top_k(members, ["component"], [F.desc_nulls_last("review_count"), "business_id"], 1)
     groups = sizes.join(best.select("component", F.col("business_id").alias("keep_id")), "component")

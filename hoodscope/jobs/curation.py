@@ -8,7 +8,8 @@ from hoodscope.jobs.checkins import merge_checkin_events
 from hoodscope.jobs.listings import upsert_listings
 from hoodscope.jobs.steps import side_by_side
 from hoodscope.operators.frames import discarding_steps, materialize
-from hoodscope.operators.joins import join_null_safe
+from hoodscope.operators.joins import join_few, join_null_safe
+from hoodscope.operators.sieve import sift
 from hoodscope.plans.listings.quality import canonical_city_names
 from hoodscope.plans.places.clusters import duplicate_listings
 from hoodscope.plans.places.coordinates import repair_coordinates
@@ -32,21 +33,28 @@ def curate_listings(
     merged = upsert_listings(business, listing_lines, store).read().select(*LISTING_COLUMNS)
     events = merge_checkin_events(checkin, checkin_lines, store).read()
     placed = _repair_places(materialize(merged))
-    grouped = placed.join(duplicate_listings(placed), "business_id", "left")
-    ids = materialize(grouped.select("business_id", F.coalesce("keep_id", "business_id").alias("keep_id")))
+    key, survivor = ["business_id"], F.coalesce("keep_id", "business_id")
+    folds = materialize(duplicate_listings(placed).where("business_id != keep_id").select(*key, "keep_id"))
+    ids = join_few(placed.select(key), folds, key).withColumn("keep_id", survivor)
 
-    visits = ids.join(events.groupBy("business_id").count(), "business_id", "left")
-    totals = visits.groupBy(F.col("keep_id").alias("business_id")).agg(
+    visits = materialize(ids.join(events.groupBy(key).count(), key, "full"))
+    is_listed = F.col("keep_id").isNotNull()
+    totals = visits.where(is_listed).groupBy(F.col("keep_id").alias("business_id")).agg(
         F.count("*").alias("listings"), F.zeroifnull(F.sum("count")).alias("checkins")
     )
-    renamed = join_null_safe(events, ids, ["business_id"]).withColumn("business_id", F.col("keep_id")).drop("keep_id")
+    # Most check-ins stay under their id, so only those of folded and of unlisted businesses are joined.
+    exceptions = visits.where("NOT business_id <=> keep_id").select(*key, "keep_id", is_listed.alias("is_listed"))
+    listed = join_few(events, exceptions, key).where("is_listed IS NOT FALSE")
+    renamed = listed.withColumn("business_id", survivor).select(events.columns)
+    strangers = visits.where(~is_listed).select(key)
+    unlisted = join_null_safe(sift(events, strangers, key)[0], strangers, key, "left_semi")
     curated = FolderTarget(business.sparkSession, f"{store}/curated")
     side_by_side(
         business.sparkSession,
         lambda: curated.replace("listings", placed.join(totals, "business_id")),
         lambda: curated.replace("surviving_ids", ids),
         lambda: curated.replace("checkins", renamed),
-        lambda: curated.replace("unlisted_checkins", join_null_safe(events, ids, ["business_id"], "left_anti")),
+        lambda: curated.replace("unlisted_checkins", unlisted),
     )
     return curated
 
@@ -55,13 +63,14 @@ def _repair_places(listed: DataFrame) -> DataFrame:
     """Each repair sees the one before it. Estimated positions are not taken, as they would invent neighbors."""
 
     def patched(rows: DataFrame, patches: DataFrame, *names: str) -> DataFrame:
-        joined = rows.join(patches.select("business_id", F.struct(*names).alias("patch")), "business_id", "left")
+        patches = materialize(patches.select("business_id", F.struct(*names).alias("patch")))
+        joined = join_few(rows, patches, ["business_id"])
         return materialize(joined.withColumns({n: F.coalesce(f"patch.{n}", n) for n in names}).drop("patch"))
 
     certain = repair_coordinates(listed).where(F.col("repair").isin("swapped", "signed"))
     located = patched(listed, certain, "latitude", "longitude")
     coded = patched(located, fill_postal_codes(located), "postal_code")
-    cities = canonical_city_names(coded).withColumn("city", F.col("canonical_city"))
+    cities = canonical_city_names(coded).where("changed").withColumn("city", F.col("canonical_city"))
     code = empty_to_null(base_postal_code("postal_code"))
     plain = coded.withColumns({"city": folded("city"), "state": folded("state"), "postal_code": code})
     return patched(plain, cities, "city")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoodscope.operators.frames import repeat_rows
+from hoodscope.operators.sieve import sift
 from hoodscope.operators.skew import MAX_HOT_KEYS, HotKeys
 from hoodscope.session import task_count
 
@@ -23,6 +24,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(other), condition, how).drop(*other.values())
 
 
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A null-safe left join for when most ``rows`` have no match in ``few``. These rows are not shuffled."""
+    likely, unmatched = sift(rows, few, keys)
+    return join_null_safe(likely, few, keys, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
     """An inner equi-join for results in which one key may pair many rows with many rows.
 

@@ -9,6 +9,7 @@ from hoodscope.functions.columns import ColumnOrName
 from hoodscope.functions.times import period_of
 from hoodscope.operators.frames import materialize, union_all
 from hoodscope.operators.joins import join_null_safe
+from hoodscope.operators.sieve import sift
 from hoodscope.operators.skew import ROWS_PER_KEY, HotKeys
 
 Aggregate = Callable[[ColumnOrName], Column]
@@ -108,23 +109,24 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per key, the ``count`` of rows and for each percent the smallest ``value`` that so many of them do not exceed.
 
-    ``value`` is a whole number, not negative. Equal values are merged first. Their counts in a few dozen bands of
-    values tell the band of each percentile, and only those bands are ordered. A band has at most two million values.
+    ``value`` is a whole number, not negative. The counts in a few dozen bands of values tell the band of each
+    percentile. Only in those bands are equal values merged and then ordered. A band has at most two million values.
     """
     band = F.floor(F.log2(F.col(value) + 1)) + F.shiftright(value, _VALUE_BITS_PER_BAND)
-    histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_size"))).withColumn("_band", band)
+    banded = materialize(rows.select(*keys, value)).withColumn("_band", band)
     in_band, size, percent = [*keys, "_band"], F.col("_size"), F.col("_percent")
     whole_key = Window.partitionBy(*keys)
     below = F.sum(size).over(whole_key.orderBy("_band")) - size
     wanted = materialize(
-        histogram.groupBy(*in_band)
-        .agg(F.sum(size).alias("_size"))
+        banded.groupBy(*in_band)
+        .agg(F.count("*").alias("_size"))
         .withColumns({"_below": below, "count": F.sum(size).over(whole_key)})
         .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("_place", F.expr("(count * _percent + 99) div 100") - F.col("_below"))
         .where(F.col("_place").between(1, size))
         .select(*in_band, "count", "_percent", "_place")
     )
+    histogram = sift(banded, wanted, in_band)[0].groupBy(*in_band, value).agg(F.count("*").alias("_size"))
     return (
         join_null_safe(histogram, wanted, in_band)
         .withColumn("_reached", F.sum(size).over(Window.partitionBy(*keys, "_percent").orderBy(value)))

@@ -8,7 +8,7 @@ from hoodscope.functions.times import SECONDS_PER_HOUR, period_of, seconds_betwe
 from hoodscope.operators.frames import repeat_rows
 from hoodscope.operators.ordered import exact_percentiles, running
 from hoodscope.operators.skew import ROWS_PER_KEY, HotKeys
-from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_counts, checkin_events, listings, neighborhood
+from hoodscope.plans.inputs import NEIGHBORHOOD, checkin_counts, checkin_events, checkin_tasks, listings, neighborhood
 from hoodscope.sources.tables import read_table, read_tables
 
 PERCENTS = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
@@ -67,7 +67,7 @@ def approx_gap_quantiles(business: DataFrame, checkin: DataFrame, accuracy: int
 def _in_one_window(checkin: DataFrame) -> DataFrame:
     """Order ordinary businesses. Their rows are shuffled while the times are still packed, and unpacked afterwards."""
     series = Window.partitionBy("business_id").orderBy("checkin_time")
-    return checkin_events(checkin.repartition("business_id")).select(
+    return checkin_events(checkin.repartition(checkin_tasks(checkin), "business_id")).select(
         "business_id",
         F.row_number().over(series).cast("bigint").alias("seq"),
         "checkin_time",

merge_checkin_events: merge a backlog of days with one lookup

Symptom: Every pending day scanned the whole stored event table again and left one more layer for later reads to scan.
Evidence: Late check-ins reach every stored day, so nothing is pruned; with 4.7 million events and three days, the three merges read 14.3 of the job's 27.2 million rows.
Fix: Look up, merge and commit up to seven pending days together (days_per_commit), as upsert_permits does with nights; the ledger still commits with the rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1593 -> 1302 s, shuffle 1.52 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 4.93 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6440 -> 6274 s, shuffle 10.21 -> 10.22 GB, spill 3.76 -> 3.76 GB, read 42.69 -> 29.29 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1774 -> 1334 s, shuffle 1.43 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.53 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,5 +1,7 @@
 """Keeping the check-in events, and each neighborhood's pace, current from daily deliveries."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,15 @@ _SPAN = f"{SPAN_SCHEMA}, new_checkins bigint"
 _PACE = "city string, state string, postal_code string, checkins bigint, new_checkins bigint, avg_hour double"
 
 
-def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str) -> KeyedTable:
+def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str, days_per_commit: int = 7) -> KeyedTable:
     """Keep each check-in once, with the first and last day on which it was sent. The table starts as ``checkin``.
 
     A merge takes minima and maxima, so days may be merged twice or out of order. Only days with new lines are
     merged, and only the stored days on which their check-ins fall are read. The history is shuffled only once,
     into ranges of days that serve both to merge its repeats and to store it.
+
+    Late check-ins can reach every stored day, so a backlog is merged a few days at a time, with one lookup for them
+    all. A stop costs only those days.
     """
     key = ["business_id", "checkin_time"]
     table = KeyedTable(checkin.sparkSession, f"{store}/checkin_events", _EVENT, key, time="checkin_time")
@@ -43,10 +48,10 @@ def merge_checkin_events(checkin: DataFrame, lines: DataFrame, store: str) -> Ke
     pending = PendingDeliveries(table, lines)
     if pending.days:
         deliveries = land_checkins(pending.whole_days(), store).rows
-        for day in pending.days:
-            delivered = sent(deliveries.read([day]))
+        for days in batched(pending.days, days_per_commit):
+            delivered = sent(deliveries.read(days))
             stored = table.lookup(delivered, days=delivered.select("checkin_time"))
-            table.merge(once(delivered.unionByName(stored)), **pending.progress_after(day))
+            table.merge(once(delivered.unionByName(stored)), **pending.progress_after(*days))
     return table
 
 

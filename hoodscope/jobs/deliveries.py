@@ -35,10 +35,10 @@ class PendingDeliveries:
         lines = self._lines.where(F.col("load_date") == day).join(self._files, _FILE)
         return lines.where(F.col("line_no") > F.col("applied_to")).select(*self._lines.columns)
 
-    def progress_after(self, day: date) -> dict[str, str]:
-        """Write the ledger as it is once ``day`` is applied. It counts when the result is committed with the rows."""
+    def progress_after(self, *days: date) -> dict[str, str]:
+        """Write the ledger as it is once ``days`` are applied. It counts when the result is committed with the rows."""
         name = uuid.uuid4().hex
-        applied = self._ledger().union(self._files.where(F.col("load_date") == day).select(*_FILE, "last_line"))
+        applied = self._ledger().union(self._files.where(F.col("load_date").isin(*days)).select(*_FILE, "last_line"))
         applied.groupBy(*_FILE).agg(F.max("applied_to").alias("applied_to")).write.parquet(self._path(name))
         return {"ledger": name}
 

@@ -66,6 +66,30 @@ def test_a_resent_checkin_is_stored_once(spark, store):
     assert_same_rows(events.read(), [("b1", datetime(2019, 5, 1, at), june(a), june(b)) for at, a, b in expected])
 
 
+def test_a_backlog_of_checkins_reads_the_stored_events_once(spark, store):
+    # The rows without an id or times, the bad time and the cut-off line are made up for the test.
+    odd = [checkins(None, hour(1)), checkins("b2"), checkins("b2") | {"date": None}, checkins("b2", "n/a")]
+    history = frame(spark, "checkin", [checkins("b1", hour(0), hour(1), day=3), *odd] * 2)
+    resent = {day: checkins("b1", hour(1), hour(9), hour(day)) for day in (2, 4, 5)}
+    lines = [line for day, row in resent.items() for line in delivery(day, row, row, *odd, None, "", '{"business_id')]
+    with patch.object(KeyedTable, "_layers", autospec=True, side_effect=KeyedTable._layers) as reads:
+        for _ in range(2):
+            events = merge_checkin_events(history, frame(spark, "checkin_json", lines + delivery(6, *odd)), store)
+    expected = [(0, 3, 3), (1, 2, 5), (2, 2, 2), (4, 4, 4), (5, 5, 5), (9, 2, 5)]
+    assert_same_rows(events.read(), [("b1", datetime(2019, 5, 1, at), june(a), june(b)) for at, a, b in expected])
+    assert reads.call_count == 1
+
+
+def test_a_stopped_backlog_of_checkins_keeps_the_days_that_it_committed(spark, store):
+    history, nothing = frame(spark, "checkin", []), frame(spark, "checkin_json", [])
+    lines = frame(spark, "checkin_json", [line for day in (1, 2, 3) for line in delivery(day, checkins("b1", hour(1)))])
+    with stopped_at_commit(3):
+        merge_checkin_events(history, lines, store, days_per_commit=2)
+    for delivered, last_day in [(nothing, 2), (lines, 3)]:
+        events = merge_checkin_events(history, delivered, store)
+        assert_same_rows(events.read(), [("b1", datetime(2019, 5, 1, 1), june(1), june(last_day))])
+
+
 @pytest.mark.parametrize("commit", [1, 2], ids=["before the spans", "between spans and means"])
 def test_pace_takes_late_checkins_in_once_without_the_history(spark, store, commit):
     business = frame(spark, "business", [listing("b1"), listing("b2")])

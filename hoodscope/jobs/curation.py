curate_listings: resolve the check-in events once for all tables

Symptom: The counts, the renamed check-ins and the unlisted check-ins each rebuilt the merged events, scanning the stored history seven times in all.
Evidence: With 4.7 million events, these three steps read 33.7 of the job's 59.1 million rows, and each repeated the window over the changed keys.
Fix: Share intermediate results between the outputs: resolve the changed events once (KeyedTable.read(reused=True)), join folded and unlisted check-ins once, and take the surviving ids from the stored counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4156 -> 3102 s, shuffle 5.05 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 17.12 -> 11.48 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 15043 -> 12857 s, shuffle 33.74 -> 32.66 GB, spill 3.76 -> 3.51 GB, read 101.83 -> 69.25 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 839 -> 973 MB; with hot keys, at 1 GB of input CPU 4068 -> 3708 s, shuffle 4.92 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 10.92 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -31,7 +31,7 @@ def curate_listings(
     ``unlisted_checkins`` the events of no listing. All four are replaced whole, so a stopped run can be repeated.
     """
     merged = upsert_listings(business, listing_lines, store).read().select(*LISTING_COLUMNS)
-    events = merge_checkin_events(checkin, checkin_lines, store).read()
+    events = merge_checkin_events(checkin, checkin_lines, store).read(reused=True)
     placed = _repair_places(materialize(merged))
     key, survivor = ["business_id"], F.coalesce("keep_id", "business_id")
     folds = materialize(duplicate_listings(placed).where("business_id != keep_id").select(*key, "keep_id"))
@@ -42,18 +42,19 @@ def curate_listings(
     totals = visits.where(is_listed).groupBy(F.col("keep_id").alias("business_id")).agg(
         F.count("*").alias("listings"), F.zeroifnull(F.sum("count")).alias("checkins")
     )
-    # Most check-ins stay under their id, so only those of folded and of unlisted businesses are joined.
+    # Most check-ins stay under their id. Only those of folded and unlisted businesses are joined, once for both tables.
     exceptions = visits.where("NOT business_id <=> keep_id").select(*key, "keep_id", is_listed.alias("is_listed"))
-    listed = join_few(events, exceptions, key).where("is_listed IS NOT FALSE")
-    renamed = listed.withColumn("business_id", survivor).select(events.columns)
-    strangers = visits.where(~is_listed).select(key)
-    unlisted = join_null_safe(sift(events, strangers, key)[0], strangers, key, "left_semi")
+    likely, staying = sift(events, exceptions, key)
+    joined = materialize(join_null_safe(likely, exceptions, key, "left"))
+    renamed = joined.where("is_listed IS NOT FALSE").withColumn("business_id", survivor).select(events.columns)
+    unlisted = joined.where("is_listed IS FALSE").select(events.columns)
+    surviving_ids = visits.where(is_listed | F.isnull("business_id")).select(*key, "keep_id")
     curated = FolderTarget(business.sparkSession, f"{store}/curated")
     side_by_side(
         business.sparkSession,
         lambda: curated.replace("listings", placed.join(totals, "business_id")),
-        lambda: curated.replace("surviving_ids", ids),
-        lambda: curated.replace("checkins", renamed),
+        lambda: curated.replace("surviving_ids", surviving_ids),
+        lambda: curated.replace("checkins", staying.unionByName(renamed)),
         lambda: curated.replace("unlisted_checkins", unlisted),
     )
     return curated

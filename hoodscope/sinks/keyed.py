@@ -59,16 +59,18 @@ class KeyedTable:
         """The value last committed under ``name``."""
         return self._last_commit()["progress"].get(name, default)
 
-    def read(self) -> DataFrame:
+    def read(self, *, reused: bool = False) -> DataFrame:
         """The rows as of now. Later commits do not affect the returned DataFrame.
 
-        Only the changes, and the stored rows that they may replace, are shuffled.
+        Only the changes, and the stored rows that they may replace, are shuffled. Finding those takes a second scan.
+        For rows that are ``reused`` by several actions, that part is materialized at once, so each action scans once.
         """
         base, *changes = self._layers()
         if not changes:
             return self._latest([base])
         rivals, untouched = sift(base, union_all(changes), self.key)
-        return union_all([self._latest([untouched]), self._latest([rivals, *changes])])
+        resolved = self._latest([rivals, *changes])
+        return union_all([self._latest([untouched]), materialize(resolved) if reused else resolved])
 
     def lookup(
         self, wanted: DataFrame, columns: Sequence[str] | None = None, days: DataFrame | None = None

@@ -1,12 +1,18 @@
 """Curation moves only the check-ins whose business changes."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter
+
+from hoodscope.jobs.checkins import merge_checkin_events
 from hoodscope.jobs.curation import curate_listings
+from hoodscope.operators.sieve import sift
+from hoodscope.session import spark_setting
 from hoodscope.sinks.targets import FolderTarget
 from tests.comparison import assert_same_rows
-from tests.rows import checkins, frame, listing
+from tests.rows import checkins, delivery, frame, june, listing
 from tests.shuffles import shuffled_rows
 
 
@@ -32,3 +38,45 @@ def test_checkins_that_keep_their_id_are_not_shuffled(spark, store):
     assert_same_rows(curated.read("checkins").groupBy("business_id").count(), [("first", 3002)])
     assert_same_rows(curated.read("unlisted_checkins").groupBy("business_id").count(), [("unlisted", 3)])
     assert shuffled[0] < 100
+
+
+def test_each_pass_over_the_checkins_scans_the_history_once(spark, store):
+    times = [str(datetime(2019, 5, 1) + timedelta(minutes=number)) for number in range(3000)]
+    business = frame(spark, "business", [listing("first"), listing("twin")])
+    history = frame(spark, "checkin", [checkins("first", *times), checkins("twin", times[0])])
+    lines = frame(spark, "checkin_json", delivery(2, checkins("first", times[0]), checkins("unlisted", times[0])))
+    merge_checkin_events(history, lines, store)
+    parquet, scans, shuffled = DataFrameWriter.parquet, [], []
+
+    def counting(writer, path):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        if found := plan.count("checkin_events/data/0000000001"):
+            scans.append(found)
+            shuffled.append(shuffled_rows(writer._df))
+        parquet(writer, path)
+
+    whole_paths = spark_setting(spark, "spark.sql.maxMetadataStringLength", 10_000)
+    with whole_paths, patch.object(DataFrameWriter, "parquet", counting):
+        curate_listings(business, frame(spark, "business_json", []), history, lines, store)
+    assert scans == [1] * 4
+    assert sum(shuffled) < 100
+
+
+def test_odd_rows_and_a_full_sieve_leave_every_checkin_in_its_table(spark, store):
+    noon, later = datetime(2019, 5, 1, 12), datetime(2019, 5, 1, 13)
+    strangers = [f"unlisted {number}" for number in range(1000)]
+    # The rows without an id, a name or a valid time are made up for the test.
+    tables = {
+        "business": [listing("first"), listing("twin"), listing("", name=None), listing(None, name="Dive")] * 2,
+        "business_json": [],
+        "checkin": [checkins(key, str(noon), "n/a") for key in ("first", "twin", "", None, *strangers)] * 2,
+        "checkin_json": delivery(2, checkins("twin", str(noon), str(later)), checkins(None, str(later)), None),
+    }
+    with patch("hoodscope.jobs.curation.sift", partial(sift, blocks=1)):
+        curated = curate_listings(*[frame(spark, *table) for table in tables.items()], store)
+    totals = curated.read("listings").select("business_id", "listings", "checkins")
+    assert_same_rows(totals, [("first", 2, 3), ("", 1, 1)])
+    assert_same_rows(curated.read("surviving_ids"), [("first", "first"), ("twin", "first"), ("", ""), (None, None)])
+    folded = [("first", noon, june(1), june(2)), ("first", later, june(2), june(2))]
+    assert_same_rows(curated.read("checkins"), [(key, noon, june(1), june(1)) for key in ("first", "")] + folded)
+    assert_same_rows(curated.read("unlisted_checkins"), [(key, noon, june(1), june(1)) for key in strangers])

nightly_refresh: do once per run what no night changes

Symptom: Each night of a catch-up parsed both dumps, recomputed business_agg and avg_checkin, and scanned every night's archives to find the empty ones.
Evidence: With two nights, the parse of 1,008,000 check-in rows, the 86 MB shuffle of business_agg and a 1,000-task scan of the drop folder each ran once per night.
Fix: Share that work within the run: list the archives once, and keep the dump tables cached until the last night (business_agg on disk only); every night still replaces all four tables, and a failed publish keeps nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2670 -> 1804 s, shuffle 3.09 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 7.37 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8531 -> 5278 s, shuffle 18.71 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 57.54 -> 41.85 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2502 -> 1840 s, shuffle 3.03 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 7.28 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,6 +1,7 @@
 """The daily job: unpack the night's archives, keep a dated copy, and refresh the serving tables."""
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from hoodscope.jobs.serving import CONTROL_COLUMNS, refresh_tables
 from hoodscope.jobs.steps import side_by_side, with_one_retry
-from hoodscope.operators.frames import discarding_steps
+from hoodscope.operators.frames import discarding_steps, materialize, union_all
 from hoodscope.schemas import PERMIT_COLUMNS
+from hoodscope.session import task_count
 from hoodscope.sinks.dated import DatedTable
 from hoodscope.sinks.keyed import KeyedTable
 from hoodscope.sinks.targets import FolderTarget, Target
@@ -58,34 +60,46 @@ class NightlyRefresh:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _RUN_TYPES.items())
         return KeyedTable(self.spark, f"{self.store}/runs", schema, ["snapshot_date"])
 
+    @discarding_steps()
     def catch_up(self, run_date: date = date.max) -> DataFrame:
         """Run the first unfinished night up to ``run_date`` and all after it, and return the ``runs``.
 
         A night is unfinished again once an archive of it is added or replaced. Later nights are run even if they were
         finished, so that the serving tables end up with the newest one. Files without a date in their path belong to
         no night, and are listed in the store's table ``undated_files``.
+
+        The dumps are parsed for the first night that is published, and the later nights of the run share the result.
         """
-        archives = read_archives(self.spark, self.archives_path)
-        undated = archives.where(F.col("snapshot_date").isNull()).select("file_name", F.lit("no_date").alias("failure"))
+        archives, files = self._find_archives()
+        undated = files.where(F.col("snapshot_date").isNull()).select("file_name", F.lit("no_date").alias("failure"))
         FolderTarget(self.spark, self.store).replace("undated_files", undated)
-        is_due = False
-        for night, fingerprint in sorted(_fingerprints(archives).items()):
-            is_due = is_due or self.runs.progress(night.isoformat()) != fingerprint
-            if is_due and night <= run_date:
-                self._run(night, archives, fingerprint)
+        due = {}
+        for night, fingerprint in sorted(_fingerprints(files).items()):
+            if night <= run_date and (due or self.runs.progress(night.isoformat()) != fingerprint):
+                due[night] = fingerprint
+        with ExitStack() as kept:
+            for night, fingerprint in due.items():
+                self._run(night, archives, fingerprint, kept if len(due) > 1 else None)
         return self.runs.read()
 
+    @discarding_steps()
     def run(self, night: date) -> None:
         """Land one night and publish it, unless none of its archives could be read. Each step is tried twice."""
-        archives = read_archives(self.spark, self.archives_path)
-        self._run(night, archives, _fingerprints(archives).get(night))
+        archives, files = self._find_archives()
+        self._run(night, archives, _fingerprints(files).get(night))
+
+    def _find_archives(self) -> tuple[DataFrame, DataFrame]:
+        """The archives with and without their content. Finding the empty ones scans all nights, so it is done once."""
+        archives, is_empty = read_archives(self.spark, self.archives_path), F.col("length").isNull()
+        files = materialize(archives.drop("content").coalesce(task_count(self.spark)))
+        return union_all([archives.where(~is_empty), files.where(is_empty)]), files
 
     @discarding_steps()
-    def _run(self, night: date, archives: DataFrame, fingerprint: int | None) -> None:
+    def _run(self, night: date, archives: DataFrame, fingerprint: int | None, kept: ExitStack | None = None) -> None:
         landed = with_one_retry(lambda: self._land(night, archives), self.retry_delay_seconds)
         outcome = {"snapshot_date": night, **landed.asDict(), "published": landed.failed_archives < landed.archives}
         if outcome["published"]:
-            outcome |= with_one_retry(lambda: self._publish(night), self.retry_delay_seconds)
+            outcome |= with_one_retry(lambda: self._publish(night, kept), self.retry_delay_seconds)
         values = [F.lit(outcome.get(name)).cast(data_type).alias(name) for name, data_type in _RUN_TYPES.items()]
         self.runs.merge(self.spark.range(1, numPartitions=1).select(*values), **{night.isoformat(): fingerprint})
         logger.info("Finished the night: %s", outcome)
@@ -100,9 +114,10 @@ class NightlyRefresh:
         counts = F.count("*").alias("archives"), F.count("failure").alias("failed_archives")
         return unpacked.outcomes.agg(*counts).first()
 
-    def _publish(self, night: date) -> dict[str, int]:
+    def _publish(self, night: date, kept: ExitStack | None) -> dict[str, int]:
         business, checkin = read_listings(self.spark, self.listings_path), read_checkins(self.spark, self.checkins_path)
-        stored = refresh_tables(business, checkin, self.register.read([night]).select(*PERMIT_COLUMNS), self.target)
+        permit_rows = self.register.read([night]).select(*PERMIT_COLUMNS)
+        stored = refresh_tables(business, checkin, permit_rows, self.target, kept=kept)
         return {f"{table.table_name}_rows": table.row_count for table in stored.collect()}
 
 
